@@ -1,0 +1,16 @@
+"""Every job that SQL can state gives exactly the columns, types and rows of its statement."""
+
+import pytest
+
+from tests.support import assert_matches_sql
+from viewtally.catalog import jobs
+from viewtally.sql import expected_sql
+
+STATED = {name: job for name, job in jobs().items() if expected_sql(job)}
+
+
+@pytest.mark.parametrize("data", ["odd_dir", "sample_dir"])
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_sql(spark, request, name, data):
+    data_dir = request.getfixturevalue(data)
+    assert_matches_sql(STATED[name](spark, data_dir), expected_sql(STATED[name]), data_dir)

@@ -1,0 +1,3 @@
+listed(file_name) AS (
+    VALUES ('20220401.json'), ('20220405.json'), ('20220409.json'), ('20220405.json'), ('20220412_retry.json')
+)
