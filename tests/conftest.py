@@ -32,6 +32,12 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    """Generated tables with about ten thousand contracts, enough to tell two models apart."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     """Small tables full of nulls, repeats, ties and broken lines, in a folder with an awkward name."""

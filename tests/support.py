@@ -3,12 +3,14 @@
 import json
 import math
 from datetime import date, datetime, timedelta
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from viewtally.sql import expand
 from viewtally.streaming.job import RECORD_STREAM_SCHEMA
 
 TV, MOVIES, ENTERTAINMENT, KIDS, SPORT = "Truyền Hình", "Phim Truyện", "Giải Trí", "Thiếu Nhi", "Thể Thao"
@@ -93,13 +95,21 @@ def sql_session(data_dir: str) -> duckdb.DuckDBPyConnection:
     return session
 
 
-def assert_matches_sql(frame, sql: str, data_dir: str, may_be_empty: bool = False) -> None:
+@cache
+def exact_records(data_dir: str) -> list[dict]:
+    """The archive's records with their categories, read without Spark."""
+    with sql_session(data_dir) as session:
+        result = session.execute(expand("WITH {{archive}} SELECT * FROM archive"))
+        return [dict(zip((column[0] for column in result.description), row)) for row in result.fetchall()]
+
+
+def assert_matches_sql(frame, sql: str, data_dir: str) -> None:
     with sql_session(data_dir) as session:
         result = session.execute(sql)
         columns = [(name, _SQL_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in result.description]
         assert frame.dtypes == columns
         expected = result.fetchall()
-    assert bool(expected) or may_be_empty, "a comparison of no rows proves nothing"
+    assert expected, "a comparison of no rows proves nothing"
     assert_same_rows(frame, expected)
 
 

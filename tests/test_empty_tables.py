@@ -1,0 +1,21 @@
+"""No job trips over tables without rows."""
+
+import pytest
+
+from tests.odd_tables import write_tables
+from viewtally.catalog import jobs
+
+# Reports whose rows come from their arguments, with how many that makes.
+FIXED_ROWS = {"run_counts": 1, "scan_skip_missing": 30, "log_quality_by_day": 35, "daily_viewing_forecast": 84}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("data") / "empty"
+    write_tables(folder, {})
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", jobs())
+def test_job_on_empty_tables(spark, empty_dir, name):
+    assert len(jobs()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)

@@ -41,6 +41,9 @@ class BatchTable:
         """The names of all files or batches whose rows are in the table."""
         return {name for commit in self._current_commits() for name in commit.inputs}
 
+    def has(self, name: str) -> bool:
+        return name in self.inputs()
+
     def append(self, rows: DataFrame, inputs: Sequence[str], replaces_earlier: bool = False) -> None:
         """Add the rows derived from the named inputs, unless the table has taken those already."""
         taken = self.inputs().intersection(inputs)
@@ -90,7 +93,7 @@ class KeyedTable:
         self.columns = self._batches.columns[:-1]
 
     def has(self, batch: str) -> bool:
-        return batch in self._batches.inputs()
+        return self._batches.has(batch)
 
     def is_empty(self) -> bool:
         """Whether no batch has been committed yet."""

@@ -13,14 +13,16 @@ from collections.abc import Callable
 from pathlib import Path
 
 
-def _expanded(path: Path) -> str:
+def expand(statement: str) -> str:
+    """Put the shared fragments into a statement."""
+
     def fragment(match: re.Match) -> str:
-        return _expanded(Path(__file__).with_name(f"{match[1]}.sql"))
+        return expand(Path(__file__).with_name(f"{match[1]}.sql").read_text(encoding="utf-8"))
 
-    return re.sub(r"\{\{(\w+)\}\}", fragment, path.read_text(encoding="utf-8")).strip()
+    return re.sub(r"\{\{(\w+)\}\}", fragment, statement).strip()
 
 
 def expected_sql(job: Callable) -> str | None:
     """The statement that gives the same rows as a job, if there is one."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    return _expanded(path) if path.exists() else None
+    return expand(path.read_text(encoding="utf-8")) if path.exists() else None

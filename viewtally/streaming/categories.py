@@ -28,7 +28,7 @@ class DailyTotalsStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = "log_date date, category string, records bigint, total_duration double, too_late bigint"
-        self.totals = KeyedTable(spark, self.table_path("totals"), schema, keys=_DAY_AND_CATEGORY)
+        self.table = KeyedTable(spark, self.table_path("totals"), schema, keys=_DAY_AND_CATEGORY)
         self.too_late = BatchTable(spark, self.table_path("too_late"), RECORD_STREAM_SCHEMA)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
@@ -43,11 +43,8 @@ class DailyTotalsStream(StreamJob):
                 F.count_if(is_too_late).alias("too_late"),
             )
         )
-        merged = self.totals.read().unionByName(additions).groupBy(*_DAY_AND_CATEGORY)
-        self.totals.upsert(merged.agg(*sums_of(["records", "total_duration", "too_late"])), batch)
-
-    def result(self) -> DataFrame:
-        return self.totals.read()
+        merged = self.table.read().unionByName(additions).groupBy(*_DAY_AND_CATEGORY)
+        self.table.upsert(merged.agg(*sums_of(["records", "total_duration", "too_late"])), batch)
 
 
 class SlidingReachStream(StreamJob):
@@ -61,18 +58,18 @@ class SlidingReachStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = "log_date date, category string, records bigint, contracts binary"
-        self.sketches = KeyedTable(spark, self.table_path("sketches"), schema, keys=_DAY_AND_CATEGORY)
+        self.table = KeyedTable(spark, self.table_path("sketches"), schema, keys=_DAY_AND_CATEGORY)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         daily = with_category(with_contract(stream)).groupBy(*_DAY_AND_CATEGORY)
         return daily.agg(F.count("*").alias("records"), distinct_sketch("contract").alias("contracts"))
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        self.sketches.upsert(rows, batch)
+        self.table.upsert(rows, batch)
 
     def result(self) -> DataFrame:
         starts = F.sequence(F.date_sub("log_date", self.window_days - 1), "log_date")
-        windows = self.sketches.read().withColumn("window_start", F.explode(starts))
+        windows = self.table.read().withColumn("window_start", F.explode(starts))
         return windows.groupBy("window_start", "category").agg(
             F.sum("records").alias("records"), merged_estimate("contracts").alias("approx_contracts")
         )

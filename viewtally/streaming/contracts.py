@@ -43,7 +43,7 @@ class SpellStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         spell = "struct<first_day: date, last_day: date, records: bigint, total_duration: double>"
-        self.spells = KeyedTable(spark, self.table_path("spells"), f"contract string, spells array<{spell}>", ["contract"])
+        self.table = KeyedTable(spark, self.table_path("spells"), f"contract string, spells array<{spell}>", ["contract"])
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         days = (
@@ -52,13 +52,13 @@ class SpellStream(StreamJob):
             .agg(F.count("*").alias("records"), total_duration().alias("total_duration"))
             .withColumn("last_day", F.col("first_day"))
         )
-        earlier = self.spells.read().join(rows.select("contract").distinct(), "contract", "semi")
+        earlier = self.table.read().join(rows.select("contract").distinct(), "contract", "semi")
         merged = merge_spells(earlier.select("contract", F.inline("spells")).unionByName(days), self.longest_step)
         spells = F.sort_array(F.collect_list(F.struct(*_SPELL_FIELDS)))
-        self.spells.upsert(merged.groupBy("contract").agg(spells.alias("spells")), batch)
+        self.table.upsert(merged.groupBy("contract").agg(spells.alias("spells")), batch)
 
     def result(self) -> DataFrame:
-        return self.spells.read().select("contract", F.inline("spells"))
+        return self.table.read().select("contract", F.inline("spells"))
 
 
 def with_known_devices(pairs: DataFrame) -> DataFrame:
@@ -84,11 +84,11 @@ class NewDeviceStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = "contract string, mac string, first_day date, known_devices bigint"
-        self.devices = KeyedTable(spark, self.table_path("devices"), schema, keys=["contract", "mac"])
+        self.table = KeyedTable(spark, self.table_path("devices"), schema, keys=["contract", "mac"])
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         seen = rows.dropna(subset=["contract", "mac"]).select("contract", "mac", F.col("log_date").alias("first_day"))
-        stored = self.devices.read().withColumn("stored", F.struct("first_day", "known_devices")).drop("known_devices")
+        stored = self.table.read().withColumn("stored", F.struct("first_day", "known_devices")).drop("known_devices")
         earlier = salted_join(stored, seen.select("contract").distinct(), ["contract"], spread_by=["mac"], how="semi")
         pairs = (
             earlier.unionByName(seen, allowMissingColumns=True)
@@ -101,10 +101,10 @@ class NewDeviceStream(StreamJob):
         )
         with cached(pairs):
             unchanged = F.expr("first_day <=> stored_day AND known_devices <=> stored_known")
-            self.devices.upsert(with_known_devices(pairs).where(~unchanged).select(*self.devices.columns), batch)
+            self.table.upsert(with_known_devices(pairs).where(~unchanged).select(*self.table.columns), batch)
 
     def result(self) -> DataFrame:
-        return self.devices.read().where(F.col("known_devices") > 0)
+        return self.table.read().where(F.col("known_devices") > 0)
 
 
 def stream_viewing_spells(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

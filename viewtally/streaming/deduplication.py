@@ -23,10 +23,10 @@ class DeduplicationStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = "record_id string, log_date date, contract string, mac string, app_name string, total_duration bigint"
-        self.records = BatchTable(spark, self.table_path("records"), schema)
+        self.table = BatchTable(spark, self.table_path("records"), schema)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        columns = self.records.columns
+        columns = self.table.columns
         records = stream.withColumnRenamed("duration", "total_duration").select(*columns)
         has_id = F.col("record_id").isNotNull()
         # In a stream this is the start time of the batch, and it is the same when a batch is retried.
@@ -35,10 +35,7 @@ class DeduplicationStream(StreamJob):
         return sightings.where("is_new").drop("is_new").unionByName(records.where(~has_id))
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        self.records.append(rows, [batch])
-
-    def result(self) -> DataFrame:
-        return self.records.read()
+        self.table.append(rows, [batch])
 
 
 def stream_deduplicate_records(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtally import storage
+from viewtally.sinks.batch_table import BatchTable, KeyedTable
 from viewtally.sources.replay import Deliveries, table_deliveries
 from viewtally.sources.tables import read_archive
 from viewtally.workspace import session_settings
@@ -32,6 +33,8 @@ class StreamJob(ABC):
     that take each batch once, so a new job object on the same path continues where the last ended.
     """
 
+    # The job's main table. A batch is written to it last, so a batch that it has is complete.
+    table: BatchTable | KeyedTable
     # Whether the query's state grows with the data, so that it must not be held on the heap.
     large_state = False
 
@@ -50,9 +53,9 @@ class StreamJob(ABC):
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         """Apply one batch to the job's tables."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The job's result as of the last finished batch."""
+        return self.table.read()
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start following a stream; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
@@ -60,7 +63,7 @@ class StreamJob(ABC):
             self.changes(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.table_path("checkpoint"))
-            .foreachBatch(lambda rows, number: self.write_batch(rows, f"batch {number}"))
+            .foreachBatch(self._take_batch)
         )
         use_disk = self.large_state and self.spark.conf.get(_STATE_STORE, None) is None
         with session_settings(self.spark, _STATE_ON_DISK if use_disk else {}):
@@ -70,6 +73,14 @@ class StreamJob(ABC):
         """Process all that has arrived and stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
+    def _take_batch(self, rows: DataFrame, number: int) -> None:
+        batch = f"batch {number}"
+        if self.table.has(batch):
+            # Nothing is left to write, but the query's state only advances if the batch is computed.
+            rows.write.format("noop").mode("overwrite").save()
+        else:
+            self.write_batch(rows, batch)
+
 
 def replay(job_type: type[StreamJob], path: str, deliveries: Deliveries, stream: DataFrame) -> DataFrame:
     """Run a job on half the deliveries, stop it, and restart it from its folder alone on the rest."""

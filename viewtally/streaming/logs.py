@@ -34,16 +34,13 @@ class ProfileStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.profiles = profile_table(spark, self.table_path("profiles"))
+        self.table = profile_table(spark, self.table_path("profiles"))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return build_profiles(viewing_records(stream))
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        self.profiles.upsert(rows, batch)
-
-    def result(self) -> DataFrame:
-        return self.profiles.read()
+        self.table.upsert(rows, batch)
 
 
 class IngestStream(StreamJob):
@@ -51,7 +48,7 @@ class IngestStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.records = BatchTable(spark, self.table_path("records"), f"file_name string, {TYPED_RECORD_SCHEMA}")
+        self.table = BatchTable(spark, self.table_path("records"), f"file_name string, {TYPED_RECORD_SCHEMA}")
         self.quarantine = BatchTable(
             spark, self.table_path("quarantine"), "file_name string, outcome string, line_text string, duration double"
         )
@@ -64,12 +61,12 @@ class IngestStream(StreamJob):
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         is_accepted = F.isnull("outcome")
         with cached(rows):
-            self.records.append(rows.where(is_accepted).drop("outcome", "line_text"), [batch])
-            self.quarantine.append(rows.where(~is_accepted).select(*self.quarantine.columns), [batch])
+            self.quarantine.append(rows.where(~is_accepted), [batch])
+            self.table.append(rows.where(is_accepted), [batch])
 
     def result(self) -> DataFrame:
         """The lines and their time per file and outcome, counted from the two tables."""
-        accepted = self.records.read().select("file_name", F.lit("accepted").alias("outcome"), "duration")
+        accepted = self.table.read().select("file_name", F.lit("accepted").alias("outcome"), "duration")
         lines = accepted.unionByName(self.quarantine.read().drop("line_text"))
         return lines.groupBy("file_name", "outcome").agg(
             F.count("*").alias("line_count"), total_duration().alias("total_duration")
