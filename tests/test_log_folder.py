@@ -11,7 +11,7 @@ from viewtally.functions.days import compact_day, file_day
 from viewtally.functions.durations import finite_duration, profile_duration, whole_duration
 from viewtally.plans.exploration import explore_files
 from viewtally.plans.profile_run import Method, profile_files
-from viewtally.sources.json_lines import non_blank, parse_lines, record_defect
+from viewtally.sources.json_lines import typed_lines
 from viewtally.sources.log_folder import LogFolder, daily_file_names, day_of_file, listed_file_names
 from viewtally.sources.replay import restore_log_folder
 
@@ -83,8 +83,8 @@ def test_any_number_of_files_is_one_scan_that_parses_each_line_once(folder, meth
 
 
 def test_only_a_single_strict_object_with_a_source_object_is_a_record(spark):
-    lines = spark.createDataFrame([(line,) for line in BROKEN_LINES], "line_text string")
-    verdicts = [row[0] for row in parse_lines(non_blank(lines)).select(record_defect()).collect()]
+    lines = spark.createDataFrame([("f", line) for line in BROKEN_LINES], "file_name string, line_text string")
+    verdicts = [row.defect for row in typed_lines(lines).collect()]
     assert verdicts == ["malformed"] * 10 + ["no_source"] * 5 + ["no_contract"] * 2 + [None] * 2
 
 

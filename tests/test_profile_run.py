@@ -11,9 +11,11 @@ from pyspark.errors import PySparkException
 from tests.odd_tables import CONTRACTS
 from tests.support import ENTERTAINMENT, KIDS, MOVIES, SPORT, TV, assert_same_rows, log_line, write_logs
 from viewtally import CsvFolder, DatabaseTable, LogFolder, Method, RunReport, cli, run_profile
+from viewtally.plans.file_jobs import listed_files_profile_to_database
 from viewtally.plans.profile_run import profile_files
 from viewtally.plans.requests import serve_requests
-from viewtally.sinks.database import embedded_database
+from viewtally.sinks.database import embedded_database, session_database
+from viewtally.workspace import session_settings
 
 HEADINGS = ["Contract", TV, MOVIES, ENTERTAINMENT, KIDS, SPORT, "TotalDevices", "Most_Watched", "Customer_Taste"]
 
@@ -129,6 +131,15 @@ def test_a_load_that_fails_midway_leaves_the_database_as_it_was(spark, folder, m
     assert table_names(spark, database) == ["CUSTOMER_CONTENT_STATS"]
 
 
+def test_jobs_use_the_database_that_the_session_names(spark, odd_dir):
+    database = replace(embedded_database(spark), table="named_stats")
+    settings = {"url": database.url, "table": database.table, "batchsize": "7"}
+    with session_settings(spark, {f"spark.viewtally.jdbc.{key}": value for key, value in settings.items()}):
+        assert session_database(spark) == replace(database, properties={"batchsize": "7"})
+        appended = listed_files_profile_to_database(spark, odd_dir)
+    assert database.read(spark).count() == appended.count() > 0
+
+
 def test_credentials_stay_out_of_logs():
     # The password is made up for the test.
     assert "hunter2" not in repr(DatabaseTable("jdbc:x://host?password=hunter2", properties={"password": "hunter2"}))

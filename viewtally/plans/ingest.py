@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtally.sinks.day_table import replace_days
-from viewtally.sources.json_lines import parse_records, typed_record_columns
+from viewtally.sources.json_lines import TYPED_RECORD_COLUMNS, typed_lines
 from viewtally.sources.log_folder import Selection, day_of_file
 from viewtally.sources.replay import restored_logs
 from viewtally.workspace import output_folder
@@ -19,7 +19,8 @@ def load_days(selection: Selection, path: str) -> DataFrame:
     days = {name: day_of_file(name) for name in selection.found}
     if undated := [name for name, day in days.items() if day is None]:
         raise ValueError(f"only daily files can be loaded, not {undated}")
-    records = parse_records(Selection(selection.folder, tuple(days)).lines()).select(*typed_record_columns())
+    lines = Selection(selection.folder, tuple(days)).lines()
+    records = typed_lines(lines).where("is_record").select(*TYPED_RECORD_COLUMNS)
     return replace_days(records, path, days=days.values(), rebalance=False)
 
 

@@ -18,9 +18,9 @@ from viewtally.operators.profiles import (
     with_labels,
     zero_filled,
 )
-from viewtally.sinks.day_table import read_like, replace_days
+from viewtally.sinks.day_table import replace_days
 from viewtally.sources.tables import read_archive
-from viewtally.workspace import cached, materialize, output_folder
+from viewtally.workspace import cached, materialize, output_folder, read_like
 
 # A day's records are due by the end of the next day.
 ON_TIME_DAYS = 1

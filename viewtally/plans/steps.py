@@ -10,7 +10,7 @@ from viewtally.functions.days import month_start
 from viewtally.functions.durations import profile_duration
 from viewtally.operators import profiles, steps
 from viewtally.sources.json_lines import parse_records
-from viewtally.sources.tables import read_archive, read_table
+from viewtally.sources.tables import read_archive, read_lines, read_table
 
 
 def _viewing_time(spark: SparkSession, data_dir: str, as_double: bool = True) -> DataFrame:
@@ -35,7 +35,7 @@ def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the duration of every logged record is read: as a number, as NaN (voids_total) or not at all."""
     seconds = profile_duration(F.col("duration_text"))
-    records = parse_records(read_table(spark, data_dir, "log_lines")).withColumn("seconds", seconds)
+    records = parse_records(read_lines(spark, data_dir)).withColumn("seconds", seconds)
     voids_total = F.isnan("seconds")
     return records.select(
         "line_id", F.when(~voids_total, F.col("seconds")).alias("duration"), voids_total.alias("voids_total")

@@ -11,20 +11,17 @@ from viewtally import storage
 from viewtally.functions.categories import first_label, is_mapped
 from viewtally.functions.days import file_day
 from viewtally.functions.durations import finite_duration
-from viewtally.sources.json_lines import (
-    has_text,
-    non_blank,
-    parse_lines,
-    record_defect,
-    source_fields,
-    typed_record_columns,
-)
-from viewtally.sources.tables import read_table
+from viewtally.functions.evaluation import evaluated_once
+from viewtally.sources.json_lines import TYPED_RECORD_COLUMNS, has_text, parse_lines, source_fields, typed_lines
+from viewtally.sources.log_folder import daily_file_name
+from viewtally.sources.tables import read_lines
 from viewtally.workspace import cached, output_folder, write_table
 
 
-def _daily_lines(lines: DataFrame) -> DataFrame:
-    return lines.select(file_day(F.col("file_name")).alias("log_date"), "line_text").dropna(subset=["log_date"])
+def _by_day(per_file: DataFrame) -> DataFrame:
+    """Replace file_name by log_date and keep the daily files; cheaper after an aggregate than per line."""
+    dated = per_file.withColumn("log_date", evaluated_once(file_day(F.col("file_name"))))
+    return dated.dropna(subset=["log_date"]).drop("file_name")
 
 
 def split_lines(lines: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
@@ -32,26 +29,26 @@ def split_lines(lines: DataFrame, accepted_path: str, quarantine_path: str) -> D
 
     Sound lines become typed records. The others keep their text and get the first reason that applies.
     """
-    seconds = finite_duration(F.col("duration_text"))
+    seconds = F.col("duration")
     duration_defect = first_label(
         [(F.col("duration_text").isNotNull() & seconds.isNull(), "bad_duration"), (seconds < 0, "negative_duration")]
     )
-    judged = parse_lines(non_blank(lines)).withColumn("reason", F.coalesce(record_defect(), duration_defect))
+    judged = typed_lines(lines).withColumn("reason", F.coalesce("defect", duration_defect))
     is_bad = F.col("reason").isNotNull()
     bad_text = F.when(is_bad, F.col("line_text")).alias("line_text")
-    with cached(judged.select("line_id", "file_name", "reason", bad_text, *typed_record_columns())) as checked:
+    with cached(judged.select("line_id", "file_name", "reason", bad_text, *TYPED_RECORD_COLUMNS)) as checked:
         checked.where(~is_bad).drop("reason", "line_text").write.parquet(accepted_path)
         return write_table(checked.where(is_bad).select("line_id", "file_name", "reason", "line_text"), quarantine_path)
 
 
 def daily_health(lines: DataFrame, first: date, last: date) -> DataFrame:
     """One row per day from first to last: whether its file exists and what is wrong with its lines."""
-    parsed = parse_lines(_daily_lines(lines).where(F.col("log_date").between(first, last)))
+    parsed = parse_lines(lines.where(F.col("file_name").between(daily_file_name(first), daily_file_name(last))))
     flagged = parsed.withColumns({"has_text": has_text(), "seconds": finite_duration(F.col("duration_text"))})
     counted, is_record, seconds = F.col("has_text"), F.col("is_record"), F.col("seconds")
     # Lines are compared by digest, so that 32 bytes are shuffled however long a line is.
     digest = F.when(counted, F.unhex(F.sha2("line_text", 256)))
-    health = flagged.groupBy("log_date").agg(
+    health = flagged.groupBy("file_name").agg(
         F.lit(True).alias("file_present"),
         F.count_if(counted).alias("line_count"),
         (F.count_if(counted) - F.count_distinct(digest)).alias("repeated_lines"),
@@ -64,7 +61,7 @@ def daily_health(lines: DataFrame, first: date, last: date) -> DataFrame:
     )
     offsets = lines.sparkSession.range((last - first).days + 1, numPartitions=1)
     calendar = offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("log_date"))
-    return calendar.join(health, "log_date", "left").fillna(0).fillna(False)
+    return calendar.join(_by_day(health), "log_date", "left").fillna(0).fillna(False)
 
 
 def _json_type(value: Column) -> Column:
@@ -77,9 +74,9 @@ def _json_type(value: Column) -> Column:
 
 def field_history(lines: DataFrame) -> DataFrame:
     """Every field name and JSON type seen in the records of the daily files, and when it was seen."""
-    fields = source_fields(_daily_lines(lines))
-    daily = fields.groupBy("field_name", _json_type(F.col("value")).alias("json_type"), "log_date").count()
-    return daily.groupBy("field_name", "json_type").agg(
+    fields = source_fields(lines.select("file_name", "line_text"))
+    per_file = fields.groupBy("field_name", _json_type(F.col("value")).alias("json_type"), "file_name").count()
+    return _by_day(per_file).groupBy("field_name", "json_type").agg(
         F.sum("count").alias("line_count"),
         F.count("*").alias("file_count"),
         F.min("log_date").alias("first_day"),
@@ -91,16 +88,16 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | N
     """Set aside the lines that a profile would drop or miscount, and list each with its reason."""
     output_dir = output_dir or output_folder(spark, "checked-lines")
     paths = storage.join(output_dir, "accepted"), storage.join(output_dir, "quarantine")
-    return split_lines(read_table(spark, data_dir, "log_lines"), *paths).drop("line_text")
+    return split_lines(read_lines(spark, data_dir), *paths).drop("line_text")
 
 
 def log_quality_by_day(
     spark: SparkSession, data_dir: str, first: date = date(2022, 4, 1), last: date = date(2022, 5, 5)
 ) -> DataFrame:
     """The daily health report of the input folder."""
-    return daily_health(read_table(spark, data_dir, "log_lines"), first, last)
+    return daily_health(read_lines(spark, data_dir), first, last)
 
 
 def source_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each field of the logged records appeared or changed its type."""
-    return field_history(read_table(spark, data_dir, "log_lines"))
+    return field_history(read_lines(spark, data_dir))

@@ -13,7 +13,7 @@ from viewtally.sources.tables import read_archive
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimate's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 4_000
 
 
 def category_reach(records: DataFrame) -> DataFrame:

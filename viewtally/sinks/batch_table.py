@@ -51,10 +51,9 @@ class BatchTable:
             return
         if taken:
             raise ValueError(f"the table already holds part of this batch: {sorted(taken)}")
-        version = f"{self.version():010d}"
-        commit = _Commit(f"{version}-{uuid.uuid4().hex}", list(inputs), replaces_earlier)
+        commit = _Commit(f"{len(self._commits):010d}-{uuid.uuid4().hex}", list(inputs), replaces_earlier)
         rows.to(self.schema).write.parquet(storage.join(self._data, commit.folder))
-        storage.write_text(self.spark, self._log, f"{version}.json", json.dumps(asdict(commit)))
+        storage.write_text(self.spark, self._log, self._next_commit_name(), json.dumps(asdict(commit)))
         self._commits.append(commit)
 
     def read(self) -> DataFrame:
@@ -74,10 +73,14 @@ class BatchTable:
         return [storage.join(self._data, commit.folder) for commit in commits[start:]]
 
     def _current_commits(self) -> list[_Commit]:
-        for name in storage.list_names(self.spark, self._log)[len(self._commits) :]:
-            self._commits.append(_Commit(**json.loads(storage.read_text(self.spark, storage.join(self._log, name)))))
+        """Commits are numbered, so catching up means reading on until one is missing."""
+        while storage.exists(self.spark, path := storage.join(self._log, self._next_commit_name())):
+            self._commits.append(_Commit(**json.loads(storage.read_text(self.spark, path))))
         return self._commits
 
+    def _next_commit_name(self) -> str:
+        return f"{len(self._commits):010d}.json"
+
 
 class KeyedTable:
     """A table with one current row per key, in which a batch writes only the rows that it changes.

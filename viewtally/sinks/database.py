@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
@@ -12,11 +13,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtally.sinks.headings import from_published, published_schema, to_published
+from viewtally.storage import java_class
 from viewtally.taxonomy import STANDARD, Taxonomy
 
 log = logging.getLogger(__name__)
 
 _LOAD_ATTEMPTS = 3
+_SETTINGS = "spark.viewtally.jdbc."
 
 
 @dataclass(frozen=True)
@@ -77,10 +80,10 @@ class DatabaseTable:
 
     def _connect(self, spark: SparkSession):
         """Connect the way Spark's own JDBC source does, with the same options and class path."""
-        sql = spark._jvm.org.apache.spark.sql
-        settings = spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
-        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, self.table, settings)
-        return sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        settings = java_class(spark, "org.apache.spark.api.python.PythonUtils").toScalaMap(dict(self.properties))
+        options = java_class(spark, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")
+        dialect = java_class(spark, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        return dialect.createConnectionFactory(options(self.url, self.table, settings)).apply(-1)
 
     @contextmanager
     def _staging_table(self, statement) -> Iterator[str]:
@@ -100,11 +103,23 @@ def _count_rows(statement, table: str) -> int:
 
 
 def embedded_database(spark: SparkSession) -> DatabaseTable:
-    """An empty profile table in a new in-memory Derby database, for trial runs without a server.
-
-    Only this process can see it, so it serves local sessions; a cluster needs a real database.
-    """
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    """An empty profile table in a new in-memory Derby database, for trial runs without a server."""
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"executors cannot see an in-memory database; name a real one in {_SETTINGS}url")
+    quiet_log = "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    java_class(spark, "java.lang.System").setProperty(*quiet_log)
     database = DatabaseTable(f"jdbc:derby:memory:viewtally_{uuid.uuid4().hex};create=true")
     database.create(spark)
     return database
+
+
+def session_database(spark: SparkSession) -> DatabaseTable:
+    """The table that the settings ``spark.viewtally.jdbc.*`` describe, or else an embedded one.
+
+    ``url`` and ``table`` locate it; any other setting, such as user or password, is a JDBC option.
+    """
+    given = spark.conf.getAll
+    options = {key.removeprefix(_SETTINGS): value for key, value in given.items() if key.startswith(_SETTINGS)}
+    if "url" not in options:
+        return embedded_database(spark)
+    return DatabaseTable(options.pop("url"), options.pop("table", DatabaseTable.table), options)

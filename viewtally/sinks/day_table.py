@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally import storage
+from viewtally.workspace import read_like
 
 
 def replace_days(
@@ -21,6 +22,7 @@ def replace_days(
     arrive day by day.
     """
     spark = rows.sparkSession
+    storage.make_folder(spark, path)
     stored = set(storage.list_names(spark, path))
     reloaded = [storage.join(path, name) for name in stored.intersection(f"{day_column}={day}" for day in days)]
     files_before = {partition: storage.list_names(spark, partition) for partition in reloaded}
@@ -34,10 +36,3 @@ def replace_days(
         if files == storage.list_names(spark, partition):
             rows.drop(day_column).where(F.lit(False)).write.parquet(partition, mode="overwrite")
     return read_like(rows, path)
-
-
-def read_like(like: DataFrame, path: str) -> DataFrame:
-    """Read a partitioned table with the columns of ``like``, even if it holds no file yet."""
-    spark = like.sparkSession
-    storage.make_folder(spark, path)
-    return spark.read.schema(like.schema).parquet(storage.literal(path)).select(*like.columns)

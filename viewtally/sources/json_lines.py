@@ -16,6 +16,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from viewtally.functions.categories import category_of, first_label
 from viewtally.functions.days import file_day
 from viewtally.functions.durations import finite_duration
+from viewtally.functions.evaluation import evaluated_once
 
 # All fields are read as text: a numeric schema would turn a quoted duration into null.
 _TEXT_FIELDS = {"Contract": "contract", "Mac": "mac", "AppName": "app_name", "TotalDuration": "duration_text"}
@@ -24,6 +25,7 @@ RECORD_SCHEMA = StructType([StructField(field, StringType()) for field in _TEXT_
 TYPED_RECORD_SCHEMA = (
     "log_date date, record_id string, contract string, mac string, app_name string, category string, duration double"
 )
+TYPED_RECORD_COLUMNS = [field.split()[0] for field in TYPED_RECORD_SCHEMA.split(",")]
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -46,18 +48,10 @@ def _line_if_sound(frame: Column) -> Column:
     return F.when(frame["end"] & frame["broken"].isNull(), frame["line"])
 
 
-def _once_per_row(costly: Column) -> Column:
-    """Keep an expression from being evaluated again for every filter on its result.
-
-    Filters are copied below a projection together with the expressions that they name. They are
-    not pushed through a generator, so the value is wrapped in one that yields a single row.
-    """
-    return F.explode(F.array(costly))
-
-
+@cache
 def has_text() -> Column:
-    """Whether a line holds more than spaces and tabs."""
-    return F.col("line_text").rlike(r"[^ \t]")
+    """Whether a line holds more than spaces and tabs. Nearly all lines are spared the pattern."""
+    return F.col("line_text").startswith("{") | F.col("line_text").rlike(r"[^ \t]")
 
 
 def non_blank(lines: DataFrame) -> DataFrame:
@@ -82,7 +76,7 @@ def parse_lines(lines: DataFrame, record_schema: StructType = RECORD_SCHEMA) ->
     """
     source = StructType([field for field in record_schema if field.name in _TEXT_FIELDS])
     envelope = StructType().add("_id", StringType()).add("_source", source)
-    framed = lines.withColumn("frame", _once_per_row(_parse(envelope)))
+    framed = lines.withColumn("frame", evaluated_once(_parse(envelope)))
     return framed.withColumns(_parsed_columns(tuple(source.names))).drop("frame")
 
 
@@ -92,32 +86,31 @@ def parse_records(lines: DataFrame, record_schema: StructType = RECORD_SCHEMA) -
 
 
 @cache
-def record_defect() -> Column:
-    """Why a parsed line cannot be credited to a contract: malformed, no_source or no_contract."""
+def _typed_columns() -> dict[str, Column]:
+    # Only the few lines that are no records are parsed again, to tell bad JSON from a missing source.
     is_object = _line_if_sound(_parse(StructType().add("_source", StringType()))).isNotNull()
     why_no_record = first_label([(is_object, "no_source")], "malformed")
-    return F.when(~F.col("is_record"), why_no_record).when(F.col("contract").isNull(), "no_contract")
+    return {
+        "log_date": file_day(F.col("file_name")),
+        "category": category_of(),
+        "duration": finite_duration(F.col("duration_text")),
+        "defect": F.when(~F.col("is_record"), why_no_record).when(F.col("contract").isNull(), "no_contract"),
+    }
 
 
-@cache
-def typed_record_columns() -> tuple[Column | str, ...]:
-    """The columns of TYPED_RECORD_SCHEMA, taken from parsed lines."""
-    return (
-        file_day(F.col("file_name")).alias("log_date"),
-        "record_id",
-        "contract",
-        "mac",
-        "app_name",
-        category_of().alias("category"),
-        finite_duration(F.col("duration_text")).alias("duration"),
-    )
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Parse the non-blank rows of file_name and line_text and add all TYPED_RECORD_COLUMNS.
+
+    ``defect`` says why a line cannot be credited to a contract: malformed, no_source or no_contract.
+    """
+    return parse_lines(non_blank(lines)).withColumns(_typed_columns())
 
 
 def source_fields(lines: DataFrame) -> DataFrame:
     """One row per field directly inside a record's ``_source``: field_name and a variant value."""
     fields = F.try_variant_get("frame", "$.line._source", "map<string, variant>")
     return (
-        lines.withColumn("frame", _once_per_row(F.try_parse_json(_framed_line())))
+        lines.withColumn("frame", evaluated_once(F.try_parse_json(_framed_line())))
         .where(F.try_variant_get("frame", "$.end", "boolean"))
         .select(*lines.drop("line_text").columns, F.explode(fields).alias("field_name", "value"))
     )

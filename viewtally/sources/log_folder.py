@@ -42,13 +42,16 @@ def day_of_file(name: str) -> date | None:
         return None
 
 
+def daily_file_name(day: date) -> str:
+    return f"{day.isoformat().replace('-', '')}.json"
+
+
 def daily_file_names(start: str, end: str) -> list[str]:
     """The file name of every day from start to end, both included."""
     first, last = parse_day(start), parse_day(end)
     if last < first:
         raise ValueError(f"the range ends on {last}, before it starts on {first}")
-    days = (first + timedelta(offset) for offset in range((last - first).days + 1))
-    return [f"{day.isoformat().replace('-', '')}.json" for day in days]
+    return [daily_file_name(first + timedelta(offset)) for offset in range((last - first).days + 1)]
 
 
 def listed_file_names(file_list: str) -> list[str]:
@@ -100,9 +103,10 @@ class LogFolder:
         return non_blank(text.select(self._log_name().alias("file_name"), F.col("value").alias("line_text")))
 
     def _log_name(self) -> Column:
-        below_folder = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{storage.depth(self.spark, self.path)}}}/([^/]+)"
-        encoded = F.regexp_extract("_metadata.file_path", below_folder, 1)
-        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        """The path segment right below this folder. Spark reports paths URL-encoded."""
+        segments = storage.join(storage.full_name(self.spark, self.path), "name").count("/") + 1
+        name = f"substring_index(substring_index(_metadata.file_path, '/', {segments}), '/', -1)"
+        return F.expr(f"if(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})")
 
 
 @dataclass(frozen=True)

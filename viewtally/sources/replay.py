@@ -25,10 +25,10 @@ def restore_log_folder(lines: DataFrame, path: str) -> LogFolder:
     """
     spark = lines.sparkSession
     lines.select("file_name", "line_text").write.partitionBy("file_name").text(path)
-    for partition in storage.list_names(spark, path):
-        name = unquote(partition.removeprefix("file_name="))
-        if "/" not in name and not name.startswith("."):
-            storage.move(spark, storage.join(path, partition), storage.join(path, name))
+    names = {partition: unquote(partition.removeprefix("file_name=")) for partition in storage.list_names(spark, path)}
+    # A name that would lead out of the folder keeps its escaped form.
+    safe = {old: new for old, new in names.items() if "/" not in new and new not in (".", "..")}
+    storage.move(spark, {storage.join(path, old): storage.join(path, new) for old, new in safe.items()})
     return LogFolder(spark, path)
 
 
@@ -55,8 +55,8 @@ class Deliveries:
         """Move the waiting folders into the inbox in name order, pausing after each instalment."""
         names = storage.list_names(self.spark, self._waiting)
         for number in range(instalments):
-            for name in names[len(names) * number // instalments : len(names) * (number + 1) // instalments]:
-                storage.move(self.spark, storage.join(self._waiting, name), storage.join(self.inbox, name))
+            due = names[len(names) * number // instalments : len(names) * (number + 1) // instalments]
+            storage.move(self.spark, {storage.join(self._waiting, name): storage.join(self.inbox, name) for name in due})
             yield
 
 

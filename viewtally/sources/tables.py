@@ -11,6 +11,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(storage.literal(storage.join(data_dir, f"{name}.parquet")))
 
 
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log_lines table, for jobs that parse it.
+
+    Lines are small to store and slow to parse, so a table that makes fewer tasks than there are
+    cores is spread out. A large one is left as it is.
+    """
+    lines, cores = read_table(spark, data_dir, "log_lines"), spark.sparkContext.defaultParallelism
+    return lines.repartition(cores, "line_id") if lines.rdd.getNumPartitions() < cores / 2 else lines
+
+
 def unwrap(envelopes: DataFrame) -> DataFrame:
     """Flatten archive rows into viewing records. A missing ``_source`` gives four nulls."""
     return envelopes.selectExpr(

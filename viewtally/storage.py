@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -17,20 +18,29 @@ def literal(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", str(path))
 
 
+def java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = java_class(spark, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.isDirectory(location)
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """How many levels below the root of its file system a path lies."""
+def full_name(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host, in the form in which Spark reports the files that it reads."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).depth()
+    return file_system.makeQualified(location).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -47,14 +57,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder, refusing to replace an existing one."""
-    file_system, origin = _locate(spark, source)
-    destination = spark._jvm.org.apache.hadoop.fs.Path(target)
-    if file_system.exists(destination):
-        raise FileExistsError(target)
-    if not file_system.rename(origin, destination):
-        raise OSError(f"could not move {source} to {target}")
+def move(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Rename files or folders of one file system to their targets, refusing to replace anything."""
+    if not targets:
+        return
+    file_system, _ = _locate(spark, next(iter(targets)))
+    location = java_class(spark, "org.apache.hadoop.fs.Path")
+    for source, target in targets.items():
+        destination = location(target)
+        if file_system.exists(destination):
+            raise FileExistsError(target)
+        if not file_system.rename(location(source), destination):
+            raise OSError(f"could not move {source} to {target}")
 
 
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
@@ -66,14 +80,14 @@ def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    move(spark, draft, join(folder, name))
+    move(spark, {draft: join(folder, name)})
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+        return bytes(java_class(spark, "org.apache.commons.io.IOUtils").toByteArray(stream)).decode()
     finally:
         stream.close()
 

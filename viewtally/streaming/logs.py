@@ -10,16 +10,10 @@ from viewtally.operators.profiles import build_profiles
 from viewtally.plans.profile_run import viewing_records
 from viewtally.plans.stored import profile_table
 from viewtally.sinks.batch_table import BatchTable
-from viewtally.sources.json_lines import (
-    TYPED_RECORD_SCHEMA,
-    non_blank,
-    parse_lines,
-    record_defect,
-    typed_record_columns,
-)
+from viewtally.sources.json_lines import TYPED_RECORD_COLUMNS, TYPED_RECORD_SCHEMA, typed_lines
 from viewtally.sources.log_folder import LogFolder
 from viewtally.sources.replay import log_deliveries, table_deliveries
-from viewtally.sources.tables import read_table
+from viewtally.sources.tables import read_lines
 from viewtally.streaming.job import StreamJob, replay
 from viewtally.workspace import cached, output_folder
 
@@ -54,9 +48,9 @@ class IngestStream(StreamJob):
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        judged = parse_lines(non_blank(stream)).withColumn("outcome", record_defect())
+        judged = typed_lines(stream).withColumnRenamed("defect", "outcome")
         rejected_text = F.when(F.col("outcome").isNotNull(), F.col("line_text")).alias("line_text")
-        return judged.select("file_name", "outcome", rejected_text, *typed_record_columns())
+        return judged.select("file_name", "outcome", rejected_text, *TYPED_RECORD_COLUMNS)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         is_accepted = F.isnull("outcome")
@@ -82,6 +76,6 @@ def stream_file_profiles(spark: SparkSession, data_dir: str, path: str | None =
 
 def stream_ingest_with_quarantine(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Route every arriving line exactly once, across a restart, and count the outcomes per file."""
-    lines = read_table(spark, data_dir, "log_lines").select("file_name", "line_text")
+    lines = read_lines(spark, data_dir).select("file_name", "line_text")
     with table_deliveries(lines, F.pmod(F.xxhash64("file_name"), F.lit(2))) as (deliveries, stream):
         return replay(IngestStream, path or output_folder(spark, "live-ingest"), deliveries, stream)

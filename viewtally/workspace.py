@@ -34,17 +34,23 @@ def output_folder(spark: SparkSession, job: str) -> str:
     return storage.join(shared_root(spark), f"viewtally-{job}-{uuid.uuid4().hex}")
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def read_like(like: DataFrame, path: str) -> DataFrame:
+    """Read a Parquet table with the columns of ``like``, in their order, even if it holds no file."""
+    table = like.sparkSession.read.schema(like.schema).parquet(storage.literal(path))
+    return table if table.columns == like.columns else table.select(*like.columns)
+
+
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read from there."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal(path))
+    rows.write.parquet(path, partitionBy=partition_by)
+    return read_like(rows, path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once into a table that lasts as long as the application."""
     folder = storage.TemporaryFolder(rows.sparkSession, shared_root(rows.sparkSession))
     folder.remove_at_exit()
-    return write_table(rows, storage.join(folder.path, "rows"))
+    return write_table(rows, storage.join(folder.path, "rows"), partition_by)
 
 
 class Scratch:
