@@ -119,7 +119,8 @@ def _viewing_log(chance: random.Random) -> list[tuple]:
     rows = []
     for number in range(900):
         log_date = chance.choice(days)
-        arrival = datetime.combine(log_date, datetime.min.time()) + timedelta(chance.choice([0, 1, 1, 1, 1, 2, 7, 8, 40]))
+        delay = timedelta(chance.choice([0, 1, 1, 1, 1, 2, 7, 8, 40]))
+        arrival = datetime.combine(log_date, datetime.min.time()) + delay
         record_id = chance.choice([None, "", "resent", *[f"id{number}"] * 12, f"id{number // 3}"])
         source = None if chance.random() < 0.02 else _source(chance, DURATIONS)
         rows.append((record_id, log_date, arrival + timedelta(seconds=chance.choice([0, 86_399])), source))

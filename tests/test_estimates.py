@@ -78,7 +78,8 @@ def test_merged_device_counts(spark, data_dir):
     merged = by_key(usage.merged_distinct_devices(spark, data_dir))
     assert merged.keys() == groups.keys()
     for contract, rows in groups.items():
-        assert merged[contract][1:] == (distinct(rows, "log_date"), pytest.approx(distinct(rows, "mac"), rel=0.05, abs=1))
+        assert merged[contract].active_days == distinct(rows, "log_date")
+        assert merged[contract].approx_devices == pytest.approx(distinct(rows, "mac"), rel=0.05, abs=1)
         assert (merged[contract].approx_devices == 0) == (distinct(rows, "mac") == 0)
 
 
@@ -122,7 +123,8 @@ def test_the_sample_has_the_exact_size_of_each_segment_and_ignores_row_order(spa
     for row in sample:
         profile, size = profiles[row.contract], sizes[row.most_watched]
         assert row[1:] == (profile.most_watched, sum(profile[1:6]), size / math.ceil(size / 20))
-    assert_same_rows(segments.stratified_sample(build_profiles(records.repartition(5).sortWithinPartitions("mac"))), sample)
+    reordered = records.repartition(5).sortWithinPartitions("mac")
+    assert_same_rows(segments.stratified_sample(build_profiles(reordered)), sample)
 
 
 def test_the_sample_is_spread_evenly_over_a_segment(crowd):

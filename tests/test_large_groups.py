@@ -22,8 +22,8 @@ def rows(spark):
     """A third of the rows have one key, and a third of the values are equal."""
     chance = random.Random(5)
     made = [
-        (chance.choice(["hot", "", f"key{chance.randrange(30)}"]), number, chance.choice([7.0, -1.5 * number, number / 4]))
-        for number in range(3000)
+        (chance.choice(["hot", "", f"key{chance.randrange(30)}"]), n, chance.choice([7.0, -1.5 * n, n / 4]))
+        for n in range(3000)
     ]
     return spark.createDataFrame(made, "key string, number int, value double")
 
@@ -42,7 +42,8 @@ def test_distribution_over_many_slices_matches_a_plain_sort(rows):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_table_too_large_to_broadcast_is_joined_with_the_same_result(spark, rows, how):
-    table = spark.createDataFrame([("hot", 1), ("hot", 2), ("key3", 3), (None, 4), ("unused", 5)], "key string, extra int")
+    entries = [("hot", 1), ("hot", 2), ("key3", 3), (None, 4), ("unused", 5)]
+    table = spark.createDataFrame(entries, "key string, extra int")
     with_nulls = rows.withColumn("key", F.nullif("key", F.lit("key4")))
     salted = lookup(with_nulls, table, ["key"], spread_by=["number"], how=how, broadcast_bytes=0)
     assert "salt" in plan_of(salted)

@@ -99,7 +99,8 @@ def test_durations_are_read_from_numbers_and_quoted_numbers_only(spark):
 
 
 def test_python_and_spark_agree_on_which_names_are_days(spark):
-    names = ["20220401", "20240229", "20220229", "00000101", "00010101", "2022041", "202204011", "20220401\n", "+2022041"]
+    real = ["20220401", "20240229", "00010101"]
+    names = [*real, "20220229", "00000101", "2022041", "202204011", "20220401\n", "+2022041"]
     frame = spark.createDataFrame([(name,) for name in names], "name string")
     days = frame.select(compact_day(F.col("name")), file_day(F.concat("name", F.lit(".json")))).collect()
     assert [tuple(row) for row in days] == [(day_of_file(f"{name}.json"),) * 2 for name in names]
@@ -119,6 +120,7 @@ def test_a_restored_folder_holds_exactly_the_archived_lines(spark, tmp_path):
         ([log_line(duration=5), log_line(duration="6"), log_line(duration=7.0), log_line(app="x")], [(11, 60, 4)]),
         (['{"_source":{"Contract":"C"}}'], [(0, 0, 1)]),
         ([log_line(), '{"_source":"text"}', '{"_source":{"contract":"wrong case"}}'], [(60, 0, 1)]),
+        ([log_line(), '{"_source":{"contract":"wrong case"}}'], [(60, 0, 1)]),
         (['{"_source":{"other":1}}'], []),
         (["no record"], []),
         ([], []),

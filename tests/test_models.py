@@ -56,7 +56,8 @@ def test_logistic_regression_recovers_known_weights(spark):
     model = fit_logistic(examples.withColumn("constant", F.lit(1)), ["x", "constant"])
     assert model.weights == {"x": pytest.approx(0.1, rel=0.06)}
     assert model.intercept == pytest.approx(-10.5, rel=0.06)
-    assert fit_logistic(examples.where("label").limit(8), ["x"]) == LogisticModel(pytest.approx(math.log(9), rel=1e-5), {})
+    one_outcome = fit_logistic(examples.where("label").limit(8), ["x"])
+    assert one_outcome == LogisticModel(pytest.approx(math.log(9), rel=1e-5), {})
 
 
 def test_cancellation_risk_beats_recency_and_ignores_held_out_labels(spark, large_sample_dir, tmp_path):
@@ -69,7 +70,8 @@ def test_cancellation_risk_beats_recency_and_ignores_held_out_labels(spark, larg
     cancelled = [row.cancelled == 1 for row in held_out.values()]
     area = area_under_roc([risks[contract].risk for contract in held_out], cancelled)
     assert area > 0.01 + area_under_roc([-last_seen.get(c, date.min).toordinal() for c in held_out], cancelled)
-    assert load_document(spark, str(tmp_path / "first"), "evaluation") == {"held_out_area_under_roc": pytest.approx(area)}
+    reported = load_document(spark, str(tmp_path / "first"), "evaluation")
+    assert reported == {"held_out_area_under_roc": pytest.approx(area)}
 
     hidden = outcomes.withColumn("cancelled", F.expr("if(holdout, 0, cancelled)"))
     assert by_key(cancellation.score_holdout(reshuffled(records), hidden, str(tmp_path / "second"))) == risks
@@ -107,9 +109,13 @@ def test_next_month_falls_back_on_recent_viewing_when_there_is_nothing_to_learn_
     assert {contract: row.predicted for contract, row in predicted.items()} == {"A": SPORT, "": STANDARD.labels[0]}
 
 
-def apps_used(rows, first=date.min, until=date.max) -> dict[str, set]:
+def time_per_app(rows, first=date.min, until=date.max) -> dict[str, Counter]:
     watched = [row for row in rows if row["app_name"] in STANDARD.codes and (row["duration"] or 0) > 0]
-    return defaultdict(set, {contract: set(apps) for contract, apps in totals(watched, "app_name", first, until).items()})
+    return totals(watched, "app_name", first, until)
+
+
+def apps_used(rows, first=date.min, until=date.max) -> dict[str, set]:
+    return defaultdict(set, {contract: set(apps) for contract, apps in time_per_app(rows, first, until).items()})
 
 
 def recommended(frame) -> dict[str, list[str]]:
@@ -139,15 +145,15 @@ def test_recommendations_beat_the_most_popular_apps(spark, sample_dir):
     popular = [app for app, _ in Counter(app for apps in before.values() for app in apps).most_common()]
     lists = recommended(recommendations.app_recommendations(spark, sample_dir))
     hits = np.mean([bool(apps.intersection(lists[contract])) for contract, apps in adopted.items()])
-    baseline = np.mean([bool(apps & set([a for a in popular if a not in before[c]][:3])) for c, apps in adopted.items()])
+    top_unused = {contract: [app for app in popular if app not in before[contract]][:3] for contract in adopted}
+    baseline = np.mean([bool(apps.intersection(top_unused[contract])) for contract, apps in adopted.items()])
     assert hits > baseline + 0.01
 
 
 @pytest.mark.parametrize("data", ["odd_dir", "sample_dir"])
 def test_lookalikes_are_nearly_the_best_possible(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    watched = [row for row in exact_records(data_dir) if row["app_name"] in STANDARD.codes and (row["duration"] or 0) > 0]
-    sums = totals(watched, "app_name")
+    sums = time_per_app(exact_records(data_dir))
     number = {contract: place for place, contract in enumerate(sums)}
     vectors = np.array([[apps[code] for code in STANDARD.codes] for apps in sums.values()], dtype=float)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -193,8 +199,8 @@ def test_refinement_over_all_contracts_repairs_a_tiny_sample(spark, sample_dir):
 
 
 def test_fewer_distinct_points_than_clusters(spark, tmp_path):
-    records = records_frame(spark, [record("A"), record("B", duration=5), record("C", app="SPORT"), record("D", duration=-1)])
-    assigned = by_key(clusters.cluster_contracts(records, str(tmp_path)))
+    rows = [record("A"), record("B", duration=5), record("C", app="SPORT"), record("D", duration=-1)]
+    assigned = by_key(clusters.cluster_contracts(records_frame(spark, rows), str(tmp_path)))
     assert assigned["A"].cluster_no == assigned["B"].cluster_no != assigned["C"].cluster_no
     assert [row.distance for row in assigned.values()] == [0, 0, 0]
 
@@ -212,7 +218,8 @@ def test_the_forecast_beats_the_weekday_mean_and_never_looks_ahead(spark, sample
 
     error = sum(abs(row.forecast - volume[row[:2]]) for row in result)
     assert error < sum(abs(weekday_mean(*cell) - volume[cell]) for cell in cells)
-    assert_same_rows(forecast.forecast_volume(read_archive(spark, sample_dir).where(F.col("log_date") <= known), known), result)
+    past = read_archive(spark, sample_dir).where(F.col("log_date") <= known)
+    assert_same_rows(forecast.forecast_volume(past, known), result)
 
 
 def test_the_forecast_ignores_outages_and_peaks(spark):
@@ -228,7 +235,8 @@ def test_planted_oddities_rank_first_with_their_own_reason(spark):
 
     def household(name, records=30, **odd):
         for number in range(records):
-            usual = {"mac": name, "app": chance.choice(["CHANNEL", "CHANNEL", "VOD"]), "duration": chance.randrange(4000)}
+            app = chance.choice(["CHANNEL", "CHANNEL", "VOD"])
+            usual = {"mac": name, "app": app, "duration": chance.randrange(4000)}
             yield record(name, on=1 + number % 30, **usual | {field: make(number) for field, make in odd.items()})
 
     rows = [
@@ -256,12 +264,13 @@ def test_unusual_scores_cover_every_contract_and_are_repeatable(spark, odd_dir):
 
 def test_hidden_app_codes_are_put_back_into_their_category_by_behaviour(spark, sample_dir):
     hidden = {"DSHD", "KPlus", "FIMS", "DANET", "BHD"}
-    remaining = tuple(replace(c, codes=tuple(code for code in c.codes if code not in hidden)) for c in STANDARD.categories)
+    remaining = tuple(replace(c, codes=tuple(sorted(set(c.codes) - hidden))) for c in STANDARD.categories)
     records = read_archive(spark, sample_dir).replace({code: f"?{code}" for code in hidden}, subset="app_name")
     suggested = by_key(app_categories.suggest_categories(records, replace(STANDARD, categories=remaining)), "app_name")
     for category in STANDARD.categories:
         for code in hidden.intersection(category.codes):
-            assert (suggested[f"?{code}"].suggested_category, suggested[f"?{code}"].basis) == (category.label, "behaviour")
+            guess = suggested[f"?{code}"]
+            assert (guess.suggested_category, guess.basis) == (category.label, "behaviour")
 
 
 def test_an_app_name_decides_before_its_audience(spark):

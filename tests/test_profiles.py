@@ -105,8 +105,8 @@ def test_any_split_into_files_and_any_order_of_merges_gives_the_same_profiles(sp
     records = spark.createDataFrame(rows, FILE_RECORDS)
     partials = contract_totals(records, per=["file_name"])
     merged_early = merge_totals(partials.where("file_name <> 'c'"))
-    in_two_merges = merge_profiles(steps.stack_profiles(merged_early, partials.where("file_name = 'c'").drop("file_name")))
-    assert_same_rows(in_two_merges, build_profiles(records))
+    added_later = partials.where("file_name = 'c'").drop("file_name")
+    assert_same_rows(merge_profiles(steps.stack_profiles(merged_early, added_later)), build_profiles(records))
 
 
 def test_exploratory_profiles_show_unmapped_time_and_count_every_record(records):
@@ -135,7 +135,8 @@ def test_latest_version_wins_and_records_without_an_id_all_stay(spark):
         record(record_id=None, duration=1),
         record(record_id=None, duration=1),
     ]
-    assert_same_rows(latest_versions(records_frame(spark, rows)).select("record_id", "duration"), [("a", 3), *[(None, 1)] * 2])
+    kept = latest_versions(records_frame(spark, rows)).select("record_id", "duration")
+    assert_same_rows(kept, [("a", 3), (None, 1), (None, 1)])
 
 
 def test_another_taxonomy_changes_columns_ties_and_taste(records):

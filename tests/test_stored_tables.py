@@ -90,7 +90,8 @@ def test_a_resumed_run_reads_only_unfinished_files_and_ignores_half_written_tota
     assert list(by_key(saved_profiles(spark, saved))) == ["A"]
 
     write_logs(tmp_path / "logs", {"20220101.json": [log_line("would show if the file were read again")]})
-    assert total_unfinished_files(folder.select_daily(), saved, files_per_commit=1) == ["20220103.json", "20220104.json"]
+    resumed = total_unfinished_files(folder.select_daily(), saved, files_per_commit=1)
+    assert resumed == ["20220103.json", "20220104.json"]
     finished = files_of(saved)
     assert total_unfinished_files(folder.select_daily(), saved) == []
     assert files_of(saved) == finished
@@ -141,7 +142,8 @@ def test_repairing_a_repaired_table_changes_nothing(spark):
 
 def test_every_non_blank_line_is_either_accepted_or_quarantined_with_its_text(spark, tmp_path):
     texts = [log_line("A", duration=None), log_line("B", duration=" 5 "), log_line(duration=-1), "broken", " "]
-    lines = spark.createDataFrame([(n, "f", text) for n, text in enumerate(texts)], "line_id long, file_name string, line_text string")
+    numbered = [(number, "f", text) for number, text in enumerate(texts)]
+    lines = spark.createDataFrame(numbered, "line_id long, file_name string, line_text string")
     quarantine = split_lines(lines, str(tmp_path / "accepted"), str(tmp_path / "quarantine"))
     assert_same_rows(quarantine, [(2, "f", "negative_duration", texts[2]), (3, "f", "malformed", "broken")])
     accepted = spark.read.parquet(str(tmp_path / "accepted")).select("line_id", "contract", "category", "duration")
@@ -149,9 +151,12 @@ def test_every_non_blank_line_is_either_accepted_or_quarantined_with_its_text(sp
 
 
 def test_the_wide_table_has_a_column_per_category_in_code_point_order(spark, tmp_path):
-    records = records_frame(spark, [record("A", app="x"), record("A", app="y"), record(None, app="z"), record("A", app=None)])
-    rules = [(1, "x", "é.b"), (2, "y", "Contract"), (3, "z", "b"), (4, "unused", "a")]
-    write_wide_profiles(records, spark.createDataFrame(rules, "rule_id long, app_name string, category string"), str(tmp_path / "wide"))
+    rows = [record("A", app="x"), record("A", app="y"), record(None, app="z"), record("A", app=None)]
+    rules = spark.createDataFrame(
+        [(1, "x", "é.b"), (2, "y", "Contract"), (3, "z", "b"), (4, "unused", "a")],
+        "rule_id long, app_name string, category string",
+    )
+    write_wide_profiles(records_frame(spark, rows), rules, str(tmp_path / "wide"))
     wide = spark.read.parquet(str(tmp_path / "wide"))
     assert wide.columns == ["contract", "Contract_", "Error", "b", "é.b"]
     assert_same_rows(wide, [("A", 60.0, 60.0, 0.0, 60.0)])

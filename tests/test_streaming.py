@@ -149,7 +149,8 @@ def test_profiles_follow_plain_files_while_the_job_keeps_running(spark, tmp_path
     finally:
         query.stop()
 
-    write_logs(inbox, {"20220102.json": [log_line("A", duration="NaN")], "20220103.json": [log_line("A"), log_line("C")]})
+    write_logs(inbox, {"20220102.json": [log_line("A", duration="NaN")]})
+    write_logs(inbox, {"20220103.json": [log_line("A"), log_line("C")]})
     crash_at_next_commit(monkeypatch, after_it=True)
     with pytest.raises(StreamingQueryException):
         job.catch_up(stream)

@@ -28,8 +28,8 @@ def profiles_per_device(records: DataFrame) -> DataFrame:
 def devices_with_several_contracts(records: DataFrame) -> DataFrame:
     """Devices seen under two or more contracts, with their main and their latest contract.
 
-    One scan gives both a row per contract of the device and a row per day of it; the missing
-    column tells them apart in the final aggregate, so they need no join.
+    One scan gives both a row per contract of the device and a row per day on which it had several.
+    The missing column tells them apart in the final aggregate, so they need no join.
     """
     daily = records.dropna(subset=["contract", "mac"]).groupBy("mac", "contract", "log_date").count()
     views = (
@@ -42,12 +42,13 @@ def devices_with_several_contracts(records: DataFrame) -> DataFrame:
     def contract_with_highest(value: str) -> Column:
         return F.min(F.when(is_contract, F.struct(-F.col(value), "contract")))["contract"]
 
-    devices = views.groupBy("mac").agg(
+    relevant = views.where(is_contract | (F.col("parts") > 1))
+    devices = relevant.groupBy("mac").agg(
         F.count("contract").alias("contracts"),
         F.sum(F.when(is_contract, F.col("records"))).alias("records"),
         contract_with_highest("records").alias("main_contract"),
         contract_with_highest("last_day").alias("latest_contract"),
-        F.count_if(~is_contract & (F.col("parts") > 1)).cast("int").alias("overlap_days"),
+        F.count("log_date").cast("int").alias("overlap_days"),
     )
     return devices.where(F.col("contracts") > 1)
 
@@ -61,12 +62,12 @@ def crowded_contracts(records: DataFrame, crowd: int = 4) -> DataFrame:
         .groupingSets([["contract", "log_date"], ["contract", "mac"]], "contract", "log_date", "mac")
         .agg(F.count("*").alias("parts"))
     )
-    devices_that_day = F.when(F.col("log_date").isNotNull(), F.col("parts"))
-    peak = F.min(F.when(devices_that_day >= crowd, F.struct(-F.col("parts"), "log_date")))
-    contracts = views.groupBy("contract").agg(
-        F.count_if(devices_that_day >= crowd).cast("int").alias("crowded_days"),
-        F.max(devices_that_day).alias("peak_devices"),
-        peak["log_date"].alias("peak_day"),
+    is_day, devices = F.col("log_date").isNotNull(), F.col("parts")
+    relevant = views.where(~is_day | (devices >= crowd))
+    contracts = relevant.groupBy("contract").agg(
+        F.count("log_date").cast("int").alias("crowded_days"),
+        F.max(F.when(is_day, devices)).alias("peak_devices"),
+        F.min_by("log_date", F.when(is_day, F.struct(-devices, "log_date"))).alias("peak_day"),
         F.count("mac").alias("distinct_devices"),
     )
     return contracts.where(F.col("crowded_days") > 0)

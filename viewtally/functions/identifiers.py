@@ -22,6 +22,11 @@ def canonical_mac() -> Column:
     return ascii_upper(F.col("mac"), dropping=": ")
 
 
+def tidy_app_name() -> Column:
+    """An app code without outer spaces and in upper case, as it was most likely meant."""
+    return ascii_upper(F.trim("app_name"))
+
+
 def is_real_contract(contract: Column) -> Column:
     return ~contract.isin("", PLACEHOLDER_CONTRACT)
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewtally.functions.categories import category_of, first_label, is_mapped
-from viewtally.functions.durations import total_duration
-from viewtally.functions.identifiers import ascii_upper, is_real_contract
-from viewtally.operators.skew import salted_join
-from viewtally.quality.volume import SECONDS_PER_DAY
+from viewtally.functions.categories import app_in, category_of, first_label, is_mapped
+from viewtally.functions.durations import SECONDS_PER_DAY, total_duration
+from viewtally.functions.identifiers import is_real_contract, tidy_app_name
+from viewtally.operators.profiles import sums_of
+from viewtally.operators.skew import lookup, salted_join
 from viewtally.sources.tables import read_archive
 from viewtally.taxonomy import STANDARD, Taxonomy
 from viewtally.workspace import materialize
@@ -19,57 +19,69 @@ _PRIOR_CONTRACTS = 5
 # How sharply a category's overweight in the audience turns into confidence.
 _AFFINITY_POWER = 4
 
+# Aggregates over usage: the mean and the variance of the logarithm of a record's length.
+_LENGTH = "try_divide(sum(log_seconds), sum(timed))"
+_LENGTH_VARIANCE = f"greatest(try_divide(sum(log_squares), sum(timed)) - pow({_LENGTH}, 2), 0.25)"
 
-def _tidied() -> Column:
-    return ascii_upper(F.trim("app_name"))
 
+def _usage(records: DataFrame) -> DataFrame:
+    """One row per app and contract, from which all evidence is drawn."""
+    log_seconds = F.expr(f"ln(if(duration BETWEEN 1 AND {SECONDS_PER_DAY}, duration, NULL))")
+    return (
+        records.dropna(subset=["app_name"])
+        .groupBy("app_name", "contract")
+        .agg(
+            F.count("*").alias("records"),
+            total_duration().alias("lost_duration"),
+            F.count(log_seconds).alias("timed"),
+            F.sum(log_seconds).alias("log_seconds"),
+            F.sum(log_seconds * log_seconds).alias("log_squares"),
+        )
+    )
 
-def _category_by_name(name: Column, taxonomy: Taxonomy) -> Column:
-    return first_label((name.isin([code.upper() for code in c.codes]), c.label) for c in taxonomy.categories)
+
+def _tastes(mapped: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Each real contract's ``shares``: a map from category to its share of the contract's records."""
+    records = F.col("records")
+    shares = (F.sum(F.when(app_in(c.codes), records).otherwise(0)) / F.sum(records) for c in taxonomy.categories)
+    by_label = F.map_from_arrays(F.lit(taxonomy.labels), F.array(*shares))
+    return mapped.where(is_real_contract(F.col("contract"))).groupBy("contract").agg(by_label.alias("shares"))
 
 
 def _behavioural_guess(usage: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """The likeliest category of each tidied name, by who uses it and for how long.
+    """The likeliest ``category`` of each tidied ``name`` and its ``chance``, by who uses it and for how long.
 
     A category gains by being overweight in the mapped viewing of the app's users, and loses by
     how far the app's typical record length lies from its own.
     """
-    mapped = usage.where(is_mapped(taxonomy)).withColumn("category", category_of(taxonomy))
-    timed = F.sum("timed")
-    typical = F.try_divide(F.sum("log_seconds"), timed)
-    spread = F.sqrt(F.greatest(F.try_divide(F.sum("log_squares"), timed) - typical * typical, F.lit(0.25)))
-
-    per_category = [F.sum(F.when(F.col("category") == label, F.col("records")).otherwise(0)) for label in taxonomy.labels]
-    tastes = (
-        mapped.where(is_real_contract(F.col("contract")))
-        .groupBy("contract")
-        .agg(F.array(*(count / F.sum("records") for count in per_category)).alias("shares"))
-    )
-    labels = F.array(*map(F.lit, taxonomy.labels))
-    each_share = F.explode(F.map_from_arrays(labels, "shares")).alias("category", "share")
-    norms = (
-        tastes.select(each_share)
-        .groupBy("category")
-        .agg(F.avg("share").alias("usual_share"))
-        .where(F.col("usual_share") > 0)
-        .join(mapped.groupBy("category").agg(typical.alias("usual_length"), spread.alias("spread")), "category")
-    )
+    mapped = usage.where(is_mapped(taxonomy))
+    unmapped = usage.where(~is_mapped(taxonomy)).withColumn("name", tidy_app_name())
+    tastes, each_share = materialize(_tastes(mapped, taxonomy)), F.explode("shares").alias("category", "share")
 
-    unmapped = usage.where(~is_mapped(taxonomy)).withColumn("name", _tidied())
-    users = salted_join(unmapped.select("name", "contract").distinct(), tastes, ["contract"], spread_by=["name"])
+    usual_shares = tastes.select(each_share).groupBy("category").agg(F.avg("share").alias("usual_share"))
+    usual_lengths = mapped.groupBy(category_of(taxonomy).alias("category")).agg(
+        F.expr(_LENGTH).alias("usual_length"), F.expr(_LENGTH_VARIANCE).alias("variance")
+    )
+    norms = materialize(usual_shares.where("usual_share > 0").join(usual_lengths, "category"))
     evidence = (
-        users.select("name", each_share)
+        salted_join(unmapped.select("name", "contract").distinct(), tastes, ["contract"], spread_by=["name"])
+        .select("name", each_share)
         .groupBy("name", "category")
         .agg(F.sum("share").alias("share"), F.count("*").alias("users"))
-        .join(unmapped.groupBy("name").agg(typical.alias("length")), "name")
-        .join(norms, "category")
+        .join(unmapped.groupBy("name").agg(F.expr(_LENGTH).alias("length")), "name")
     )
+
     affinity = F.expr(f"(share / usual_share + {_PRIOR_CONTRACTS}) / (users + {_PRIOR_CONTRACTS})")
-    misfit = F.expr("coalesce(pow((length - usual_length) / spread, 2), 0)")
-    weighed = evidence.withColumn("weight", F.pow(affinity, _AFFINITY_POWER) / (1 + misfit))
-    chance = F.round(F.col("weight") / F.sum("weight").over(Window.partitionBy("name")), 4)
-    best = F.max(F.struct("chance", "category"))
-    return weighed.withColumn("chance", chance).groupBy("name").agg(best.alias("best")).select("name", "best.*")
+    misfit = F.expr("coalesce(pow(length - usual_length, 2) / variance, 0)")
+    weight = F.pow(affinity, _AFFINITY_POWER) / (1 + misfit)
+    chance = F.round(weight / F.sum(weight).over(Window.partitionBy("name")), 4)
+    chances = lookup(evidence, norms, ["category"], spread_by=["name"]).withColumn("chance", chance)
+    return chances.groupBy("name").agg(F.max(F.struct("chance", "category")).alias("best")).select("name", "best.*")
+
+
+def _suggestion(category: Column, confidence: Column | float, basis: str) -> Column:
+    fields = category.alias("suggested_category"), F.lit(confidence).alias("confidence"), F.lit(basis).alias("basis")
+    return F.when(category.isNotNull(), F.struct(*fields))
 
 
 def suggest_categories(records: DataFrame, taxonomy: Taxonomy = STANDARD) -> DataFrame:
@@ -79,42 +91,24 @@ def suggest_categories(records: DataFrame, taxonomy: Taxonomy = STANDARD) -> Dat
     "name" for one that starts with a known code, such as SPORT_RES. Otherwise "behaviour" does.
     With no evidence at all, the suggestion is null.
     """
-    log_seconds = F.expr(f"ln(if(duration BETWEEN 1 AND {SECONDS_PER_DAY}, duration, NULL))")
-    usage = materialize(
-        records.dropna(subset=["app_name"])
-        .groupBy("app_name", "contract")
-        .agg(
-            F.count("*").alias("records"),
-            total_duration().alias("seconds"),
-            F.count(log_seconds).alias("timed"),
-            F.sum(log_seconds).alias("log_seconds"),
-            F.sum(log_seconds * log_seconds).alias("log_squares"),
-        )
-    )
+
+    def category_named(name: Column) -> Column:
+        return first_label((name.isin([code.upper() for code in c.codes]), c.label) for c in taxonomy.categories)
+
+    usage = materialize(_usage(records))
     apps = (
         usage.where(~is_mapped(taxonomy))
         .groupBy("app_name")
-        .agg(F.sum("records").alias("records"), F.count("contract").alias("contracts"), F.sum("seconds").alias("seconds"))
-        .withColumn("name", _tidied())
+        .agg(F.count("contract").alias("contracts"), *sums_of(["records", "lost_duration"]))
+        .withColumn("name", tidy_app_name())
     )
-    by_spelling = _category_by_name(F.col("name"), taxonomy)
-    by_name = _category_by_name(F.regexp_extract("name", "^[A-Z0-9]*", 0), taxonomy)
-    options = [
-        (by_spelling, F.lit(1.0), "spelling"),
-        (by_name, F.lit(0.9), "name"),
-        (F.col("category"), F.col("chance"), "behaviour"),
-    ]
     suggestion = F.coalesce(
-        *(
-            F.when(
-                category.isNotNull(),
-                F.struct(category.alias("suggested_category"), chance.alias("confidence"), F.lit(basis).alias("basis")),
-            )
-            for category, chance, basis in options
-        )
+        _suggestion(category_named(F.col("name")), 1.0, "spelling"),
+        _suggestion(category_named(F.regexp_extract("name", "^[A-Z0-9]*", 0)), 0.9, "name"),
+        _suggestion(F.col("category"), F.col("chance"), "behaviour"),
     )
-    judged = apps.join(_behavioural_guess(usage, taxonomy), "name", "left").withColumn("suggestion", suggestion)
-    return judged.select("app_name", "records", "contracts", F.col("seconds").alias("lost_duration"), "suggestion.*")
+    guessed = apps.join(_behavioural_guess(usage, taxonomy), "name", "left").withColumn("suggestion", suggestion)
+    return guessed.select("app_name", "records", "contracts", "lost_duration", "suggestion.*")
 
 
 def unmapped_app_category_guess(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def forecast_volume(records: DataFrame, last_known: date, days: int = 14) -> Dat
     with those means. Missing days, outages and one-off peaks are left out of both.
     """
     history = records.where(F.col("log_date").between(last_known - timedelta(_HISTORY_DAYS - 1), last_known))
-    labels = F.array(*map(F.lit, STANDARD.all_labels))
+    labels = F.lit(STANDARD.all_labels)
     daily = (
         with_category(history)
         .groupBy("log_date")

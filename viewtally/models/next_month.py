@@ -67,7 +67,7 @@ def _candidates(histories: DataFrame) -> DataFrame:
                    {share("recent_", column, 1000)} AS recent_share)"""
         for place, column in enumerate(STANDARD.columns)
     )
-    labels = F.array(*map(F.lit, STANDARD.labels))
+    labels = F.lit(STANDARD.labels)
     return histories.selectExpr("*", f"inline(array({', '.join(options)}))").withColumns(
         {
             "category": F.get(labels, "place"),

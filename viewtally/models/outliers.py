@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.categories import category_of
+from viewtally.functions.categories import added, category_of
+from viewtally.functions.durations import SECONDS_PER_DAY
 from viewtally.functions.identifiers import canonical_mac, is_real_mac
 from viewtally.operators.profiles import with_contract
 from viewtally.operators.ranking import in_ordered_slices, running_totals
-from viewtally.quality.volume import SECONDS_PER_DAY
 from viewtally.sources.tables import read_archive
 from viewtally.taxonomy import STANDARD
 from viewtally.workspace import materialize
@@ -17,6 +19,8 @@ from viewtally.workspace import materialize
 _KINDS = [*STANDARD.columns, "unmapped"]
 # Rates are taken as if each contract had this many more ordinary records, so that a few prove nothing.
 _BENEFIT_OF_DOUBT = 5
+# Means are kept to this many decimals; later ones vary with the order in which tasks finish.
+_DIGITS = 5
 
 
 def _usage(records: DataFrame) -> DataFrame:
@@ -51,36 +55,40 @@ def _signals(overall_mix: dict[str, float]) -> dict[str, str]:
     }
 
 
+def _usual_mix(usage: DataFrame) -> dict[str, float]:
+    """The mean share of each kind of app, never 0. A placeholder has one vote like any other contract."""
+    means = usage.selectExpr(*(f"coalesce(avg({kind} / records), 0)" for kind in _KINDS)).first()
+    return {kind: round(mean, _DIGITS) + 10**-_DIGITS for kind, mean in zip(_KINDS, means)}
+
+
+def _above_the_mean(measured: DataFrame, signals: Sequence[str]) -> DataFrame:
+    """Restate each signal in standard deviations above its mean. Lying below it is not suspicious."""
+    moments = (F.array(F.round(F.avg(name), _DIGITS), F.round(F.stddev_pop(name), _DIGITS)) for name in signals)
+    excess = {
+        name: F.round(F.greatest(F.try_divide(F.col(name) - mean, F.lit(spread)), F.lit(0.0)), 4)
+        for name, (mean, spread) in zip(signals, measured.agg(*moments).first())
+    }
+    return measured.withColumns(excess)
+
+
 def rank_unusual(records: DataFrame) -> DataFrame:
     """Every contract with its place (1 is strangest), score, main reason and the evidence for each reason.
 
-    Each signal is measured in standard deviations above the mean of all contracts, and the score
-    is their Euclidean length. Lying below the mean is not suspicious.
+    The evidence is in standard deviations above the mean of all contracts, and the score is its
+    Euclidean length.
     """
     usage = materialize(_usage(records))
-    # Every contract has one vote on what is usual, so a placeholder with a tenth of all records has no more.
-    mix = usage.selectExpr(*(f"coalesce(avg({kind} / records), 0) AS {kind}" for kind in _KINDS)).first()
-    signals = _signals({kind: round(mix[kind], 5) + 1e-5 for kind in _KINDS})
-    measured = usage.selectExpr("contract", "records", "devices", *(f"{sql} AS {name}" for name, sql in signals.items()))
-    norms = measured.selectExpr(
-        *(f"struct(round(avg({name}), 5) AS mean, round(stddev_pop({name}), 5) AS spread) AS {name}" for name in signals)
-    ).first()
-    excess = {
-        name: F.round(F.greatest((F.col(name) - norm.mean) / norm.spread, F.lit(0.0)), 4) if norm.spread else F.lit(0.0)
-        for name, norm in zip(signals, norms)
-    }
-    reasons = ", ".join(f"struct({name} AS excess, '{name}' AS reason)" for name in signals)
-    scored = measured.withColumns(excess).selectExpr(
-        "*",
-        f"-round(sqrt({' + '.join(f'{name} * {name}' for name in signals)}), 4) AS rank_key",
-        f"if(greatest({', '.join(signals)}) > 0, greatest({reasons}).reason, NULL) AS main_reason",
-        "true AS everyone",
-    )
-    order = ["rank_key", "contract"]
-    ranked = running_totals(in_ordered_slices(scored, order), ["everyone"], order, {"rows": F.lit(1)})
-    return ranked.selectExpr(
-        "contract", "rows_before + 1 AS place", "abs(rank_key) AS score", "main_reason", "records", "devices", *signals
+    signals = _signals(_usual_mix(usage))
+    measured = usage.select("contract", "records", "devices", *(F.expr(signals[name]).alias(name) for name in signals))
+    strongest = F.greatest(*(F.struct(F.col(name).alias("excess"), F.lit(name).alias("reason")) for name in signals))
+    score = F.round(F.sqrt(added(F.col(name) ** 2 for name in signals)), 4)
+    scored = _above_the_mean(measured, list(signals)).withColumns(
+        {"score": score, "strangest_first": -score, "main_reason": F.when(score > 0, strongest["reason"])}
     )
+    order = ["strangest_first", "contract"]
+    ranked = running_totals(in_ordered_slices(scored, order), [], order, {"rows": F.lit(1)})
+    place = (F.col("rows_before") + 1).alias("place")
+    return ranked.select("contract", place, "score", "main_reason", "records", "devices", *signals)
 
 
 def unusual_contract_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.categories import is_mapped
@@ -22,8 +22,8 @@ from viewtally.workspace import materialize
 _RIDGE = 20.0
 
 
-def _app_codes():
-    return F.array(*map(F.lit, STANDARD.codes))
+def _app_codes() -> Column:
+    return F.lit(STANDARD.codes)
 
 
 def used_apps(records: DataFrame) -> DataFrame:
@@ -34,6 +34,7 @@ def used_apps(records: DataFrame) -> DataFrame:
 
 
 def _positions(bit: int) -> str:
+    """SQL for the array of the apps that a basket has (1) or lacks (0)."""
     return f"filter(sequence(0, {len(STANDARD.codes) - 1}), app -> getbit(used, app) = {bit})"
 
 

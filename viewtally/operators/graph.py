@@ -139,9 +139,9 @@ def nearest_source(edges: DataFrame, sources: DataFrame, payload: Sequence[str])
     """
     label = F.struct("steps", *payload)
     with Scratch(edges.sparkSession) as scratch:
-        hops = scratch.save(
-            _both_ways(edges).selectExpr("node", "neighbour AS first", "neighbour AS far", "node AS last", "1L AS steps")
-        )
+        # A walk leaves node for first and, after so many steps, arrives at far from last.
+        one_step = "node", "neighbour AS first", "neighbour AS far", "node AS last", "1L AS steps"
+        hops = scratch.save(_both_ways(edges).selectExpr(*one_step))
         longest = hops.count()
         onward = scratch.save(
             hops.groupBy("node")

@@ -28,27 +28,30 @@ _MAX_REGIONS = 16_384
 _BLOCKS_PER_REGION = 1 << 32
 # A block that many vectors visit is copied to several tasks, each of which takes about this many.
 _VISITS_PER_TASK = 50_000
-_ROWS_PER_PRODUCT = 1_024
+_ROWS_PER_PRODUCT = 128
 
 # Eight levels of the curve: each interleaves one more binary digit of every coordinate.
 _Z_ORDER = """transform(sequence(1, 8), level ->
     aggregate(vector, 0L, (bits, x) -> bits * 2 + CAST(least(x, 0.999999D) * shiftleft(1, level) AS BIGINT) % 2))"""
 
 
-def _best(ids, vectors, candidate_ids, candidates, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _best(
+    ids: np.ndarray, vectors: np.ndarray, candidate_ids: np.ndarray, candidates: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The ids and cosines of each vector's k best candidates, best first; -inf where there are too few."""
     own_column = pd.Index(candidate_ids).get_indexer(ids)
-    names, cosines = [], []
+    columns, cosines = np.empty((len(ids), k), np.intp), np.empty((len(ids), k))
     for start in range(0, len(ids), _ROWS_PER_PRODUCT):
-        own = own_column[start : start + _ROWS_PER_PRODUCT]
-        scores = np.minimum(vectors[start : start + _ROWS_PER_PRODUCT] @ candidates.T, 1.0)
-        scores[np.flatnonzero(own >= 0), own[own >= 0]] = -np.inf
-        scores = np.pad(scores, ((0, 0), (0, max(0, k - len(candidates)))), constant_values=-np.inf)
-        top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
-        top = np.take_along_axis(top, np.argsort(-np.take_along_axis(scores, top, axis=1), axis=1), axis=1)
-        names.append(candidate_ids[np.minimum(top, len(candidates) - 1)])
-        cosines.append(np.take_along_axis(scores, top, axis=1))
-    return np.concatenate(names), np.concatenate(cosines)
+        part = slice(start, start + _ROWS_PER_PRODUCT)
+        scores, own = vectors[part] @ candidates.T, own_column[part]
+        rows = np.arange(len(scores))
+        scores[rows[own >= 0], own[own >= 0]] = -np.inf
+        # For a handful of places, taking the maximum again is several times faster than partitioning.
+        for place in range(k):
+            columns[part, place] = best = scores.argmax(axis=1)
+            cosines[part, place] = scores[rows, best]
+            scores[rows, best] = -np.inf
+    return candidate_ids[columns], np.minimum(cosines, 1.0)
 
 
 def _search_own_block(index: Broadcast, k: int, tolerance: float, block: pd.DataFrame) -> pd.DataFrame:
@@ -89,6 +92,7 @@ def _search_visited_block(k: int, rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _in_blocks(points: DataFrame, block_rows: int, max_regions: int) -> DataFrame:
+    """Add each point's region and block. A region is a single block until there are too many."""
     regions = min(max(math.ceil(1.25 * points.count() / block_rows), 1), max_regions)
     curve = points.withColumn("z", F.expr(_Z_ORDER)).repartitionByRange(regions, "z", "id")
     # The low 33 bits of this id count the rows of a partition.
@@ -98,6 +102,8 @@ def _in_blocks(points: DataFrame, block_rows: int, max_regions: int) -> DataFram
 
 
 def _region_index(blocks: DataFrame, dimensions: int) -> dict[str, np.ndarray]:
+    """Each region's range of blocks, the corners of its bounding box and one of its points."""
+
     def corner(aggregate: str) -> str:
         return f"array({', '.join(f'{aggregate}(vector[{axis}])' for axis in range(dimensions))})"
 
@@ -116,7 +122,14 @@ def _region_index(blocks: DataFrame, dimensions: int) -> dict[str, np.ndarray]:
     }
 
 
+def _found_so_far(searched: DataFrame) -> DataFrame:
+    places = searched.select("id", "cosines", F.posexplode("names").alias("position", "neighbour"))
+    found = places.selectExpr("id", "position + 1 AS place", "neighbour", "cosines[position] AS similarity")
+    return found.where(F.col("similarity") > -math.inf)
+
+
 def _visit(blocks: DataFrame, searched: DataFrame, k: int) -> DataFrame:
+    """Bring the unsettled points together with the blocks that they have to see."""
     visitors = searched.select(
         "id", "vector", F.element_at("cosines", k).alias("to_beat"), F.explode("visits").alias("block")
     )
@@ -143,21 +156,21 @@ def nearest_neighbours(
     spark = points.sparkSession
     with Scratch(spark) as scratch:
         blocks = scratch.save(_in_blocks(scratch.save(points), block_rows, max_regions))
-        index = spark.sparkContext.broadcast(_region_index(blocks, dimensions))
+        regions = _region_index(blocks, dimensions)
+        index = spark.sparkContext.broadcast(regions)
+        # The search is heavy for the bytes that it reads, so tasks are not sized by those.
+        spread = blocks.repartition(max(len(regions["first"]), 1), "block")
         searched = scratch.save(
-            blocks.groupBy("block").applyInPandas(
+            spread.groupBy("block").applyInPandas(
                 partial(_search_own_block, index, k, tolerance),
                 "id string, vector array<double>, names array<string>, cosines array<double>, visits array<bigint>",
             )
         )
         index.destroy()
 
-        found = searched.select("id", "visits", F.posexplode("names").alias("position", "neighbour"), "cosines")
-        found = found.withColumn("similarity", F.get("cosines", "position")).where(F.col("similarity") > -math.inf)
         is_settled = F.size("visits") == 0
-        settled = found.where(is_settled).select("id", (F.col("position") + 1).alias("place"), "neighbour", "similarity")
-
-        candidates = found.where(~is_settled).select("id", "neighbour", "similarity").union(_visit(blocks, searched, k))
+        candidates = _found_so_far(searched.where(~is_settled)).drop("place").union(_visit(blocks, searched, k))
+        distinct = candidates.groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"))
         place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour"))
-        ranked = candidates.groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"))
-        return materialize(settled.unionByName(ranked.withColumn("place", place).where(F.col("place") <= k)))
+        improved = distinct.withColumn("place", place).where(F.col("place") <= k)
+        return materialize(_found_so_far(searched.where(is_settled)).unionByName(improved))

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from viewtally.workspace import materialize
 
@@ -31,7 +32,7 @@ def running_totals(
     ``sliced`` has a column ``slice`` that never falls as ``order`` rises. Groups must not be null.
     """
 
-    def earlier(window: Window, amount: Column) -> Column:
+    def earlier(window: WindowSpec, amount: Column) -> Column:
         return F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     group = Window.partitionBy(*groups)
@@ -43,7 +44,9 @@ def running_totals(
         *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
     )
     own_slice = Window.partitionBy(*groups, "slice").orderBy(*order)
-    before = {f"{name}_before": F.col(f"{name}_before") + earlier(own_slice, amount) for name, amount in amounts.items()}
+    before = {
+        f"{name}_before": F.col(f"{name}_before") + earlier(own_slice, amount) for name, amount in amounts.items()
+    }
     return sliced.join(offsets, [*groups, "slice"]).withColumns(before).drop("slice")
 
 

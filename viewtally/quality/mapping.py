@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.categories import category_of, is_mapped
 from viewtally.functions.durations import total_duration
-from viewtally.functions.identifiers import ascii_upper
+from viewtally.functions.identifiers import tidy_app_name
 from viewtally.operators.rules import categorize_by_rules
 from viewtally.sources.tables import read_archive, read_table
 from viewtally.taxonomy import STANDARD, Taxonomy
@@ -26,7 +26,7 @@ def unmapped_apps(records: DataFrame, taxonomy: Taxonomy = STANDARD) -> DataFram
             F.max("log_date").alias("last_day"),
         )
     )
-    tidied = ascii_upper(F.trim("app_name"))
+    tidied = tidy_app_name()
     return lost.withColumn("likely_code", F.when(tidied.isin(taxonomy.codes), tidied))
 
 

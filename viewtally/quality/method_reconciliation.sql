@@ -1,6 +1,7 @@
 WITH {{logs}},
 per_file AS (
-    SELECT contract, category, coalesce(sum(finite_duration), 0) AS seconds, count(*) FILTER (isnan(duration)) > 0 AS voided
+    SELECT contract, category, coalesce(sum(finite_duration), 0) AS seconds,
+           count(*) FILTER (isnan(duration)) > 0 AS voided
     FROM logs WHERE log_date IS NOT NULL AND contract IS NOT NULL AND category <> 'Error'
     GROUP BY contract, category, file_name
 )

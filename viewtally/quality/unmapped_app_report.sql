@@ -6,7 +6,7 @@ lost AS (
 )
 SELECT lost.*, (
     SELECT app_name
-    FROM (SELECT translate(trim(lost.app_name, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS app_name)
+    FROM (SELECT translate(trim(lost.app_name, ' '), {{to_upper_case}}) AS app_name)
     WHERE {{category}} <> 'Error'
 ) AS likely_code
 FROM lost

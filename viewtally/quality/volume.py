@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.categories import first_label
-from viewtally.functions.durations import total_duration
+from viewtally.functions.durations import SECONDS_PER_DAY, total_duration
 from viewtally.operators.calendar import days_back, fill_missing_days
 from viewtally.sources.tables import read_archive
 
-SECONDS_PER_DAY = 86_400
-
 # Frequent-item sketches are merged in this many tasks first, so that no task receives all of them.
 _SKETCH_MERGERS = 256
 

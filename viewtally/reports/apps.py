@@ -100,7 +100,7 @@ def bundle_rules(
             .agg(F.collect_list("app_name").alias("items"))
             .drop("contract")
         )
-        # FP-growth takes a share of its own input and rounds it up to a count.
+        # FP-growth wants a share of its own input, whose ceiling becomes the count that it uses.
         support = (needed - 0.5) / max(baskets.count(), needed)
         frequent = FPGrowth(minSupport=support).fit(baskets).freqItemsets
         itemsets = materialize(frequent.select(F.sort_array("items").alias("apps"), F.col("freq").alias("contracts")))

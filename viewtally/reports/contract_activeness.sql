@@ -2,7 +2,7 @@ WITH {{archive}},
 days AS (SELECT DISTINCT contract, log_date FROM archive WHERE contract IS NOT NULL),
 streaks AS (
     SELECT contract, min(log_date) AS first_day, max(log_date) AS last_day, count(*) AS days
-    FROM (SELECT *, log_date - CAST(row_number() OVER (PARTITION BY contract ORDER BY log_date) AS INT) AS run FROM days)
+    FROM (SELECT *, log_date - (row_number() OVER (PARTITION BY contract ORDER BY log_date))::INT AS run FROM days)
     GROUP BY contract, run
 )
 SELECT contract, min(first_day) AS first_day, max(last_day) AS last_day, CAST(sum(days) AS INT) AS active_days,

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from viewtally.functions.categories import first_label, is_mapped, mapped_duration, most_watched
 from viewtally.operators.profiles import category_sums, contract_totals, with_contract
@@ -13,7 +14,7 @@ from viewtally.sources.tables import read_archive
 from viewtally.taxonomy import STANDARD
 
 
-def _day_by_day() -> Window:
+def _day_by_day() -> WindowSpec:
     return Window.partitionBy("contract").orderBy("log_date")
 
 

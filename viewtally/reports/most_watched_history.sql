@@ -2,7 +2,10 @@ WITH {{archive}},
 days AS (SELECT DISTINCT contract, log_date AS day FROM archive WHERE contract IS NOT NULL),
 labelled AS (
     SELECT contract, day, {{top_label}} AS most_watched
-    FROM (SELECT contract, day, {{category_sums}} FROM days JOIN archive USING (contract) WHERE log_date <= day GROUP BY ALL)
+    FROM (
+        SELECT contract, day, {{category_sums}}
+        FROM days JOIN archive USING (contract) WHERE log_date <= day GROUP BY ALL
+    )
 ),
 changes AS (
     SELECT * FROM labelled

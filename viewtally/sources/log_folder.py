@@ -13,6 +13,7 @@ from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +21,6 @@ from pyspark.sql.types import StructType
 from viewtally import storage
 from viewtally.functions.days import file_day
 from viewtally.sources.json_lines import RECORD_SCHEMA, non_blank
-from viewtally.workspace import session_settings
 
 _DAILY_FILE_GLOB = "[0-9]" * 8 + ".json"
 
@@ -133,13 +133,17 @@ class Selection:
     def infer_record_schema(self) -> StructType:
         """The fields of ``_source`` that the files turn out to hold, at the cost of an extra pass.
 
-        Numbers stay text, as written. Files that settle on no such struct get the declared schema.
+        Numbers stay text, as written. Files that settle on no such struct, or spell a field in
+        two cases, get the declared schema.
         """
         if not self.found:
             return RECORD_SCHEMA
-        spark = self.folder.spark
-        with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-            envelope = spark.read.json(self._paths(), primitivesAsString=True).schema
+        try:
+            envelope = self.folder.spark.read.json(self._paths(), primitivesAsString=True).schema
+        except AnalysisException as failure:
+            if failure.getCondition() != "COLUMN_ALREADY_EXISTS":
+                raise
+            return RECORD_SCHEMA
         inferred = envelope["_source"].dataType if "_source" in envelope.names else None
         return inferred if isinstance(inferred, StructType) else RECORD_SCHEMA
 

@@ -56,7 +56,8 @@ class Deliveries:
         names = storage.list_names(self.spark, self._waiting)
         for number in range(instalments):
             due = names[len(names) * number // instalments : len(names) * (number + 1) // instalments]
-            storage.move(self.spark, {storage.join(self._waiting, name): storage.join(self.inbox, name) for name in due})
+            moves = {storage.join(self._waiting, name): storage.join(self.inbox, name) for name in due}
+            storage.move(self.spark, moves)
             yield
 
 

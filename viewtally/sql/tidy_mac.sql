@@ -1 +1 @@
-translate(replace(replace(mac, ':', ''), ' ', ''), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+translate(replace(replace(mac, ':', ''), ' ', ''), {{to_upper_case}})

@@ -20,7 +20,7 @@ _DAY_AND_CATEGORY = ["log_date", "category"]
 class DailyTotalsStream(StreamJob):
     """Keeps daily totals per category and sets aside the records that come over a week late.
 
-    Lateness is judged by a record's own dates. A watermark would judge it by what else has arrived.
+    Only a record's own dates make it late. Under a watermark, that would depend on what else has arrived.
     """
 
     accepted_delay_days = 7

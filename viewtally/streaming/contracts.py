@@ -43,7 +43,8 @@ class SpellStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         spell = "struct<first_day: date, last_day: date, records: bigint, total_duration: double>"
-        self.table = KeyedTable(spark, self.table_path("spells"), f"contract string, spells array<{spell}>", ["contract"])
+        schema = f"contract string, spells array<{spell}>"
+        self.table = KeyedTable(spark, self.table_path("spells"), schema, keys=["contract"])
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         days = (
