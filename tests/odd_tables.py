@@ -14,7 +14,7 @@ from viewtally.taxonomy import STANDARD
 CONTRACTS = [
     *(f"C{number:02d}" for number in range(40)),
     *[None, "", "0", " C01", "C01 ", "c01", 'a,"b"', "back\\slash\\", "#1", "é", "é", "Ａ", "\U0001f600"],
-    *["null", "x" * 3000, "two\nlines", "M03"],
+    *["null", "C０２\t", " 0", "x" * 3000, "two\nlines", "M03"],
 ]
 MACS = [*(f"M{number:02d}" for number in range(70)), None, "", "000000000000", "m:0 3", "00:00:00:00:00:00", "ß", "C01"]
 APPS = [*STANDARD.codes, "CHANNEL", "CHANNEL", "VOD", None, "", "kplus", " VOD ", "Error", "RADIO", "ſport", "A,B"]

@@ -172,6 +172,14 @@ def test_scratch_space_lies_in_the_shared_folder_and_only_it_is_removed(spark):
     assert files_of(shared) == before != set()
 
 
+def test_only_a_local_session_gets_a_folder_of_its_own():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_root(session) == shared_root(session) == chosen[1]
+    assert len(chosen) == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

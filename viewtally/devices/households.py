@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewtally.functions.categories import customer_taste
 from viewtally.functions.identifiers import is_real_contract, is_real_mac
 from viewtally.operators import graph
-from viewtally.operators.profiles import contract_totals
+from viewtally.operators.profiles import contract_totals, sums_of, with_labels
 from viewtally.operators.skew import salted_join, with_group_totals
 from viewtally.sources.tables import read_archive
 from viewtally.taxonomy import STANDARD
@@ -62,6 +62,12 @@ def households(links: DataFrame) -> DataFrame:
     return with_group_totals(members, ["component"], ["contract"], totals).select("contract", *totals)
 
 
+def profiles_per_household(members: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add up the category totals of each household's contracts and label the sums."""
+    household = members.join(totals, "contract").groupBy("household", "household_contracts", "household_devices")
+    return with_labels(household.agg(*sums_of(STANDARD.columns)))
+
+
 def ring_core(links: DataFrame) -> DataFrame:
     """The contracts that pool devices: each has two or more devices that are each pooled as well."""
     core = graph.two_core(_shared_edges(links)).groupBy("contract").agg(F.count("*").alias("core_devices"))
@@ -99,6 +105,12 @@ def device_linked_households(spark: SparkSession, data_dir: str) -> DataFrame:
     return households(device_links(read_archive(spark, data_dir)))
 
 
+def household_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One viewing profile per household, so that a family with several contracts is addressed once."""
+    records = read_archive(spark, data_dir)
+    return profiles_per_household(households(device_links(records)), contract_totals(records))
+
+
 def sharing_ring_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rings of contracts that pool several devices, without chains of handed-on boxes."""
     return ring_core(device_links(read_archive(spark, data_dir)))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.days import day_number
-from viewtally.functions.identifiers import canonical_mac, is_real_mac
+from viewtally.functions.identifiers import canonical_mac, is_real_contract, is_real_mac
 from viewtally.functions.sketches import distinct_sketch, merged_estimate
 from viewtally.operators.profiles import category_sums, with_contract, with_labels, zero_filled
 from viewtally.sinks.day_table import replace_days
@@ -73,6 +73,32 @@ def crowded_contracts(records: DataFrame, crowd: int = 4) -> DataFrame:
     return contracts.where(F.col("crowded_days") > 0)
 
 
+def handovers(records: DataFrame) -> DataFrame:
+    """The days on which a device passed from a contract that never had it again to another.
+
+    On each day a device belongs to the real contract with the most records on it, the smallest on
+    a tie. idle_days counts the days without use in between.
+    """
+    real = records.where(is_real_contract(F.col("contract")) & is_real_mac(F.col("mac")))
+    owner = F.min_by("contract", F.struct(-F.col("count"), "contract")).alias("contract")
+    owners = real.groupBy("mac", "log_date", "contract").count().groupBy("mac", "log_date").agg(owner)
+    in_order = Window.partitionBy("mac").orderBy("log_date")
+    followed = owners.withColumns(
+        {
+            "handover_day": F.lead("log_date").over(in_order),
+            "to_contract": F.lead("contract").over(in_order),
+            "last_day": F.max("log_date").over(Window.partitionBy("mac", "contract")),
+        }
+    )
+    return followed.where("log_date = last_day AND handover_day IS NOT NULL").selectExpr(
+        "mac",
+        "handover_day",
+        "contract AS from_contract",
+        "to_contract",
+        "datediff(handover_day, last_day) - 1 AS idle_days",
+    )
+
+
 def daily_device_sketches(records: DataFrame) -> DataFrame:
     """A summary of bounded size of the devices that each contract used on each day."""
     return with_contract(records).groupBy("log_date", "contract").agg(distinct_sketch("mac").alias("devices"))
@@ -100,6 +126,11 @@ def account_sharing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return crowded_contracts(read_archive(spark, data_dir))
 
 
+def device_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When devices changed hands for good, to tell resold and returned boxes from shared ones."""
+    return handovers(read_archive(spark, data_dir))
+
+
 def merged_distinct_devices(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Save daily device sketches and derive each contract's distinct devices from them alone."""
     sketches = daily_device_sketches(read_archive(spark, data_dir))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A day's records are due by the end of the next day.
+ON_TIME_DAYS = 1
+
 
 def _written_day(text: Column, suffix: str) -> Column:
     iso = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))

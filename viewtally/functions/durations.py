@@ -37,6 +37,11 @@ def whole_duration(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
 
 
+def plausible_duration() -> Column:
+    """A record's duration, or null if it is negative or longer than a day."""
+    return F.when(F.col("duration").between(0, SECONDS_PER_DAY), F.col("duration"))
+
+
 def total_duration(seconds: Column | str = "duration") -> Column:
     """Aggregate: the sum of the known durations as a double, 0 if there are none."""
     seconds = F.col(seconds) if isinstance(seconds, str) else seconds

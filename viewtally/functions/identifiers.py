@@ -22,6 +22,11 @@ def canonical_mac() -> Column:
     return ascii_upper(F.col("mac"), dropping=": ")
 
 
+def canonical_contract() -> Column:
+    """One spelling per contract: upper case, with ordinary digits and without outer spaces or tabs."""
+    return ascii_upper(F.translate(F.btrim("contract", F.lit(" \t")), "０１２３４５６７８９", string.digits))
+
+
 def tidy_app_name() -> Column:
     """An app code without outer spaces and in upper case, as it was most likely meant."""
     return ascii_upper(F.trim("app_name"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.categories import app_in, category_of, first_label, is_mapped
-from viewtally.functions.durations import SECONDS_PER_DAY, total_duration
+from viewtally.functions.durations import plausible_duration, total_duration
 from viewtally.functions.identifiers import is_real_contract, tidy_app_name
 from viewtally.operators.profiles import sums_of
 from viewtally.operators.skew import lookup, salted_join
@@ -26,7 +26,7 @@ _LENGTH_VARIANCE = f"greatest(try_divide(sum(log_squares), sum(timed)) - pow({_L
 
 def _usage(records: DataFrame) -> DataFrame:
     """One row per app and contract, from which all evidence is drawn."""
-    log_seconds = F.expr(f"ln(if(duration BETWEEN 1 AND {SECONDS_PER_DAY}, duration, NULL))")
+    log_seconds = F.ln(plausible_duration())
     return (
         records.dropna(subset=["app_name"])
         .groupBy("app_name", "contract")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.categories import added, category_of
-from viewtally.functions.durations import SECONDS_PER_DAY
+from viewtally.functions.durations import plausible_duration
 from viewtally.functions.identifiers import canonical_mac, is_real_mac
 from viewtally.operators.profiles import with_contract
 from viewtally.operators.ranking import in_ordered_slices, running_totals
@@ -29,13 +29,13 @@ def _usage(records: DataFrame) -> DataFrame:
     rows = with_contract(records).withColumns(
         {"device": F.when(is_real_mac(device), device), "category": category_of()}
     )
-    plausible = F.expr(f"if(duration BETWEEN 0 AND {SECONDS_PER_DAY}, duration, NULL)")
+    plausible = plausible_duration()
     return rows.groupBy("contract").agg(
         F.count("*").alias("records"),
         F.count_distinct("device").alias("devices"),
         F.expr("datediff(max(log_date), min(log_date)) + 1").alias("days"),
         F.coalesce(F.sum(plausible), F.lit(0)).alias("seconds"),
-        F.expr(f"count_if(duration NOT BETWEEN 0 AND {SECONDS_PER_DAY})").alias("impossible"),
+        (F.count("duration") - F.count(plausible)).alias("impossible"),
         F.when(F.min(plausible) == F.max(plausible), F.count(plausible) - 1).otherwise(0).alias("repeats"),
         *(F.count_if(F.col("category") == label).alias(kind) for kind, label in zip(_KINDS, STANDARD.all_labels)),
     )

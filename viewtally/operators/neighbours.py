@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import math
 import sys
-from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,9 +53,8 @@ def _best(
     return candidate_ids[columns], np.minimum(cosines, 1.0)
 
 
-def _search_own_block(index: Broadcast, k: int, tolerance: float, block: pd.DataFrame) -> pd.DataFrame:
+def _search_own_block(block: pd.DataFrame, regions: dict[str, np.ndarray], k: int, tolerance: float) -> pd.DataFrame:
     """Each vector's best neighbours so far, and the other blocks that could still beat them."""
-    regions = index.value
     ids, vectors = block["id"].to_numpy(), np.stack(block["vector"])
     names, cosines = _best(ids, vectors, ids, vectors, k)
     visits = [np.empty(0, np.int64)] * len(ids)
@@ -80,7 +78,7 @@ def _search_own_block(index: Broadcast, k: int, tolerance: float, block: pd.Data
     )
 
 
-def _search_visited_block(k: int, rows: pd.DataFrame) -> pd.DataFrame:
+def _search_visited_block(rows: pd.DataFrame, k: int) -> pd.DataFrame:
     """For each visitor, the members of the block that beat its present k-th neighbour."""
     members, visitors = rows[rows["to_beat"].isna()], rows[rows["to_beat"].notna()]
     if visitors.empty:
@@ -137,7 +135,8 @@ def _visit(blocks: DataFrame, searched: DataFrame, k: int) -> DataFrame:
     arriving = visitors.join(lanes, "block").withColumn("lane", F.pmod(F.xxhash64("id"), "lanes"))
     hosting = blocks.join(lanes, "block").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     meeting = arriving.unionByName(hosting.drop("region"), allowMissingColumns=True).groupBy("block", "lane")
-    return meeting.applyInPandas(partial(_search_visited_block, k), "id string, neighbour string, similarity double")
+    schema = "id string, neighbour string, similarity double"
+    return meeting.applyInPandas(lambda rows: _search_visited_block(rows, k), schema)
 
 
 def nearest_neighbours(
@@ -162,7 +161,7 @@ def nearest_neighbours(
         spread = blocks.repartition(max(len(regions["first"]), 1), "block")
         searched = scratch.save(
             spread.groupBy("block").applyInPandas(
-                partial(_search_own_block, index, k, tolerance),
+                lambda block: _search_own_block(block, index.value, k, tolerance),
                 "id string, vector array<double>, names array<string>, cosines array<double>, visits array<bigint>",
             )
         )

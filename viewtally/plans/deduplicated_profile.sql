@@ -1,10 +1,4 @@
 WITH {{archive}},
-selected AS (
-    SELECT * FROM archive
-    QUALIFY record_id IS NULL OR row_number() OVER (
-        PARTITION BY record_id
-        ORDER BY received_at DESC, duration DESC NULLS LAST, contract DESC NULLS LAST,
-                 app_name DESC NULLS LAST, mac DESC NULLS LAST
-    ) = 1
-)
+{{latest_versions}},
+selected AS (SELECT * FROM latest)
 {{profile_at_once}}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.categories import mapped_duration
-from viewtally.functions.days import delivery_delay
+from viewtally.functions.days import ON_TIME_DAYS, delivery_delay
 from viewtally.operators.profiles import (
     build_profiles,
     contract_totals,
@@ -22,9 +22,6 @@ from viewtally.sinks.day_table import replace_days
 from viewtally.sources.tables import read_archive
 from viewtally.workspace import cached, materialize, output_folder, read_like
 
-# A day's records are due by the end of the next day.
-ON_TIME_DAYS = 1
-
 
 def publish_daily_profiles(records: DataFrame, path: str) -> DataFrame:
     """Store the profiles of each day in the records, replacing those days only; returns the table."""

@@ -1,10 +1,10 @@
-"""Audits of the raw log lines: a quarantine, a daily health report and the drift of the schema."""
+"""Audits of the raw log lines: a quarantine, a daily health report, stray files and the drift of the schema."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally import storage
@@ -12,7 +12,14 @@ from viewtally.functions.categories import first_label, is_mapped
 from viewtally.functions.days import file_day
 from viewtally.functions.durations import finite_duration
 from viewtally.functions.evaluation import evaluated_once
-from viewtally.sources.json_lines import TYPED_RECORD_COLUMNS, has_text, parse_lines, source_fields, typed_lines
+from viewtally.sources.json_lines import (
+    TYPED_RECORD_COLUMNS,
+    has_text,
+    non_blank,
+    parse_lines,
+    source_fields,
+    typed_lines,
+)
 from viewtally.sources.log_folder import daily_file_name
 from viewtally.sources.tables import read_lines
 from viewtally.workspace import cached, output_folder, write_table
@@ -24,6 +31,11 @@ def _by_day(per_file: DataFrame) -> DataFrame:
     return dated.dropna(subset=["log_date"]).drop("file_name")
 
 
+def _digest() -> Column:
+    """Lines are compared by digest, so that 32 bytes are shuffled however long a line is."""
+    return F.unhex(F.sha2("line_text", 256))
+
+
 def split_lines(lines: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
     """Write each non-blank line to one of two new tables, parsing it once; returns the quarantine.
 
@@ -46,8 +58,7 @@ def daily_health(lines: DataFrame, first: date, last: date) -> DataFrame:
     parsed = parse_lines(lines.where(F.col("file_name").between(daily_file_name(first), daily_file_name(last))))
     flagged = parsed.withColumns({"has_text": has_text(), "seconds": finite_duration(F.col("duration_text"))})
     counted, is_record, seconds = F.col("has_text"), F.col("is_record"), F.col("seconds")
-    # Lines are compared by digest, so that 32 bytes are shuffled however long a line is.
-    digest = F.when(counted, F.unhex(F.sha2("line_text", 256)))
+    digest = F.when(counted, _digest())
     health = flagged.groupBy("file_name").agg(
         F.lit(True).alias("file_present"),
         F.count_if(counted).alias("line_count"),
@@ -64,6 +75,22 @@ def daily_health(lines: DataFrame, first: date, last: date) -> DataFrame:
     return calendar.join(_by_day(health), "log_date", "left").fillna(0).fillna(False)
 
 
+def stray_files(lines: DataFrame) -> DataFrame:
+    """For each file that is no daily file: how many of its non-blank lines some daily file also holds."""
+    # All daily files count as one, under null, so a line has at most one row per stray file and one more.
+    stray_name = F.when(file_day(F.col("file_name")).isNull(), F.col("file_name"))
+    copies = non_blank(lines).groupBy(stray_name.alias("file_name"), _digest().alias("digest")).count()
+    is_known = F.bool_or(F.isnull("file_name")).over(Window.partitionBy("digest"))
+    known = F.sum(F.when(F.col("is_known"), F.col("count")).otherwise(0))
+    return (
+        copies.withColumn("is_known", is_known)
+        .dropna(subset=["file_name"])
+        .groupBy("file_name")
+        .agg(F.sum("count").alias("line_count"), known.alias("known_lines"))
+        .withColumn("new_lines", F.col("line_count") - F.col("known_lines"))
+    )
+
+
 def _json_type(value: Column) -> Column:
     """The type of a variant, which the first character of its JSON form gives away."""
     types = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
@@ -98,6 +125,11 @@ def log_quality_by_day(
     return daily_health(read_lines(spark, data_dir), first, last)
 
 
+def stray_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether retries and other files that no date range reads hold lines that the daily files lack."""
+    return stray_files(read_lines(spark, data_dir))
+
+
 def source_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each field of the logged records appeared or changed its type."""
     return field_history(read_lines(spark, data_dir))

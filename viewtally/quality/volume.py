@@ -1,11 +1,12 @@
-"""Audits of volume: broken deliveries, impossible device days and keys that flood the log."""
+"""Audits of volume: broken and slow deliveries, impossible device days and keys that flood the log."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.categories import first_label
+from viewtally.functions.days import ON_TIME_DAYS, delivery_delay
 from viewtally.functions.durations import SECONDS_PER_DAY, total_duration
 from viewtally.operators.calendar import days_back, fill_missing_days
 from viewtally.sources.tables import read_archive
@@ -32,6 +33,23 @@ def volume_anomalies(records: DataFrame, low: float = 0.5, high: float = 1.5) ->
     return with_baseline.withColumn("status", status)
 
 
+def completeness(records: DataFrame) -> DataFrame:
+    """Per day: the share of its records that came on time, and the days until 99% and all had come."""
+    delays = records.groupBy("log_date", delivery_delay().alias("delay")).count()
+    day, arrived, delay = Window.partitionBy("log_date"), F.sum("count"), F.col("delay")
+    nearly_complete = 100 * arrived.over(day.orderBy("delay")) >= 99 * arrived.over(day)
+    return (
+        delays.withColumn("nearly_complete", nearly_complete)
+        .groupBy("log_date")
+        .agg(
+            arrived.alias("records"),
+            (F.sum(F.when(delay <= ON_TIME_DAYS, F.col("count")).otherwise(0)) / arrived).alias("on_time_share"),
+            F.min(F.when(F.col("nearly_complete"), delay)).alias("days_to_99pct"),
+            F.max(delay).alias("days_to_last"),
+        )
+    )
+
+
 def overlong_days(records: DataFrame) -> DataFrame:
     """The days on which a device reports more viewing than a day can hold."""
     watched = records.where(F.col("mac").isNotNull() & (F.col("duration") > 0))
@@ -74,6 +92,11 @@ def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume_anomalies(read_archive(spark, data_dir))
 
 
+def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's records took to arrive, to decide how long to wait before publishing a day."""
+    return completeness(read_archive(spark, data_dir))
+
+
 def overlong_device_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device days of over 24 hours of viewing, a sign of stuck counters or cloned addresses."""
     return overlong_days(read_archive(spark, data_dir))
