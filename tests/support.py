@@ -103,14 +103,18 @@ def exact_records(data_dir: str) -> list[dict]:
         return [dict(zip((column[0] for column in result.description), row)) for row in result.fetchall()]
 
 
-def assert_matches_sql(frame, sql: str, data_dir: str) -> None:
+def assert_rows_match_sql(dtypes: list, rows: list, sql: str, data_dir: str) -> None:
     with sql_session(data_dir) as session:
         result = session.execute(sql)
         columns = [(name, _SQL_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in result.description]
-        assert frame.dtypes == columns
         expected = result.fetchall()
     assert expected, "a comparison of no rows proves nothing"
-    assert_same_rows(frame, expected)
+    assert dtypes == columns
+    assert_same_rows(rows, expected)
+
+
+def assert_matches_sql(frame, sql: str, data_dir: str) -> None:
+    assert_rows_match_sql(frame.dtypes, frame.collect(), sql, data_dir)
 
 
 def plan_of(frame) -> str:

@@ -128,6 +128,19 @@ def test_a_keyed_table_writes_only_changes_and_compacts_them(spark, tmp_path):
     assert rows_read == [2, 4, 6, 6, 8]
 
 
+def test_reading_in_the_middle_of_a_commit_does_not_count_the_batch_twice(spark, tmp_path, monkeypatch):
+    table, write_text = BatchTable(spark, str(tmp_path), "id bigint"), storage.write_text
+
+    def commit_and_read(*arguments):
+        write_text(*arguments)
+        table.read()
+
+    monkeypatch.setattr(storage, "write_text", commit_and_read)
+    for name in "ab":
+        table.append(spark.range(1), [name])
+    assert table.read().count() == BatchTable(spark, str(tmp_path), "id bigint").read().count() == 2
+
+
 def test_a_batch_that_overlaps_an_earlier_one_is_refused(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     table.append(spark.range(1), ["a", "b"])

@@ -92,11 +92,11 @@ def stray_files(lines: DataFrame) -> DataFrame:
 
 
 def _json_type(value: Column) -> Column:
-    """The type of a variant, which the first character of its JSON form gives away."""
-    types = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
-    initial = F.coalesce(F.to_json(value).substr(1, 1), F.lit("n"))
-    by_initial = F.create_map(*(F.lit(item) for pair in types.items() for item in pair))
-    return F.coalesce(F.try_element_at(by_initial, initial), F.lit("number"))
+    """The JSON name of a variant's type. Spark has several types for what JSON calls a number."""
+    names = {"STRING": "string", "OBJECT": "object", "ARRAY": "array", "BOOLEAN": "boolean", "VOID": "null"}
+    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    json_names = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    return F.coalesce(F.try_element_at(json_names, spark_type), F.lit("number"))
 
 
 def field_history(lines: DataFrame) -> DataFrame:

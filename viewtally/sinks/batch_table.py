@@ -26,6 +26,10 @@ class _Commit:
     replaces_earlier: bool
 
 
+def _commit_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 class BatchTable:
     """An append-only table that remembers which inputs it has taken."""
 
@@ -35,11 +39,11 @@ class BatchTable:
         self.columns = self.schema.names
         self._data = storage.join(path, "data")
         self._log = storage.join(path, "commits")
-        self._commits: list[_Commit] = []
+        self._known_commits: tuple[_Commit, ...] = ()
 
     def inputs(self) -> set[str]:
         """The names of all files or batches whose rows are in the table."""
-        return {name for commit in self._current_commits() for name in commit.inputs}
+        return {name for commit in self._commits() for name in commit.inputs}
 
     def has(self, name: str) -> bool:
         return name in self.inputs()
@@ -51,35 +55,35 @@ class BatchTable:
             return
         if taken:
             raise ValueError(f"the table already holds part of this batch: {sorted(taken)}")
-        commit = _Commit(f"{len(self._commits):010d}-{uuid.uuid4().hex}", list(inputs), replaces_earlier)
-        rows.to(self.schema).write.parquet(storage.join(self._data, commit.folder))
-        storage.write_text(self.spark, self._log, self._next_commit_name(), json.dumps(asdict(commit)))
-        self._commits.append(commit)
-
-    def read(self) -> DataFrame:
-        folders = self.live_folders()
+        number = self.version()
+        commit = _Commit(f"{number:010d}-{uuid.uuid4().hex}", list(inputs), replaces_earlier)
+        rows.select(*self.columns).to(self.schema).write.parquet(storage.join(self._data, commit.folder))
+        storage.write_text(self.spark, self._log, _commit_name(number), json.dumps(asdict(commit)))
+
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The table as it is now, or as it was when ``live_folders`` gave these folders."""
+        folders = self.live_folders() if folders is None else folders
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self.spark.range(0).limit(0).select().to(self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(storage.literal, folders))
 
     def version(self) -> int:
         """The number of batches committed so far."""
-        return len(self._current_commits())
+        return len(self._commits())
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table. Housekeeping may remove older ones once readers are done."""
-        commits = self._current_commits()
+        commits = self._commits()
         start = max((place for place, commit in enumerate(commits) if commit.replaces_earlier), default=0)
         return [storage.join(self._data, commit.folder) for commit in commits[start:]]
 
-    def _current_commits(self) -> list[_Commit]:
-        """Commits are numbered, so catching up means reading on until one is missing."""
-        while storage.exists(self.spark, path := storage.join(self._log, self._next_commit_name())):
-            self._commits.append(_Commit(**json.loads(storage.read_text(self.spark, path))))
-        return self._commits
-
-    def _next_commit_name(self) -> str:
-        return f"{len(self._commits):010d}.json"
+    def _commits(self) -> tuple[_Commit, ...]:
+        """Read on from the commits already known until one is missing; safe beside a writing thread."""
+        commits = list(self._known_commits)
+        while storage.exists(self.spark, path := storage.join(self._log, _commit_name(len(commits)))):
+            commits.append(_Commit(**json.loads(storage.read_text(self.spark, path))))
+        self._known_commits = tuple(commits)
+        return tuple(commits)
 
 
 class KeyedTable:
@@ -111,8 +115,9 @@ class KeyedTable:
         self._batches.append(changes, [batch], replaces_earlier=compact)
 
     def read(self) -> DataFrame:
-        rows = self._batches.read()
-        return (self._newest(rows) if len(self._batches.live_folders()) > 1 else rows).drop("version")
+        folders = self._batches.live_folders()
+        rows = self._batches.read(folders)
+        return (self._newest(rows) if len(folders) > 1 else rows).drop("version")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
