@@ -1,5 +1,6 @@
 """Streaming jobs reach the batch result whatever the arrival order, batch sizes and crashes."""
 
+import os
 import random
 from pathlib import Path
 
@@ -137,7 +138,7 @@ def test_a_late_record_withdraws_an_alert(spark, tmp_path):
     assert_same_rows(job.result(), [("C", "first", day(5), 1)])
 
 
-def test_profiles_follow_plain_files_while_the_job_keeps_running(spark, tmp_path, monkeypatch):
+def test_profiles_follow_plain_files_including_backfilled_ones(spark, tmp_path, monkeypatch):
     inbox = tmp_path / "inbox"
     write_logs(inbox, {"20220101.json": [log_line("A"), log_line("B")], "20220101.json.tmp": [log_line("unfinished")]})
     stream = LogFolder(spark, str(inbox)).stream_daily_lines(files_per_batch=1)
@@ -151,6 +152,8 @@ def test_profiles_follow_plain_files_while_the_job_keeps_running(spark, tmp_path
 
     write_logs(inbox, {"20220102.json": [log_line("A", duration="NaN")]})
     write_logs(inbox, {"20220103.json": [log_line("A"), log_line("C")]})
+    written_long_ago = (inbox / "20220101.json").stat().st_mtime - 90 * 86_400
+    os.utime(inbox / "20220103.json", (written_long_ago, written_long_ago))
     crash_at_next_commit(monkeypatch, after_it=True)
     with pytest.raises(StreamingQueryException):
         job.catch_up(stream)

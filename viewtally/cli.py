@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 from viewtally.catalog import jobs
 from viewtally.plans.profile_run import Destination, Method, run_profile
-from viewtally.sinks.database import DatabaseTable
+from viewtally.sinks.database import STATISTICS_TABLE, DatabaseTable
 from viewtally.sources.log_folder import LogFolder, daily_file_names, listed_file_names
 
 _METHODS = {"at-once": Method.AT_ONCE, "by-file": Method.BY_FILE}
@@ -41,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     destination = profile.add_mutually_exclusive_group(required=True)
     destination.add_argument("--csv", metavar="FOLDER", help="replace method1_result or method2_result in this folder")
     destination.add_argument("--jdbc", metavar="URL", help=f"append to a database; password in ${_PASSWORD_VARIABLE}")
-    profile.add_argument("--table", default=DatabaseTable.table)
+    profile.add_argument("--table", default=STATISTICS_TABLE)
     profile.add_argument("--user")
     profile.add_argument("--jdbc-options", type=Path, metavar="FILE", help="a JSON object of further JDBC options")
 

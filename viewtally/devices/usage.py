@@ -105,7 +105,10 @@ def daily_device_sketches(records: DataFrame) -> DataFrame:
 
 
 def merge_device_sketches(sketches: DataFrame) -> DataFrame:
-    """Each contract's active days and estimated distinct devices; a day given twice counts once."""
+    """Each contract's active days and estimated distinct devices; a day given twice counts once.
+
+    The set of a contract's days is bounded by the calendar.
+    """
     return sketches.groupBy("contract").agg(
         F.size(F.collect_set("log_date")).alias("active_days"), merged_estimate("devices").alias("approx_devices")
     )

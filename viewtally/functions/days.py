@@ -33,6 +33,11 @@ def month_start(day: str = "log_date") -> Column:
     return F.trunc(day, "month")
 
 
+def month_received() -> Column:
+    """The first day of the month in which a record arrived."""
+    return F.trunc(F.to_date("received_at"), "month")
+
+
 def day_number(day: str = "log_date") -> Column:
     """Days since 1970, for window frames that span calendar days and not rows."""
     return F.unix_date(day)

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.functions.days import month_received
 from viewtally.operators.profiles import contract_totals, merge_profiles, profile_schema, with_labels
 from viewtally.sinks.batch_table import KeyedTable
 from viewtally.sources.tables import read_archive, read_table
 from viewtally.taxonomy import STANDARD
-from viewtally.workspace import cached, output_folder, write_table
+from viewtally.workspace import materialize, output_folder, write_table
 
 
 def distinct_rows(stored: DataFrame) -> DataFrame:
@@ -29,24 +28,19 @@ def add_to_profiles(table: KeyedTable, partials: DataFrame, batch: str) -> None:
     """Add a named batch of measures to the table, once: known contracts are relabelled, new ones inserted."""
     if table.has(batch):
         return
-    if table.is_empty():
-        table.upsert(merge_profiles(partials), batch)
-        return
-    with cached(partials.select("contract", *STANDARD.measures)) as additions:
-        affected = table.read().select(*additions.columns).join(additions, "contract", "semi")
-        table.upsert(merge_profiles(affected.unionByName(additions)), batch)
+    additions = partials.select("contract", *STANDARD.measures)
+    affected = table.read().select(*additions.columns).join(additions, "contract", "semi")
+    table.upsert(merge_profiles(affected.unionByName(additions)), batch)
 
 
-def delivery_months(records: DataFrame) -> list[date]:
-    """The first day of each month in which records were received, in order."""
-    return sorted(row[0] for row in records.select(F.trunc(F.to_date("received_at"), "month")).distinct().collect())
+def monthly_deliveries(records: DataFrame) -> list[tuple[str, DataFrame]]:
+    """The name and the contract totals of each month in which records were received, from one scan.
 
-
-def load_month(table: KeyedTable, records: DataFrame, month: date) -> None:
-    """Add the records received in one month, which has to be complete as it is taken only once."""
-    arrival = F.to_date("received_at")
-    delivered = records.where((arrival >= month) & (arrival < F.add_months(F.lit(month), 1)))
-    add_to_profiles(table, contract_totals(delivered), f"received {month:%Y-%m}")
+    A table takes each name once, so only offer it months that are over.
+    """
+    totals = materialize(contract_totals(records, per=[month_received().alias("month")]), partition_by="month")
+    months = sorted(row.month for row in totals.select("month").distinct().collect())
+    return [(f"received {month:%Y-%m}", totals.where(F.col("month") == month)) for month in months]
 
 
 def merge_stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +67,7 @@ def profile_table_upsert(spark: SparkSession, data_dir: str, path: str | None =
     """
     table = profile_table(spark, path or output_folder(spark, "profile-table"))
     add_to_profiles(table, read_table(spark, data_dir, "stored_profiles"), "stored profiles")
-    records = read_archive(spark, data_dir)
-    months = delivery_months(records)
-    for month in months + months[-1:]:
-        load_month(table, records, month)
+    deliveries = monthly_deliveries(read_archive(spark, data_dir))
+    for batch, totals in deliveries + deliveries[-1:]:
+        add_to_profiles(table, totals, batch)
     return table.read()

@@ -102,10 +102,6 @@ class KeyedTable:
     def has(self, batch: str) -> bool:
         return self._batches.has(batch)
 
-    def is_empty(self) -> bool:
-        """Whether no batch has been committed yet."""
-        return self._batches.version() == 0
-
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Update or insert rows, one per key. Repeating a batch has no effect."""
         changes = rows.withColumn("version", F.lit(self._batches.version()).cast("bigint"))

@@ -18,6 +18,9 @@ from viewtally.taxonomy import STANDARD, Taxonomy
 
 log = logging.getLogger(__name__)
 
+# The table that the customer statistics are read from.
+STATISTICS_TABLE = "customer_content_stats"
+
 _LOAD_ATTEMPTS = 3
 _SETTINGS = "spark.viewtally.jdbc."
 
@@ -36,7 +39,7 @@ class DatabaseTable:
     """
 
     url: str = field(repr=False)
-    table: str = "customer_content_stats"
+    table: str = STATISTICS_TABLE
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     staged: bool = True
@@ -122,4 +125,4 @@ def session_database(spark: SparkSession) -> DatabaseTable:
     options = {key.removeprefix(_SETTINGS): value for key, value in given.items() if key.startswith(_SETTINGS)}
     if "url" not in options:
         return embedded_database(spark)
-    return DatabaseTable(options.pop("url"), options.pop("table", DatabaseTable.table), options)
+    return DatabaseTable(options.pop("url"), options.pop("table", STATISTICS_TABLE), options)

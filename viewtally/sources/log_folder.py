@@ -92,7 +92,8 @@ class LogFolder:
 
     def stream_daily_lines(self, files_per_batch: int | None = None) -> DataFrame:
         """The non-blank lines of daily files as they arrive: file_name and line_text."""
-        reader = self.spark.readStream
+        # By default Spark would skip a backfilled file that is a week older than the newest one.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         text = reader.text(storage.join(storage.literal(self.path), _DAILY_FILE_GLOB))

@@ -35,7 +35,7 @@ def merge_spells(pieces: DataFrame, longest_step: int) -> DataFrame:
 class SpellStream(StreamJob):
     """Groups each contract's viewing into spells of days that are at most three apart.
 
-    A contract's spells are one row, as a late record can replace two spells by one.
+    A contract's spells, at most one per four days, are one row: a late record can replace two by one.
     """
 
     longest_step = 3
@@ -46,17 +46,17 @@ class SpellStream(StreamJob):
         schema = f"contract string, spells array<{spell}>"
         self.table = KeyedTable(spark, self.table_path("spells"), schema, keys=["contract"])
 
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return with_contract(stream).select("contract", "log_date", "duration")
+
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        days = (
-            with_contract(rows)
-            .groupBy("contract", F.col("log_date").alias("first_day"))
-            .agg(F.count("*").alias("records"), total_duration().alias("total_duration"))
-            .withColumn("last_day", F.col("first_day"))
-        )
-        earlier = self.table.read().join(rows.select("contract").distinct(), "contract", "semi")
-        merged = merge_spells(earlier.select("contract", F.inline("spells")).unionByName(days), self.longest_step)
-        spells = F.sort_array(F.collect_list(F.struct(*_SPELL_FIELDS)))
-        self.table.upsert(merged.groupBy("contract").agg(spells.alias("spells")), batch)
+        daily = rows.groupBy("contract", F.col("log_date").alias("first_day"))
+        totals = daily.agg(F.count("*").alias("records"), total_duration().alias("total_duration"))
+        with cached(totals.withColumn("last_day", F.col("first_day"))) as days:
+            earlier = self.table.read().join(days.select("contract").distinct(), "contract", "semi")
+            pieces = earlier.select("contract", F.inline("spells")).unionByName(days)
+            spells = F.sort_array(F.collect_list(F.struct(*_SPELL_FIELDS))).alias("spells")
+            self.table.upsert(merge_spells(pieces, self.longest_step).groupBy("contract").agg(spells), batch)
 
     def result(self) -> DataFrame:
         return self.table.read().select("contract", F.inline("spells"))
@@ -87,23 +87,22 @@ class NewDeviceStream(StreamJob):
         schema = "contract string, mac string, first_day date, known_devices bigint"
         self.table = KeyedTable(spark, self.table_path("devices"), schema, keys=["contract", "mac"])
 
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return stream.dropna(subset=["contract", "mac"]).select("contract", "mac", "log_date")
+
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        seen = rows.dropna(subset=["contract", "mac"]).select("contract", "mac", F.col("log_date").alias("first_day"))
-        stored = self.table.read().withColumn("stored", F.struct("first_day", "known_devices")).drop("known_devices")
-        earlier = salted_join(stored, seen.select("contract").distinct(), ["contract"], spread_by=["mac"], how="semi")
-        pairs = (
-            earlier.unionByName(seen, allowMissingColumns=True)
-            .groupBy("contract", "mac")
-            .agg(
-                F.min("first_day").alias("first_day"),
-                F.min("stored.first_day").alias("stored_day"),
-                F.min("stored.known_devices").alias("stored_known"),
-            )
-        )
-        with cached(pairs):
+        seen = rows.groupBy("contract", "mac").agg(F.min("log_date").alias("first_day"))
+        with cached(seen), cached(self._with_stored_pairs(seen)) as pairs:
             unchanged = F.expr("first_day <=> stored_day AND known_devices <=> stored_known")
             self.table.upsert(with_known_devices(pairs).where(~unchanged).select(*self.table.columns), batch)
 
+    def _with_stored_pairs(self, seen: DataFrame) -> DataFrame:
+        """All pairs of the contracts in a batch, with their first_day now and their values as stored."""
+        stored = self.table.read().selectExpr("*", "first_day AS stored_day", "known_devices AS stored_known")
+        earlier = salted_join(stored, seen.select("contract").distinct(), ["contract"], spread_by=["mac"], how="semi")
+        both = earlier.unionByName(seen, allowMissingColumns=True).groupBy("contract", "mac")
+        return both.agg(*(F.min(column).alias(column) for column in ("first_day", "stored_day", "stored_known")))
+
     def result(self) -> DataFrame:
         return self.table.read().where(F.col("known_devices") > 0)
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtally import storage
+from viewtally.functions.days import month_received
 from viewtally.sinks.batch_table import BatchTable, KeyedTable
 from viewtally.sources.replay import Deliveries, table_deliveries
 from viewtally.sources.tables import read_archive
@@ -48,7 +48,10 @@ class StreamJob(ABC):
         return storage.join(self.path, name)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job; its new and updated rows make up each batch."""
+        """The streaming part of the job; its new and updated rows make up each batch.
+
+        Filters and column choices belong here, as those in ``write_batch`` do not reach the source.
+        """
         return stream
 
     @abstractmethod
@@ -94,6 +97,5 @@ def replay(job_type: type[StreamJob], path: str, deliveries: Deliveries, stream:
 
 def replay_archive(job_type: type[StreamJob], spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Replay the archive's records to a job in the order of the months in which they were received."""
-    month = F.trunc(F.to_date("received_at"), "month")
-    with table_deliveries(read_archive(spark, data_dir), month) as (deliveries, stream):
+    with table_deliveries(read_archive(spark, data_dir), month_received()) as (deliveries, stream):
         return replay(job_type, path, deliveries, stream)
