@@ -38,15 +38,21 @@ def _positions(bit: int) -> str:
     return f"filter(sequence(0, {len(STANDARD.codes) - 1}), app -> getbit(used, app) = {bit})"
 
 
+def _evidence() -> str:
+    """SQL for the apps that a basket has and one more that all have, which learns each app's popularity."""
+    return f"array_append({_positions(1)}, {len(STANDARD.codes)})"
+
+
 def app_weights(baskets: DataFrame) -> np.ndarray:
-    """How much using the row's app speaks for using the column's."""
-    kinds = baskets.groupBy("used").count().selectExpr("count", f"{_positions(1)} AS apps")
+    """How much each piece of evidence (rows) speaks for using each app (columns)."""
+    kinds = baskets.groupBy("used").count().selectExpr("count", f"{_evidence()} AS apps")
     pairs = kinds.withColumn("a", F.explode("apps")).withColumn("b", F.explode("apps")).groupBy("a", "b").sum("count")
-    together = _RIDGE * np.eye(len(STANDARD.codes))
+    # Popularity is hardly penalised, so with little data the ranking falls back on it.
+    together = np.diag([_RIDGE] * len(STANDARD.codes) + [0.01])
     for a, b, contracts in pairs.collect():
         together[a, b] += contracts
     precision = np.linalg.inv(together)
-    return np.eye(len(precision)) - precision / np.diag(precision)
+    return (np.eye(len(precision)) - precision / np.diag(precision))[:, :-1]
 
 
 def recommend_apps(records: DataFrame, places: int = 3) -> DataFrame:
@@ -55,7 +61,7 @@ def recommend_apps(records: DataFrame, places: int = 3) -> DataFrame:
     rows = (f"array({', '.join(f'{weight:.9f}D' for weight in column)})" for column in app_weights(baskets).T)
     score = "aggregate(apps, 0D, (total, other) -> total + weights[app][other])"
     ranking = f"array_sort(transform({_positions(0)}, app -> struct(-{score} AS penalty, app)))"
-    best = baskets.selectExpr("*", f"{_positions(1)} AS apps", f"array({', '.join(rows)}) AS weights").selectExpr(
+    best = baskets.selectExpr("*", f"{_evidence()} AS apps", f"array({', '.join(rows)}) AS weights").selectExpr(
         "contract", f"posexplode(slice({ranking}, 1, {places})) AS (position, choice)"
     )
     return best.select(
