@@ -24,7 +24,7 @@ def _both_ways(edges: DataFrame, *carried: str) -> DataFrame:
 
 
 def _priority(node: str, step: int) -> Column:
-    """A pseudo-random order of the nodes that is new in every pass, yet the same on a retry."""
+    """A pseudo-random order of the nodes that is new for every step, yet the same on a retry."""
     return F.xxhash64(F.lit(step), node)
 
 
@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = scratch.save(edges.select("a", "b"))
         for step in count():
             candidates = _both_ways(edges).withColumn("leader", F.explode(F.array("node", "neighbour")))
-            first = F.min(F.struct(_priority("leader", step), "leader"))["leader"]
+            # Two passes share their priorities, which is all that a star needs to collapse.
+            first = F.min(F.struct(_priority("leader", step // 2), "leader"))["leader"]
             leaders = scratch.save(candidates.groupBy("node").agg(first.alias("leader")))
             merges.append(leaders)
             edges = scratch.save(
@@ -135,7 +136,7 @@ def nearest_source(edges: DataFrame, sources: DataFrame, payload: Sequence[str])
 
     ``sources`` has node, initial steps and the payload columns; edges must be distinct. Distances
     are relaxed until nothing improves, along the edges and along shortcuts through chains that
-    double in length with every pass.
+    double in length with every pass. Where the way branches at every node, each step takes a pass.
     """
     label = F.struct("steps", *payload)
     with Scratch(edges.sparkSession) as scratch:

@@ -17,7 +17,7 @@ SALTS = 1024
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def salt_of(*spread_by: str | Column) -> Column:
+def _salt_of(*spread_by: str) -> Column:
     return F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))
 
 
@@ -29,7 +29,7 @@ def salted_join(
     A row of the table is copied only to the salts in which its key occurs, so rare keys cost
     nothing extra.
     """
-    salted = rows.withColumn("salt", salt_of(*spread_by))
+    salted = rows.withColumn("salt", _salt_of(*spread_by))
     copies = salted.select(*keys, "salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
@@ -59,7 +59,7 @@ def with_group_totals(
 
     ``totals`` maps a new column to ("sum" | "min" | "max", expression). Keys must not be null.
     """
-    salted = rows.withColumn("salt", salt_of(*spread_by))
+    salted = rows.withColumn("salt", _salt_of(*spread_by))
     per_salt = salted.groupBy(*keys, "salt").agg(
         *(_MERGES[kind](value).alias(name) for name, (kind, value) in totals.items())
     )

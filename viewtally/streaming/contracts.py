@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.durations import total_duration
 from viewtally.operators.profiles import sums_of, with_contract
-from viewtally.operators.skew import salt_of, salted_join
+from viewtally.operators.skew import salted_join
 from viewtally.sinks.batch_table import KeyedTable
 from viewtally.streaming.job import StreamJob, replay_archive
 from viewtally.workspace import cached, output_folder
@@ -65,14 +65,12 @@ class SpellStream(StreamJob):
 def with_known_devices(pairs: DataFrame) -> DataFrame:
     """Add known_devices: how many of the contract's devices have a strictly earlier first_day.
 
-    The window runs over a contract's salts and days, never over its devices.
+    The window runs over a contract's days, never over its devices.
     """
-    salted = pairs.withColumn("salt", salt_of("mac"))
-    keys = ["contract", "first_day", "salt"]
-    up_to_day = Window.partitionBy("contract").orderBy(F.unix_date("first_day"))
-    earlier = F.sum("count").over(up_to_day.rangeBetween(Window.unboundedPreceding, -1))
-    known = salted.groupBy(*keys).count().select(*keys, F.coalesce(earlier, F.lit(0)).alias("known_devices"))
-    return salted.join(known, keys).drop("salt")
+    keys = ["contract", "first_day"]
+    earlier_days = Window.partitionBy("contract").orderBy("first_day").rowsBetween(Window.unboundedPreceding, -1)
+    known_devices = F.coalesce(F.sum("count").over(earlier_days), F.lit(0)).alias("known_devices")
+    return salted_join(pairs, pairs.groupBy(*keys).count().select(*keys, known_devices), keys, spread_by=["mac"])
 
 
 class NewDeviceStream(StreamJob):
