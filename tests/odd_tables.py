@@ -13,7 +13,8 @@ from viewtally.taxonomy import STANDARD
 
 CONTRACTS = [
     *(f"C{number:02d}" for number in range(40)),
-    *[None, "", "0", " C01", "C01 ", "c01", 'a,"b"', "back\\slash\\", "#1", "é", "é", "Ａ", "\U0001f600"],
+    *[None, "", "0", " C01", "C01 ", "c01", 'a,"b"', "back\\slash\\", "#1"],
+    *["\u00e9", "e\u0301", "\uff21", "\U0001f600"],
     *["null", "C０２\t", " 0", "x" * 3000, "two\nlines", "M03"],
 ]
 MACS = [*(f"M{number:02d}" for number in range(70)), None, "", "000000000000", "m:0 3", "00:00:00:00:00:00", "ß", "C01"]
@@ -21,7 +22,7 @@ APPS = [*STANDARD.codes, "CHANNEL", "CHANNEL", "VOD", None, "", "kplus", " VOD "
 DURATIONS = [1800, 1800, 1800, 60, 1, 7, 900, 43_200, 86_400, 0, None, -1800, -5, 2**32 - 1]
 WRITTEN_DURATIONS = [*DURATIONS, 1.5, 0.25, "12", " 7 ", "-3.5", "2e1", "", "n/a", "5d", "inf", "0x10", True, [1]]
 
-# Deliberately corrupted lines.
+# Deliberately corrupted lines, made up for the tests.
 BROKEN_LINES = [
     "",
     " \t ",
@@ -162,14 +163,17 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> None:
 
 def write_odd_tables(folder: Path) -> None:
     chance = random.Random(7)
-    labelled = [contract for contract in CONTRACTS if contract is not None] + ["never seen"]
+    labelled = [contract for contract in CONTRACTS if contract is not None]
     write_tables(
         folder,
         {
             "viewing_log": _viewing_log(chance),
             "log_lines": _log_lines(chance),
             "stored_profiles": _stored_profiles(chance),
-            "contract_outcomes": [(c, chance.choice([0, 0, 1, 2]), n % 3 == 2) for n, c in enumerate(labelled)],
+            "contract_outcomes": [
+                *((contract, chance.choice([0, 0, 1, 2]), n % 3 == 2) for n, contract in enumerate(labelled)),
+                ("never seen", 1, True),
+            ],
             "category_rules": RULES,
             "run_requests": [(number, *request) for number, request in enumerate(REQUESTS)],
         },

@@ -57,6 +57,13 @@ def test_absent_days_are_reported_and_other_files_are_not_opened(folder):
     assert [path.rsplit("/", 1)[1] for path in selection.lines().inputFiles()] == ["20220401.json"]
 
 
+def test_an_open_range_reaches_to_the_first_or_last_daily_file(folder):
+    assert folder.select_days().found == folder.select_daily().found
+    assert folder.select_days(start="20220404").found == ("20220404.json",)
+    assert folder.select_days(end="20220406").missing == ("20220405.json", "20220406.json")
+    assert folder.select_days(start="20230101").missing == ("20230101.json",)
+
+
 def test_daily_files_may_be_plain_empty_or_in_parts(folder):
     selection = folder.select_daily()
     assert selection.found == ("20220401.json", "20220402.json", "20220403.json", "20220404.json")

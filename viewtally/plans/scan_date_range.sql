@@ -1,2 +1,2 @@
 WITH {{logs}}
-SELECT {{record_columns}} FROM logs WHERE {{in_default_range}}
+SELECT {{record_columns}} FROM logs WHERE log_date IS NOT NULL

@@ -80,7 +80,14 @@ class LogFolder:
             missing=tuple(name for name in asked if name not in present),
         )
 
-    def select_days(self, start: str, end: str) -> Selection:
+    def select_days(self, start: str | None = None, end: str | None = None) -> Selection:
+        """Every day from start to end. A bound that is left out is the folder's first or last day."""
+        if start is None or end is None:
+            present = (name.removesuffix(".json") for name in self.select_daily().found)
+            days = [*present, *(bound.strip() for bound in (start, end) if bound is not None)]
+            if not days:
+                return Selection(self, ())
+            start, end = (min(days) if start is None else start), (max(days) if end is None else end)
         return self.select(daily_file_names(start, end))
 
     def select_listed(self, file_list: str) -> Selection:

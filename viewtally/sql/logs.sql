@@ -1,9 +1,6 @@
 -- lines: every non-blank log line and what it holds; logs: the lines that are records
 documents AS (
-    SELECT *,
-           CASE WHEN regexp_full_match(file_name, '[0-9]{8}\.json')
-                THEN CAST(try_strptime(file_name[:8], '%Y%m%d') AS DATE) END AS log_date,
-           CASE WHEN json_valid(line_text) THEN line_text END AS document
+    SELECT *, {{file_day}} AS log_date, CASE WHEN json_valid(line_text) THEN line_text END AS document
     FROM log_lines
     WHERE trim(line_text, ' ' || chr(9)) <> ''
 ),
