@@ -1,5 +1,5 @@
 """Reports on the archive: content, audiences, engagement and the movement of labels.
 
-Every report first reduces the records with an aggregate. Windows then run over one contract's
-days or over a daily series, both of which the calendar bounds however large the log grows.
+Every report first reduces the records with an aggregate. A window over one contract's days or over
+a whole daily series is then bounded by the calendar, however large the log grows.
 """
