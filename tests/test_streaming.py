@@ -118,6 +118,15 @@ def test_sliding_reach_counts_each_record_once_despite_crashes(spark, odd_dir, t
     assert_close_to_exact_reach(job.result(), odd_dir)
 
 
+def test_large_state_is_kept_on_disk_without_changing_the_callers_session(spark, tmp_path):
+    feed, before = Feed(spark, tmp_path / "inbox"), spark.conf.getAll
+    feed.deliver_records(record(record_id="a"))
+    query = deduplication.DeduplicationStream(spark, str(tmp_path / "job")).start(feed.stream, availableNow=True)
+    query.awaitTermination()
+    assert any(metric.startswith("rocksdb") for metric in query.lastProgress.stateOperators[0].customMetrics)
+    assert spark.conf.getAll == before
+
+
 def test_a_late_record_bridges_two_spells(spark, tmp_path):
     feed, job = Feed(spark, tmp_path / "inbox"), contracts.SpellStream(spark, str(tmp_path / "job"))
     feed.deliver_records(record(on=1), record(on=7), record(on=11, duration=None))

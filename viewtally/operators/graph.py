@@ -116,9 +116,22 @@ def two_core(edges: DataFrame) -> DataFrame:
         return materialize(numbered.join(survivors, "edge", "semi").drop("edge"))
 
 
-def _doubled(walks: DataFrame, onward: DataFrame, longest: int) -> DataFrame:
+def _single_steps(edges: DataFrame) -> DataFrame:
+    """The edges as walks. A walk leaves node for first and, after so many steps, arrives at far from last."""
+    return _both_ways(edges).selectExpr("node", "neighbour AS first", "neighbour AS far", "node AS last", "1L AS steps")
+
+
+def _ways_through(hops: DataFrame) -> DataFrame:
+    """For each node in the middle of a chain: where a walk that came_from one side goes first."""
+    sides = hops.groupBy("node").agg(F.count("*").alias("degree"), F.min("first").alias("a"), F.max("first").alias("b"))
+    return sides.where("degree = 2").selectExpr(
+        "node", "inline(array(struct(a AS came_from, b AS first), struct(b AS came_from, a AS first)))"
+    )
+
+
+def _doubled(walks: DataFrame, ways_through: DataFrame, longest: int) -> DataFrame:
     """Extend each walk by the walk that leaves its far end, if that end is the middle of a chain."""
-    continuations = walks.join(onward, ["node", "first"]).selectExpr(
+    continuations = walks.join(ways_through, ["node", "first"]).selectExpr(
         "node AS far", "came_from AS last", "far AS next_far", "last AS next_last", "steps AS next_steps"
     )
     # A walk around a ring never ends by itself, and is of no use once it exceeds any distance.
@@ -131,6 +144,20 @@ def _doubled(walks: DataFrame, onward: DataFrame, longest: int) -> DataFrame:
     )
 
 
+def _relaxed(best: DataFrame, walks: DataFrame, payload: Sequence[str]) -> DataFrame:
+    """Offer each node's label to the far end of its walks; every node keeps the least, and says if it improved."""
+    label = F.struct("steps", *payload)
+    routes = walks.selectExpr("node", "far", "steps AS length")
+    offers = best.join(routes, "node").selectExpr("far AS node", "steps + length AS steps", *payload)
+    return (
+        best.withColumn("held", label)
+        .unionByName(offers, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.min(label).alias("label"), F.min("held").alias("held"))
+        .selectExpr("node", "label.*", "label IS DISTINCT FROM held AS improved")
+    )
+
+
 def nearest_source(edges: DataFrame, sources: DataFrame, payload: Sequence[str]) -> DataFrame:
     """For each node that a source can reach: the fewest ``steps`` and the least payload at that distance.
 
@@ -138,33 +165,14 @@ def nearest_source(edges: DataFrame, sources: DataFrame, payload: Sequence[str])
     are relaxed until nothing improves, along the edges and along shortcuts through chains that
     double in length with every pass. Where the way branches at every node, each step takes a pass.
     """
-    label = F.struct("steps", *payload)
     with Scratch(edges.sparkSession) as scratch:
-        # A walk leaves node for first and, after so many steps, arrives at far from last.
-        one_step = "node", "neighbour AS first", "neighbour AS far", "node AS last", "1L AS steps"
-        hops = scratch.save(_both_ways(edges).selectExpr(*one_step))
-        longest = hops.count()
-        onward = scratch.save(
-            hops.groupBy("node")
-            .agg(F.count("*").alias("degree"), F.min("first").alias("a"), F.max("first").alias("b"))
-            .where("degree = 2")
-            .selectExpr("node", "inline(array(struct(a AS came_from, b AS first), struct(b AS came_from, a AS first)))")
-        )
-        walks = hops
-        best = scratch.save(sources.groupBy("node").agg(F.min(label).alias("label")).select("node", "label.*"))
+        walks = hops = scratch.save(_single_steps(edges))
+        ways_through, longest = scratch.save(_ways_through(hops)), hops.count()
+        least = F.min(F.struct("steps", *payload)).alias("label")
+        best = scratch.save(sources.groupBy("node").agg(least).select("node", "label.*"))
         while True:
-            routes = hops.unionByName(walks).select(F.col("far").alias("target"), "node", F.col("steps").alias("cost"))
-            offers = best.join(routes, "node").select(
-                F.col("target").alias("node"), (F.col("steps") + F.col("cost")).alias("steps"), *payload
-            )
-            relaxed = scratch.save(
-                best.withColumn("held", label)
-                .unionByName(offers, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.min(label).alias("label"), F.min("held").alias("held"))
-                .select("node", "label.*", (~F.col("label").eqNullSafe(F.col("held"))).alias("improved"))
-            )
+            walks = scratch.save(_doubled(walks, ways_through, longest))
+            relaxed = scratch.save(_relaxed(best, hops.unionByName(walks), payload))
             best = relaxed.drop("improved")
             if relaxed.where("improved").isEmpty():
                 return materialize(best)
-            walks = scratch.save(_doubled(walks, onward, longest))

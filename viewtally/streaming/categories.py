@@ -11,7 +11,7 @@ from viewtally.functions.sketches import distinct_sketch, merged_estimate
 from viewtally.operators.profiles import sums_of, with_contract
 from viewtally.operators.steps import with_category
 from viewtally.sinks.batch_table import BatchTable, KeyedTable
-from viewtally.streaming.job import RECORD_STREAM_SCHEMA, StreamJob, replay_archive
+from viewtally.streaming.job import RECORD_STREAM_SCHEMA, SMALL_STATE, StreamJob, replay_archive
 from viewtally.workspace import output_folder
 
 _DAY_AND_CATEGORY = ["log_date", "category"]
@@ -53,6 +53,7 @@ class SlidingReachStream(StreamJob):
     A record updates the sketch of its own day only; a window is the union of seven such sketches.
     """
 
+    settings = SMALL_STATE
     window_days = 7
 
     def __init__(self, spark: SparkSession, path: str):

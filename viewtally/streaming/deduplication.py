@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.sinks.batch_table import BatchTable
-from viewtally.streaming.job import StreamJob, replay_archive
+from viewtally.streaming.job import LARGE_STATE, StreamJob, replay_archive
 from viewtally.workspace import output_folder
 
 
@@ -18,7 +18,7 @@ class DeduplicationStream(StreamJob):
     if the earliest and the latest batch that held it are the same one.
     """
 
-    large_state = True
+    settings = LARGE_STATE
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)

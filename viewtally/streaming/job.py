@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,14 +20,19 @@ RECORD_STREAM_SCHEMA = (
     "contract string, mac string, app_name string, duration bigint"
 )
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+# For state that grows with the data, and so must not be held on the heap.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# For a few rows of state. Every partition is committed with every batch, even an empty one.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables live together under ``path``.
@@ -37,8 +43,8 @@ class StreamJob(ABC):
 
     # The job's main table. A batch is written to it last, so a batch that it has is complete.
     table: BatchTable | KeyedTable
-    # Whether the query's state grows with the data, so that it must not be held on the heap.
-    large_state = False
+    # Settings that the query starts with, on top of the session's.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -70,8 +76,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.table_path("checkpoint"))
             .foreachBatch(self._take_batch)
         )
-        use_disk = self.large_state and self.spark.conf.get(_STATE_STORE, None) is None
-        with session_settings(self.spark, _STATE_ON_DISK if use_disk else {}):
+        with session_settings(self.spark, self.settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:

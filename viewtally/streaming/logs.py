@@ -14,7 +14,7 @@ from viewtally.sources.json_lines import TYPED_RECORD_COLUMNS, TYPED_RECORD_SCHE
 from viewtally.sources.log_folder import LogFolder
 from viewtally.sources.replay import log_deliveries, table_deliveries
 from viewtally.sources.tables import read_lines
-from viewtally.streaming.job import StreamJob, replay
+from viewtally.streaming.job import LARGE_STATE, StreamJob, replay
 from viewtally.workspace import cached, output_folder
 
 
@@ -24,7 +24,7 @@ class ProfileStream(StreamJob):
     The state holds the raw sums, so a "NaN" voids its total for good, as when files are read at once.
     """
 
-    large_state = True
+    settings = LARGE_STATE
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
