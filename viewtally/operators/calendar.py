@@ -1,16 +1,35 @@
-"""Daily series without gaps. A series has one row per day, so its size does not grow with the log."""
+"""Days: those on which a contract was active, and daily series without gaps.
+
+A series has one row per day, so its size does not grow with the log.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from viewtally.functions.days import day_number
 
 
+def activity_bits(records: DataFrame, *measures: Column) -> DataFrame:
+    """One row per contract and ``period`` of 64 days, with a bit in ``days`` for each active one.
+
+    Later shuffles then move a row per period where distinct days would take one per day.
+    """
+    period, bit = F.expr("shiftright(unix_date(log_date), 6)"), F.expr("shiftleft(1L, unix_date(log_date) & 63)")
+    return records.groupBy("contract", period.alias("period")).agg(F.bit_or(bit).alias("days"), *measures)
+
+
+def active_days(records: DataFrame) -> DataFrame:
+    """The distinct pairs of contract and log_date, already partitioned for a window over each contract."""
+    periods = activity_bits(records).repartition("contract")
+    days = periods.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63)))).where("getbit(days, bit) = 1")
+    return days.selectExpr("contract", "date_from_unix_date(period * 64 + bit) AS log_date")
+
+
 def fill_missing_days(series: DataFrame, counts: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """Insert a row of zero counts for every log_date that a series skips between its first and last."""
     following = F.lead("log_date").over(Window.partitionBy(*per).orderBy("log_date"))

@@ -64,11 +64,12 @@ def restate_late_days(records: DataFrame, path: str) -> DataFrame:
 def trailing_profiles(records: DataFrame, first: date, last: date, weeks: int = 4) -> DataFrame:
     """The profiles of the ``weeks`` weeks up to each as_of, which steps weekly from first to last.
 
-    Records are totalled by week before they are copied to the windows that contain the week.
+    Records are totalled by week, and a contract's few weeks are brought together before they are
+    copied to the windows that contain them, so the copies are never shuffled.
     """
     in_reach = records.where(F.col("log_date").between(first - timedelta(7 * weeks - 1), last))
     week_end = F.date_add("log_date", F.pmod(F.datediff(F.lit(first), "log_date"), 7))
-    weekly = contract_totals(in_reach, per=[week_end.alias("week_end")])
+    weekly = contract_totals(in_reach, per=[week_end.alias("week_end")]).repartition("contract")
     window_ends = F.array(*(F.date_add("week_end", 7 * later) for later in range(weeks)))
     in_windows = weekly.withColumn("as_of", F.explode(window_ends)).where(F.col("as_of").between(first, last))
     return merge_profiles(in_windows, per=["as_of"])

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewtally.functions.categories import category_of, first_label, is_mapped
+from viewtally.functions.categories import is_mapped
 from viewtally.functions.days import month_start
 from viewtally.functions.durations import total_duration
 from viewtally.operators.calendar import days_back
-from viewtally.operators.profiles import with_contract
+from viewtally.operators.profiles import sums_of, with_contract
 from viewtally.operators.ranking import ceiling_quotient, value_distribution
 from viewtally.operators.steps import with_category
 from viewtally.sources.tables import read_archive
@@ -35,23 +35,21 @@ def category_trend(records: DataFrame) -> DataFrame:
 def content_rollup(records: DataFrame) -> DataFrame:
     """Time and exact reach per app, per category, per month and overall.
 
-    A record counts once as a contract and once as a device. These members are reduced per app
-    before they are copied to the coarser grains, and both distinct counts share one aggregate.
+    A record counts once as a contract and once as a device. These members are reduced to one row
+    per month and app, and only then gathered and copied to the four grains. A rollup with two
+    distinct counts would instead copy every record twelve times before its first shuffle.
     """
     members = F.create_map(F.lit(True), F.col("contract"), F.lit(False), F.col("mac"))
     per_app = (
         records.select(month_start().alias("month_start"), "app_name", "duration", F.explode(members))
         .groupBy("month_start", "app_name", F.col("key").alias("is_contract"), F.col("value").alias("member"))
         .agg(F.count("*").alias("records"), total_duration().alias("seconds"))
-        .withColumn("category", category_of())
-    )
-    keys, member = ["month_start", "category", "app_name"], ["is_contract", "member"]
-    grain = first_label(
-        [(F.grouping(key) == 1, name) for key, name in zip(keys, ["all", "month", "category"])], fallback="app"
-    )
-    per_grain = per_app.groupingSets([[*keys[:depth], *member] for depth in range(4)], *keys, *member).agg(
-        grain.alias("grain"), F.sum("records").alias("records"), F.sum("seconds").alias("seconds")
+        .repartition("is_contract", "member")
     )
+    keys, grains = ["month_start", "category", "app_name"], F.lit(["all", "month", "category", "app"])
+    copies = with_category(per_app).select("*", F.posexplode(grains).alias("depth", "grain"))
+    keys_of_grain = (F.when(F.col("depth") > level, F.col(key)).alias(key) for level, key in enumerate(keys))
+    per_grain = copies.groupBy("is_contract", "member", "grain", *keys_of_grain).agg(*sums_of(["records", "seconds"]))
     is_contract = F.col("is_contract")
     return per_grain.groupBy("grain", *keys).agg(
         F.sum(F.when(is_contract, F.col("records"))).alias("records"),

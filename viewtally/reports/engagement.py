@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewtally.functions.categories import added, first_label
 from viewtally.functions.days import day_number, week_start
 from viewtally.functions.durations import total_duration
-from viewtally.operators.calendar import fill_missing_days
+from viewtally.operators.calendar import active_days, activity_bits, fill_missing_days
 from viewtally.operators.profiles import with_contract
 from viewtally.operators.ranking import ceiling_quotient, value_at, value_distribution
 from viewtally.sources.tables import read_archive, read_table
@@ -21,7 +21,7 @@ _STAGE_PERIOD_DAYS = 28
 def activeness(records: DataFrame) -> DataFrame:
     """Each contract's active days, its longest streak of them and its longest pause between them."""
     in_order = Window.partitionBy("contract").orderBy("log_date")
-    days = with_contract(records).select("contract", "log_date").distinct()
+    days = active_days(with_contract(records))
     paused = days.withColumn("pause", F.datediff("log_date", F.lag("log_date").over(in_order)) - 1)
     starts_streak = F.col("pause").isNull() | (F.col("pause") > 0)
     streaks = paused.withColumn("start", F.max(F.when(starts_streak, F.col("log_date"))).over(in_order))
@@ -47,8 +47,7 @@ def rolling_actives(records: DataFrame) -> DataFrame:
     next_day = F.lead("log_date").over(Window.partitionBy("contract").orderBy("log_date"))
     # Records without a contract count as nobody, but they do extend the calendar.
     spans = (
-        records.select("contract", "log_date")
-        .distinct()
+        active_days(records)
         .withColumn("span", F.least(F.datediff(next_day, "log_date"), F.lit(longest)))
         .groupBy("log_date", "span")
         .agg(F.count("contract").alias("contracts"))
@@ -127,13 +126,12 @@ def engagement_scores(records: DataFrame, levels: int = 5) -> DataFrame:
     A score rises exactly where a value passes the one at the next quantile's rank. Only those few
     cut values are fetched, so scoring needs neither a global sort nor a join on heavily tied values.
     """
+    periods = activity_bits(with_contract(records), F.max("log_date").alias("day"), total_duration().alias("seconds"))
     usage = materialize(
-        with_contract(records)
-        .groupBy("contract")
-        .agg(
-            F.max("log_date").alias("last_day"),
-            F.count_distinct("log_date").cast("int").alias("active_days"),
-            total_duration().alias("total_duration"),
+        periods.groupBy("contract").agg(
+            F.max("day").alias("last_day"),
+            F.sum(F.bit_count("days")).cast("int").alias("active_days"),
+            F.sum("seconds").alias("total_duration"),
         )
     )
     measures = {
