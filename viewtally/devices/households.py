@@ -12,7 +12,7 @@ from viewtally.operators.profiles import contract_totals, sums_of, with_labels
 from viewtally.operators.skew import salted_join, with_group_totals
 from viewtally.sources.tables import read_archive
 from viewtally.taxonomy import STANDARD
-from viewtally.workspace import materialize
+from viewtally.workspace import Scratch, materialize
 
 
 def device_links(records: DataFrame) -> DataFrame:
@@ -21,9 +21,8 @@ def device_links(records: DataFrame) -> DataFrame:
     Each carries its device's number of ``users`` and ``first_user``, the smallest of them.
     """
     real = records.where(is_real_contract(F.col("contract")) & is_real_mac(F.col("mac")))
-    links = materialize(real.select("contract", "mac").distinct())
     per_device = {"users": ("sum", F.lit(1)), "first_user": ("min", F.col("contract"))}
-    return materialize(with_group_totals(links, ["mac"], ["contract"], per_device))
+    return materialize(with_group_totals(real.select("contract", "mac").distinct(), ["mac"], ["contract"], per_device))
 
 
 # Contracts and devices share one graph, so a prefix keeps equal texts apart.
@@ -47,13 +46,14 @@ def households(links: DataFrame) -> DataFrame:
     counts as that user's device.
     """
     is_first_user = F.col("contract") == F.col("first_user")
-    components = graph.connected_components(links.where(~is_first_user).selectExpr("contract AS a", "first_user AS b"))
-    members = materialize(
-        links.groupBy("contract")
-        .agg(F.count_if(is_first_user).alias("devices"))
-        .join(components.toDF("contract", "component"), "contract", "left")
-        .withColumn("component", F.coalesce("component", "contract"))
-    )
+    with Scratch(links.sparkSession) as scratch:
+        ties = links.where(~is_first_user).selectExpr("contract AS a", "first_user AS b")
+        members = materialize(
+            links.groupBy("contract")
+            .agg(F.count_if(is_first_user).alias("devices"))
+            .join(graph.connected_components(ties, scratch).toDF("contract", "component"), "contract", "left")
+            .withColumn("component", F.coalesce("component", "contract"))
+        )
     totals = {
         "household": ("min", F.col("contract")),
         "household_contracts": ("sum", F.lit(1)),

@@ -2,8 +2,8 @@
 
 Passing messages from node to node takes as many passes as the longest chain has links. These
 algorithms shorten every chain by a constant factor per pass instead, so a chain of a million
-links takes dozens of passes. No neighbourhood is ever gathered in one row or one task: nodes are
-only aggregated, and joins are between written tables, where Spark splits skewed partitions.
+links takes dozens of passes. No large neighbourhood is ever gathered in one row or one task: nodes
+are aggregated, and a join on a node is salted unless all its rows together were counted to be few.
 """
 
 from __future__ import annotations
@@ -11,11 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewtally.operators.skew import salted_join, with_group_totals
 from viewtally.workspace import Scratch, materialize
 
+# So few rows are a light task even if they all have the same key.
+FEW_ROWS = 100_000
+
 
 def _both_ways(edges: DataFrame, *carried: str) -> DataFrame:
     """Two rows per edge, one from each end: node, neighbour and the carried columns."""
@@ -28,36 +32,47 @@ def _priority(node: str, step: int) -> Column:
     return F.xxhash64(F.lit(step), node)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each node with its ``component``, which is named after an arbitrary node in it.
+def _join_on_node(rows: DataFrame, size: int, table: DataFrame, node: str, spread_by: str, how: str) -> DataFrame:
+    """Join at most ``size`` rows, of which a hub may hold most, to a table with one row per node."""
+    return rows.join(table, node, how) if size <= FEW_ROWS else salted_join(rows, table, [node], [spread_by], how)
+
+
+def _arcs_with_leaders(edges: DataFrame, size: int, step: int) -> DataFrame:
+    """Both directions of each distinct edge, with the node's ``leader``; one arc per node ``speaks`` for it."""
+    # Two passes share their priorities, which is all that a star needs to collapse.
+    own, other = (F.struct(_priority(end, step // 2), F.col(end).alias("leader")) for end in ("node", "neighbour"))
+    least = {"first": F.least(own, other), "first_neighbour": F.col("neighbour")}
+    if size <= FEW_ROWS:
+        arcs = _both_ways(edges).repartition("node").distinct()
+        arcs = arcs.withColumns({name: F.min(of).over(Window.partitionBy("node")) for name, of in least.items()})
+    else:
+        totals = {name: ("min", of) for name, of in least.items()}
+        arcs = with_group_totals(_both_ways(edges).distinct(), ["node"], ["neighbour"], totals)
+    return arcs.selectExpr("node", "neighbour", "first.leader", "neighbour = first_neighbour AS speaks")
+
+
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each node with its ``component``, which is named after an arbitrary node in it; saved in ``scratch``.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the first, by
     priority, of itself and its neighbours, until no edge is left. The merges are then composed.
     """
-    with Scratch(edges.sparkSession) as scratch:
-        merges = []
-        edges = scratch.save(edges.select("a", "b"))
-        for step in count():
-            candidates = _both_ways(edges).withColumn("leader", F.explode(F.array("node", "neighbour")))
-            # Two passes share their priorities, which is all that a star needs to collapse.
-            first = F.min(F.struct(_priority("leader", step // 2), "leader"))["leader"]
-            leaders = scratch.save(candidates.groupBy("node").agg(first.alias("leader")))
-            merges.append(leaders)
-            edges = scratch.save(
-                edges.join(leaders.toDF("a", "leader_a"), "a")
-                .join(leaders.toDF("b", "leader_b"), "b")
-                .where("leader_a <> leader_b")
-                .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
-                .distinct()
-            )
-            if edges.isEmpty():
-                break
-
-        components = merges.pop().toDF("node", "component")
-        for leaders in reversed(merges):
-            joined = leaders.join(components.toDF("leader", "component"), "leader", "left")
-            components = joined.select("node", F.coalesce("component", "leader").alias("component"))
-        return materialize(components)
+    merges = []
+    edges, size = scratch.save_counting(edges.select("a", "b"))
+    for step in count():
+        arcs, size = scratch.save_counting(_arcs_with_leaders(edges, size, step))
+        if merges and not size:
+            break
+        merges.append((arcs.where("speaks").select("node", "leader"), size))
+        # An edge's two arcs bring the leaders of both its ends together without a join.
+        ends = arcs.groupBy(F.least("node", "neighbour"), F.greatest("node", "neighbour"))
+        edges = ends.agg(F.min("leader").alias("a"), F.max("leader").alias("b")).where("a <> b")
+
+    components = merges.pop()[0].toDF("node", "component")
+    for leaders, size in reversed(merges):
+        joined = _join_on_node(leaders, size, components.toDF("leader", "component"), "leader", "node", "left")
+        components = joined.select("node", F.coalesce("component", "leader").alias("component"))
+    return scratch.save(components)
 
 
 def _rake_and_splice(edges: DataFrame, step: int) -> DataFrame:
@@ -103,8 +118,8 @@ def two_core(edges: DataFrame) -> DataFrame:
         numbered = scratch.save(edges.withColumn("edge", F.monotonically_increasing_id()))
         remaining, passes = numbered.select("edge", "a", "b"), []
         for step in count():
-            fates = scratch.save(_rake_and_splice(remaining, step))
-            if fates.where("dangles").isEmpty():
+            fates, dangling = scratch.save_counting(_rake_and_splice(remaining, step), "dangles")
+            if not dangling:
                 break
             passes.append(fates)
             merged = fates.groupBy(F.col("into").alias("edge"), "a", "b").agg(F.bool_or("dangles").alias("dangles"))
@@ -141,14 +156,20 @@ def _doubled(walks: DataFrame, ways_through: DataFrame, longest: int) -> DataFra
         "coalesce(next_far, far) AS far",
         "coalesce(next_last, last) AS last",
         "steps + coalesce(next_steps, 0) AS steps",
+        "next_steps IS NOT NULL AS grew",
     )
 
 
-def _relaxed(best: DataFrame, walks: DataFrame, payload: Sequence[str]) -> DataFrame:
-    """Offer each node's label to the far end of its walks; every node keeps the least, and says if it improved."""
-    label = F.struct("steps", *payload)
+def _offers(labels: DataFrame, walks: DataFrame, size: int, payload: Sequence[str]) -> DataFrame:
+    """Each label as it arrives at the far ends of its node's walks."""
     routes = walks.selectExpr("node", "far", "steps AS length")
-    offers = best.join(routes, "node").selectExpr("far AS node", "steps + length AS steps", *payload)
+    offers = _join_on_node(routes, size, labels, "node", "far", "inner")
+    return offers.selectExpr("far AS node", "steps + length AS steps", *payload)
+
+
+def _relaxed(best: DataFrame, offers: DataFrame, payload: Sequence[str]) -> DataFrame:
+    """Every node keeps the least of its label and its offers, and says if it improved."""
+    label = F.struct("steps", *payload)
     return (
         best.withColumn("held", label)
         .unionByName(offers, allowMissingColumns=True)
@@ -163,16 +184,22 @@ def nearest_source(edges: DataFrame, sources: DataFrame, payload: Sequence[str])
 
     ``sources`` has node, initial steps and the payload columns; edges must be distinct. Distances
     are relaxed until nothing improves, along the edges and along shortcuts through chains that
-    double in length with every pass. Where the way branches at every node, each step takes a pass.
+    double in length with every pass. Only labels that just improved travel over ways that were
+    there before. Where the way branches at every node, each step takes a pass.
     """
     with Scratch(edges.sparkSession) as scratch:
-        walks = hops = scratch.save(_single_steps(edges))
-        ways_through, longest = scratch.save(_ways_through(hops)), hops.count()
+        hops, size = scratch.save_counting(_single_steps(edges))
+        walks, growing, ways_through = hops, size, scratch.save(_ways_through(hops))
         least = F.min(F.struct("steps", *payload)).alias("label")
-        best = scratch.save(sources.groupBy("node").agg(least).select("node", "label.*"))
+        best = scratch.save(sources.groupBy("node").agg(least).selectExpr("node", "label.*", "true AS improved"))
         while True:
-            walks = scratch.save(_doubled(walks, ways_through, longest))
-            relaxed = scratch.save(_relaxed(best, hops.unionByName(walks), payload))
-            best = relaxed.drop("improved")
-            if relaxed.where("improved").isEmpty():
-                return materialize(best)
+            frontier = best.where("improved")
+            if growing:
+                walks, growing = scratch.save_counting(_doubled(walks, ways_through, size), "grew")
+            old_ways = hops.unionByName(walks.where("steps > 1 AND NOT grew").drop("grew")) if size else hops
+            offers = _offers(frontier, old_ways, size, payload)
+            if growing:
+                offers = offers.union(_offers(best, walks.where("grew"), growing, payload))
+            best, improved = scratch.save_counting(_relaxed(best, offers, payload), "improved")
+            if not improved:
+                return materialize(best.drop("improved"))

@@ -83,15 +83,20 @@ def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     move(spark, {draft: join(folder, name)})
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The contents of a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(java_class(spark, "org.apache.commons.io.IOUtils").toByteArray(stream)).decode()
+        return bytes(java_class(spark, "org.apache.commons.io.IOUtils").toByteArray(stream))
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode()
+
+
 class TemporaryFolder:
     """A folder with a fresh random name; the only kind of path that this library deletes."""
 

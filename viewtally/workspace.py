@@ -11,7 +11,8 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from viewtally import storage
 
@@ -75,6 +76,12 @@ class Scratch:
         """Cut the lineage of rows. The written table also gives the optimizer their true size."""
         return write_table(rows, self.path(uuid.uuid4().hex))
 
+    def save_counting(self, rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+        """Save rows and count, during the write, those that meet a condition."""
+        seen = Observation()
+        table = self.save(rows.observe(seen, F.count_if(F.expr(condition)).alias("rows")))
+        return table, seen.get["rows"]
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
