@@ -51,7 +51,8 @@ def slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordB
     """Cut a batch into runs of rows that hold about ``size`` bytes of a column, or one longer value."""
     if batch.num_rows:
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // size)) + 1
+        even_size = ends[-1] // max(ends[-1] // size, 1) + 1
+        cuts = np.flatnonzero(np.diff(ends // even_size)) + 1
         for first, stop in pairwise([0, *cuts, batch.num_rows]):
             yield batch.slice(first, stop - first)
 

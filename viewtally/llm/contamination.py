@@ -197,7 +197,7 @@ def _matches_of_block(docs: DataFrame, items: list, search: Search) -> DataFrame
         return [*part.drop_columns("text").take(rows).columns, item_ids.take(found), *measures]
 
     columns = "doc_id long, doc_key long, text_key long, item_id long, edits int, start long, end long"
-    return map_slices(keyed_texts(docs), find, columns, size=1 << 18)
+    return map_slices(keyed_texts(docs), find, columns)
 
 
 def benchmark_matches(

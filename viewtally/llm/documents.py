@@ -17,8 +17,13 @@ from viewtally.llm.arrays import slices
 # The columns that identify a document even if its id is null or shared with another text.
 KEY = ("doc_key", "text_key")
 
+# Arrays with a number for each byte of such a slice still fit a processor's cache.
+SLICE_BYTES = 1 << 18
+
 _NULL_ID = (1 << 63) - 1
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
+
 
 def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
@@ -61,21 +66,29 @@ def batch_of(schema: pa.Schema, columns: Sequence) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def map_slices(
-    rows: DataFrame, compute: Callable, columns: str | StructType, column: str = "text", size: int = 1 << 20
-) -> DataFrame:
-    """Rows with the given columns, which ``compute`` makes from batches of about ``size`` bytes of ``column``."""
+def map_batches(rows: DataFrame, run: Callable, columns: str | StructType) -> DataFrame:
+    """``mapInArrow`` for long values. A session that has no limit of its own gets one of a few megabytes per batch.
+
+    Under Spark's default every task grows several buffers to 64 MB, in the JVM and in Python.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(run, columns)
+
+
+def map_slices(rows: DataFrame, compute: Callable, columns: str | StructType, size: int = SLICE_BYTES) -> DataFrame:
+    """Rows with the given columns, which ``compute`` makes from batches of about ``size`` bytes of ``text``."""
     schema = arrow_schema(columns)
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, column, size):
+            for part in slices(batch, "text", size):
                 yield batch_of(schema, compute(part))
 
-    return rows.mapInArrow(run, columns)
+    return map_batches(rows, run, columns)
 
 
-def map_texts(rows: DataFrame, compute: Callable, columns: str, size: int = 1 << 20) -> DataFrame:
+def map_texts(rows: DataFrame, compute: Callable, columns: str, size: int = SLICE_BYTES) -> DataFrame:
     """Replace ``text`` by the columns that ``compute`` derives from an array of texts, row for row."""
     carried = rows.drop("text").schema
     names = carried.names

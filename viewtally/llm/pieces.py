@@ -16,7 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewtally.llm.documents import KEY, arrow_schema, batch_of, keyed_texts, map_slices, map_texts, per_worker
+from viewtally.llm.documents import (
+    KEY,
+    arrow_schema,
+    batch_of,
+    keyed_texts,
+    map_batches,
+    map_slices,
+    map_texts,
+    per_worker,
+)
 from viewtally.llm.piece_lattice import PieceLattice
 from viewtally.workspace import Scratch, materialize
 
@@ -111,7 +120,7 @@ def _decode(rows: DataFrame, lattice: Callable[[], PieceLattice]) -> DataFrame:
                 part = batch.slice(at, 256)
                 yield batch_of(schema, [*part.columns, lattice().decode(part["ids"])])
 
-    return rows.mapInArrow(run, columns)
+    return map_batches(rows, run, columns)
 
 
 def decode(rows: DataFrame, model: bytes) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.llm import contamination, credentials, pieces, pii, quality, repeats, scoring, shards, simhash, token_files
-from viewtally.llm.documents import KEY, arrow_schema, batch_of, keyed_texts, tokenizer_file
+from viewtally.llm.documents import KEY, arrow_schema, batch_of, keyed_texts, map_batches, tokenizer_file
 from viewtally.llm.pii_spans import BASE_KINDS
 from viewtally.sources.tables import read_table
 from viewtally.workspace import output_folder
@@ -85,7 +85,7 @@ def orc_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
             sums = [zlib.crc32(np.asarray(ids.values, "<u4")) for ids in batch["ids"]]
             yield batch_of(schema, [*batch.drop_columns("ids").columns, sums])
 
-    return token_files.read_token_files(spark, path).mapInArrow(checksums, columns)
+    return map_batches(token_files.read_token_files(spark, path), checksums, columns)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

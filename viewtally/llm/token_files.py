@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from viewtally import storage
 from viewtally.llm.arrays import WordCache, flat_bytes, list_array, offsets_of, slices
-from viewtally.llm.documents import KEY, arrow_schema, batch_of, keyed_texts, per_worker
+from viewtally.llm.documents import KEY, arrow_schema, batch_of, keyed_texts, map_batches, per_worker
 from viewtally.operators.skew import lookup
 
 COLUMNS = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"
@@ -98,7 +98,7 @@ def write_token_files(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    encoded = ordered.select("doc_id", "text", F.spark_partition_id().alias("part")).mapInArrow(encode, COLUMNS)
+    encoded = map_batches(ordered.select("doc_id", "text", F.spark_partition_id().alias("part")), encode, COLUMNS)
     encoded.write.options(**options).orc(path)
 
 
