@@ -36,7 +36,8 @@ def test_ids_are_those_of_the_whole_text_wherever_it_is_cut(spark, model, chunk_
     rows = [row for row in (*odd_rows(), *AWKWARD) if len(row[1] or "") < 400 * chunk_chars]
     library = SentencePieceProcessor(model_proto=model)
     encoded = pieces.encode(frame(spark, rows), model, chunk_chars).cache()
-    assert bag(encoded.select("doc_id", "ids", "round_trip")) == bag((r[0], library.encode(r[1] or ""), True) for r in rows)
+    expected = [(row[0], library.encode(row[1] or ""), True) for row in rows]
+    assert bag(encoded.select("doc_id", "ids", "round_trip")) == bag(expected)
     assert not encoded.where("n_chunks > 10").isEmpty()
     assert bag(pieces.decode(encoded, model)) == bag((row[0], row[1] or "") for row in rows)
     encoded.unpersist()

@@ -79,6 +79,9 @@ def test_digests_of_known_documents(spark, tmp_path):
         (1, 0, 0, 0, 0, *nothing),
         (2, 1, 1, 0, 0, digest(personal), personal),
     ]
-    assert bag(queries.linked_secret_spans(spark, folder)) == [(1, 0, 0, 0, *nothing), (2, 1, 0, 0, digest(secret), secret)]
+    assert bag(queries.linked_secret_spans(spark, folder)) == [
+        (1, 0, 0, 0, *nothing),
+        (2, 1, 0, 0, digest(secret), secret),
+    ]
     assert bag(queries.orc_token_files(spark, folder))[0] == (1, 0, 1, zlib.crc32(bytes(4)))
     assert bag(queries.simhash_components(spark, folder))[0] == (1, "0" * 16, 1)

@@ -14,17 +14,18 @@ from viewtally.llm.suffix_arrays import longest_previous_factors, suffix_array
 
 def by_dictionary(rows, width, keep_first):
     documents = sorted({(row[0], row[1] or "") for row in rows}, key=lambda row: (row[0] is None, row[0] or 0))
-    windows = {doc: [data[at : at + width] for at in range(len(data) - width + 1)] for doc in documents for data in [doc[1].encode()]}
+    encoded = {doc: doc[1].encode() for doc in documents}
+    windows = {doc: [data[at : at + width] for at in range(len(data) - width + 1)] for doc, data in encoded.items()}
     counts, seen, results = Counter(window for own in windows.values() for window in own), set(), {}
-    for doc in documents:
-        data = doc[1].encode()
+    for doc, data in encoded.items():
         gone = np.zeros(len(data), bool)
         for at, window in enumerate(windows[doc]):
             if window in seen if keep_first else counts[window] > 1:
                 gone[at : at + width] = True
             seen.add(window)
         spans = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
-        results[doc] = len(data), int(gone.sum()), [*map(tuple, spans.tolist())], np.frombuffer(data, np.uint8)[~gone].tobytes()
+        kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
+        results[doc] = len(data), int(gone.sum()), [*map(tuple, spans.tolist())], kept
     return bag((row[0], *results[row[0], row[1] or ""]) for row in rows)
 
 

@@ -43,7 +43,8 @@ def test_predictions_add_up_to_one(model):
 
 def test_held_out_prose_compresses_far_better_than_noise(spark, model):
     text = prose(1000, 400)
-    docs = frame(spark, [(1, text), (2, text[::-1]), (3, "  " + text.replace("b", "B").replace(" ", "\t\n")), (4, None)])
+    respelt = "  " + text.replace("b", "B").replace(" ", "\t\n")
+    docs = frame(spark, [(1, text), (2, text[::-1]), (3, respelt), (4, None)])
     scores = {row.doc_id: row for row in scoring.score(docs, model).collect()}
     counts = Counter(text.encode())
     letter_entropy = -sum(n * math.log2(n / counts.total()) for n in counts.values()) / counts.total()

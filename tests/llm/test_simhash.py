@@ -64,7 +64,8 @@ def test_links_lose_no_pair_in_dense_and_sparse_clouds(spark, distance):
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(9, 200)
-    rows = [(5, text, "z"), (5, text, "y"), (6, text, "x"), (None, text, "x"), (None, prose(1, 50), "x"), (8, None, "x")]
+    copies = [(5, text, "z"), (5, text, "y"), (6, text, "x"), (None, text, "x")]
+    rows = [*copies, (None, prose(1, 50), "x"), (8, None, "x")]
     kept = simhash.drop_near_duplicates(frame(spark, rows))
     assert kept.columns == frame(spark, rows).columns
     assert bag(kept.select("doc_id", "source")) == bag([(5, "y"), (None, "x"), (8, "x")])

@@ -103,9 +103,8 @@ def _located_parts(docs: DataFrame) -> DataFrame:
         .withColumns({"end": F.sum("char_step").over(so_far), "byte_end": F.sum("byte_step").over(so_far)})
         .where("valid")
         .withColumn("part", described[F.col("rank")].cast("struct<kind: string, role: string, weak: boolean>"))
-        .selectExpr(
-            "doc_id", *KEY, "rank", "part.*", "end - chars AS start", "end", "byte_end - bytes AS byte_start", "byte_end"
-        )
+        .withColumns({"start": F.expr("end - chars"), "byte_start": F.expr("byte_end - bytes")})
+        .select("doc_id", *KEY, "rank", "part.*", "start", "end", "byte_start", "byte_end")
     )
     in_text = Window.partitionBy(*KEY).orderBy("start", "rank")
     scope = F.count_if(F.col("role") == BREAK).over(in_text)

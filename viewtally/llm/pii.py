@@ -59,7 +59,8 @@ def fit(examples: Iterable[tuple[str, list[Span]]], precision: float = 0.95) ->
 
 def fit_labelled(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, precision: float = 0.95) -> PiiModel:
     """Learn from a repeatable sample of at most ``max_examples`` rows of ``text`` and ``spans`` (kind, start, end)."""
-    sample = labelled.select(whole_text().alias("text"), "spans").orderBy(F.xxhash64("text", "spans")).take(max_examples)
+    rows = labelled.select(whole_text().alias("text"), "spans")
+    sample = rows.orderBy(F.xxhash64("text", "spans")).take(max_examples)
     examples = ((text, [Span(span.kind, span.start, span.end) for span in spans or ()]) for text, spans in sample)
     return fit(examples, precision)
 

@@ -23,11 +23,11 @@ _PERSONAL = {
 }
 # Layouts that are personal only where a cue word says so, and layouts that never are.
 _AMBIGUOUS = {"card": ("################",), "phone": ("N#########", "N##-####"), "national_id": ("3##N#N###",)}
-_IMPERSONAL = (
-    *("20##-0#-1#", "1#.0#.20##", "1#/0#/19##", "19##-20##", "1#:3#:2#", "N ### ###", "##.###.###", "### ### ### ###"),
-    *("97#-#-###-#####-#", "#############", "##########", "#######", "#.####", "#.#######", "## ## ## ##", "3##.N##.9##.#"),
-    *("HH:HH:HH:HH:HH:HH", "AB## #### ####", "W@N#.##", "W @ ##.##", "W at W dot W", "####-####-####", "#### #### ####"),
-)
+_DATES = ("20##-0#-1#", "1#.0#.20##", "1#/0#/19##", "19##-20##", "1#:3#:2#")
+_AMOUNTS = ("N ### ###", "##.###.###", "### ### ### ###", "#.####", "#.#######", "## ## ## ##", "W@N#.##", "W @ ##.##")
+_CODES = ("97#-#-###-#####-#", "#############", "##########", "#######", "####-####-####", "#### #### ####")
+_OTHERS = ("3##.N##.9##.#", "HH:HH:HH:HH:HH:HH", "AB## #### ####", "W at W dot W")
+_IMPERSONAL = (*_DATES, *_AMOUNTS, *_CODES, *_OTHERS)
 _VERSIONS = ("#.#.#.#", "#.##.#.##")
 
 

@@ -45,7 +45,7 @@ _GENERATORS = (
     ("iban", re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")),
 )
 _HOT_SPOT = re.compile(r"[0-9@:]|[\[({<] ?[aA][tT]| [dD][oO][tT] ")
-_REACH = 340
+_REACH = 430
 
 # Words that announce each kind of personal data, and words that announce numbers of other kinds.
 CUES = {

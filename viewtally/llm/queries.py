@@ -11,7 +11,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.llm import contamination, credentials, pieces, pii, quality, repeats, scoring, shards, simhash, token_files
+from viewtally.llm import (
+    contamination,
+    credentials,
+    pieces,
+    pii,
+    quality,
+    repeats,
+    scoring,
+    shards,
+    simhash,
+    token_files,
+)
 from viewtally.llm.documents import KEY, arrow_schema, batch_of, keyed_texts, map_batches, tokenizer_file
 from viewtally.llm.pii_spans import BASE_KINDS
 from viewtally.sources.tables import read_table

@@ -27,13 +27,16 @@ from pyspark.sql import functions as F
 from viewtally.llm.arrays import binary_array, flat_bytes, list_array, numbered, offsets_of, ranges, window_hashes
 from viewtally.llm.documents import KEY, arrow_schema, batch_of, keyed_texts, map_slices
 from viewtally.llm.suffix_arrays import longest_previous_factors, suffix_array
-from viewtally.workspace import Scratch, materialize
+from viewtally.workspace import Scratch, materialize, session_settings
 
 # A bucket takes about this many runs, and an anchor with more is spread over several.
 BUCKET_RUNS = 1024
 
 LATER, ORIGINAL, UNSETTLED = 1, 2, 3
 
+# Each step's shuffle is about as large as the corpus, so its files should go as soon as the step is saved.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _PLACE_BITS = 16
 _STRETCH = 1 << 15
 _RUNS = "doc_key long, text_key long, start int, windows int, anchor long, repeats boolean"
@@ -63,13 +66,16 @@ def _runs(part: pa.RecordBatch, min_bytes: int) -> list:
     bounds = np.append(moves[firsts], len(data))
     moved = places[firsts] != places[np.append(firsts, len(moves))[1:] - 1]
 
+    # The texts were scanned as one, so each run is cut down to the windows that lie inside a text.
     rows = np.flatnonzero(np.diff(offsets) >= min_bytes)
     begin, end = offsets[rows], offsets[rows + 1] - min_bytes + 1
     first = np.searchsorted(bounds, begin, "right") - 1
     counts = np.searchsorted(bounds, end) - first
     runs, rows = ranges(first, counts), np.repeat(rows, counts)
-    begin, end = np.maximum(bounds[runs], np.repeat(begin, counts)), np.minimum(bounds[runs + 1], np.repeat(end, counts))
+    begin = np.maximum(bounds[runs], np.repeat(begin, counts))
+    end = np.minimum(bounds[runs + 1], np.repeat(end, counts))
 
+    # A periodic text keeps one anchor throughout; its run is cut up so that every piece stays small.
     counts = -((begin - end) // min_bytes)
     begin = np.repeat(begin, counts) + ranges(np.zeros_like(counts), counts) * min_bytes
     runs, rows, end = (np.repeat(column, counts) for column in (runs, rows, end))
@@ -128,10 +134,8 @@ def _settle_spread(unsettled: DataFrame, min_bytes: int) -> DataFrame:
     return settled.select("place.*", F.lit(1).alias("windows"), mark.alias("mark"))
 
 
-def _pieces(rows: DataFrame, runs: DataFrame, min_bytes: int) -> DataFrame:
-    """The bytes that each run covers."""
-    run = F.struct("start", "windows", "bucket", "is_spread")
-    wanted = runs.groupBy(*KEY).agg(F.collect_list(run).alias("runs"))
+def _pieces(rows: DataFrame, wanted: DataFrame, min_bytes: int) -> DataFrame:
+    """The bytes that each of a document's ``runs`` covers."""
     utf8 = rows.select(*KEY, F.col("text").cast("binary").alias("utf8"))
     piece = f"substr(utf8, r.start + 1, r.windows + {min_bytes - 1}) AS bytes"
     cut = F.expr(f"transform(runs, r -> struct(r.start, r.bucket, r.is_spread, {piece}))")
@@ -152,7 +156,7 @@ def repeated_windows(docs: DataFrame, min_bytes: int = 200, bucket_runs: int = B
     def mark(bucket: pa.Table) -> pa.Table:
         return pa.Table.from_batches([batch_of(schema, _mark_bucket(bucket, min_bytes))])
 
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession) as scratch, session_settings(docs.sparkSession, _FREE_SHUFFLES):
         runs = scratch.save(map_slices(rows, lambda part: _runs(part, min_bytes), _RUNS))
         anchors = runs.groupBy("anchor").agg(F.count("*").alias("runs"), F.bool_or("repeats").alias("repeats"))
         anchors = scratch.save(anchors.where("runs > 1 OR repeats").drop("repeats"))
@@ -160,7 +164,9 @@ def repeated_windows(docs: DataFrame, min_bytes: int = 200, bucket_runs: int = B
         salts = F.ceil(F.col("runs") / bucket_runs)
         bucket = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64(*KEY, "start"), salts)), F.lit(buckets))
         shared = runs.join(anchors, "anchor").withColumns({"bucket": bucket, "is_spread": salts > 1})
-        marks = scratch.save(_pieces(rows, shared, min_bytes).groupBy("bucket").applyInArrow(mark, _MARKS))
+        run = F.struct("start", "windows", "bucket", "is_spread")
+        wanted = scratch.save(shared.groupBy(*KEY).agg(F.collect_list(run).alias("runs")))
+        marks = scratch.save(_pieces(rows, wanted, min_bytes).groupBy("bucket").applyInArrow(mark, _MARKS))
         is_unsettled = F.col("mark") == UNSETTLED
         settled = marks.where(~is_unsettled).drop("bytes")
         return materialize(settled.union(_settle_spread(marks.where(is_unsettled), min_bytes)))

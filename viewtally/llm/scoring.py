@@ -10,7 +10,6 @@ so a document's score does not depend on which others share its task.
 from __future__ import annotations
 
 import math
-from dataclasses import astuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.llm.arrays import flat_bytes, numbered, offsets_of, sums_between
-from viewtally.llm.documents import KEY, arrow_schema, batch_of, keyed_texts, map_slices, per_worker, texts
+from viewtally.llm.arrays import flat_bytes, offsets_of, slices, sums_between
+from viewtally.llm.documents import KEY, SLICE_BYTES, arrow_schema, batch_of, keyed_texts, map_slices, per_worker, texts
 from viewtally.llm.mixing import EVIDENCE_SIZES, ORDER, Learner, Mixer, bits_and_nodes, slots
 from viewtally.llm.word_counts import HEAD_WORDS, count_words, unigram_scores
 from viewtally.workspace import Scratch, materialize
@@ -51,17 +50,23 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return grams
 
 
+def _grams_of(part: pa.RecordBatch) -> tuple[pa.ChunkedArray, list[np.ndarray]]:
+    """The n-grams of a batch, a slice in each chunk, and the offsets of the texts in each chunk."""
+    read = [_model_bytes(rows["text"]) for rows in slices(part, "text", SLICE_BYTES)]
+    return pa.chunked_array([_grams(data, offsets) for data, offsets in read]), [offsets for _, offsets in read]
+
+
 def count_grams(training: DataFrame) -> DataFrame:
     """The ``count`` of each ``gram`` in a ``text`` column."""
 
     def count(part: pa.RecordBatch) -> list:
-        return pc.value_counts(_grams(*_model_bytes(part["text"]))).flatten()
+        return pc.value_counts(_grams_of(part)[0]).flatten()
 
     counted = map_slices(training.select("text"), count, "gram long, count long", size=_SLICE_BYTES)
     return counted.groupBy("gram").agg(F.sum("count").alias("count"))
 
 
-def _hashed_counts(grams: DataFrame, table_bits: int) -> np.ndarray:
+def _hashed_counts(grams: DataFrame, distinct: int, table_bits: int) -> np.ndarray:
     """The zeros and ones that each slot of the tables has seen. Tasks add up pages of slots, and Spark the pages."""
     columns, page = "page int, counts binary", 1 << 9
     size, schema = 2 * (ORDER + 1) << table_bits, arrow_schema(columns)
@@ -88,7 +93,9 @@ def _hashed_counts(grams: DataFrame, table_bits: int) -> np.ndarray:
                 totals[number] = totals.get(number, 0) + np.frombuffer(counts)
         yield pages_of(list(totals), [total.astype(np.float32) for total in totals.values()])
 
-    summed = grams.mapInArrow(fill, columns).repartition("page").mapInArrow(add, columns).toArrow()
+    # Every task fills a whole set of tables, which only pays for many n-grams.
+    filled = grams.repartition(distinct // (4 * _SHARD_GRAMS) + 2).mapInArrow(fill, columns)
+    summed = filled.repartition("page").mapInArrow(add, columns).toArrow()
     counts = np.zeros((size // page, page), np.float32)
     for batch in summed.to_batches():
         counts[batch["page"].to_numpy()] = flat_bytes(batch["counts"])[0].view(np.float32).reshape(-1, page)
@@ -104,7 +111,7 @@ def train(training: DataFrame, table_bits: int = TABLE_BITS) -> Mixer:
         raise ValueError("table_bits must be between 8 and 24")
     with Scratch(training.sparkSession) as scratch:
         grams, distinct = scratch.save_counting(count_grams(texts(training)))
-        counts = _hashed_counts(grams, table_bits)
+        counts = _hashed_counts(grams, distinct, table_bits)
         shared = per_worker(training.sparkSession, np.asarray, counts)
 
         def learn(shard: pa.Table) -> pa.Table:
@@ -126,13 +133,14 @@ def score(docs: DataFrame, model: Mixer) -> DataFrame:
 
     A null, empty or blank text is just the end mark. Texts are not shuffled.
     """
-    shared = per_worker(docs.sparkSession, Mixer, *astuple(model))
+    shared = per_worker(docs.sparkSession, Mixer, model.counts, model.table_bits, model.weights, model.refinements)
 
     def measure(part: pa.RecordBatch) -> list:
-        data, offsets = _model_bytes(part["text"])
-        codes, grams = numbered(_grams(data, offsets))
-        bits = sums_between(shared().bits(grams.to_numpy())[codes], offsets, np.float64)
-        return [*part.drop_columns("text").columns, np.diff(offsets), bits]
+        grams, offsets = _grams_of(part)
+        chunks = pc.dictionary_encode(grams).chunks
+        lengths = shared().bits(chunks[-1].dictionary.to_numpy())
+        bits = [sums_between(lengths[chunk.indices.to_numpy()], own, np.float64) for chunk, own in zip(chunks, offsets)]
+        return [*part.drop_columns("text").columns, np.concatenate([*map(np.diff, offsets)]), np.concatenate(bits)]
 
     columns = "doc_id long, doc_key long, text_key long, model_bytes long, bits double"
     measured = map_slices(keyed_texts(docs), measure, columns, size=_SLICE_BYTES)

@@ -38,7 +38,7 @@ def _count_words(part: pa.RecordBatch) -> list:
 
 def count_words(training: DataFrame) -> DataFrame:
     """The ``count`` of each ``word`` in a ``text`` column; the empty word counts the ends."""
-    counted = map_slices(training.select("text"), _count_words, "word binary, count long", size=2 * _SLICE_BYTES)
+    counted = map_slices(training.select("text"), _count_words, "word binary, count long", size=_SLICE_BYTES)
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -70,7 +70,7 @@ def unigram_scores(rows: DataFrame, vocabulary: DataFrame, scratch: Scratch, hea
         return [np.diff(offsets) + 1, np.diff(offsets) - n_rare + (ends > 0), gain, rare]
 
     columns = "n_tokens long, known long, gain double, rare array<binary>"
-    scored = scratch.save(map_texts(rows, score_head, columns, 2 * _SLICE_BYTES))
+    scored = scratch.save(map_texts(rows, score_head, columns, _SLICE_BYTES))
     # A document's repeated rows add the same words, so its sums are divided by their number.
     rare = scored.select(*KEY, F.explode("rare").alias("word")).join(vocabulary, "word")
     tails = rare.groupBy(*KEY).agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("more"))
