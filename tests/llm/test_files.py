@@ -1,9 +1,11 @@
 """Token files and shards, read back and compared with what went in."""
 
+import random
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyarrow import orc
 from tokenizers import Tokenizer
@@ -14,6 +16,7 @@ from viewtally import storage
 from viewtally.llm import shards, token_files
 from viewtally.llm.documents import tokenizer_file
 from viewtally.llm.queries import BYTE_TOKENIZER
+from viewtally.llm.text_encoder import TextEncoder
 
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, "word_bpe_49k.json"])
@@ -30,6 +33,17 @@ def test_token_files_hold_the_tokenizers_ids_in_order(spark, tmp_path, name):
     assert [row.start for row in stored] == [0, *accumulate(len(row.ids) for row in stored)][:-1]
 
 
+def test_cutting_texts_into_words_changes_no_id(spark):
+    chance, definition = random.Random(8), tokenizer_file(spark, BYTE_TOKENIZER)
+    bits = [*" \n\t\r\x1c\x00.,'!-<|1aZsé×я日😀\xa0\u2003\x85", "  ", "\n\n", "'ll", "the", " of", "<|endoftext|>"]
+    texts = ["".join(chance.choices(bits, k=chance.randint(0, 12))) for _ in range(20_000)]
+    encoder, library = TextEncoder(definition), Tokenizer.from_buffer(definition)
+    encoder._cache._capacity = 5000
+    batches = [encoder.encode(pa.array(texts[at : at + 500])) for at in range(0, len(texts), 500)]
+    encoded = pa.concat_arrays(batches).to_pylist()
+    assert encoded == [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_token_files_have_stripes_indexes_and_bloom_filters(spark, tmp_path):
     path, docs = str(tmp_path / "ids"), frame(spark, [(2 * n, prose(n, 60)) for n in range(6000)])
     token_files.write_token_files(docs, path, tokenizer_file(spark, BYTE_TOKENIZER), stripe_bytes=1 << 16)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -91,12 +91,37 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return hashes * np.uint64(_MULTIPLIER)
 
 
+def id_lists(encoded: list[list[int]]) -> pa.Array:
+    return list_array(np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of([*map(len, encoded)]))
+
+
+class _Stack:
+    """Stretches of values, appended in place to one buffer that grows by doubling."""
+
+    def __init__(self, dtype):
+        self.values, self.offsets = np.empty(1 << 16, dtype), np.zeros(1 << 16, np.int32)
+
+    def put(self, count: int, values: np.ndarray, offsets: np.ndarray) -> None:
+        """Keep the first ``count`` stretches and add others after them."""
+        used = self.offsets[count]
+        self.values = self._written(self.values, used, values)
+        self.offsets = self._written(self.offsets, count, used + offsets)
+
+    @staticmethod
+    def _written(buffer: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+        if at + len(values) > len(buffer):
+            buffer, kept = np.empty(2 * (at + len(values)), buffer.dtype), buffer[:at]
+            buffer[:at] = kept
+        buffer[at : at + len(values)] = values
+        return buffer
+
+
 class WordCache:
     """Token ids of texts, for a tokenizer that may be applied word by word: each distinct word is encoded once."""
 
-    def __init__(self, encode: Callable[[list[str]], pa.Array], capacity: int = 16 << 20):
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int = 12 << 20):
         self._encode, self._capacity = encode, capacity
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+        self._count, self._words, self._ids = 0, _Stack(np.uint8), _Stack(np.int32)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.Array:
         """A list of ids per text. ``cuts`` marks the bytes that begin a word, and is overwritten."""
@@ -107,17 +132,19 @@ class WordCache:
         return list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(starts, offsets)])
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes > self._capacity:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        known = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        while self._words.offsets[self._count] > self._capacity:
+            # Frequent words are met early, so the older ones are those worth keeping.
+            self._count = self._count * 3 // 4
+        buffers = [None, pa.py_buffer(self._words.offsets), pa.py_buffer(self._words.values)]
+        known = pc.index_in(pa.Array.from_buffers(pa.binary(), self._count, buffers), words.cast(pa.binary()))
         places = np.full(len(words), -1)
-        places[known[known >= 0]] = np.flatnonzero(known >= 0)
+        places[known.drop_null().to_numpy()] = pc.indices_nonzero(known.is_valid()).to_numpy()
         missing = np.flatnonzero(places < 0)
-        places[missing] = len(self._words) + np.arange(len(missing))
-        new = words.take(missing)
-        texts = new.cast(pa.large_string())
-        encoded = [self._encode(texts[at : at + 10_000].to_pylist()) for at in range(0, len(new), 10_000)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
-        return self._ids.take(places)
+        places[missing] = self._count + np.arange(len(missing))
+        for at in range(0, len(missing), 4096):
+            new = words.take(missing[at : at + 4096])
+            ids = self._encode(new.cast(pa.large_string()))
+            self._words.put(self._count, *flat_bytes(new))
+            self._ids.put(self._count, ids.values.to_numpy(), ids.offsets.to_numpy())
+            self._count += len(new)
+        return list_array(self._ids.values, self._ids.offsets[: self._count + 1]).take(places)

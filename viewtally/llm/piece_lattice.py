@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from viewtally.llm.arrays import WordCache, binary_array, flat_bytes, list_array, offsets_of
+from viewtally.llm.arrays import WordCache, binary_array, flat_bytes, id_lists, list_array, offsets_of
 
 SPACE_MARK = "▁"
 
@@ -59,10 +59,6 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             yield field, message[at - size : at]
 
 
-def _id_lists(encoded: list[list[int]]) -> pa.Array:
-    return list_array(np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of([len(ids) for ids in encoded]))
-
-
 class PieceLattice:
     """A unigram or BPE model with byte fallback. Normalised text has plain spaces for the space mark."""
 
@@ -90,7 +86,7 @@ class PieceLattice:
         self._unknown_score = 0.0 if self._merges else min(self._scores.values()) - _UNKNOWN_PENALTY
         self.longest = max(map(len, self._ids))
         self._spans_words = any(" " in piece.lstrip(" ") for piece in self._ids)
-        self._cache = WordCache(lambda words: _id_lists([self._verbatim.encode(word) for word in words]))
+        self._cache = WordCache(lambda words: id_lists(self._verbatim.encode(words.to_pylist())))
         self._steps: dict[tuple[str, str], float] = {}
 
     def normalize(self, texts: list[str]) -> pa.Array:
@@ -201,6 +197,6 @@ class PieceLattice:
             heads.append(self._trace(text, entry, (first, first) if first else exit))
             middles.append(text[first:last])
             tails.append(self._trace(text, (last, last), exit) if first else [])
-        parts = [_id_lists(heads), self.encode_closed(pa.array(middles, pa.large_string())), _id_lists(tails)]
+        parts = [id_lists(heads), self.encode_closed(pa.array(middles, pa.large_string())), id_lists(tails)]
         in_order = pa.concat_arrays(parts).take(np.arange(3 * len(chunks)).reshape(3, -1).T.ravel())
         return list_array(in_order.values, in_order.offsets.to_numpy()[::3].copy())

@@ -7,63 +7,21 @@ the row groups that can hold its documents.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import chain
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from viewtally import storage
-from viewtally.llm.arrays import WordCache, flat_bytes, list_array, offsets_of, slices
+from viewtally.llm.arrays import list_array, slices
 from viewtally.llm.documents import KEY, arrow_schema, batch_of, keyed_texts, map_batches, per_worker
+from viewtally.llm.text_encoder import TextEncoder
 from viewtally.operators.skew import lookup
 
 COLUMNS = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"
 
-# The first bytes of UTF-8 characters that are never white space.
-_SOLID_BYTES = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
-
-
-class TextEncoder:
-    """A tokenizer of the ``tokenizers`` library that encodes arrays of texts.
-
-    A byte-level tokenizer always starts a token at a space before a visible character. Its texts are
-    cut there, so that each distinct word is encoded once; any other tokenizer gets whole texts.
-    """
-
-    def __init__(self, definition: bytes):
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        settings = json.loads(definition)
-        splitter, added = settings.get("pre_tokenizer") or {}, settings.get("added_tokens", [])
-        by_word = (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not (splitter.get("add_prefix_space") or settings.get("normalizer"))
-            and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-        )
-        self._starts_word = np.isin(np.arange(256), _SOLID_BYTES) & by_word
-        self._starts_word[[token["content"].encode()[0] for token in added]] = False
-        self._cache = WordCache(self._encode_each)
-
-    def _encode_each(self, texts: list[str]) -> pa.Array:
-        encoded = [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return list_array(np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of([*map(len, encoded)]))
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(texts)
-        spaces, cuts = np.flatnonzero(data[:-1] == 0x20), np.zeros(len(data), bool)
-        spaces = spaces[self._starts_word[data[spaces + 1]]]
-        cuts[spaces] = True
-        # A space that ends one text does not stand before the next text's first character.
-        cuts[offsets[offsets > 0] - 1] = False
-        return self._cache.encode(data, offsets, cuts)
-
 
 def write_token_files(
     docs: DataFrame, path: str, tokenizer: bytes, end_id: int = 0, stripe_bytes: int = 16 << 20, group_rows: int = 1000
@@ -90,6 +48,7 @@ def write_token_files(
     ordered = keyed_texts(docs).repartitionByRange(*KEY).sortWithinPartitions(*KEY)
     options = {
         "compression": "zstd",
+        "orc.compression.zstd.level": 1,
         "orc.write.format": "0.12",
         "orc.stripe.size": stripe_bytes,
         "orc.stripe.size.check.ratio": 1,
