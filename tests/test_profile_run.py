@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.odd_tables import CONTRACTS
 from tests.support import ENTERTAINMENT, KIDS, MOVIES, SPORT, TV, assert_same_rows, log_line, write_logs
@@ -60,9 +61,24 @@ def test_an_export_is_one_file_with_a_header_and_replaces_the_last(folder, tmp_p
     ]
 
 
-@pytest.mark.parametrize("rows_per_file, files", [(1000, 1), (20, 3)])
-def test_awkward_contracts_survive_csv_in_one_file_or_several(spark, folder, tmp_path, rows_per_file, files):
-    selection, export = folder.select_listed("awkward.json"), CsvFolder(str(tmp_path / "out"), rows_per_file)
+def test_many_partitions_become_one_file_that_many_tasks_read(spark, folder, tmp_path):
+    one = profile_files(folder.select_listed("20220401.json")).drop("contract")
+    contracts = spark.range(5000, numPartitions=40).selectExpr("concat('a\"b,', id) AS contract")
+    profiles = contracts.withColumns({name: F.lit(value) for name, value in one.first().asDict().items()})
+    CsvFolder(str(tmp_path / "out"), files=3).write(profiles.limit(9), 9)
+    export = CsvFolder(str(tmp_path / "out"))
+    export.write(profiles, row_count=10**9)
+
+    [(header, *rows)] = exported(export.path)
+    assert header == HEADINGS and sorted(row[0] for row in rows) == sorted(f'a"b,{number}' for number in range(5000))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        assert export.read(spark).rdd.getNumPartitions() > 5
+        assert_same_rows(export.read(spark), profiles)
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_awkward_contracts_survive_csv_in_one_file_or_several(spark, folder, tmp_path, files):
+    selection, export = folder.select_listed("awkward.json"), CsvFolder(str(tmp_path / "out"), files)
     run_profile(selection, export)
     written = exported(export.path)
     assert [rows[0] for rows in written] == [HEADINGS] * files
@@ -167,6 +183,22 @@ def test_each_request_reaches_its_own_destination(spark, folder, tmp_path):
     assert_same_rows(database.read(spark).select("contract", "movies", "total_devices"), [("A", 3.0, 2), ("B", 0.0, 2)])
 
 
+def test_more_exports_take_no_more_spark_jobs(spark, folder, tmp_path):
+    def jobs_for(count: int) -> int:
+        choices = {"mode_choice": "2", "file_list": "20220401.json", "method_choice": "1", "storage_choice": "1"}
+        fields = {name: F.lit(value) for name, value in (choices | {"start_day": "", "end_day": ""}).items()}
+        requests = spark.range(count, numPartitions=1).toDF("request_id").withColumns(fields)
+        out, group = tmp_path / f"out {count}", f"{count} exports"
+        spark.sparkContext.setJobGroup(group, group)
+        serve_requests(requests, folder, str(out), embedded_database(spark))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert [len(exported(path)[0]) for path in out.glob("request_*/method1_result")] == [2] * count
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    # Adaptive execution may plan a job more or less.
+    assert jobs_for(40) <= jobs_for(2) + 2
+
+
 def test_command_line_exports_and_reports(folder, tmp_path, capsys):
     arguments = ["profile", folder.path, "--days", "20220401", "20220403", "--method", "by-file", "--show", "1"]
     assert cli.main([*arguments, "--csv", str(tmp_path / "out")]) == 0

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -83,6 +84,38 @@ def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     move(spark, {draft: join(folder, name)})
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file over another of the same file system, so that readers see the old one or the new one."""
+    file_system, location = _locate(spark, target)
+    rename = java_class(spark, "org.apache.hadoop.fs.Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+    overwrite[0] = rename.valueOf("OVERWRITE")
+    contexts = java_class(spark, "org.apache.hadoop.fs.FileContext")
+    files = contexts.getFileContext(file_system.getUri(), file_system.getConf())
+    files.rename(java_class(spark, "org.apache.hadoop.fs.Path")(source), location, overwrite)
+
+
+def concatenate(spark: SparkSession, head: bytes, sources: Iterable[str], folder: str, name: str) -> None:
+    """Write or replace a file with some first bytes and then those of other files, copied through a small buffer."""
+    draft = join(folder, f"_draft-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as joined:
+        joined.write(bytearray(head))
+        for source in sources:
+            source_system, source_location = _locate(spark, source)
+            with closing(source_system.open(source_location)) as part:
+                java_class(spark, "org.apache.hadoop.io.IOUtils").copyBytes(part, joined, 1 << 20, False)
+    replace_file(spark, draft, join(folder, name))
+
+
+def replace_with(spark: SparkSession, sources: Sequence[str], target: str) -> None:
+    """Replace a file by the contents of others. A single one on the same file system is just renamed."""
+    if len(sources) == 1 and _locate(spark, sources[0])[0].getUri().equals(_locate(spark, target)[0].getUri()):
+        replace_file(spark, sources[0], target)
+    else:
+        concatenate(spark, b"", sources, *target.rsplit("/", 1))
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The contents of a small file."""
     file_system, location = _locate(spark, path)
