@@ -35,6 +35,11 @@ BROKEN_LINES = [
     '{"_source":{"Contract":"glued"}}{"_source":{"Contract":"on"}}',
     '{"_source":{"Contract":"trailed"}} by text',
     '{"_source":{"Contract":"one brace too many"}}}',
+    '{"_source":{"Contract":"extended"}},"x":1',
+    '{"_source":{"Contract":"closed"}},"end":true} junk',
+    '{"_source":{"Contract":"two"}},{"_id":"in a row"}',
+    '{"_source":{"Contract":"list closed"}},{"_id":"x"}]} junk',
+    '{}],"items":[{},{"_source":{"Contract":"list reopened"}}',
     "{'_source':{'Contract':'single quotes'}}",
     "{}",
     '{"_source":null}',

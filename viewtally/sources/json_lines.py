@@ -7,11 +7,12 @@ anything after the first value. So lines are read as text and parsed with ``from
 
 from __future__ import annotations
 
+import secrets
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from viewtally.functions.categories import category_of, first_label
 from viewtally.functions.days import file_day
@@ -33,19 +34,35 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "broken",
 }
 
+# Drawn anew by every process, so that no line can hold it. Results do not depend on its value.
+_MARK = secrets.token_hex(8)
+
 
 def _framed_line() -> Column:
-    """Embed the line in a larger object, whose end a parser reaches only if nothing trails the line."""
-    return F.concat(F.lit('{"line":'), F.col("line_text"), F.lit(',"end":true}'))
+    """Put the line between two marks in a list, as Spark's parsers do not look behind a first value.
+
+    The marks come out first and third only if the line is exactly one JSON value. A line that
+    closes the list, or opens another, cuts off a mark that it cannot supply itself.
+    """
+    mark = f'{{"_id":"{_MARK}"}}'
+    return F.concat(F.lit(f'{{"items":[{mark},'), F.col("line_text"), F.lit(f",{mark}]}}"))
 
 
-def _parse(line_schema: StructType) -> Column:
-    frame = StructType().add("line", line_schema).add("end", BooleanType()).add("broken", StringType())
+def _parse(source: DataType) -> Column:
+    envelope = StructType().add("_id", StringType()).add("_source", source)
+    frame = StructType().add("items", ArrayType(envelope)).add("broken", StringType())
     return F.from_json(_framed_line(), frame, _STRICT_JSON)
 
 
 def _line_if_sound(frame: Column) -> Column:
-    return F.when(frame["end"] & frame["broken"].isNull(), frame["line"])
+    first, line, last = (F.get(frame["items"], place) for place in range(3))
+    return F.when((first["_id"] == _MARK) & (last["_id"] == _MARK) & frame["broken"].isNull(), line)
+
+
+@cache
+def is_json_object() -> Column:
+    """Whether ``line_text`` is exactly one JSON object, whatever it holds."""
+    return _line_if_sound(_parse(StringType())).isNotNull()
 
 
 @cache
@@ -75,8 +92,7 @@ def parse_lines(lines: DataFrame, record_schema: StructType = RECORD_SCHEMA) ->
     The fields are null where the line is no record or ``record_schema`` lacks them.
     """
     source = StructType([field for field in record_schema if field.name in _TEXT_FIELDS])
-    envelope = StructType().add("_id", StringType()).add("_source", source)
-    framed = lines.withColumn("frame", evaluated_once(_parse(envelope)))
+    framed = lines.withColumn("frame", evaluated_once(_parse(source)))
     return framed.withColumns(_parsed_columns(tuple(source.names))).drop("frame")
 
 
@@ -88,8 +104,7 @@ def parse_records(lines: DataFrame, record_schema: StructType = RECORD_SCHEMA) -
 @cache
 def _typed_columns() -> dict[str, Column]:
     # Only the few lines that are no records are parsed again, to tell bad JSON from a missing source.
-    is_object = _line_if_sound(_parse(StructType().add("_source", StringType()))).isNotNull()
-    why_no_record = first_label([(is_object, "no_source")], "malformed")
+    why_no_record = first_label([(is_json_object(), "no_source")], "malformed")
     return {
         "log_date": file_day(F.col("file_name")),
         "category": category_of(),
@@ -108,9 +123,10 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 def source_fields(lines: DataFrame) -> DataFrame:
     """One row per field directly inside a record's ``_source``: field_name and a variant value."""
-    fields = F.try_variant_get("frame", "$.line._source", "map<string, variant>")
+    fields = F.try_variant_get("frame", "$.items[1]._source", "map<string, variant>")
+    first, last = (F.try_variant_get("frame", f"$.items[{place}]._id", "string") for place in (0, 2))
     return (
         lines.withColumn("frame", evaluated_once(F.try_parse_json(_framed_line())))
-        .where(F.try_variant_get("frame", "$.end", "boolean"))
+        .where((first == _MARK) & (last == _MARK))
         .select(*lines.drop("line_text").columns, F.explode(fields).alias("field_name", "value"))
     )
