@@ -188,14 +188,12 @@ def test_clusters_are_tighter_than_the_largest_share_and_repeatable(spark, reque
     assert by_key(clusters.cluster_contracts(reshuffled(records), str(tmp_path / "second"))) == assigned
 
 
-def test_refinement_over_all_contracts_repairs_a_tiny_sample(spark, sample_dir):
+def test_clusters_converge_over_all_contracts_even_from_a_single_cell(spark, sample_dir):
     shares = category_shares(read_archive(spark, sample_dir)).cache()
-
-    def error(sample_points: int) -> float:
-        assigned = clusters.assign_clusters(shares, clusters.fit_centres(shares, sample_points=sample_points))
-        return assigned.agg(F.expr("sum(distance * distance)")).first()[0]
-
-    assert error(60) < 1.08 * error(2000)
+    for cells_per_axis in (0, 12):
+        centres = clusters.fit_centres(shares, cells_per_axis=cells_per_axis)
+        means = clusters.assign_clusters(shares, centres).groupBy("cluster_no").avg(*clusters.SHARE_COLUMNS).collect()
+        assert [list(row[1:]) for row in sorted(means)] == [pytest.approx(centre, abs=1e-6) for centre in centres]
 
 
 def test_fewer_distinct_points_than_clusters(spark, tmp_path):
@@ -230,6 +228,20 @@ def test_the_forecast_ignores_outages_and_peaks(spark):
         assert row.forecast == (row.category == MOVIES) * (8 if row.log_date.weekday() > 4 else 4)
 
 
+def test_old_days_count_in_the_forecast_but_less_than_recent_ones(spark):
+    def forecast_with(busier):
+        rows = [record(None, on=number) for number in range(1, 141) for _ in range(12 if number in busier else 10)]
+        return forecast.forecast_volume(records_frame(spark, rows), day(140)).agg(F.max("forecast")).first()[0]
+
+    assert 10 < forecast_with({1, 8, 15}) < forecast_with({120, 127, 134})
+
+
+def test_apps_are_counted_exactly_for_the_cancellation_model(spark):
+    rows = [record("A", app=f"app {number % 300}", on=1 + number % 9) for number in range(700)] + [record(None, on=12)]
+    features = cancellation.behaviour(records_frame(spark, rows), spark.createDataFrame([("A",)], "contract string"))
+    assert features.select(F.round(F.expm1("log_apps")), "idle_days").first() == (300, 3)
+
+
 def test_planted_oddities_rank_first_with_their_own_reason(spark):
     chance = random.Random(4)
 

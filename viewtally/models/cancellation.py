@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from viewtally.functions.categories import app_in
 from viewtally.models.files import save_document
 from viewtally.models.logistic import fit_logistic
-from viewtally.operators.profiles import with_contract
 from viewtally.sources.tables import read_archive, read_table
 from viewtally.taxonomy import STANDARD
-from viewtally.workspace import materialize, output_folder
+from viewtally.workspace import Scratch, materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +30,6 @@ _USAGE = {
     "earlier": "sum(if(age > 55, records, 0))",
     "length": "sum(length)",
     "timed": "sum(timed)",
-    "apps": "bit_count(bit_or(apps))",
     **{column: f"sum({column})" for column in STANDARD.columns},
 }
 
@@ -55,23 +53,25 @@ FEATURES = {
 
 
 def behaviour(records: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Add the model's features to a table with one row per contract."""
-    daily = (
-        with_contract(records)
-        .groupBy("contract", "log_date")
-        .agg(
-            F.count("*").alias("records"),
-            F.count("duration").alias("timed"),
-            # Whole thousandths add up to the same sum in any order; a stuck counter counts as one day.
-            F.expr("sum(bigint(1000 * log1p(least(greatest(duration, 0), 86400))))").alias("length"),
-            F.expr("bit_or(shiftleft(1L, pmod(hash(app_name), 64)))").alias("apps"),
-            *(F.count_if(app_in(category.codes)).alias(category.column) for category in STANDARD.categories),
-        )
+    """Add the model's features to a table with one row per contract, from one scan of the records."""
+    per_day_and_per_app = [["contract", "log_date"], ["contract", "app_name"]]
+    totals = records.groupingSets(per_day_and_per_app, "contract", "log_date", "app_name").agg(
+        (F.grouping("log_date") == 0).alias("is_day"),
+        F.count("*").alias("records"),
+        F.count("duration").alias("timed"),
+        # Whole thousandths add up to the same sum in any order; a stuck counter counts as one day.
+        F.expr("sum(bigint(1000 * log1p(least(greatest(duration, 0), 86400))))").alias("length"),
+        *(F.count_if(app_in(category.codes)).alias(category.column) for category in STANDARD.categories),
     )
-    aged = daily.withColumn("age", F.datediff(records.agg(F.max("log_date")).scalar(), "log_date"))
-    usage = aged.groupBy("contract").agg(*(F.expr(sql).alias(name) for name, sql in _USAGE.items()))
-    features = (f"coalesce(double({sql}), 0) AS {name}" for name, sql in FEATURES.items())
-    return contracts.join(usage, "contract", "left").selectExpr(*contracts.columns, *features)
+    with Scratch(records.sparkSession) as scratch:
+        totals = scratch.save(totals.drop("app_name"))
+        [last_day] = totals.agg(F.max("log_date")).first()
+        aged = totals.where("is_day").withColumn("age", F.datediff(F.lit(last_day), "log_date"))
+        usage = aged.groupBy("contract").agg(*(F.expr(sql).alias(name) for name, sql in _USAGE.items()))
+        apps = totals.where("NOT is_day").groupBy("contract").agg(F.count("*").alias("apps"))
+        features = (f"coalesce(double({sql}), 0) AS {name}" for name, sql in FEATURES.items())
+        known = contracts.join(usage, "contract", "left").join(apps, "contract", "left")
+        return materialize(known.selectExpr(*contracts.columns, *features))
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
@@ -89,7 +89,7 @@ def score_holdout(records: DataFrame, outcomes: DataFrame, model_dir: str) -> Da
     """
     spark = records.sparkSession
     labelled = outcomes.select("contract", "holdout", F.col("cancelled").eqNullSafe(1).alias("label"))
-    examples = materialize(behaviour(records, labelled))
+    examples = behaviour(records, labelled)
     model = fit_logistic(examples.where(~F.col("holdout")), list(FEATURES))
     model.save(spark, model_dir)
 

@@ -1,14 +1,15 @@
 """Audience segments learned by k-means from each contract's shares of the five categories.
 
 One random start, as MLlib makes, often ends in a poor optimum and depends on how the data is
-partitioned. Here many starts are compared on a small repeatable sample, and the best is then
-refined over all contracts with sums that are exact in any order.
+partitioned. Here all contracts are first summed into the cells of a coarse grid, on which many
+starts are compared. The best is then refined over the contracts themselves until it no longer
+moves, with sums that are exact in any order.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.models.files import save_document
@@ -16,22 +17,19 @@ from viewtally.reports.segments import SHARE_COLUMNS, category_shares
 from viewtally.sources.tables import read_archive
 from viewtally.workspace import materialize, output_folder
 
-_SAMPLE_POINTS = 2_000
 _STARTS = 24
-_MAX_PASSES = 20
-# Refinement stops once a pass lowers the squared error by less than this share.
-_MIN_GAIN = 0.002
+# Five shares that add up to 1 fall into fewer than 6,000 cells of this grid, however many contracts there are.
+_CELLS_PER_AXIS = 12
 # Shares are summed as whole multiples of 1 / _GRID, which leaves room for 500 billion contracts.
 _GRID = 2**24
 
 
-def _weighted_sample(shares: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct points and the contracts that each stands for, by priority sampling on a hash."""
-    lot = (F.pmod(F.xxhash64(*SHARE_COLUMNS), F.lit(_GRID)) + 1) / _GRID
-    points = shares.groupBy(*SHARE_COLUMNS).count().withColumn("priority", F.col("count") / lot)
-    drawn = np.array(points.orderBy(F.desc("priority"), *SHARE_COLUMNS).take(size + 1)).reshape(-1, len(points.columns))
-    threshold = drawn[size, -1] if len(drawn) > size else 0
-    return drawn[:size, :-2], np.maximum(drawn[:size, -2], threshold)
+def _group_means(groups: GroupedData) -> tuple[np.ndarray, np.ndarray]:
+    """The mean point and the number of contracts of each group, in the order of the groups' keys."""
+    sums = (F.expr(f"sum(bigint({column} * {_GRID} + 0.5))") for column in SHARE_COLUMNS)
+    rows = sorted(groups.agg(F.count("*"), *sums).collect())
+    totals = np.array([row[-len(SHARE_COLUMNS) - 1 :] for row in rows], float).reshape(-1, len(SHARE_COLUMNS) + 1)
+    return totals[:, 1:] / totals[:, :1] / _GRID, totals[:, 0]
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -39,21 +37,20 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _one_start(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
-    """k-means++ on the sample: its squared error and centres, each of which is nearest to some point."""
+    """k-means++ on weighted points: its squared error and centres, each of which is nearest to some point."""
     random = np.random.default_rng(seed)
     centres, odds = np.empty((0, points.shape[1])), weights
     for _ in range(k):
         centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
         odds = weights * _squared_distances(points, centres).min(axis=1)
     best = (np.inf, centres)
-    for _ in range(_MAX_PASSES):
+    while True:
         distances = _squared_distances(points, centres)
         members = np.eye(k)[distances.argmin(axis=1)] * weights[:, None]
         error = weights @ distances.min(axis=1)
         if not members.any(axis=0).all() or error >= best[0]:
-            break
+            return best
         best, centres = (error, centres), members.T @ points / members.sum(axis=0)[:, None]
-    return best
 
 
 def assign_clusters(shares: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -70,26 +67,27 @@ def assign_clusters(shares: DataFrame, centres: np.ndarray) -> DataFrame:
     )
 
 
-def fit_centres(shares: DataFrame, k: int = 6, sample_points: int = _SAMPLE_POINTS) -> np.ndarray:
-    """The k centres. With k or fewer distinct points these are the points themselves, repeated."""
-    points, weights = _weighted_sample(shares, sample_points)
-    if len(points) <= k:
-        return np.resize(points, (k, len(SHARE_COLUMNS)))
-    _, centres = min((_one_start(points, weights, k, seed) for seed in range(_STARTS)), key=lambda start: start[0])
-
-    sums = [F.expr(f"sum(bigint({term} * {_GRID} + 0.5))") for term in ["distance * distance", *SHARE_COLUMNS]]
-    accepted, accepted_error = centres, np.inf
-    for _ in range(_MAX_PASSES):
-        clusters = sorted(assign_clusters(shares, centres).groupBy("cluster_no").agg(F.count("*"), *sums).collect())
-        if len(clusters) < k:
-            break
-        totals = np.array(clusters, dtype=float)
-        error = totals[:, 2].sum()
-        accepted, gained = centres, error < accepted_error * (1 - _MIN_GAIN)
-        if not gained:
-            break
-        centres, accepted_error = totals[:, 3:] / totals[:, 1:2] / _GRID, error
-    return accepted
+def _farthest_point(shares: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The point furthest from all centres as one row, or no row if every point is a centre."""
+    [farthest] = assign_clusters(shares, centres).agg(F.max(F.struct("distance", *SHARE_COLUMNS))).first()
+    return np.array([farthest[1:]] if farthest.distance > 1 / _GRID else []).reshape(-1, len(SHARE_COLUMNS))
+
+
+def fit_centres(shares: DataFrame, k: int = 6, cells_per_axis: int = _CELLS_PER_AXIS) -> np.ndarray:
+    """The k centres. With fewer distinct points than k these are the points themselves, repeated."""
+    cell = (F.floor(F.col(column) * cells_per_axis) for column in SHARE_COLUMNS)
+    centres, weights = _group_means(shares.groupBy(*cell))
+    if len(centres) > k:
+        _, centres = min((_one_start(centres, weights, k, seed) for seed in range(_STARTS)), key=lambda start: start[0])
+
+    # Exact sums make the passes repeat as soon as no contract changes its cluster.
+    seen = set()
+    while len(centres) and centres.tobytes() not in seen:
+        seen.add(centres.tobytes())
+        centres, _ = _group_means(assign_clusters(shares, centres).groupBy("cluster_no"))
+        if len(centres) < k:
+            centres = np.vstack([centres, _farthest_point(shares, centres)])
+    return np.resize(centres, (k, len(SHARE_COLUMNS)))
 
 
 def cluster_contracts(records: DataFrame, model_dir: str, k: int = 6) -> DataFrame:

@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from viewtally.operators.steps import with_category
 from viewtally.sources.tables import read_archive
 from viewtally.taxonomy import STANDARD
 
-_HISTORY_DAYS = 56
-_LEVEL_DAYS = 21
-# A day whose volume is further than this factor from its weekday's median is an outage or an event.
-_ORDINARY = 1.4
+# A day whose volume is further than this factor from the median of the same weekday, over so many
+# weeks on either side, is an outage or an event.
+_ORDINARY, _NEARBY_WEEKS = 1.4, 4
 
 
-def forecast_volume(records: DataFrame, last_known: date, days: int = 14) -> DataFrame:
-    """Forecast the days after ``last_known`` from the eight weeks up to it.
+def forecast_volume(
+    records: DataFrame, last_known: date, days: int = 14, pattern_half_life: float = 28, level_half_life: float = 7
+) -> DataFrame:
+    """Forecast the days after ``last_known`` from all days up to it, each weighted by its age.
 
-    A forecast is the category's mean on that weekday, scaled by how the last three weeks compare
-    with those means. Missing days, outages and one-off peaks are left out of both.
+    A forecast is the category's mean on that weekday, scaled by how recent days compare with those
+    means. The half-lives, in days, say how fast each forgets. Missing days, outages and one-off
+    peaks are left out of both.
     """
-    history = records.where(F.col("log_date").between(last_known - timedelta(_HISTORY_DAYS - 1), last_known))
+
+    def weighted_sum(amount: Column, half_life: float, window: WindowSpec) -> Column:
+        return F.sum(amount * F.pow(0.5, F.datediff(F.lit(last_known), "log_date") / half_life)).over(window)
+
+    history = records.where(F.col("log_date") <= last_known)
     labels = F.lit(STANDARD.all_labels)
     daily = (
         with_category(history)
@@ -34,14 +41,15 @@ def forecast_volume(records: DataFrame, last_known: date, days: int = 14) -> Dat
         )
         .withColumn("weekday", F.weekday("log_date"))
     )
-    compared = daily.withColumn("ratio", F.col("whole") / F.median("whole").over(Window.partitionBy("weekday")))
+    nearby = Window.partitionBy("weekday").orderBy("log_date").rowsBetween(-_NEARBY_WEEKS, _NEARBY_WEEKS)
+    compared = daily.withColumn("ratio", F.col("whole") / F.percentile("whole", 0.5).over(nearby))
     ordinary = compared.where(F.col("ratio").between(1 / _ORDINARY, _ORDINARY)).select(
         "log_date", "weekday", F.explode(F.map_from_arrays(labels, "volumes")).alias("category", "volume")
     )
-    expected = ordinary.withColumn("usual", F.avg("volume").over(Window.partitionBy("category", "weekday")))
-    is_recent = F.col("log_date") > last_known - timedelta(_LEVEL_DAYS)
-    category = Window.partitionBy("category")
-    level = F.try_divide(*(F.sum(F.when(is_recent, F.col(column))).over(category) for column in ("volume", "usual")))
+    category, same_weekday = Window.partitionBy("category"), Window.partitionBy("category", "weekday")
+    usual = F.try_divide(*(weighted_sum(of, pattern_half_life, same_weekday) for of in (F.col("volume"), F.lit(1))))
+    expected = ordinary.withColumn("usual", usual)
+    level = F.try_divide(*(weighted_sum(F.col(of), level_half_life, category) for of in ("volume", "usual")))
     pattern = (
         expected.withColumn("level", F.coalesce(level, F.lit(1.0)))
         .groupBy("category", "weekday")
