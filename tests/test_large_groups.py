@@ -81,12 +81,12 @@ def awkward_vectors() -> np.ndarray:
 
 
 @pytest.mark.parametrize(
-    "size, tolerance, max_regions", [(None, 0.01, 30), (None, 0.0, 4), (4, 0.01, 30), (1, 0.01, 30)]
+    "size, tolerance, block_rows", [(None, 0.01, 80), (None, 0.0, 80), (None, 0.01, 7), (4, 0.01, 80), (1, 0.01, 80)]
 )
-def test_neighbours_are_within_the_tolerance_of_brute_force(spark, size, tolerance, max_regions):
+def test_neighbours_are_within_the_tolerance_of_brute_force(spark, size, tolerance, block_rows):
     vectors = awkward_vectors()[:size]
     points = spark.createDataFrame(list(enumerate(vectors.tolist())), "id string, vector array<double>")
-    found = nearest_neighbours(points, 6, tolerance=tolerance, block_rows=80, max_regions=max_regions).collect()
+    found = nearest_neighbours(points, 6, tolerance=tolerance, block_rows=block_rows).collect()
 
     cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, -np.inf)

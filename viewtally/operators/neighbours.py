@@ -2,8 +2,10 @@
 
 Vectors are sorted along a Z-order curve and cut into blocks of bounded size, so similar ones lie
 together however unevenly they are spread. Each vector is first compared with its own block. That
-settles most of them: no other block's bounding box leaves room for a neighbour that is better by
-more than the tolerance. The rest visit exactly the blocks that do leave room.
+settles most of them: no bounding box leaves room for a neighbour that is better by more than the
+tolerance. The rest descend an index of two levels and visit exactly the blocks that do leave room.
+Of B blocks, sqrt(B) in a row form a region. Only the regions' boxes are broadcast, and the blocks'
+boxes stay a table, so a vector is compared with about sqrt(B) boxes at each step.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from viewtally.workspace import Scratch, materialize
@@ -22,12 +24,11 @@ from viewtally.workspace import Scratch, materialize
 # The searches below travel to the executors as code, so this package need not be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Neighbouring blocks form at most this many regions, whose boxes are all that is broadcast.
-_MAX_REGIONS = 16_384
 _BLOCKS_PER_REGION = 1 << 32
-# A block that many vectors visit is copied to several tasks, each of which takes about this many.
+# A block or region that many vectors visit is copied to several tasks, each of which takes about this many.
 _VISITS_PER_TASK = 50_000
 _ROWS_PER_PRODUCT = 128
+_VISITOR = "id string, vector array<double>, visits array<bigint>"
 
 # Eight levels of the curve: each interleaves one more binary digit of every coordinate.
 _Z_ORDER = """transform(sequence(1, 8), level ->
@@ -53,29 +54,56 @@ def _best(
     return candidate_ids[columns], np.minimum(cosines, 1.0)
 
 
+def _promising(vectors: np.ndarray, to_beat: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each vector and box, whether a unit vector in the box could have a cosine above ``to_beat``."""
+    gaps = np.zeros((len(vectors), len(low)))
+    for coordinates, lows, highs in zip(vectors.T[:, :, None], low.T, high.T):
+        gaps += (coordinates - coordinates.clip(lows, highs)) ** 2
+    return np.minimum(1 - gaps / 2, vectors @ high.T) > to_beat[:, None]
+
+
+def _chosen(numbers: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
+    """For each row of a mask, the numbers that it selects."""
+    return np.split(numbers[wanted.nonzero()[1]], wanted.sum(axis=1).cumsum()[:-1])
+
+
 def _search_own_block(block: pd.DataFrame, regions: dict[str, np.ndarray], k: int, tolerance: float) -> pd.DataFrame:
-    """Each vector's best neighbours so far, and the other blocks that could still beat them."""
+    """Each vector's best neighbours so far, and the regions that could still beat them."""
     ids, vectors = block["id"].to_numpy(), np.stack(block["vector"])
     names, cosines = _best(ids, vectors, ids, vectors, k)
-    visits = [np.empty(0, np.int64)] * len(ids)
+    wanted = np.zeros((len(ids), len(regions["region"])), bool)
 
-    open_rows = np.flatnonzero(cosines[:, -1] + tolerance < 1)
-    if len(open_rows):
+    rows = np.flatnonzero(cosines[:, -1] + tolerance < 1)
+    if len(rows):
         # One landmark per region stands for every dense cluster, which rules out visiting all its blocks.
-        elsewhere = ~pd.Index(regions["landmark_ids"]).isin(ids)
-        pool_ids = np.concatenate([ids, regions["landmark_ids"][elsewhere]])
-        pool = np.concatenate([vectors, regions["landmarks"][elsewhere]])
-        names[open_rows], cosines[open_rows] = _best(ids[open_rows], vectors[open_rows], pool_ids, pool, k)
-    for row in open_rows:
-        vector = vectors[row]
-        gap = np.maximum(np.maximum(regions["low"] - vector, vector - regions["high"]), 0)
-        ceiling = np.minimum(1 - (gap * gap).sum(axis=1) / 2, regions["high"] @ vector)
-        promising = np.flatnonzero(ceiling > cosines[row, -1] + tolerance)
-        blocks = [np.arange(regions["first"][region], regions["last"][region] + 1) for region in promising]
-        visits[row] = np.setdiff1d(np.concatenate([visits[row], *blocks]), block["block"].iloc[0])
-    return pd.DataFrame(
-        {"id": ids, "vector": block["vector"], "names": list(names), "cosines": list(cosines), "visits": visits}
-    )
+        elsewhere = ~pd.Index(regions["id"]).isin(ids)
+        pool_ids = np.concatenate([ids, regions["id"][elsewhere]])
+        pool = np.concatenate([vectors, regions["vector"][elsewhere]])
+        names[rows], cosines[rows] = _best(ids[rows], vectors[rows], pool_ids, pool, k)
+        wanted[rows] = _promising(vectors[rows], cosines[rows, -1] + tolerance, regions["low"], regions["high"])
+    found = {"names": list(names), "cosines": list(cosines), "visits": _chosen(regions["region"], wanted)}
+    return block[["id", "vector", "block"]].assign(**found)
+
+
+def _choose_blocks(rows: pd.DataFrame, k: int, tolerance: float) -> pd.DataFrame:
+    """For each visitor of a region, the blocks to see there: those of its best landmarks and those that leave room."""
+    boxes, visitors = rows[rows["to_beat"].isna()], rows[rows["to_beat"].notna()]
+    numbers, visits = boxes["block"].to_numpy(), []
+    landmarks, low, high = (np.stack(boxes[column]) for column in ("vector", "low", "high"))
+    for start in range(0, len(visitors), 8 * _ROWS_PER_PRODUCT):
+        part = visitors.iloc[start : start + 8 * _ROWS_PER_PRODUCT]
+        vectors, to_beat = np.stack(part["vector"]), part["to_beat"].to_numpy()
+        is_other = numbers != part["block"].to_numpy()[:, None]
+        cosines = np.where(is_other, vectors @ landmarks.T, -np.inf)
+        best = np.argsort(-cosines, axis=1)[:, :k]
+        best_cosines = np.take_along_axis(cosines, best, axis=1)
+        # With k landmarks this good on offer, any other block must beat the last of them.
+        floor = np.maximum(to_beat, best_cosines[:, -1]) if len(numbers) >= k else to_beat
+        wanted = _promising(vectors, floor + tolerance, low, high) & is_other
+        rows_of, places = np.nonzero((best_cosines > to_beat[:, None]) & (floor > to_beat)[:, None])
+        wanted[rows_of, best[rows_of, places]] = True
+        visits += _chosen(numbers, wanted)
+    return visitors[["id", "vector", "to_beat"]].assign(visits=pd.Series(visits, visitors.index, dtype=object))
 
 
 def _search_visited_block(rows: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -89,9 +117,9 @@ def _search_visited_block(rows: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.DataFrame({"id": ids[row], "neighbour": names[row, place], "similarity": cosines[row, place]})
 
 
-def _in_blocks(points: DataFrame, block_rows: int, max_regions: int) -> DataFrame:
-    """Add each point's region and block. A region is a single block until there are too many."""
-    regions = min(max(math.ceil(1.25 * points.count() / block_rows), 1), max_regions)
+def _in_blocks(points: DataFrame, size: int, block_rows: int) -> DataFrame:
+    """Add each point's region and block."""
+    regions = max(math.ceil(math.sqrt(size / block_rows)), 1)
     curve = points.withColumn("z", F.expr(_Z_ORDER)).repartitionByRange(regions, "z", "id")
     # The low 33 bits of this id count the rows of a partition.
     position = F.expr(f"monotonically_increasing_id() % {1 << 33} DIV {block_rows}")
@@ -99,25 +127,22 @@ def _in_blocks(points: DataFrame, block_rows: int, max_regions: int) -> DataFram
     return numbered.select("id", "vector", "region", (F.col("region") * _BLOCKS_PER_REGION + position).alias("block"))
 
 
-def _region_index(blocks: DataFrame, dimensions: int) -> dict[str, np.ndarray]:
-    """Each region's range of blocks, the corners of its bounding box and one of its points."""
+def _boxes(rows: DataFrame, keys: list[str], low: str, high: str, dimensions: int) -> DataFrame:
+    """The corners of each group's bounding box, and one of its points as a landmark."""
 
-    def corner(aggregate: str) -> str:
-        return f"array({', '.join(f'{aggregate}(vector[{axis}])' for axis in range(dimensions))})"
+    def corner(aggregate: str, column: str) -> str:
+        return f"array({', '.join(f'{aggregate}({column}[{axis}])' for axis in range(dimensions))})"
 
-    summaries = {
-        "first": "min(block)",
-        "last": "max(block)",
-        "low": corner("min"),
-        "high": corner("max"),
-        "landmark_ids": "min(id)",
-        "landmarks": "min_by(vector, id)",
-    }
-    rows = blocks.groupBy("region").agg(*(F.expr(sql).alias(name) for name, sql in summaries.items())).collect()
-    return {
-        name: np.array([row[name] for row in rows], dtype=object if name == "landmark_ids" else None)
-        for name in summaries
-    }
+    landmark = {"id": "min(id)", "vector": "min_by(vector, id)"}
+    summaries = {"low": corner("min", low), "high": corner("max", high), **landmark}
+    return rows.groupBy(*keys).agg(*(F.expr(sql).alias(name) for name, sql in summaries.items()))
+
+
+def _region_index(block_boxes: DataFrame, dimensions: int) -> dict[str, np.ndarray]:
+    """The regions' boxes as arrays. A trillion points in blocks of 2,048 make 22,000 of them."""
+    regions = _boxes(block_boxes, ["region"], "low", "high", dimensions)
+    rows = regions.collect()
+    return {name: np.array([row[name] for row in rows], object if name == "id" else None) for name in regions.columns}
 
 
 def _found_so_far(searched: DataFrame) -> DataFrame:
@@ -126,17 +151,13 @@ def _found_so_far(searched: DataFrame) -> DataFrame:
     return found.where(F.col("similarity") > -math.inf)
 
 
-def _visit(blocks: DataFrame, searched: DataFrame, k: int) -> DataFrame:
-    """Bring the unsettled points together with the blocks that they have to see."""
-    visitors = searched.select(
-        "id", "vector", F.element_at("cosines", k).alias("to_beat"), F.explode("visits").alias("block")
-    )
-    lanes = visitors.groupBy("block").agg(F.ceil(F.count("*") / _VISITS_PER_TASK).alias("lanes"))
-    arriving = visitors.join(lanes, "block").withColumn("lane", F.pmod(F.xxhash64("id"), "lanes"))
-    hosting = blocks.join(lanes, "block").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-    meeting = arriving.unionByName(hosting.drop("region"), allowMissingColumns=True).groupBy("block", "lane")
-    schema = "id string, neighbour string, similarity double"
-    return meeting.applyInPandas(lambda rows: _search_visited_block(rows, k), schema)
+def _meet(visitors: DataFrame, hosts: DataFrame, place: str) -> GroupedData:
+    """Group the visitors with the rows of each place in their ``visits``; a busy place is split into lanes."""
+    visitors = visitors.withColumn(place, F.explode("visits")).drop("visits")
+    lanes = visitors.groupBy(place).agg(F.ceil(F.count("*") / _VISITS_PER_TASK).alias("lanes"))
+    arriving = visitors.join(lanes, place).withColumn("lane", F.pmod(F.xxhash64("id"), "lanes"))
+    hosting = hosts.join(lanes, place).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    return arriving.unionByName(hosting, allowMissingColumns=True).groupBy(place, "lane")
 
 
 def nearest_neighbours(
@@ -145,7 +166,6 @@ def nearest_neighbours(
     k: int = 5,
     tolerance: float = 0.01,
     block_rows: int = 2_048,
-    max_regions: int = _MAX_REGIONS,
 ) -> DataFrame:
     """The k best other points for each row of id (unique text) and vector: place, neighbour and similarity.
 
@@ -154,21 +174,30 @@ def nearest_neighbours(
     """
     spark = points.sparkSession
     with Scratch(spark) as scratch:
-        blocks = scratch.save(_in_blocks(scratch.save(points), block_rows, max_regions))
-        regions = _region_index(blocks, dimensions)
-        index = spark.sparkContext.broadcast(regions)
+        points, size = scratch.save_counting(points)
+        blocks = scratch.save(_in_blocks(points, size, block_rows))
+        boxes, block_count = scratch.save_counting(_boxes(blocks, ["region", "block"], "vector", "vector", dimensions))
+        index = spark.sparkContext.broadcast(_region_index(boxes, dimensions))
         # The search is heavy for the bytes that it reads, so tasks are not sized by those.
-        spread = blocks.repartition(max(len(regions["first"]), 1), "block")
+        tasks = max(min(block_count, spark.sparkContext.defaultParallelism), block_count // 32, 1)
+        spread = blocks.repartition(tasks, "block")
         searched = scratch.save(
             spread.groupBy("block").applyInPandas(
                 lambda block: _search_own_block(block, index.value, k, tolerance),
-                "id string, vector array<double>, names array<string>, cosines array<double>, visits array<bigint>",
+                f"{_VISITOR}, block bigint, names array<string>, cosines array<double>",
             )
         )
         index.destroy()
 
         is_settled = F.size("visits") == 0
-        candidates = _found_so_far(searched.where(~is_settled)).drop("place").union(_visit(blocks, searched, k))
+        visitors = searched.select("id", "vector", "block", "visits", F.element_at("cosines", k).alias("to_beat"))
+        routed = _meet(visitors, boxes, "region").applyInPandas(
+            lambda rows: _choose_blocks(rows, k, tolerance), f"{_VISITOR}, to_beat double"
+        )
+        offers = _meet(scratch.save(routed), blocks.drop("region"), "block").applyInPandas(
+            lambda rows: _search_visited_block(rows, k), "id string, neighbour string, similarity double"
+        )
+        candidates = _found_so_far(searched.where(~is_settled)).drop("place").union(offers)
         distinct = candidates.groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"))
         place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour"))
         improved = distinct.withColumn("place", place).where(F.col("place") <= k)
