@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from viewtally.workspace import materialize
+
 SALTS = 1024
 
 # A table is broadcast only after it was measured to hold no more than this.
@@ -42,9 +44,13 @@ def lookup(
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join to a table that is expected to be small: broadcast if it proves to be, salted if not."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
+    """Join to a table that is expected to be small: broadcast if it proves to be, salted if not.
+
+    The table is computed once, and measured while it is saved.
+    """
+    seen = Observation()
+    table = materialize(table.observe(seen, F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))).alias("size")))
+    if (seen.get["size"] or 0) <= broadcast_bytes:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, spread_by, how)
 
