@@ -20,6 +20,7 @@ from tests.support import (
     write_logs,
 )
 from viewtally import storage
+from viewtally.sources.json_lines import typed_lines
 from viewtally.sources.log_folder import LogFolder
 from viewtally.sources.tables import read_archive, read_table
 from viewtally.sql import expand, expected_sql
@@ -169,3 +170,36 @@ def test_profiles_follow_plain_files_including_backfilled_ones(spark, tmp_path,
     job.catch_up(stream)
     profiles = job.result().select("contract", "movies", "total_devices")
     assert_same_rows(profiles, [("A", 0.0, 3), ("B", 60.0, 1), ("C", 60.0, 1)])
+
+
+@pytest.mark.parametrize("job_type", [contracts.SpellStream, contracts.NewDeviceStream])
+def test_a_small_batch_reads_only_the_bucket_that_it_touches(spark, tmp_path, job_type):
+    feed, job = Feed(spark, tmp_path / "inbox"), job_type(spark, str(tmp_path / "job"))
+    feed.deliver_records(*(record(f"C{number}") for number in range(200)))
+    job.catch_up(feed.stream)
+    files = {file: file.read_bytes() for file in (tmp_path / "job").glob("*/data/*/section=*/*.parquet")}
+    others = [file for file in files if "C7" not in pq.ParquetFile(file).read()["contract"].to_pylist()]
+    assert len(others) == contracts.BUCKETS - 1
+
+    # Deliberately corrupted for the test: reading any other bucket now fails.
+    for file in others:
+        file.write_bytes(b"unreadable" * 100)
+    feed.deliver_records(record("C7", "another", on=3))
+    job.catch_up(feed.stream)
+    for file in others:
+        file.write_bytes(files[file])
+    expected = ("C7", day(1), day(3), 2, 120.0) if job_type is contracts.SpellStream else ("C7", "another", day(3), 1)
+    assert_same_rows(job.result().where("contract = 'C7'"), [expected])
+
+
+def test_text_that_trails_a_record_is_quarantined_in_batch_and_stream(spark, tmp_path):
+    # The trailing texts are deliberately corrupted, made up for the test.
+    trailed = [log_line() + tail for tail in (',"x":1', ',"end":true} junk', "," + log_line(), "]}")]
+    folder = LogFolder(spark, write_logs(tmp_path / "logs", {"20220401.json": [log_line(), *trailed]}))
+    assert_same_rows(typed_lines(folder.select_daily().lines()).select("defect"), [(None,), *[("malformed",)] * 4])
+
+    ingest, profiles = logs.IngestStream(spark, str(tmp_path / "in")), logs.ProfileStream(spark, str(tmp_path / "out"))
+    for job in (ingest, profiles):
+        job.catch_up(folder.stream_daily_lines())
+    assert sorted(row.line_text for row in ingest.quarantine.read().collect()) == sorted(trailed)
+    assert_same_rows(profiles.result().select("contract", "movies", "total_devices"), [("C", 60.0, 1)])

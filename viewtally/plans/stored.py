@@ -29,7 +29,7 @@ def add_to_profiles(table: KeyedTable, partials: DataFrame, batch: str) -> None:
     if table.has(batch):
         return
     additions = partials.select("contract", *STANDARD.measures)
-    affected = table.read().select(*additions.columns).join(additions, "contract", "semi")
+    affected = table.rows_of(additions).select(*additions.columns)
     table.upsert(merge_profiles(affected.unionByName(additions)), batch)
 
 

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewtally import storage
+from viewtally.operators.skew import salted_join
 
 
 @dataclass(frozen=True)
@@ -31,10 +32,14 @@ def _commit_name(number: int) -> str:
 
 
 class BatchTable:
-    """An append-only table that remembers which inputs it has taken."""
+    """An append-only table that remembers which inputs it has taken.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    With ``section``, an expression over its columns, the rows of each value can be read alone.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, section: Column | None = None):
         self.spark = spark
+        self._section = section
         self.schema = StructType.fromDDL(schema)
         self.columns = self.schema.names
         self._data = storage.join(path, "data")
@@ -57,15 +62,28 @@ class BatchTable:
             raise ValueError(f"the table already holds part of this batch: {sorted(taken)}")
         number = self.version()
         commit = _Commit(f"{number:010d}-{uuid.uuid4().hex}", list(inputs), replaces_earlier)
-        rows.select(*self.columns).to(self.schema).write.parquet(storage.join(self._data, commit.folder))
+        rows, folder = rows.select(*self.columns).to(self.schema), storage.join(self._data, commit.folder)
+        if self._section is None:
+            rows.write.parquet(folder)
+        else:
+            sectioned = rows.withColumn("section", self._section).hint("rebalance", "section")
+            sectioned.write.parquet(folder, partitionBy="section")
         storage.write_text(self.spark, self._log, _commit_name(number), json.dumps(asdict(commit)))
 
-    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The table as it is now, or as it was when ``live_folders`` gave these folders."""
+    def read(self, folders: Sequence[str] | None = None, sections: Collection | None = None) -> DataFrame:
+        """The table, or some sections of it, as it is now or as it was when ``live_folders`` gave these folders."""
         folders = self.live_folders() if folders is None else folders
+        if sections is not None:
+            wanted = {f"section={section}" for section in sections}
+            folders = [
+                storage.join(folder, name)
+                for folder in folders
+                for name in wanted.intersection(storage.list_names(self.spark, folder))
+            ]
         if not folders:
             return self.spark.range(0).limit(0).select().to(self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(storage.literal, folders))
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(storage.literal, folders))
 
     def version(self) -> int:
         """The number of batches committed so far."""
@@ -90,13 +108,23 @@ class KeyedTable:
     """A table with one current row per key, in which a batch writes only the rows that it changes.
 
     Readers take each key's newest row. Every ``compact_after`` batches the current rows are
-    written out together, which bounds both the folders to read and the rows per key.
+    written out together, which bounds both the folders to read and the rows per key. With
+    ``buckets``, which must never change for a table, rows are stored by a hash of their first key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_after: int = 16,
+        buckets: int = 1,
+    ):
         self.keys = list(keys)
         self._compact_after = compact_after
-        self._batches = BatchTable(spark, path, f"{schema}, version bigint")
+        self._bucket = F.pmod(F.xxhash64(self.keys[0]), F.lit(buckets)) if buckets > 1 else None
+        self._batches = BatchTable(spark, path, f"{schema}, version bigint", section=self._bucket)
         self.columns = self._batches.columns[:-1]
 
     def has(self, batch: str) -> bool:
@@ -115,6 +143,16 @@ class KeyedTable:
         rows = self._batches.read(folders)
         return (self._newest(rows) if len(folders) > 1 else rows).drop("version")
 
+    def rows_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose first key occurs in ``rows``. Other buckets are not read, nor other keys ranked."""
+        key, *other_keys = self.keys
+        wanted, buckets = rows.select(key).distinct(), None
+        if self._bucket is not None and self._batches.version():
+            buckets = [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
+        stored = self._batches.read(sections=buckets)
+        own = salted_join(stored, wanted, [key], other_keys, "semi") if other_keys else stored.join(wanted, key, "semi")
+        return self._newest(own).drop("version")
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
         return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")

@@ -1,7 +1,9 @@
 """Jobs that follow each contract, in which a late record can revise what was already written.
 
 Spark's per-key state functions would send all of a contract's records to one task. These jobs
-reduce a batch first and then merge it with the stored rows of the contracts that it touches.
+reduce a batch first and then merge it with the stored rows of the contracts that it touches. Their
+tables are bucketed by contract, so a small batch reads only its own buckets. Choose the number of
+buckets before the first start, for about a gigabyte each.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from viewtally.sinks.batch_table import KeyedTable
 from viewtally.streaming.job import StreamJob, replay_archive
 from viewtally.workspace import cached, output_folder
 
+BUCKETS = 16
+
 _SPELL_FIELDS = ["first_day", "last_day", "records", "total_duration"]
 
 
@@ -40,11 +44,11 @@ class SpellStream(StreamJob):
 
     longest_step = 3
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         super().__init__(spark, path)
         spell = "struct<first_day: date, last_day: date, records: bigint, total_duration: double>"
         schema = f"contract string, spells array<{spell}>"
-        self.table = KeyedTable(spark, self.table_path("spells"), schema, keys=["contract"])
+        self.table = KeyedTable(spark, self.table_path("spells"), schema, keys=["contract"], buckets=buckets)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return with_contract(stream).select("contract", "log_date", "duration")
@@ -53,8 +57,7 @@ class SpellStream(StreamJob):
         daily = rows.groupBy("contract", F.col("log_date").alias("first_day"))
         totals = daily.agg(F.count("*").alias("records"), total_duration().alias("total_duration"))
         with cached(totals.withColumn("last_day", F.col("first_day"))) as days:
-            earlier = self.table.read().join(days.select("contract").distinct(), "contract", "semi")
-            pieces = earlier.select("contract", F.inline("spells")).unionByName(days)
+            pieces = self.table.rows_of(days).select("contract", F.inline("spells")).unionByName(days)
             spells = F.sort_array(F.collect_list(F.struct(*_SPELL_FIELDS))).alias("spells")
             self.table.upsert(merge_spells(pieces, self.longest_step).groupBy("contract").agg(spells), batch)
 
@@ -80,10 +83,10 @@ class NewDeviceStream(StreamJob):
     late record can move a first_day back, which revises or withdraws alerts of that contract.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         super().__init__(spark, path)
         schema = "contract string, mac string, first_day date, known_devices bigint"
-        self.table = KeyedTable(spark, self.table_path("devices"), schema, keys=["contract", "mac"])
+        self.table = KeyedTable(spark, self.table_path("devices"), schema, keys=["contract", "mac"], buckets=buckets)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream.dropna(subset=["contract", "mac"]).select("contract", "mac", "log_date")
@@ -96,8 +99,7 @@ class NewDeviceStream(StreamJob):
 
     def _with_stored_pairs(self, seen: DataFrame) -> DataFrame:
         """All pairs of the contracts in a batch, with their first_day now and their values as stored."""
-        stored = self.table.read().selectExpr("*", "first_day AS stored_day", "known_devices AS stored_known")
-        earlier = salted_join(stored, seen.select("contract").distinct(), ["contract"], spread_by=["mac"], how="semi")
+        earlier = self.table.rows_of(seen).selectExpr("*", "first_day AS stored_day", "known_devices AS stored_known")
         both = earlier.unionByName(seen, allowMissingColumns=True).groupBy("contract", "mac")
         return both.agg(*(F.min(column).alias(column) for column in ("first_day", "stored_day", "stored_known")))
 
