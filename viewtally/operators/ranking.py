@@ -12,16 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from viewtally.workspace import materialize
+from viewtally.workspace import Scratch, materialize
 
 
-def in_ordered_slices(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:
+def in_ordered_slices(
+    rows: DataFrame, order: Sequence[str], slices: int | None = None, scratch: Scratch | None = None
+) -> DataFrame:
     """Add a column ``slice`` that rises with ``order`` and splits the rows evenly.
 
     The boundaries come from a random sample, so the result is written down before it is used.
     """
     ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
-    return materialize(ranged.withColumn("slice", F.spark_partition_id()))
+    return (scratch.save if scratch else materialize)(ranged.withColumn("slice", F.spark_partition_id()))
 
 
 def running_totals(

@@ -106,6 +106,14 @@ class LogFolder:
         text = reader.text(storage.join(storage.literal(self.path), _DAILY_FILE_GLOB))
         return self.named_lines(text).where(file_day(F.col("file_name")).isNotNull())
 
+    def placed_lines(self) -> DataFrame:
+        """All lines of all logs, blank ones too: file_name, line_text, the physical ``file`` and a ``place`` in it."""
+        paths = [storage.literal(storage.join(self.path, name)) for name in self.names()]
+        text = self.spark.read.text(paths or storage.literal(self.path), lineSep="\n")
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+        columns = F.col("value").alias("line_text"), F.col("_metadata.file_path").alias("file"), place
+        return text.select(self._log_name().alias("file_name"), *columns)
+
     def named_lines(self, text: DataFrame) -> DataFrame:
         """Tag the non-blank rows of a text scan of this folder with the log that they are part of."""
         return non_blank(text.select(self._log_name().alias("file_name"), F.col("value").alias("line_text")))

@@ -18,12 +18,15 @@ from viewtally.sources.tables import read_table
 from viewtally.workspace import Scratch
 
 
-def restore_log_folder(lines: DataFrame, path: str) -> LogFolder:
+def restore_log_folder(lines: DataFrame, path: str, order: str | None = None) -> LogFolder:
     """Write a table of file_name and line_text to a new log folder.
 
-    There is no shuffle: each task writes its lines as parts, so no log passes through one task.
+    Each task writes its lines as parts, so no log passes through one task. There is no shuffle
+    unless the parts, read in name order, must give the lines in the ``order`` of a column.
     """
     spark = lines.sparkSession
+    if order:
+        lines = lines.repartitionByRange("file_name", order).sortWithinPartitions("file_name", order)
     lines.select("file_name", "line_text").write.partitionBy("file_name").text(path)
     names = {partition: unquote(partition.removeprefix("file_name=")) for partition in storage.list_names(spark, path)}
     # A name that would lead out of the folder keeps its escaped form.
