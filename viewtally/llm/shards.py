@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from viewtally import storage
 from viewtally.llm.documents import whole_text
+from viewtally.operators.ranking import in_ordered_slices, running_totals
 from viewtally.operators.skew import BROADCAST_BYTES, lookup
 from viewtally.workspace import Scratch, materialize, write_table
 
@@ -81,29 +82,34 @@ def build_directory(docs: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def _routes(rows: DataFrame, directory: DataFrame, broadcast_bytes: int) -> DataFrame:
-    """Add the ``shard`` of each row's ``hash``: of its buckets at the depths in use, the one in the directory."""
+    """Join each row to the entry for its ``hash``: of its buckets at the depths in use, the one in the directory."""
     entries, depths = directory.agg(F.count("*"), F.collect_set("depth")).first()
     buckets = F.explode(F.array(*(_bucket_at(str(depth)) for depth in sorted(depths) or [0])))
-    shards = directory.select("shard")
     if entries * _ENTRY_BYTES <= broadcast_bytes:
-        return rows.withColumn("shard", buckets).join(F.broadcast(shards), "shard", "semi")
-    return rows.join(rows.select("hash").distinct().withColumn("shard", buckets).join(shards, "shard", "semi"), "hash")
+        return rows.withColumn("shard", buckets).join(F.broadcast(directory), "shard")
+    return rows.join(rows.select("hash").distinct().withColumn("shard", buckets).join(directory, "shard"), "hash")
 
 
 def write_shards(
     docs: DataFrame, path: str, max_bytes: int = 64 << 20, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Write all rows of ``docs`` to a new folder, one Parquet file per shard, and return the directory.
+    """Write all rows of ``docs`` to a new folder, one task and Parquet file per shard, and return the directory.
 
     A row is stored whole as the struct ``row``, under ``shards/shard=<number>``, and the directory
-    under ``directory``. Rows with one id, repeated ones included, share a shard. Rows without an id
-    are placed by their text, and null texts weigh nothing.
+    under ``directory``. Rows with one id, repeated ones included, share a shard; if it is oversized,
+    its different texts overflow into further files. Rows without an id are placed by their text,
+    and null texts weigh nothing.
     """
     directory = build_directory(docs, max_bytes)
-    routed = _routes(docs.select(F.struct("*").alias("row"), _hash()), directory, broadcast_bytes)
-    tasks = max(directory.count(), 1)
-    files = routed.repartition(tasks, "shard").select("row", "shard")
-    files.write.partitionBy("shard").parquet(storage.join(path, "shards"), compression="zstd")
+    with Scratch(docs.sparkSession) as scratch:
+        pages = F.greatest(F.ceil(F.col("n_bytes") / max_bytes), F.lit(1)).alias("pages")
+        sliced = in_ordered_slices(directory.select("shard", "depth", pages), ["shard"], scratch=scratch)
+        paged = scratch.save(running_totals(sliced, [], ["shard"], {"pages": F.col("pages")}))
+        tasks = paged.agg(F.max("pages_total")).first()[0] or 1
+        rows = docs.select(F.struct("*").alias("row"), _hash(), F.xxhash64(whole_text()).alias("text_hash"))
+        task = (F.col("pages_before") + F.pmod("text_hash", "pages")).cast("int").alias("task")
+        files = _routes(rows, paged, broadcast_bytes).select("row", "shard", task).repartitionById(tasks, "task")
+        files.drop("task").write.partitionBy("shard").parquet(storage.join(path, "shards"), compression="zstd")
     # The directory is written last, so a folder that has one is complete.
     return write_table(directory, storage.join(path, "directory"))
 
