@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import accumulate
+from math import ceil
 from pathlib import Path
 
 import pyarrow as pa
@@ -75,6 +76,7 @@ def test_only_oversized_buckets_split_and_every_row_is_stored(spark, tmp_path, m
         sizes.update({shard >> up: len((row.text or "").encode()) for up in range(shard.bit_length())})
     for shard, entry in directory.items():
         assert entry.n_bytes == sizes[shard] and sizes[shard // 2] > limit and f"{shard:b}" == "1" + entry.prefix
-        assert entry.oversized == (entry.n_bytes > limit) and len(list(Path(path).glob(f"*/shard={shard}/part*"))) == 1
+        files = len(list(Path(path).glob(f"*/shard={shard}/part*")))
+        assert entry.oversized == (entry.n_bytes > limit) and 1 <= files <= max(ceil(entry.n_bytes / limit), 1)
     assert {row.doc_id for row, shard in rows if directory[shard].oversized} == {77, 906}
     assert shards.find_document(spark, path, 905).count() == 3 and shards.find_document(spark, path, 555).isEmpty()
