@@ -76,19 +76,19 @@ def numbered(values) -> tuple[np.ndarray, pa.Array]:
     return encoded.indices.to_numpy(), encoded.dictionary
 
 
-def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+def window_hashes(values: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
     """A 64-bit polynomial hash of every window of ``width`` values, built by doubling."""
-    values = values.astype(np.uint64)
+    values, multiplier = values.astype(np.uint64), _MULTIPLIER + 8 * seed
     if len(values) < width:
         return values[:0]
     hashes, covered = values, 1
     for digit in f"{width:b}"[1:]:
-        hashes = hashes[:-covered] * np.uint64(pow(_MULTIPLIER, covered, 1 << 64)) + hashes[covered:]
+        hashes = hashes[:-covered] * np.uint64(pow(multiplier, covered, 1 << 64)) + hashes[covered:]
         covered *= 2
         if digit == "1":
-            hashes = hashes[:-1] * np.uint64(_MULTIPLIER) + values[covered:]
+            hashes = hashes[:-1] * np.uint64(multiplier) + values[covered:]
             covered += 1
-    return hashes * np.uint64(_MULTIPLIER)
+    return hashes * np.uint64(multiplier)
 
 
 def id_lists(encoded: list[list[int]]) -> pa.Array:

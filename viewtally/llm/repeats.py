@@ -12,12 +12,15 @@ windows have equal anchors, and neighbouring windows mostly share theirs, so:
 3. each bucket builds its suffix array and longest previous factors.
 
 A frequent anchor is spread over several buckets. Each of those settles the later copies that it
-sees, and only its remaining windows, distinct by then, meet again under their own digest.
+sees. Its other windows go through the same steps again with a longer anchor, which tells more of
+them apart, and at last with the whole window, under which each pass leaves one copy per bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -39,16 +42,22 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 _PLACE_BITS = 16
 _STRETCH = 1 << 15
-_RUNS = "doc_key long, text_key long, start int, windows int, anchor long, repeats boolean"
+
+# Each pass leaves a window this many times fewer places for its anchor.
+_NARROWING = 12
+
+# A fragment is a document, or a stretch of one that begins at byte ``origin``.
+_FRAGMENT = [*KEY, "origin"]
+_RUNS = "doc_key long, text_key long, origin int, start int, windows int, anchor long, repeats boolean"
 _MARKS = "doc_key long, text_key long, start int, windows int, mark tinyint, bytes binary"
 
 
-def _anchors(data: np.ndarray, min_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _anchors(data: np.ndarray, min_bytes: int, step: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The windows at which the anchor moves, with the anchor's hash and position, a stretch at a time."""
-    width = 1 << max(min_bytes // 3, 1).bit_length() - 1
-    choices, places = min_bytes - width + 1, np.uint64((1 << _PLACE_BITS) - 1)
+    first_width = 1 << max(min_bytes // 3, 1).bit_length() - 1
+    choices, places = max((min_bytes - first_width + 1) // _NARROWING**step, 1), np.uint64((1 << _PLACE_BITS) - 1)
     for start in range(0, len(data) - min_bytes + 1, _STRETCH):
-        hashes = window_hashes(data[start : start + _STRETCH + min_bytes - 1], width)
+        hashes = window_hashes(data[start : start + _STRETCH + min_bytes - 1], min_bytes - choices + 1, seed=step)
         least, covered = (hashes & ~places) | np.arange(len(hashes), dtype=np.uint64), 1
         while covered < choices:
             shift = min(covered, choices - covered)
@@ -58,10 +67,10 @@ def _anchors(data: np.ndarray, min_bytes: int) -> Iterator[tuple[np.ndarray, np.
         yield moves + start, hashes[chosen].view(np.int64), chosen + start
 
 
-def _runs(part: pa.RecordBatch, min_bytes: int) -> list:
+def _runs(part: pa.RecordBatch, min_bytes: int, step: int) -> list:
     """Runs of up to ``min_bytes`` windows with one anchor. A run ``repeats`` if it holds that anchor twice."""
     data, offsets = flat_bytes(part["text"])
-    moves, hashes, places = np.concatenate([np.empty((3, 0), np.int64), *_anchors(data, min_bytes)], axis=1)
+    moves, hashes, places = np.concatenate([np.empty((3, 0), np.int64), *_anchors(data, min_bytes, step)], axis=1)
     firsts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
     bounds = np.append(moves[firsts], len(data))
     moved = places[firsts] != places[np.append(firsts, len(moves))[1:] - 1]
@@ -79,16 +88,13 @@ def _runs(part: pa.RecordBatch, min_bytes: int) -> list:
     counts = -((begin - end) // min_bytes)
     begin = np.repeat(begin, counts) + ranges(np.zeros_like(counts), counts) * min_bytes
     runs, rows, end = (np.repeat(column, counts) for column in (runs, rows, end))
-    keys = part.select(KEY).take(rows).columns
+    keys = part.select(_FRAGMENT).take(rows).columns
     return [*keys, begin - offsets[rows], np.minimum(end - begin, min_bytes), hashes[firsts][runs], moved[runs]]
 
 
 def _mark_bucket(bucket: pa.Table, min_bytes: int) -> list:
     """Runs of windows that are later copies, originals or, where the anchor was spread, still unsettled."""
-    place = [*KEY, "start"]
-    bucket = bucket.sort_by([(name, "ascending") for name in place]).combine_chunks().to_batches()[0]
-    places = np.stack([bucket[name].to_numpy() for name in place])
-    bucket = bucket.filter(np.append(True, (places[:, 1:] != places[:, :-1]).any(axis=0)))
+    [bucket] = bucket.sort_by([(name, "ascending") for name in (*KEY, "start")]).combine_chunks().to_batches()
 
     # Equal pieces are sorted once; the first stands for them all.
     codes, pieces = numbered(bucket["bytes"])
@@ -122,54 +128,54 @@ def _mark_bucket(bucket: pa.Table, min_bytes: int) -> list:
     return [*keys, bucket["start"].to_numpy()[rows] + shifts, sizes, kinds.astype(np.int8), contents]
 
 
-def _settle_spread(unsettled: DataFrame, min_bytes: int) -> DataFrame:
-    """Marks for the windows that several buckets of one anchor each took for the first."""
-    window = F.substring("bytes", F.col("shift") + 1, min_bytes)
-    windows = unsettled.withColumn("shift", F.explode(F.expr("sequence(0, windows - 1)"))).select(
-        F.unhex(F.md5(window)).alias("digest"), F.struct(*KEY, F.expr("start + shift AS start")).alias("place")
-    )
-    firsts = windows.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("buckets"))
-    mark = F.when(F.col("place") == F.col("first"), ORIGINAL).otherwise(LATER).cast("tinyint")
-    settled = windows.join(firsts.where("buckets > 1"), "digest")
-    return settled.select("place.*", F.lit(1).alias("windows"), mark.alias("mark"))
-
-
-def _pieces(rows: DataFrame, wanted: DataFrame, min_bytes: int) -> DataFrame:
-    """The bytes that each of a document's ``runs`` covers."""
-    utf8 = rows.select(*KEY, F.col("text").cast("binary").alias("utf8"))
-    piece = f"substr(utf8, r.start + 1, r.windows + {min_bytes - 1}) AS bytes"
-    cut = F.expr(f"transform(runs, r -> struct(r.start, r.bucket, r.is_spread, {piece}))")
-    joined = utf8.join(wanted.hint("shuffle_hash"), list(KEY))
+def _pieces(fragments: DataFrame, wanted: DataFrame, min_bytes: int) -> DataFrame:
+    """The bytes that each of a fragment's ``runs`` covers."""
+    piece = f"struct(origin + r.start, r.bucket, r.is_spread, substr(text, r.start + 1, r.windows + {min_bytes - 1}))"
+    cut = F.expr(f"transform(runs, r -> {piece})")
+    joined = fragments.join(wanted.hint("shuffle_hash"), _FRAGMENT)
     return joined.select(*KEY, F.inline(cut)).toDF(*KEY, "start", "bucket", "is_spread", "bytes")
 
 
+def _marks(fragments: DataFrame, min_bytes: int, bucket_runs: int, step: int, scratch: Scratch) -> DataFrame:
+    """One pass over fragments, from anchors to the marks of every bucket."""
+    schema = arrow_schema(_MARKS)
+
+    def mark(bucket: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([batch_of(schema, _mark_bucket(bucket, min_bytes))])
+
+    runs = scratch.save(map_slices(fragments, lambda part: _runs(part, min_bytes, step), _RUNS))
+    anchors = runs.groupBy("anchor").agg(F.count("*").alias("runs"), F.bool_or("repeats").alias("repeats"))
+    anchors = scratch.save(anchors.where("runs > 1 OR repeats").drop("repeats"))
+    buckets = (anchors.agg(F.sum("runs")).first()[0] or 0) // bucket_runs + 1
+    salts = F.ceil(F.col("runs") / bucket_runs)
+    bucket = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64(*_FRAGMENT, "start"), salts)), F.lit(buckets))
+    shared = runs.join(anchors.hint("shuffle_hash"), "anchor").withColumns({"bucket": bucket, "is_spread": salts > 1})
+    own_runs = F.collect_set(F.struct("start", "windows", "bucket", "is_spread")).alias("runs")
+    wanted = shared.groupBy(*_FRAGMENT).agg(own_runs, F.count("*").alias("listed"))
+    wanted, repeated_rows = scratch.save_counting(wanted, "listed > size(runs)")
+    # Folding a document's repeated rows costs a shuffle of the texts, which most tables do not need.
+    pieces = _pieces(fragments.distinct() if repeated_rows else fragments, wanted, min_bytes)
+    return pieces.groupBy("bucket").applyInArrow(mark, _MARKS)
+
+
 def repeated_windows(docs: DataFrame, min_bytes: int = 200, bucket_runs: int = BUCKET_RUNS) -> DataFrame:
     """Runs of ``windows`` windows from byte ``start`` of a document that occur elsewhere too, with their ``mark``.
 
     A window is LATER if it also starts earlier, by ``doc_id`` and then by position; otherwise it is an
     ORIGINAL. Runs may overlap, and LATER then holds. Matches never cross documents.
     """
-    if not 1 <= min_bytes <= _STRETCH:
-        raise ValueError(f"min_bytes must be between 1 and {_STRETCH}")
-    schema, rows = arrow_schema(_MARKS), keyed_texts(docs).drop("doc_id")
-
-    def mark(bucket: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([batch_of(schema, _mark_bucket(bucket, min_bytes))])
-
+    if not 1 <= min_bytes <= _STRETCH or bucket_runs < 2:
+        raise ValueError(f"min_bytes must be between 1 and {_STRETCH}, and bucket_runs at least 2")
+    fragments = keyed_texts(docs).select(*KEY, F.lit(0).alias("origin"), F.col("text").cast("binary"))
+    is_unsettled, settled = f"mark = {UNSETTLED}", []
     with Scratch(docs.sparkSession) as scratch, session_settings(docs.sparkSession, _FREE_SHUFFLES):
-        runs = scratch.save(map_slices(rows, lambda part: _runs(part, min_bytes), _RUNS))
-        anchors = runs.groupBy("anchor").agg(F.count("*").alias("runs"), F.bool_or("repeats").alias("repeats"))
-        anchors = scratch.save(anchors.where("runs > 1 OR repeats").drop("repeats"))
-        buckets = (anchors.agg(F.sum("runs")).first()[0] or 0) // bucket_runs + 1
-        salts = F.ceil(F.col("runs") / bucket_runs)
-        bucket = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64(*KEY, "start"), salts)), F.lit(buckets))
-        shared = runs.join(anchors, "anchor").withColumns({"bucket": bucket, "is_spread": salts > 1})
-        run = F.struct("start", "windows", "bucket", "is_spread")
-        wanted = scratch.save(shared.groupBy(*KEY).agg(F.collect_list(run).alias("runs")))
-        marks = scratch.save(_pieces(rows, wanted, min_bytes).groupBy("bucket").applyInArrow(mark, _MARKS))
-        is_unsettled = F.col("mark") == UNSETTLED
-        settled = marks.where(~is_unsettled).drop("bytes")
-        return materialize(settled.union(_settle_spread(marks.where(is_unsettled), min_bytes)))
+        for step in count():
+            marks = _marks(fragments, min_bytes, bucket_runs, step, scratch)
+            marks, unsettled = scratch.save_counting(marks, is_unsettled)
+            settled.append(marks.where(f"NOT {is_unsettled}").drop("bytes"))
+            if not unsettled:
+                return materialize(reduce(DataFrame.union, settled))
+            fragments = marks.where(is_unsettled).selectExpr(*KEY, "start AS origin", "bytes AS text")
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
