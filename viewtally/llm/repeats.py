@@ -130,8 +130,9 @@ def _mark_bucket(bucket: pa.Table, min_bytes: int) -> list:
 
 def _pieces(fragments: DataFrame, wanted: DataFrame, min_bytes: int) -> DataFrame:
     """The bytes that each of a fragment's ``runs`` covers."""
-    piece = f"struct(origin + r.start, r.bucket, r.is_spread, substr(text, r.start + 1, r.windows + {min_bytes - 1}))"
-    cut = F.expr(f"transform(runs, r -> {piece})")
+    piece = f"struct(origin + r.start, r.bucket, r.is_spread, substr(own, r.start + 1, r.windows + {min_bytes - 1}))"
+    # Bound to a variable, the bytes are read from the row once; named in the inner function, once per run.
+    cut = F.expr(f"transform(array(text), own -> transform(runs, r -> {piece}))[0]")
     joined = fragments.join(wanted.hint("shuffle_hash"), _FRAGMENT)
     return joined.select(*KEY, F.inline(cut)).toDF(*KEY, "start", "bucket", "is_spread", "bytes")
 
