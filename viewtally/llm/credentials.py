@@ -170,11 +170,15 @@ def redact_secrets(docs: DataFrame, marker: str = "[SECRET]", reach: int = 200)
         .toDF(*KEY, "gaps", "tail_from")
     )
 
-    def kept(start: Column, end: Column) -> Column:
-        return F.substring("utf8", (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+    def without_secrets(utf8: Column) -> Column:
+        def kept(start: Column, end: Column) -> Column:
+            return F.substring(utf8, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
 
-    pieces = F.transform("gaps", lambda gap: kept(gap["kept_from"], gap["byte_start"]))
-    text = F.array_join(F.array_append(pieces, kept(F.col("tail_from"), F.length("utf8"))), marker)
+        pieces = F.transform("gaps", lambda gap: kept(gap["kept_from"], gap["byte_start"]))
+        return F.array_join(F.array_append(pieces, kept(F.col("tail_from"), F.length(utf8))), marker)
+
+    # Bound to a variable, the bytes are read from the row once and not once per span.
+    text = F.transform(F.array("utf8"), without_secrets)[0]
     row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
