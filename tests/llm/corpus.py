@@ -3,7 +3,9 @@
 import random
 from functools import cache
 
-COLUMNS = "doc_id long, text string, source string"
+import pyarrow as pa
+
+COLUMNS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 
 # Names that the operators also use for columns of their own.
 CLASHING = ["row", "doc_key", "text_key", "host", "count", "fingerprint", "start", "end", "hash", "shard", "utf8"]
@@ -39,8 +41,9 @@ def odd_rows() -> tuple[tuple, ...]:
 
 def frame(spark, rows, partitions: int = 3):
     """Rows of doc_id and text, and perhaps a source, beside extra columns with clashing names."""
-    table = spark.createDataFrame([(*row, "a")[:3] for row in rows], COLUMNS).repartition(partitions)
-    return table.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING))
+    table = pa.Table.from_pylist([dict(zip(COLUMNS.names, (*row, "a"))) for row in rows], COLUMNS)
+    extras = (f"'extra' AS `{name}`" for name in CLASHING)
+    return spark.createDataFrame(table).repartition(partitions).selectExpr("*", *extras)
 
 
 def bag(rows) -> list:

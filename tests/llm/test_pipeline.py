@@ -3,6 +3,7 @@
 import hashlib
 import inspect
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,23 +50,35 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert bag(texts) == bag([*clean, (23, f'{prose(702, 50)} [SECRET]" end')])
 
 
-@pytest.mark.parametrize("corpus", ["odd_corpus", "empty_corpus"])
+@pytest.fixture(scope="module")
+def outcomes(spark, odd_corpus, empty_corpus):
+    """Column types and rows of each stage and report, on the odd and the empty corpus. Several run at a time."""
+
+    def outcome(function, folder):
+        docs = [] if function in REPORTS else [spark.read.parquet(f"{folder}/documents.parquet")]
+        result = function(spark, *docs, folder)
+        return result.dtypes, result.collect()
+
+    functions, folders = [*dict(corpus_pipeline.STAGES).values(), *REPORTS], (odd_corpus, empty_corpus)
+    with ThreadPoolExecutor(4) as pool:
+        yield {function: [pool.submit(outcome, function, folder) for folder in folders] for function in functions}
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
-def test_each_stage_takes_odd_and_empty_input(request, spark, name, corpus):
-    folder = request.getfixturevalue(corpus)
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+def test_each_stage_takes_odd_and_empty_input(spark, outcomes, odd_corpus, name):
+    docs = spark.read.parquet(f"{odd_corpus}/documents.parquet")
+    (types, rows), empty = (outcome.result() for outcome in outcomes[dict(corpus_pipeline.STAGES)[name]])
+    assert empty == (types, [])
     if name == corpus_pipeline.STAGES[-1][0]:
-        assert result.where("round_trip").count() == docs.count()
+        assert [row.round_trip for row in rows] == [True] * len(odd_rows())
     else:
-        assert result.dtypes == docs.dtypes and set(bag(result)) <= set(bag(docs))
+        assert types == docs.dtypes and set(bag(rows)) <= set(bag(docs)) and 906 in [row.doc_id for row in rows]
 
 
 @pytest.mark.parametrize("report", REPORTS)
-def test_each_report_has_a_row_per_input_row(spark, report, odd_corpus, empty_corpus):
-    full, empty = report(spark, odd_corpus), report(spark, empty_corpus)
-    assert bag(row[:1] for row in full.collect()) == bag(row[:1] for row in odd_rows())
-    assert empty.dtypes == full.dtypes and not empty.collect()
+def test_each_report_has_a_row_per_input_row(outcomes, report):
+    (types, rows), empty = (outcome.result() for outcome in outcomes[report])
+    assert bag(row[:1] for row in rows) == bag(row[:1] for row in odd_rows()) and empty == (types, [])
 
 
 def test_digests_of_known_documents(spark, tmp_path):
