@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import MOVIES, SPORT, assert_same_rows, by_key, day, log_line, record, records_frame, write_logs
 from viewtally import storage
+from viewtally.devices.households import household_profiles
 from viewtally.operators.profiles import build_profiles, contract_totals, merge_profiles
 from viewtally.plans.custom_taxonomy import write_wide_profiles
 from viewtally.plans.ingest import load_days
@@ -185,6 +186,14 @@ def test_scratch_space_lies_in_the_shared_folder_and_only_it_is_removed(spark):
     assert files_of(shared) == before != set()
 
 
+def test_a_self_contained_job_leaves_only_its_result(spark, odd_dir):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(storage.list_names(spark, shared))
+    result = household_profiles(spark, odd_dir)
+    [folder] = set(storage.list_names(spark, shared)) - before
+    assert all(folder in file for file in result.inputFiles()) and result.count() > 0
+
+
 def test_only_a_local_session_gets_a_folder_of_its_own():
     chosen = [None]
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)

@@ -12,7 +12,7 @@ from viewtally.operators.profiles import contract_totals, sums_of, with_labels
 from viewtally.operators.skew import salted_join, with_group_totals
 from viewtally.sources.tables import read_archive
 from viewtally.taxonomy import STANDARD
-from viewtally.workspace import Scratch, materialize
+from viewtally.workspace import Scratch, materialize, self_contained
 
 
 def device_links(records: DataFrame) -> DataFrame:
@@ -100,22 +100,26 @@ def inferred_tastes(links: DataFrame, tastes: DataFrame) -> DataFrame:
     )
 
 
+@self_contained
 def device_linked_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracts grouped into households through the devices that they share, directly or not."""
     return households(device_links(read_archive(spark, data_dir)))
 
 
+@self_contained
 def household_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One viewing profile per household, so that a family with several contracts is addressed once."""
     records = read_archive(spark, data_dir)
     return profiles_per_household(households(device_links(records)), contract_totals(records))
 
 
+@self_contained
 def sharing_ring_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rings of contracts that pool several devices, without chains of handed-on boxes."""
     return ring_core(device_links(read_archive(spark, data_dir)))
 
 
+@self_contained
 def taste_from_linked_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A taste for contracts that have none, from the nearest contract along shared devices."""
     records = read_archive(spark, data_dir)

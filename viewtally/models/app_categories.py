@@ -12,7 +12,7 @@ from viewtally.operators.profiles import sums_of
 from viewtally.operators.skew import lookup, salted_join
 from viewtally.sources.tables import read_archive
 from viewtally.taxonomy import STANDARD, Taxonomy
-from viewtally.workspace import materialize
+from viewtally.workspace import materialize, self_contained
 
 # An app's audience is blended with this many average contracts, so that a few users decide little.
 _PRIOR_CONTRACTS = 5
@@ -111,6 +111,7 @@ def suggest_categories(records: DataFrame, taxonomy: Taxonomy = STANDARD) -> Dat
     return guessed.select("app_name", "records", "contracts", "lost_duration", "suggestion.*")
 
 
+@self_contained
 def unmapped_app_category_guess(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for every unmapped app code, so that its time stops vanishing from profiles."""
     return suggest_categories(read_archive(spark, data_dir))

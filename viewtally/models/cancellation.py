@@ -13,7 +13,7 @@ from viewtally.models.files import save_document
 from viewtally.models.logistic import fit_logistic
 from viewtally.sources.tables import read_archive, read_table
 from viewtally.taxonomy import STANDARD
-from viewtally.workspace import Scratch, materialize, output_folder
+from viewtally.workspace import Scratch, materialize, output_folder, self_contained
 
 log = logging.getLogger(__name__)
 
@@ -100,6 +100,7 @@ def score_holdout(records: DataFrame, outcomes: DataFrame, model_dir: str) -> Da
     return scored.drop("label")
 
 
+@self_contained
 def cancellation_risk(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The probability that each held-out contract cancels in the coming quarter."""
     outcomes = read_table(spark, data_dir, "contract_outcomes")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from viewtally.models.files import save_document
 from viewtally.reports.segments import SHARE_COLUMNS, category_shares
 from viewtally.sources.tables import read_archive
-from viewtally.workspace import materialize, output_folder
+from viewtally.workspace import materialize, output_folder, self_contained
 
 _STARTS = 24
 # Five shares that add up to 1 fall into fewer than 6,000 cells of this grid, however many contracts there are.
@@ -98,6 +98,7 @@ def cluster_contracts(records: DataFrame, model_dir: str, k: int = 6) -> DataFra
     return assign_clusters(shares, centres).select("contract", "cluster_no", "distance")
 
 
+@self_contained
 def taste_clusters(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Six audience segments, as a richer alternative to the single taste label."""
     return cluster_contracts(read_archive(spark, data_dir), model_dir or output_folder(spark, "taste-clusters"))

@@ -12,7 +12,7 @@ from viewtally.models.logistic import fit_logistic
 from viewtally.operators.profiles import category_sums, with_contract
 from viewtally.sources.tables import read_archive
 from viewtally.taxonomy import STANDARD
-from viewtally.workspace import materialize, output_folder
+from viewtally.workspace import materialize, output_folder, self_contained
 
 # A record counts for at most four hours, so that a stuck counter cannot define a taste.
 _LONGEST_RECORD = 14_400
@@ -95,6 +95,7 @@ def predict_month(records: DataFrame, month: date, model_dir: str) -> DataFrame:
     )
 
 
+@self_contained
 def next_month_most_watched(
     spark: SparkSession, data_dir: str, month: date = date(2022, 3, 1), model_dir: str | None = None
 ) -> DataFrame:

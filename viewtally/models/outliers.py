@@ -14,7 +14,7 @@ from viewtally.operators.profiles import with_contract
 from viewtally.operators.ranking import in_ordered_slices, running_totals
 from viewtally.sources.tables import read_archive
 from viewtally.taxonomy import STANDARD
-from viewtally.workspace import materialize
+from viewtally.workspace import materialize, self_contained
 
 _KINDS = [*STANDARD.columns, "unmapped"]
 # Rates are taken as if each contract had this many more ordinary records, so that a few prove nothing.
@@ -91,6 +91,7 @@ def rank_unusual(records: DataFrame) -> DataFrame:
     return ranked.select("contract", place, "score", "main_reason", "records", "devices", *signals)
 
 
+@self_contained
 def unusual_contract_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All contracts ranked by how unusual their devices, durations and mix of apps are."""
     return rank_unusual(read_archive(spark, data_dir))

@@ -17,7 +17,7 @@ from viewtally.functions.categories import is_mapped
 from viewtally.operators.profiles import with_contract
 from viewtally.sources.tables import read_archive
 from viewtally.taxonomy import STANDARD
-from viewtally.workspace import materialize
+from viewtally.workspace import materialize, self_contained
 
 _RIDGE = 20.0
 
@@ -72,6 +72,7 @@ def recommend_apps(records: DataFrame, places: int = 3) -> DataFrame:
     )
 
 
+@self_contained
 def app_recommendations(spark: SparkSession, data_dir: str, before: date = date(2022, 3, 1)) -> DataFrame:
     """Three apps for each contract to try, learned from the viewing before a day."""
     return recommend_apps(read_archive(spark, data_dir).where(F.col("log_date") < before))

@@ -161,11 +161,7 @@ def _meet(visitors: DataFrame, hosts: DataFrame, place: str) -> GroupedData:
 
 
 def nearest_neighbours(
-    points: DataFrame,
-    dimensions: int,
-    k: int = 5,
-    tolerance: float = 0.01,
-    block_rows: int = 2_048,
+    points: DataFrame, dimensions: int, k: int = 5, tolerance: float = 0.01, block_rows: int = 2_048
 ) -> DataFrame:
     """The k best other points for each row of id (unique text) and vector: place, neighbour and similarity.
 

@@ -10,7 +10,7 @@ from viewtally.operators.profiles import contract_totals, merge_profiles, profil
 from viewtally.sinks.batch_table import KeyedTable
 from viewtally.sources.tables import read_archive, read_table
 from viewtally.taxonomy import STANDARD
-from viewtally.workspace import materialize, output_folder, write_table
+from viewtally.workspace import materialize, output_folder, write_table, self_contained
 
 
 def distinct_rows(stored: DataFrame) -> DataFrame:
@@ -60,6 +60,7 @@ def stored_run_repair(spark: SparkSession, data_dir: str, path: str | None = Non
     return write_table(repaired, path or output_folder(spark, "repaired-profiles"))
 
 
+@self_contained
 def profile_table_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Start a profile table from the store and add the archive one month of deliveries at a time.
 

@@ -12,7 +12,7 @@ from viewtally.operators.profiles import build_profiles, with_contract
 from viewtally.operators.skew import with_group_totals
 from viewtally.plans.archive import latest_versions
 from viewtally.sources.tables import read_archive
-from viewtally.workspace import materialize
+from viewtally.workspace import materialize, self_contained
 
 
 def spelling_variants(records: DataFrame) -> DataFrame:
@@ -49,6 +49,7 @@ def cleaned(records: DataFrame) -> DataFrame:
     return tidied.where(is_real_contract(F.col("contract")))
 
 
+@self_contained
 def contract_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The padded, lower-cased or full-width spellings that split one contract into several profiles."""
     return spelling_variants(read_archive(spark, data_dir))

@@ -13,7 +13,7 @@ from viewtally.operators.profiles import contract_totals
 from viewtally.operators.ranking import ceiling_quotient, value_distribution
 from viewtally.sources.tables import read_archive, read_table
 from viewtally.taxonomy import STANDARD
-from viewtally.workspace import output_folder
+from viewtally.workspace import output_folder, self_contained
 
 _QUANTILES = 10
 
@@ -66,6 +66,7 @@ def weekly_drift(records: DataFrame, baseline: Baseline) -> DataFrame:
     )
 
 
+@self_contained
 def weekly_profile_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Save the stored runs' distribution of each measure, and compare every archived week with it."""
     model_dir = model_dir or output_folder(spark, "drift")

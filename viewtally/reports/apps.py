@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from viewtally.operators.skew import lookup
 from viewtally.sources.tables import read_archive
-from viewtally.workspace import Scratch, materialize
+from viewtally.workspace import Scratch, materialize, self_contained
 
 # A contract's apps are handled in tiles of about this many, however many it has.
 _APPS_PER_TILE = 64
@@ -122,11 +122,13 @@ def bundle_rules(
     )
 
 
+@self_contained
 def app_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the audiences of any two apps overlap."""
     return audience_overlap(read_archive(spark, data_dir))
 
 
+@self_contained
 def app_bundle_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sets of apps make it likely that a contract uses one more."""
     return bundle_rules(read_archive(spark, data_dir))

@@ -13,6 +13,7 @@ from viewtally.operators.profiles import sums_of, with_contract
 from viewtally.operators.ranking import ceiling_quotient, value_distribution
 from viewtally.operators.steps import with_category
 from viewtally.sources.tables import read_archive
+from viewtally.workspace import self_contained
 
 
 def category_trend(records: DataFrame) -> DataFrame:
@@ -122,6 +123,7 @@ def top_contracts_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return heaviest_viewers(read_archive(spark, data_dir))
 
 
+@self_contained
 def viewing_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each category's viewing rests on a few heavy contracts."""
     return concentration(read_archive(spark, data_dir))

@@ -12,7 +12,7 @@ from viewtally.operators.calendar import active_days, activity_bits, fill_missin
 from viewtally.operators.profiles import with_contract
 from viewtally.operators.ranking import ceiling_quotient, value_at, value_distribution
 from viewtally.sources.tables import read_archive, read_table
-from viewtally.workspace import materialize
+from viewtally.workspace import materialize, self_contained
 
 _ACTIVE_WINDOWS = (1, 7, 28)
 _STAGE_PERIOD_DAYS = 28
@@ -171,6 +171,7 @@ def contract_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle(read_archive(spark, data_dir), read_table(spark, data_dir, "stored_profiles"))
 
 
+@self_contained
 def engagement_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contract's scores from 1 to 5 for recency, frequency and viewing time."""
     return engagement_scores(read_archive(spark, data_dir))

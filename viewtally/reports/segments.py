@@ -10,6 +10,7 @@ from viewtally.operators.profiles import build_profiles, contract_totals
 from viewtally.operators.ranking import ceiling_quotient, exact_median, running_totals, value_distribution
 from viewtally.sources.tables import read_archive
 from viewtally.taxonomy import STANDARD
+from viewtally.workspace import self_contained
 
 ALL = "ALL"
 SHARE_COLUMNS = [f"{column}_share" for column in STANDARD.columns]
@@ -69,6 +70,7 @@ def stratified_sample(profiles: DataFrame, one_in: int = 20, seed: int = 0) -> D
     )
 
 
+@self_contained
 def profile_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments that the two profile labels form, with subtotals."""
     return segment_cube(build_profiles(read_archive(spark, data_dir)))

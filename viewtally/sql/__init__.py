@@ -24,5 +24,5 @@ def expand(statement: str) -> str:
 
 def expected_sql(job: Callable) -> str | None:
     """The statement that gives the same rows as a job, if there is one."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    path = Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{job.__name__}.sql")
     return expand(path.read_text(encoding="utf-8")) if path.exists() else None

@@ -7,8 +7,10 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from viewtally import storage
 
 _SETTINGS_LOCK = threading.RLock()
+_JOB_SCRATCH: ContextVar[Scratch | None] = ContextVar("job_scratch", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -51,7 +54,9 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute rows once into a table that lasts as long as the application."""
+    """Compute rows once into a table that lasts as long as the application, or as a ``self_contained`` job."""
+    if scratch := _JOB_SCRATCH.get():
+        return write_table(rows, scratch.path(uuid.uuid4().hex), partition_by)
     folder = storage.TemporaryFolder(rows.sparkSession, shared_root(rows.sparkSession))
     folder.remove_at_exit()
     return write_table(rows, storage.join(folder.path, "rows"), partition_by)
@@ -83,6 +88,22 @@ class Scratch:
         return table, seen.get["rows"]
 
 
+def self_contained(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job save its result and remove all the tables that it materialized on the way."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with Scratch(spark) as scratch:
+            outer = _JOB_SCRATCH.set(scratch)
+            try:
+                result = job(spark, *arguments, **options)
+            finally:
+                _JOB_SCRATCH.reset(outer)
+            return materialize(result)
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for the actions of one ``with`` block."""
@@ -95,7 +116,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for one short ``with`` block and then put the caller's back; one thread at a time."""
+    """Apply settings for one ``with`` block and then put the caller's back; one thread at a time."""
     with _SETTINGS_LOCK:
         before = {key: spark.conf.get(key, None) for key in settings}
         for key, value in settings.items():
