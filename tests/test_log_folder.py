@@ -92,7 +92,7 @@ def test_any_number_of_files_is_one_scan_that_parses_each_line_once(folder, meth
 def test_only_a_single_strict_object_with_a_source_object_is_a_record(spark):
     lines = spark.createDataFrame([("f", line) for line in BROKEN_LINES], "file_name string, line_text string")
     verdicts = [row.defect for row in typed_lines(lines).collect()]
-    assert verdicts == ["malformed"] * 10 + ["no_source"] * 5 + ["no_contract"] * 2 + [None] * 2
+    assert verdicts == ["malformed"] * 15 + ["no_source"] * 5 + ["no_contract"] * 2 + [None] * 2
 
 
 def test_durations_are_read_from_numbers_and_quoted_numbers_only(spark):
