@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import bag, frame, odd_rows, prose, words_of
 from tests.support import assert_same_rows
 from viewtally.llm import scoring
+from viewtally.llm.mixing import CodeLengths
+from viewtally.sources.tables import read_table
 
 
 def tokens(text):
@@ -41,6 +43,21 @@ def test_predictions_add_up_to_one(model):
         assert np.sum(2 ** -model.bits((context << 8) + np.arange(256))) == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize("memo_bits", [1, 6, 16])
+def test_remembered_code_lengths_are_those_of_the_model(model, memo_bits):
+    chance, remembered = np.random.default_rng(0), CodeLengths(model, memo_bits)
+    grams = np.append(chance.integers(0, 1 << 48, 300), 0)
+    for size in (500, 0, 1, 500):
+        asked = chance.choice(grams, size)
+        assert remembered.of(asked) == pytest.approx(model.bits(asked))
+
+
+def test_held_out_documents_are_likelier_than_under_the_unigram_model(spark, large_sample_dir):
+    scored = scoring.score_corpus(read_table(spark, large_sample_dir, "documents"), F.expr("doc_id % 7 = 0"))
+    mixed, unigram = scored.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert mixed > unigram
+
+
 def test_held_out_prose_compresses_far_better_than_noise(spark, model):
     text = prose(1000, 400)
     respelt = "  " + text.replace("b", "B").replace(" ", "\t\n")

@@ -1,9 +1,10 @@
 """Logistic context mixing (Mahoney, 2005) over arrays of n-grams.
 
 An n-gram is a byte with the bytes before it, packed into one number with the newest byte lowest.
-Each of its eight bits is predicted by one hashed table of counts per context length. The
-predictions are added as log odds, with the weights that a gate picks by how much the longest
-contexts have seen. A last table refines the result by the bits of the byte so far.
+Each of its eight bits is predicted once per context length, from hashed counts. All lengths share
+one table, as short contexts are few and leave the room to the long ones. The predictions are added
+as log odds, with the weights that a gate picks by how much the longest contexts have seen. A last
+table refines the result by the bits of the byte so far.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ORDER = 4
-INPUTS = ORDER + 2
+# Contexts are one to this many bytes long. The mixer gets a prediction from each, and a constant.
+ORDER = 5
+INPUTS = ORDER + 1
 
 # A context needs these many sightings for each further level of confidence.
 _CONFIDENCE = np.searchsorted([1, 2, 4, 16, 128], np.arange(129), "right").astype(np.int16)
@@ -28,6 +30,10 @@ _PRIOR_PRECISION = 4.0
 _SHIFTS = np.arange(7, -1, -1)
 
 
+def _hashed(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).view(np.int64)
+
+
 def bits_and_nodes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For the eight bits of each n-gram's byte: the bit, and the bits before it behind a leading one."""
     marked = ((grams & 0xFF) | 0x100)[:, None]
@@ -35,12 +41,12 @@ def bits_and_nodes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slots(grams: np.ndarray, nodes: np.ndarray, table_bits: int) -> np.ndarray:
-    """For each context length and bit, the place of its counts in the tables, which lie one after the other."""
-    found = np.empty((ORDER + 1, len(nodes)), np.int64)
-    for order, row in enumerate(found):
-        context = ((grams >> 8) & ((1 << 8 * order) - 1)).view(np.uint64)
-        home = (context * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - table_bits)).view(np.int64)
-        np.bitwise_xor(np.repeat(home + (order << table_bits), 8), nodes, out=row)
+    """For each context length and bit, the place of its counts in the table."""
+    found = np.empty((ORDER, len(nodes)), np.int64)
+    for order, row in enumerate(found, start=1):
+        # A leading one tells a short context from a longer one that begins with zeros.
+        context = (grams >> 8) & ((1 << 8 * order) - 1) | (1 << 8 * order)
+        np.bitwise_xor(np.repeat(_hashed(context, table_bits), 8), nodes, out=row)
     return found
 
 
@@ -62,7 +68,7 @@ def _cells(nodes: np.ndarray, odds: np.ndarray) -> np.ndarray:
 
 
 def _first_weights() -> np.ndarray:
-    return np.tile([1 / (ORDER + 1)] * (ORDER + 1) + [0.0], (GATES, 1))
+    return np.tile([1 / ORDER] * ORDER + [0.0], (GATES, 1))
 
 
 def _prior_precision() -> np.ndarray:
@@ -80,7 +86,7 @@ class Learner:
     def learn(self, grams: np.ndarray, occurrences: np.ndarray) -> None:
         bits, nodes = bits_and_nodes(grams)
         counts = self._counts.take(slots(grams, nodes, self._table_bits), axis=0)
-        # The tables have counted these very bits. Taking each out again shows them as new text would.
+        # The table has counted these very bits. Taking each out again shows them as new text would.
         counts[..., 0] -= 1 - bits
         counts[..., 1] -= bits
         inputs, gates = _inputs(counts.clip(0))
@@ -138,3 +144,21 @@ class Mixer:
             surprise = np.log1p(np.exp(np.where(bits, -odds, odds)))
             lengths[at : at + 2048] = surprise.reshape(-1, 8).sum(axis=1, dtype=np.float64) / np.log(2)
         return lengths
+
+
+class CodeLengths:
+    """A model's code lengths, with the latest n-gram of each of 2 ** ``memo_bits`` hashes remembered."""
+
+    def __init__(self, model: Mixer, memo_bits: int = 21):
+        self._model, self._memo_bits = model, memo_bits
+        self._grams, self._lengths = np.full(1 << memo_bits, -1), np.zeros(1 << memo_bits)
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        places = _hashed(grams, self._memo_bits)
+        lengths, missed = self._lengths.take(places), np.flatnonzero(self._grams.take(places) != grams)
+        new, copies = np.unique(grams[missed], return_inverse=True)
+        computed = self._model.bits(new)
+        lengths[missed] = computed[copies]
+        places, chosen = np.unique(_hashed(new, self._memo_bits), return_index=True)
+        self._grams[places], self._lengths[places] = new[chosen], computed[chosen]
+        return lengths

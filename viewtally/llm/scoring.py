@@ -2,7 +2,7 @@
 
 The model reads a text as its lower-cased words, each followed by a space, and then an end mark.
 What it predicts for a byte depends only on the n-gram that the byte ends, so Spark first counts
-the n-grams of all training texts. The hashed tables are sums over that count table. Learners then
+the n-grams of all training texts. The hashed counts are sums over that count table. Learners then
 run online over its shards, side by side, and are averaged. Scoring changes nothing in the model,
 so a document's score does not depend on which others share its task.
 """
@@ -18,12 +18,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.llm.arrays import flat_bytes, offsets_of, slices, sums_between
-from viewtally.llm.documents import KEY, SLICE_BYTES, arrow_schema, batch_of, keyed_texts, map_slices, per_worker, texts
-from viewtally.llm.mixing import EVIDENCE_SIZES, ORDER, Learner, Mixer, bits_and_nodes, slots
+from viewtally.llm.documents import (
+    KEY,
+    SLICE_BYTES,
+    arrow_schema,
+    batch_of,
+    keyed_texts,
+    map_slices,
+    map_texts,
+    per_worker,
+    texts,
+)
+from viewtally.llm.mixing import EVIDENCE_SIZES, ORDER, CodeLengths, Learner, Mixer, bits_and_nodes, slots
 from viewtally.llm.word_counts import HEAD_WORDS, count_words, unigram_scores
 from viewtally.workspace import Scratch, materialize
 
-TABLE_BITS = 20
+TABLE_BITS = 22
 
 _END = 0x0A
 _SLICE_BYTES = 1 << 22
@@ -50,26 +60,21 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return grams
 
 
-def _grams_of(part: pa.RecordBatch) -> tuple[pa.ChunkedArray, list[np.ndarray]]:
-    """The n-grams of a batch, a slice in each chunk, and the offsets of the texts in each chunk."""
-    read = [_model_bytes(rows["text"]) for rows in slices(part, "text", SLICE_BYTES)]
-    return pa.chunked_array([_grams(data, offsets) for data, offsets in read]), [offsets for _, offsets in read]
-
-
 def count_grams(training: DataFrame) -> DataFrame:
     """The ``count`` of each ``gram`` in a ``text`` column."""
 
     def count(part: pa.RecordBatch) -> list:
-        return pc.value_counts(_grams_of(part)[0]).flatten()
+        grams = [_grams(*_model_bytes(rows["text"])) for rows in slices(part, "text", SLICE_BYTES)]
+        return pc.value_counts(pa.chunked_array(grams)).flatten()
 
     counted = map_slices(training.select("text"), count, "gram long, count long", size=_SLICE_BYTES)
     return counted.groupBy("gram").agg(F.sum("count").alias("count"))
 
 
 def _hashed_counts(grams: DataFrame, distinct: int, table_bits: int) -> np.ndarray:
-    """The zeros and ones that each slot of the tables has seen. Tasks add up pages of slots, and Spark the pages."""
+    """The zeros and ones that each slot of the table has seen. Tasks add up pages of slots, and Spark the pages."""
     columns, page = "page int, counts binary", 1 << 9
-    size, schema = 2 * (ORDER + 1) << table_bits, arrow_schema(columns)
+    size, schema = 2 << table_bits, arrow_schema(columns)
 
     def pages_of(numbers: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         return batch_of(schema, [numbers, [row.tobytes() for row in counts]])
@@ -93,7 +98,7 @@ def _hashed_counts(grams: DataFrame, distinct: int, table_bits: int) -> np.ndarr
                 totals[number] = totals.get(number, 0) + np.frombuffer(counts)
         yield pages_of(list(totals), [total.astype(np.float32) for total in totals.values()])
 
-    # Every task fills a whole set of tables, which only pays for many n-grams.
+    # Every task fills a whole table, which only pays for many n-grams.
     filled = grams.repartition(distinct // (4 * _SHARD_GRAMS) + 2).mapInArrow(fill, columns)
     summed = filled.repartition("page").mapInArrow(add, columns).toArrow()
     counts = np.zeros((size // page, page), np.float32)
@@ -103,12 +108,12 @@ def _hashed_counts(grams: DataFrame, distinct: int, table_bits: int) -> np.ndarr
 
 
 def train(training: DataFrame, table_bits: int = TABLE_BITS) -> Mixer:
-    """The model of all texts of a table, with 2 ** ``table_bits`` slots of 8 bytes per context length.
+    """The model of all texts of a table, with 2 ** ``table_bits`` slots of 8 bytes.
 
     Repeated rows count each time. With no rows, every bit has even odds.
     """
-    if not 8 <= table_bits <= 24:
-        raise ValueError("table_bits must be between 8 and 24")
+    if not 8 <= table_bits <= 26:
+        raise ValueError("table_bits must be between 8 and 26")
     with Scratch(training.sparkSession) as scratch:
         grams, distinct = scratch.save_counting(count_grams(texts(training)))
         counts = _hashed_counts(grams, distinct, table_bits)
@@ -133,17 +138,14 @@ def score(docs: DataFrame, model: Mixer) -> DataFrame:
 
     A null, empty or blank text is just the end mark. Texts are not shuffled.
     """
-    shared = per_worker(docs.sparkSession, Mixer, model.counts, model.table_bits, model.weights, model.refinements)
+    parts = model.counts, model.table_bits, model.weights, model.refinements
+    code_lengths = per_worker(docs.sparkSession, lambda *parts: CodeLengths(Mixer(*parts)), *parts)
 
-    def measure(part: pa.RecordBatch) -> list:
-        grams, offsets = _grams_of(part)
-        chunks = pc.dictionary_encode(grams).chunks
-        lengths = shared().bits(chunks[-1].dictionary.to_numpy())
-        bits = [sums_between(lengths[chunk.indices.to_numpy()], own, np.float64) for chunk, own in zip(chunks, offsets)]
-        return [*part.drop_columns("text").columns, np.concatenate([*map(np.diff, offsets)]), np.concatenate(bits)]
+    def measure(texts: pa.Array) -> list:
+        data, offsets = _model_bytes(texts)
+        return [np.diff(offsets), sums_between(code_lengths().of(_grams(data, offsets)), offsets, np.float64)]
 
-    columns = "doc_id long, doc_key long, text_key long, model_bytes long, bits double"
-    measured = map_slices(keyed_texts(docs), measure, columns, size=_SLICE_BYTES)
+    measured = map_texts(keyed_texts(docs), measure, "model_bytes long, bits double")
     bits = F.col("bits")
     return measured.withColumns({"bits_per_byte": bits / F.col("model_bytes"), "score": -bits * math.log10(2)})
 
