@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import bag, frame, odd_rows, prose, words_of
 from tests.support import assert_same_rows
 from viewtally.llm import scoring
-from viewtally.llm.mixing import CodeLengths
+from viewtally.llm.documents import texts
+from viewtally.llm.mixing import ORDER, CodeLengths
 from viewtally.sources.tables import read_table
 
 
@@ -38,6 +39,15 @@ def test_unigram_scores_match_plain_counting(spark, head_words):
     assert scored.where("NOT (score < 0 AND score > -1e9)").isEmpty()
 
 
+@pytest.mark.parametrize("held_grams", [1, 10**6])
+def test_gram_counts_match_plain_counting(spark, held_grams):
+    expected = Counter()
+    for _, text, _ in odd_rows():
+        read = b"".join(word.lower() + b" " for word in words_of(text)) + b"\n"
+        expected.update(int.from_bytes(read[max(at - ORDER, 0) : at + 1]) for at in range(len(read)))
+    assert dict(scoring.count_grams(texts(frame(spark, odd_rows())), held_grams).collect()) == expected
+
+
 def test_predictions_add_up_to_one(model):
     for context in (0, int.from_bytes(b"tuns"), int.from_bytes(b"#?!\xff")):
         assert np.sum(2 ** -model.bits((context << 8) + np.arange(256))) == pytest.approx(1, abs=1e-4)

@@ -149,9 +149,9 @@ class Mixer:
 class CodeLengths:
     """A model's code lengths, with the latest n-gram of each of 2 ** ``memo_bits`` hashes remembered."""
 
-    def __init__(self, model: Mixer, memo_bits: int = 21):
+    def __init__(self, model: Mixer, memo_bits: int = 22):
         self._model, self._memo_bits = model, memo_bits
-        self._grams, self._lengths = np.full(1 << memo_bits, -1), np.zeros(1 << memo_bits)
+        self._grams, self._lengths = np.full(1 << memo_bits, -1), np.zeros(1 << memo_bits, np.float32)
 
     def of(self, grams: np.ndarray) -> np.ndarray:
         places = _hashed(grams, self._memo_bits)

@@ -10,6 +10,7 @@ so a document's score does not depend on which others share its task.
 from __future__ import annotations
 
 import math
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from viewtally.llm.documents import (
     arrow_schema,
     batch_of,
     keyed_texts,
-    map_slices,
+    map_batches,
     map_texts,
     per_worker,
     texts,
@@ -60,15 +61,30 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return grams
 
 
-def count_grams(training: DataFrame) -> DataFrame:
-    """The ``count`` of each ``gram`` in a ``text`` column."""
+def _added(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of tallies, each of them sorted n-grams and their counts."""
+    grams, counts = map(np.concatenate, zip(*tallies))
+    order = np.argsort(grams, kind="stable")
+    firsts = np.flatnonzero(np.diff(grams[order], prepend=-1))
+    return grams[order[firsts]], np.add.reduceat(counts[order], firsts)
 
-    def count(part: pa.RecordBatch) -> list:
-        grams = [_grams(*_model_bytes(rows["text"])) for rows in slices(part, "text", SLICE_BYTES)]
-        return pc.value_counts(pa.chunked_array(grams)).flatten()
 
-    counted = map_slices(training.select("text"), count, "gram long, count long", size=_SLICE_BYTES)
-    return counted.groupBy("gram").agg(F.sum("count").alias("count"))
+def count_grams(training: DataFrame, held_grams: int = 1 << 20) -> DataFrame:
+    """The ``count`` of each ``gram`` in a ``text`` column. A task hands on its tally when it exceeds ``held_grams``."""
+    columns = "gram long, count long"
+    schema = arrow_schema(columns)
+
+    def count(batches):
+        held = empty = np.empty(0, np.int64), np.empty(0, np.int64)
+        for part in chain.from_iterable(slices(batch, "text", _SLICE_BYTES) for batch in batches):
+            grams = np.concatenate([_grams(*_model_bytes(rows["text"])) for rows in slices(part, "text", SLICE_BYTES)])
+            held = _added(held, np.unique(grams, return_counts=True))
+            if len(held[0]) > held_grams:
+                yield batch_of(schema, held)
+                held = empty
+        yield batch_of(schema, held)
+
+    return map_batches(training.select("text"), count, columns).groupBy("gram").agg(F.sum("count").alias("count"))
 
 
 def _hashed_counts(grams: DataFrame, distinct: int, table_bits: int) -> np.ndarray:
