@@ -11,8 +11,10 @@ from tests.llm.corpus import bag, frame, odd_rows, prose, words_of
 from tests.support import assert_same_rows
 from viewtally.llm import scoring
 from viewtally.llm.documents import texts
-from viewtally.llm.mixing import ORDER, CodeLengths
+from viewtally.llm.mixing import ORDER, UNITS_PER_BIT, CodeLengths
+from viewtally.llm.word_counts import most_frequent
 from viewtally.sources.tables import read_table
+from viewtally.workspace import Scratch
 
 
 def tokens(text):
@@ -21,7 +23,7 @@ def tokens(text):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return scoring.train(frame(spark, [(n, prose(n, 300)) for n in range(200)]), table_bits=16)
+    return scoring.train(frame(spark, [(n, prose(n, 300)) for n in range(200)]), shard_grams=2000)
 
 
 @pytest.mark.parametrize("head_words", [0, 50, 10**6])
@@ -34,7 +36,7 @@ def test_unigram_scores_match_plain_counting(spark, head_words):
         own = [counts[token] for token in tokens(row[1])]
         score = sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in own)
         expected.append((row[0], is_held, len(own), sum(map(bool, own)), total, score))
-    scored = scoring.score_corpus(frame(spark, rows), F.expr("doc_id > 0 AND doc_id % 3 = 0"), 12, head_words)
+    scored = scoring.score_corpus(frame(spark, rows), F.expr("doc_id > 0 AND doc_id % 3 = 0"), 5000, head_words)
     assert_same_rows(scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score"), expected)
     assert scored.where("NOT (score < 0 AND score > -1e9)").isEmpty()
 
@@ -48,18 +50,39 @@ def test_gram_counts_match_plain_counting(spark, held_grams):
     assert dict(scoring.count_grams(texts(frame(spark, odd_rows())), held_grams).collect()) == expected
 
 
-def test_predictions_add_up_to_one(model):
-    for context in (0, int.from_bytes(b"tuns"), int.from_bytes(b"#?!\xff")):
-        assert np.sum(2 ** -model.bits((context << 8) + np.arange(256))) == pytest.approx(1, abs=1e-4)
+@pytest.mark.parametrize("task_grams", [20, 10**6])
+def test_predictions_add_up_to_one(spark, model, monkeypatch, task_grams):
+    monkeypatch.setattr(scoring, "SHARD_GRAMS", task_grams)
+    contexts = (0, int.from_bytes(b"tuns"), int.from_bytes(b"#?!\xff"))
+    wanted = spark.createDataFrame([((c << 8) + byte,) for c in contexts for byte in range(256)], "gram long")
+    with Scratch(spark) as scratch:
+        lengths = scoring.code_lengths(wanted, model, scratch).groupBy(F.shiftright("gram", 8))
+        totals = dict(lengths.agg(F.sum(2 ** -(F.col("length") / UNITS_PER_BIT))).collect())
+    assert totals == pytest.approx(dict.fromkeys(contexts, 1), abs=1e-4)
 
 
-@pytest.mark.parametrize("memo_bits", [1, 6, 16])
-def test_remembered_code_lengths_are_those_of_the_model(model, memo_bits):
-    chance, remembered = np.random.default_rng(0), CodeLengths(model, memo_bits)
-    grams = np.append(chance.integers(0, 1 << 48, 300), 0)
-    for size in (500, 0, 1, 500):
-        asked = chance.choice(grams, size)
-        assert remembered.of(asked) == pytest.approx(model.bits(asked))
+@pytest.mark.parametrize("size", [0, 1, 2, 256, 300])
+def test_code_lengths_are_looked_up_exactly(size):
+    chance = np.random.default_rng(0)
+    grams, lengths = np.append(0, chance.integers(1, 1 << 48, 400)), np.arange(size, dtype=np.int32)
+    assert CodeLengths(grams[:size], lengths).of(grams).tolist() == [*lengths, *[-1] * (len(grams) - size)]
+
+
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model):
+    docs = frame(spark, [*odd_rows(), (1, prose(1, 300))])
+    nothing, some, everything = (bag(scoring.score(docs, model, head_grams)) for head_grams in (0, 500, 10**6))
+    assert nothing == some == everything and len(nothing) == len(odd_rows()) + 1
+
+
+def test_the_model_grows_with_the_corpus(spark, model):
+    smaller = scoring.train(frame(spark, [(n, prose(n, 300)) for n in range(3)]), shard_grams=2000)
+    assert smaller.grams.count() < model.grams.count() / 2 and smaller.shards < model.shards
+
+
+@pytest.mark.parametrize("limit, expected", [(0, []), (3, [2**50, 2**40]), (4, [2**50, 2**40, 2**30, 2**30])])
+def test_the_head_keeps_its_limit_however_large_the_counts_are(spark, limit, expected):
+    counted = spark.createDataFrame([(2**50,), (2**40,), (2**30,), (2**30,), (1,)], "count long")
+    assert sorted((count for (count,) in most_frequent(counted, limit).collect()), reverse=True) == expected
 
 
 def test_held_out_documents_are_likelier_than_under_the_unigram_model(spark, large_sample_dir):
@@ -82,12 +105,12 @@ def test_held_out_prose_compresses_far_better_than_noise(spark, model):
 def test_held_out_texts_and_partitioning_do_not_shape_the_model(spark):
     rows = [(n, prose(n, 80)) for n in range(30)]
     first, second = (
-        scoring.score_corpus(frame(spark, [*rows, (99, extra)], parts), F.col("doc_id") == 99, 12).where("doc_id < 99")
+        scoring.score_corpus(frame(spark, [*rows, (99, extra)], parts), F.col("doc_id") == 99, 999).where("doc_id < 99")
         for extra, parts in ((prose(0, 80), 1), ("other words", 5))
     )
     assert_same_rows(first, second)
 
 
 def test_without_training_texts_every_byte_costs_eight_bits(spark):
-    scored = scoring.score_corpus(frame(spark, [(1, "two words")]), F.lit(True), 12)
+    scored = scoring.score_corpus(frame(spark, [(1, "two words")]), F.lit(True))
     assert bag(scored.select("n_known", "base_score", F.round("bits_per_byte", 4))) == [(0, 0.0, 8.0)]

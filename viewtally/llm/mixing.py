@@ -1,10 +1,9 @@
 """Logistic context mixing (Mahoney, 2005) over arrays of n-grams.
 
 An n-gram is a byte with the bytes before it, packed into one number with the newest byte lowest.
-Each of its eight bits is predicted once per context length, from hashed counts. All lengths share
-one table, as short contexts are few and leave the room to the long ones. The predictions are added
-as log odds, with the weights that a gate picks by how much the longest contexts have seen. A last
-table refines the result by the bits of the byte so far.
+Each of its eight bits is predicted once per context length, from hashed counts. The predictions
+are added as log odds, with the weights that a gate picks by how much the longest contexts have
+seen. A last table refines the result by the bits of the byte so far.
 """
 
 from __future__ import annotations
@@ -17,6 +16,12 @@ import numpy as np
 ORDER = 5
 INPUTS = ORDER + 1
 
+# The alphabet limits how many short contexts there are. The number of long ones grows with the corpus.
+SHORT_ORDERS, LONG_ORDERS = range(1, 3), range(3, ORDER + 1)
+
+# Code lengths are whole multiples of 1 / UNITS_PER_BIT, so that their sum is the same in any order.
+UNITS_PER_BIT = 1 << 20
+
 # A context needs these many sightings for each further level of confidence.
 _CONFIDENCE = np.searchsorted([1, 2, 4, 16, 128], np.arange(129), "right").astype(np.int16)
 _LEVELS = int(_CONFIDENCE[-1]) + 1
@@ -27,6 +32,7 @@ _STEPS = 2 * _LIMIT + 1
 CELLS = 256 * _STEPS
 
 _PRIOR_PRECISION = 4.0
+_BATCH_GRAMS = 1 << 11
 _SHIFTS = np.arange(7, -1, -1)
 
 
@@ -34,22 +40,45 @@ def _hashed(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).view(np.int64)
 
 
-def bits_and_nodes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _bits_and_nodes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For the eight bits of each n-gram's byte: the bit, and the bits before it behind a leading one."""
     marked = ((grams & 0xFF) | 0x100)[:, None]
     return ((marked >> _SHIFTS) & 1).ravel(), (marked >> (_SHIFTS + 1)).ravel()
 
 
-def slots(grams: np.ndarray, nodes: np.ndarray, table_bits: int) -> np.ndarray:
+def _slots(grams: np.ndarray, nodes: np.ndarray, orders: range, table: np.ndarray) -> np.ndarray:
     """For each context length and bit, the place of its counts in the table."""
-    found = np.empty((ORDER, len(nodes)), np.int64)
-    for order, row in enumerate(found, start=1):
+    found = np.empty((len(orders), len(nodes)), np.int64)
+    for order, row in zip(orders, found):
         # A leading one tells a short context from a longer one that begins with zeros.
         context = (grams >> 8) & ((1 << 8 * order) - 1) | (1 << 8 * order)
-        np.bitwise_xor(np.repeat(_hashed(context, table_bits), 8), nodes, out=row)
+        np.bitwise_xor(np.repeat(_hashed(context, len(table).bit_length() - 1), 8), nodes, out=row)
     return found
 
 
+def count_bits(grams: np.ndarray, occurrences: np.ndarray, orders: range, slots: int) -> np.ndarray:
+    """The zeros and ones that followed the contexts of some lengths, hashed into at least ``slots`` slots."""
+    table = np.zeros((1 << max(slots - 1, 0xFF).bit_length(), 2))
+    for at in range(0, len(grams), _BATCH_GRAMS):
+        part, times = grams[at : at + _BATCH_GRAMS], occurrences[at : at + _BATCH_GRAMS].astype(np.float64).repeat(8)
+        bits, nodes = _bits_and_nodes(part)
+        for places in _slots(part, nodes, orders, table):
+            np.add.at(table.reshape(-1), 2 * places + bits, times)
+    return table.astype(np.float32)
+
+
+@dataclass(frozen=True)
+class Predictors:
+    """The counts of all short contexts, and those of the long contexts of one shard."""
+
+    short: np.ndarray
+    long: np.ndarray
+
+    def seen(self, grams: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        tables = (self.short, SHORT_ORDERS), (self.long, LONG_ORDERS)
+        return np.concatenate([table.take(_slots(grams, nodes, orders, table), axis=0) for table, orders in tables])
+
+
 def _inputs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each predictor's log odds and a constant, and the gate, from counts of zeros and ones."""
     zeros, ones = counts[..., 0], counts[..., 1]
@@ -78,14 +107,18 @@ def _prior_precision() -> np.ndarray:
 class Learner:
     """Learns the mixer and the refinement online: it predicts a batch, then takes one Newton step on it."""
 
-    def __init__(self, counts: np.ndarray, table_bits: int):
-        self._counts, self._table_bits = counts, table_bits
+    def __init__(self, predictors: Predictors):
+        self._predictors = predictors
         self._weights, self._precision = _first_weights(), _prior_precision()
         self._errors, self._curvatures = np.zeros(CELLS), np.zeros(CELLS)
 
     def learn(self, grams: np.ndarray, occurrences: np.ndarray) -> None:
-        bits, nodes = bits_and_nodes(grams)
-        counts = self._counts.take(slots(grams, nodes, self._table_bits), axis=0)
+        for at in range(0, len(grams), _BATCH_GRAMS):
+            self._step(grams[at : at + _BATCH_GRAMS], occurrences[at : at + _BATCH_GRAMS])
+
+    def _step(self, grams: np.ndarray, occurrences: np.ndarray) -> None:
+        bits, nodes = _bits_and_nodes(grams)
+        counts = self._predictors.seen(grams, nodes)
         # The table has counted these very bits. Taking each out again shows them as new text would.
         counts[..., 0] -= 1 - bits
         counts[..., 1] -= bits
@@ -117,48 +150,50 @@ EVIDENCE_SIZES = (GATES * INPUTS * INPUTS, GATES * INPUTS, CELLS, CELLS)
 
 @dataclass(frozen=True)
 class Mixer:
-    """A trained model. Its size depends on ``table_bits`` alone."""
+    """The learnt weights of each gate, and the refinement of each cell."""
 
-    counts: np.ndarray
-    table_bits: int
     weights: np.ndarray
     refinements: np.ndarray
 
     @classmethod
-    def from_evidence(cls, counts: np.ndarray, table_bits: int, evidence: np.ndarray) -> Mixer:
+    def from_evidence(cls, evidence: np.ndarray) -> Mixer:
         """Average the learners' weights by their precision, and correct each cell by one Newton step."""
         gained, pull, errors, curvatures = np.split(evidence, np.cumsum(EVIDENCE_SIZES)[:-1])
         precision = _prior_precision() + gained.reshape(GATES, INPUTS, INPUTS)
         weights = _first_weights() + np.linalg.solve(precision, pull.reshape(GATES, INPUTS, 1))[..., 0]
         refinements = errors / (curvatures + np.abs(errors) / 2 + _PRIOR_PRECISION)
-        return cls(counts, table_bits, weights, refinements.astype(np.float32))
+        return cls(weights, refinements.astype(np.float32))
 
-    def bits(self, grams: np.ndarray) -> np.ndarray:
+    def lengths(self, predictors: Predictors, grams: np.ndarray) -> np.ndarray:
         """The code length of each n-gram's byte."""
-        lengths = np.empty(len(grams))
-        for at in range(0, len(grams), 2048):
-            part = grams[at : at + 2048]
-            bits, nodes = bits_and_nodes(part)
-            odds = _mix(*_inputs(self.counts.take(slots(part, nodes, self.table_bits), axis=0)), self.weights)
+        surprises = np.empty(len(grams))
+        for at in range(0, len(grams), _BATCH_GRAMS):
+            part = grams[at : at + _BATCH_GRAMS]
+            bits, nodes = _bits_and_nodes(part)
+            odds = _mix(*_inputs(predictors.seen(part, nodes)), self.weights)
             odds += self.refinements[_cells(nodes, odds)]
             surprise = np.log1p(np.exp(np.where(bits, -odds, odds)))
-            lengths[at : at + 2048] = surprise.reshape(-1, 8).sum(axis=1, dtype=np.float64) / np.log(2)
-        return lengths
+            surprises[at : at + _BATCH_GRAMS] = surprise.reshape(-1, 8).sum(axis=1, dtype=np.float64)
+        return np.rint(surprises * (UNITS_PER_BIT / np.log(2))).astype(np.int32)
 
 
 class CodeLengths:
-    """A model's code lengths, with the latest n-gram of each of 2 ** ``memo_bits`` hashes remembered."""
-
-    def __init__(self, model: Mixer, memo_bits: int = 22):
-        self._model, self._memo_bits = model, memo_bits
-        self._grams, self._lengths = np.full(1 << memo_bits, -1), np.zeros(1 << memo_bits, np.float32)
+    """Looks up code lengths by hash. N-grams whose slot went to an earlier one are found by binary search."""
+
+    def __init__(self, grams: np.ndarray, lengths: np.ndarray):
+        self._bits = max(len(grams) - 1, 1).bit_length()
+        self._grams, self._lengths = np.full(1 << self._bits, -1), np.zeros(1 << self._bits, np.int32)
+        places, firsts = np.unique(_hashed(grams, self._bits), return_index=True)
+        self._grams[places], self._lengths[places] = grams[firsts], lengths[firsts]
+        others = np.delete(np.arange(len(grams)), firsts)
+        others = others[np.argsort(grams[others])]
+        self._other_grams = np.append(grams[others], np.iinfo(np.int64).max)
+        self._other_lengths = np.append(lengths[others], -1)
 
     def of(self, grams: np.ndarray) -> np.ndarray:
-        places = _hashed(grams, self._memo_bits)
+        """The length of each n-gram, or -1 if it is not among the given ones."""
+        places = _hashed(grams, self._bits)
         lengths, missed = self._lengths.take(places), np.flatnonzero(self._grams.take(places) != grams)
-        new, copies = np.unique(grams[missed], return_inverse=True)
-        computed = self._model.bits(new)
-        lengths[missed] = computed[copies]
-        places, chosen = np.unique(_hashed(new, self._memo_bits), return_index=True)
-        self._grams[places], self._lengths[places] = new[chosen], computed[chosen]
+        at = np.searchsorted(self._other_grams, grams[missed])
+        lengths[missed] = np.where(self._other_grams[at] == grams[missed], self._other_lengths[at], -1)
         return lengths

@@ -26,7 +26,7 @@ from viewtally.llm import (
 from viewtally.llm.documents import KEY, arrow_schema, batch_of, keyed_texts, map_batches, tokenizer_file
 from viewtally.llm.pii_spans import BASE_KINDS
 from viewtally.sources.tables import read_table
-from viewtally.workspace import output_folder
+from viewtally.workspace import output_folder, self_contained
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -128,6 +128,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "matches")
 
 
+@self_contained
 def context_mixing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under models of six sevenths of the corpus."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2

@@ -2,14 +2,22 @@
 
 The model reads a text as its lower-cased words, each followed by a space, and then an end mark.
 What it predicts for a byte depends only on the n-gram that the byte ends, so Spark first counts
-the n-grams of all training texts. The hashed counts are sums over that count table. Learners then
-run online over its shards, side by side, and are averaged. Scoring changes nothing in the model,
-so a document's score does not depend on which others share its task.
+the n-grams of all training texts. That table grows with the corpus and is never held in one place.
+
+It is cut into shards by the last three bytes of the context. A shard then has all the evidence for
+its contexts of three or more bytes, and its task hashes that into a table of a fitting size. Only
+the counts of shorter contexts are shared. Learners run online over the shards, side by side, and
+are averaged.
+
+To score, the code lengths of the most frequent n-grams are broadcast, and the other n-grams are
+sent to their shards. Both ways give the same length, and scoring changes nothing in the model, so
+a document's score does not depend on which others are scored with it.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -18,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.llm.arrays import flat_bytes, offsets_of, slices, sums_between
+from viewtally.llm.arrays import flat_bytes, list_array, offsets_of, slices, sums_between
 from viewtally.llm.documents import (
     KEY,
     SLICE_BYTES,
@@ -30,16 +38,43 @@ from viewtally.llm.documents import (
     per_worker,
     texts,
 )
-from viewtally.llm.mixing import EVIDENCE_SIZES, ORDER, CodeLengths, Learner, Mixer, bits_and_nodes, slots
-from viewtally.llm.word_counts import HEAD_WORDS, count_words, unigram_scores
+from viewtally.llm.mixing import (
+    EVIDENCE_SIZES,
+    LONG_ORDERS,
+    ORDER,
+    SHORT_ORDERS,
+    UNITS_PER_BIT,
+    CodeLengths,
+    Learner,
+    Mixer,
+    Predictors,
+    count_bits,
+)
+from viewtally.llm.word_counts import HEAD_WORDS, count_words, most_frequent, unigram_scores
+from viewtally.operators.skew import salted_join
 from viewtally.workspace import Scratch, materialize
 
-TABLE_BITS = 22
+SHARD_GRAMS = 100_000
+
+# At most this many code lengths are broadcast, at 12 bytes each.
+HEAD_GRAMS = 1 << 21
 
 _END = 0x0A
 _SLICE_BYTES = 1 << 22
-_SHARD_GRAMS = 1 << 17
-_BATCH_GRAMS = 1 << 11
+_SLOTS_PER_GRAM = 16
+
+# About as many as there are sequences of three bytes in lower-cased UTF-8.
+_SHORT_SLOTS = 1 << 22
+
+
+@dataclass(frozen=True)
+class Model:
+    """A table with the ``count`` of every training ``gram``, and what was learnt from it."""
+
+    grams: DataFrame
+    shards: int
+    short_counts: np.ndarray
+    mixer: Mixer
 
 
 def _model_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,87 +122,106 @@ def count_grams(training: DataFrame, held_grams: int = 1 << 20) -> DataFrame:
     return map_batches(training.select("text"), count, columns).groupBy("gram").agg(F.sum("count").alias("count"))
 
 
-def _hashed_counts(grams: DataFrame, distinct: int, table_bits: int) -> np.ndarray:
-    """The zeros and ones that each slot of the table has seen. Tasks add up pages of slots, and Spark the pages."""
-    columns, page = "page int, counts binary", 1 << 9
-    size, schema = 2 << table_bits, arrow_schema(columns)
-
-    def pages_of(numbers: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return batch_of(schema, [numbers, [row.tobytes() for row in counts]])
-
-    def fill(batches):
-        counts = np.zeros(size)
-        for batch in batches:
-            part, times = batch["gram"].to_numpy(), np.repeat(batch["count"].to_numpy(), 8).astype(np.float64)
-            bits, nodes = bits_and_nodes(part)
-            for places in slots(part, nodes, table_bits):
-                np.add.at(counts, 2 * places + bits, times)
-        pages = counts.reshape(-1, page)
-        used = np.flatnonzero(pages.any(axis=1))
-        for at in range(0, len(used), 1024):
-            yield pages_of(used[at : at + 1024], pages[used[at : at + 1024]])
-
-    def add(batches):
-        totals = {}
-        for batch in batches:
-            for number, counts in zip(batch["page"].to_pylist(), batch["counts"].to_pylist()):
-                totals[number] = totals.get(number, 0) + np.frombuffer(counts)
-        yield pages_of(list(totals), [total.astype(np.float32) for total in totals.values()])
-
-    # Every task fills a whole table, which only pays for many n-grams.
-    filled = grams.repartition(distinct // (4 * _SHARD_GRAMS) + 2).mapInArrow(fill, columns)
-    summed = filled.repartition("page").mapInArrow(add, columns).toArrow()
-    counts = np.zeros((size // page, page), np.float32)
-    for batch in summed.to_batches():
-        counts[batch["page"].to_numpy()] = flat_bytes(batch["counts"])[0].view(np.float32).reshape(-1, page)
-    return counts.reshape(-1, 2)
-
-
-def train(training: DataFrame, table_bits: int = TABLE_BITS) -> Mixer:
-    """The model of all texts of a table, with 2 ** ``table_bits`` slots of 8 bytes.
+def _last_bytes(packed: Column, count: int) -> Column:
+    return packed.bitwiseAND((1 << 8 * count) - 1)
+
+
+def _shard(shards: int) -> Column:
+    """N-grams that share a long context share a shard. One context has at most 256 ** 3 of them."""
+    return F.pmod(F.xxhash64(_last_bytes(F.shiftright("gram", 8), LONG_ORDERS[0])), F.lit(shards))
+
+
+def _arrays(counted: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return counted["gram"].to_numpy(), counted["count"].to_numpy()
+
+
+def _short_counts(grams: DataFrame) -> np.ndarray:
+    """The hashed counts of the short contexts. Their n-grams are bounded by the alphabet, so they are collected."""
+    tails = grams.groupBy(_last_bytes(F.col("gram"), SHORT_ORDERS[-1] + 1).alias("gram"))
+    counted = tails.agg(F.sum("count").alias("count")).toArrow()
+    return count_bits(*_arrays(counted), SHORT_ORDERS, min(_SLOTS_PER_GRAM * len(counted), _SHORT_SLOTS))
+
+
+def _predictors(short_counts: np.ndarray, shard: pa.Table) -> Predictors:
+    return Predictors(short_counts, count_bits(*_arrays(shard), LONG_ORDERS, _SLOTS_PER_GRAM * len(shard)))
+
+
+def train(training: DataFrame, shard_grams: int = SHARD_GRAMS) -> Model:
+    """The model of all texts of a table, with a shard for about every ``shard_grams`` distinct n-grams.
 
     Repeated rows count each time. With no rows, every bit has even odds.
     """
-    if not 8 <= table_bits <= 26:
-        raise ValueError("table_bits must be between 8 and 26")
-    with Scratch(training.sparkSession) as scratch:
-        grams, distinct = scratch.save_counting(count_grams(texts(training)))
-        counts = _hashed_counts(grams, distinct, table_bits)
-        shared = per_worker(training.sparkSession, np.asarray, counts)
-
-        def learn(shard: pa.Table) -> pa.Table:
-            learner = Learner(shared(), table_bits)
-            for batch in shard.sort_by("turn").combine_chunks().to_batches(_BATCH_GRAMS):
-                learner.learn(batch["gram"].to_numpy(), batch["count"].to_numpy())
-            return pa.table({"place": np.arange(sum(EVIDENCE_SIZES)), "value": learner.evidence()})
-
-        dealt = grams.withColumn("turn", F.xxhash64("gram"))
-        shards = dealt.withColumn("shard", F.pmod("turn", F.lit(distinct // _SHARD_GRAMS + 1))).groupBy("shard")
-        summed = shards.applyInArrow(learn, "place long, value double").groupBy("place").sum("value").toArrow()
+    if shard_grams < 1:
+        raise ValueError("shard_grams must be positive")
+    grams = materialize(count_grams(texts(training)))
+    shards, short_counts = grams.count() // shard_grams + 1, _short_counts(grams)
+    shared = per_worker(training.sparkSession, np.asarray, short_counts)
+
+    def learn(shard: pa.Table) -> pa.Table:
+        learner = Learner(_predictors(shared(), shard))
+        learner.learn(*_arrays(shard.sort_by("turn")))
+        return pa.table({"place": np.arange(sum(EVIDENCE_SIZES)), "value": learner.evidence()})
+
+    dealt = grams.withColumns({"shard": _shard(shards), "turn": F.xxhash64("gram")}).groupBy("shard")
+    summed = dealt.applyInArrow(learn, "place long, value double").groupBy("place").sum("value").toArrow()
     evidence = np.zeros(sum(EVIDENCE_SIZES))
     evidence[summed[0].to_numpy()] = summed[1].to_numpy()
-    return Mixer.from_evidence(counts, table_bits, evidence)
+    return Model(grams, shards, short_counts, Mixer.from_evidence(evidence))
 
 
-def score(docs: DataFrame, model: Mixer) -> DataFrame:
-    """One row per input row: the ``model_bytes`` read, their ``bits``, ``bits_per_byte`` and the log10 ``score``.
+def code_lengths(wanted: DataFrame, model: Model, scratch: Scratch) -> DataFrame:
+    """Add to each row the code ``length`` of its ``gram``, in units of 1 / ``UNITS_PER_BIT`` bits.
 
-    A null, empty or blank text is just the end mark. Texts are not shuffled.
+    If far more n-grams are wanted than were learnt, each shard is copied to several tasks.
     """
-    parts = model.counts, model.table_bits, model.weights, model.refinements
-    code_lengths = per_worker(docs.sparkSession, lambda *parts: CodeLengths(Mixer(*parts)), *parts)
+    wanted, count = scratch.save_counting(wanted)
+    copies, mixer = count // (model.shards * 4 * SHARD_GRAMS) + 1, model.mixer
+    shared, names = per_worker(wanted.sparkSession, np.asarray, model.short_counts), wanted.columns
+
+    def measure(shard: pa.Table, asked: pa.Table) -> pa.Table:
+        lengths = mixer.lengths(_predictors(shared(), shard), asked["gram"].to_numpy())
+        return asked.select(names).append_column("length", pa.array(lengths))
 
-    def measure(texts: pa.Array) -> list:
-        data, offsets = _model_bytes(texts)
-        return [np.diff(offsets), sums_between(code_lengths().of(_grams(data, offsets)), offsets, np.float64)]
+    def dealt(rows: DataFrame, copy: Column):
+        return rows.withColumns({"shard": _shard(model.shards), "copy": copy.alias("copy")}).groupBy("shard", "copy")
 
-    measured = map_texts(keyed_texts(docs), measure, "model_bytes long, bits double")
-    bits = F.col("bits")
-    return measured.withColumns({"bits_per_byte": bits / F.col("model_bytes"), "score": -bits * math.log10(2)})
+    known = dealt(model.grams, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1))))
+    asked = dealt(wanted, F.pmod(F.xxhash64("gram"), F.lit(copies)))
+    return known.cogroup(asked).applyInArrow(measure, wanted.withColumn("length", F.lit(0)).schema.toNullable())
+
+
+def score(docs: DataFrame, model: Model, head_grams: int = HEAD_GRAMS) -> DataFrame:
+    """One row per input row: the ``model_bytes`` read, their ``bits``, ``bits_per_byte`` and the log10 ``score``.
+
+    A null, empty or blank text is just the end mark. Texts are not shuffled, only their n-grams that
+    are not among the model's ``head_grams`` most frequent. That number does not change any score.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        head = code_lengths(most_frequent(model.grams, head_grams), model, scratch).toArrow()
+        head = head.sort_by([("count", "descending")])
+        shared = per_worker(docs.sparkSession, CodeLengths, head["gram"].to_numpy(), head["length"].to_numpy())
+
+        def measure(texts: pa.Array) -> list:
+            data, offsets = _model_bytes(texts)
+            grams = _grams(data, offsets)
+            lengths = shared().of(grams)
+            missing = np.flatnonzero(lengths < 0)
+            lengths[missing] = 0
+            rare = list_array(grams[missing], np.searchsorted(missing, offsets))
+            return [np.diff(offsets), sums_between(lengths, offsets), rare]
+
+        measured = scratch.save(map_texts(keyed_texts(docs), measure, "model_bytes long, units long, rare array<long>"))
+        listed = measured.where(F.size("rare") > 0).select(*KEY, "rare").distinct()
+        rare = scratch.save(listed.select(*KEY, F.explode("rare").alias("gram")))
+        lengths = scratch.save(code_lengths(rare.select("gram").distinct(), model, scratch))
+        tails = salted_join(rare, lengths, ["gram"], KEY).groupBy(*KEY).agg(F.sum("length").alias("more"))
+        bits = (F.col("units") + F.coalesce("more", F.lit(0))) / UNITS_PER_BIT
+        totals = {"bits": bits, "bits_per_byte": bits / F.col("model_bytes"), "score": -bits * math.log10(2)}
+        return materialize(measured.join(tails, list(KEY), "left").withColumns(totals).drop("units", "rare", "more"))
 
 
 def score_corpus(
-    docs: DataFrame, held_out: Column, table_bits: int = TABLE_BITS, head_words: int = HEAD_WORDS
+    docs: DataFrame, held_out: Column, shard_grams: int = SHARD_GRAMS, head_words: int = HEAD_WORDS
 ) -> DataFrame:
     """Learn from the rows that are not ``held_out`` and score all, beside the add-one unigram ``base_score``.
 
@@ -176,7 +230,7 @@ def score_corpus(
     held_out = F.coalesce(held_out, F.lit(False))
     training = texts(docs.where(~held_out))
     with Scratch(docs.sparkSession) as scratch:
-        mixed = scratch.save(score(docs, train(training, table_bits)).drop("doc_id")).dropDuplicates(list(KEY))
+        mixed = score(docs, train(training, shard_grams)).drop("doc_id").dropDuplicates(list(KEY))
         vocabulary = scratch.save(count_words(training))
         base = unigram_scores(keyed_texts(docs, held_out.alias("held_out")), vocabulary, scratch, head_words)
         return materialize(base.join(mixed, list(KEY)).drop(*KEY))

@@ -1,7 +1,7 @@
 """An add-one unigram model over the whole vocabulary, as a yardstick for other language models.
 
 The vocabulary grows with the corpus and stays a table. Its most frequent words, a bounded number,
-are broadcast. Only the other words are joined to it, and none of those is a hot key.
+are broadcast. Only the other words are joined to it, with a salt, as a long or unknown one may be frequent too.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from viewtally.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, split_words, sums_between
 from viewtally.llm.documents import KEY, map_slices, map_texts, per_worker
+from viewtally.operators.skew import salted_join
 from viewtally.workspace import Scratch
 
 HEAD_WORDS = 1 << 19
@@ -42,21 +43,20 @@ def count_words(training: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _head(vocabulary: DataFrame, head_words: int) -> pa.Table:
-    """At most ``head_words`` short words: all that are more frequent than the first one for which there is no room."""
-    short = vocabulary.where(F.length("word").between(1, _HEAD_WORD_BYTES))
-    # N tokens have fewer than sqrt(2N) different counts, and only the low ones are shared by many words.
-    spectrum = short.groupBy(F.least("count", F.lit(1 << 20)).alias("level")).count().toArrow().sort_by("level")
+def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows with the highest ``count``, without a sort. Counts within 4% stay or go together."""
+    level = F.floor(16 * F.log2("count"))
+    spectrum = counted.groupBy(level.alias("level")).count().toArrow().sort_by("level")
     at_least = np.cumsum(spectrum["count"].to_numpy()[::-1])[::-1]
-    too_many = spectrum["level"].to_numpy()[at_least > head_words]
-    return short.where(F.col("count") > int(too_many.max(initial=0))).toArrow()
+    too_many = spectrum["level"].to_numpy()[at_least > limit]
+    return counted.where(level > int(too_many.max(initial=-1)))
 
 
 def unigram_scores(rows: DataFrame, vocabulary: DataFrame, scratch: Scratch, head_words: int = HEAD_WORDS) -> DataFrame:
     """Replace ``text`` in keyed rows by ``n_tokens``, ``n_known``, ``train_tokens`` and the log10 ``base_score``."""
     sums = vocabulary.agg(F.sum("count"), F.count("*"), F.sum(F.when(F.length("word") == 0, F.col("count"))))
     tokens, distinct, ends = (total or 0 for total in sums.first())
-    head = _head(vocabulary, head_words)
+    head = most_frequent(vocabulary.where(F.length("word").between(1, _HEAD_WORD_BYTES)), head_words).toArrow()
     gains = np.append(np.log10(head["count"].to_numpy() + 1.0), 0.0)
     shared = per_worker(rows.sparkSession, lambda *arrays: arrays, head["word"].cast(pa.large_binary()), gains)
 
@@ -72,7 +72,7 @@ def unigram_scores(rows: DataFrame, vocabulary: DataFrame, scratch: Scratch, hea
     columns = "n_tokens long, known long, gain double, rare array<binary>"
     scored = scratch.save(map_texts(rows, score_head, columns, _SLICE_BYTES))
     # A document's repeated rows add the same words, so its sums are divided by their number.
-    rare = scored.select(*KEY, F.explode("rare").alias("word")).join(vocabulary, "word")
+    rare = salted_join(scored.select(*KEY, F.explode("rare").alias("word")), vocabulary, ["word"], KEY)
     tails = rare.groupBy(*KEY).agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("more"))
     tails = tails.join(scored.groupBy(*KEY).agg(F.count("*").alias("copies")), list(KEY))
     gain = F.col("gain") + F.coalesce(F.col("more") / F.col("copies"), F.lit(0))
