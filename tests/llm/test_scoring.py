@@ -74,6 +74,12 @@ def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model):
     assert nothing == some == everything and len(nothing) == len(odd_rows()) + 1
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    docs, path = frame(spark, [(1, prose(1, 300)), (2, "unseen 😀 text")]), str(tmp_path / "model [1]")
+    scoring.save_model(model, path)
+    assert bag(scoring.score(docs, scoring.load_model(spark, path))) == bag(scoring.score(docs, model))
+
+
 def test_the_model_grows_with_the_corpus(spark, model):
     smaller = scoring.train(frame(spark, [(n, prose(n, 300)) for n in range(3)]), shard_grams=2000)
     assert smaller.grams.count() < model.grams.count() / 2 and smaller.shards < model.shards

@@ -23,9 +23,10 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally import storage
 from viewtally.llm.arrays import flat_bytes, list_array, offsets_of, slices, sums_between
 from viewtally.llm.documents import (
     KEY,
@@ -51,6 +52,7 @@ from viewtally.llm.mixing import (
     count_bits,
 )
 from viewtally.llm.word_counts import HEAD_WORDS, count_words, most_frequent, unigram_scores
+from viewtally.models.files import load_document, save_document
 from viewtally.operators.skew import salted_join
 from viewtally.workspace import Scratch, materialize
 
@@ -169,6 +171,21 @@ def train(training: DataFrame, shard_grams: int = SHARD_GRAMS) -> Model:
     return Model(grams, shards, short_counts, Mixer.from_evidence(evidence))
 
 
+def save_model(model: Model, path: str) -> None:
+    """Write a model to a new folder. The mixer is written last, so a folder that has one is complete."""
+    model.grams.write.parquet(storage.join(path, "grams"))
+    learnt = {"weights": model.mixer.weights.tolist(), "refinements": model.mixer.refinements.tolist()}
+    save_document(model.grams.sparkSession, path, "mixer", {"shards": model.shards, **learnt})
+
+
+def load_model(spark: SparkSession, path: str) -> Model:
+    """The model that ``save_model`` wrote, which gives the same scores as it did then."""
+    saved = load_document(spark, path, "mixer")
+    grams = spark.read.parquet(storage.literal(storage.join(path, "grams")))
+    mixer = Mixer(np.array(saved["weights"]), np.array(saved["refinements"], np.float32))
+    return Model(grams, saved["shards"], _short_counts(grams), mixer)
+
+
 def code_lengths(wanted: DataFrame, model: Model, scratch: Scratch) -> DataFrame:
     """Add to each row the code ``length`` of its ``gram``, in units of 1 / ``UNITS_PER_BIT`` bits.
 
