@@ -18,12 +18,15 @@ REPORTS = [
     function
     for name, function in inspect.getmembers(queries, inspect.isfunction)
     if function.__module__ == queries.__name__ and not name.startswith("_")
+    if function not in (queries.benchmark_search, queries.conversation_repairs)
 ]
 
 
 def folder_with(spark, path, rows) -> str:
     frame(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{path}/documents.parquet")
     spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    labels = [(903, 0), (905, 1), (905, None), (None, 1), (906, 1)] if rows else []
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{path}/labels.parquet")
     return str(path)
 
 

@@ -57,10 +57,19 @@ def slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordB
             yield batch.slice(first, stop - first)
 
 
+def owners(offsets: np.ndarray) -> np.ndarray:
+    """For each value, the number of the stretch that it lies in."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, split at ASCII white space, and the offsets of each text's words."""
     data, offsets = flat_bytes(texts)
-    inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    return runs_of(data, offsets, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
+
+
+def runs_of(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The maximal runs of ``inside`` bytes within each text, and the offsets of each text's runs."""
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     starts = offsets[offsets < len(data)]

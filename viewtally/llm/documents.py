@@ -20,9 +20,9 @@ KEY = ("doc_key", "text_key")
 # Arrays with a number for each byte of such a slice still fit a processor's cache.
 SLICE_BYTES = 1 << 18
 
-_NULL_ID = (1 << 63) - 1
+NULL_ID = (1 << 63) - 1
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -30,7 +30,7 @@ def whole_text() -> Column:
 
 
 def key_columns() -> list[Column]:
-    doc_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID))
+    doc_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID))
     return [doc_key.alias("doc_key"), F.xxhash64(whole_text()).alias("text_key")]
 
 
@@ -66,14 +66,14 @@ def batch_of(schema: pa.Schema, columns: Sequence) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def map_batches(rows: DataFrame, run: Callable, columns: str | StructType) -> DataFrame:
-    """``mapInArrow`` for long values. A session that has no limit of its own gets one of a few megabytes per batch.
+def prepare_session(spark: SparkSession) -> None:
+    """Limit Arrow batches to a few megabytes for the rest of a session, unless it has a limit of its own.
 
-    Under Spark's default every task grows several buffers to 64 MB, in the JVM and in Python.
+    Under Spark's default every task grows several buffers to 64 MB, in the JVM and in Python. No
+    result depends on the limit, and no operator sets it: call this where you set up your job.
     """
-    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    return rows.mapInArrow(run, columns)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, "3m")
 
 
 def map_slices(rows: DataFrame, compute: Callable, columns: str | StructType, size: int = SLICE_BYTES) -> DataFrame:
@@ -85,7 +85,7 @@ def map_slices(rows: DataFrame, compute: Callable, columns: str | StructType, si
             for part in slices(batch, "text", size):
                 yield batch_of(schema, compute(part))
 
-    return map_batches(rows, run, columns)
+    return rows.mapInArrow(run, columns)
 
 
 def map_texts(rows: DataFrame, compute: Callable, columns: str, size: int = SLICE_BYTES) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Each operator applied, with production settings, to the ``documents`` table of a data folder.
+"""Each operator applied, with production settings, to its table of a data folder.
 
-These reports replace bulky outputs by digests, so that runs are easy to compare.
+These reports replace bulky outputs by digests, so that runs are easy to compare. They are whole
+jobs, and so apply ``prepare_session`` themselves.
 """
 
 from __future__ import annotations
@@ -12,18 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.llm import (
+    classifier,
     contamination,
+    conversations,
     credentials,
     pieces,
     pii,
     quality,
     repeats,
     scoring,
+    search,
     shards,
     simhash,
     token_files,
 )
-from viewtally.llm.documents import KEY, arrow_schema, batch_of, keyed_texts, map_batches, tokenizer_file
+from viewtally.llm.documents import KEY, arrow_schema, batch_of, keyed_texts, prepare_session, tokenizer_file
 from viewtally.llm.pii_spans import BASE_KINDS
 from viewtally.sources.tables import read_table
 from viewtally.workspace import output_folder, self_contained
@@ -31,8 +35,11 @@ from viewtally.workspace import output_folder, self_contained
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+QUALITY_THRESHOLD = 0.3
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare_session(spark)
     return read_table(spark, data_dir, "documents")
 
 
@@ -96,7 +103,7 @@ def orc_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
             sums = [zlib.crc32(np.asarray(ids.values, "<u4")) for ids in batch["ids"]]
             yield batch_of(schema, [*batch.drop_columns("ids").columns, sums])
 
-    return map_batches(token_files.read_token_files(spark, path), checksums, columns)
+    return token_files.read_token_files(spark, path).mapInArrow(checksums, columns)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +143,21 @@ def context_mixing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
+
+
+def line_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, under a model of four fifths of the ``labels`` table."""
+    docs, held_out = _documents(spark, data_dir), (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    scored = classifier.score(docs, classifier.train(docs, read_table(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_lines", "n_good_lines")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each item of the ``benchmark`` table best."""
+    return search.top_documents(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), top=10)
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults of each conversation of the ``conversations`` table, and its cheapest repair."""
+    return conversations.repair_report(conversations.repair_conversations(read_table(spark, data_dir, "conversations")))

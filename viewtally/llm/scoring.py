@@ -34,7 +34,6 @@ from viewtally.llm.documents import (
     arrow_schema,
     batch_of,
     keyed_texts,
-    map_batches,
     map_texts,
     per_worker,
     texts,
@@ -121,7 +120,7 @@ def count_grams(training: DataFrame, held_grams: int = 1 << 20) -> DataFrame:
                 held = empty
         yield batch_of(schema, held)
 
-    return map_batches(training.select("text"), count, columns).groupBy("gram").agg(F.sum("count").alias("count"))
+    return training.select("text").mapInArrow(count, columns).groupBy("gram").agg(F.sum("count").alias("count"))
 
 
 def _last_bytes(packed: Column, count: int) -> Column:
