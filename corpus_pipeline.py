@@ -10,34 +10,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtally.llm import contamination, credentials, pieces, quality, simhash
-from viewtally.llm.documents import tokenizer_file
+from viewtally.llm.documents import prepare_session, tokenizer_file
 from viewtally.llm.queries import PIECE_MODEL
 from viewtally.sources.tables import read_table
 from viewtally.workspace import Scratch, materialize
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a rule, null and empty ones among them, or come from a rejected source."""
+    """Drop the documents that break a rule, null and empty ones among them, or come from a rejected source.
+
+    A text of any length is measured whole, and repeated rows all stay or all go.
+    """
+    prepare_session(spark)
     return quality.keep_quality(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of near-equal fingerprints."""
+    """Keep one row, that with the least id, of each group of near-equal fingerprints.
+
+    All shingles of a long text vote. Null and empty texts are one group, as are repeated rows.
+    """
+    prepare_session(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the folder's ``benchmark`` table. Null and empty texts quote nothing."""
+    """Drop the documents that quote the folder's ``benchmark`` table, wherever in a text and however long it is.
+
+    Null and empty texts quote nothing, and repeated rows all stay or all go.
+    """
+    prepare_session(spark)
     return contamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets replaced by a marker. Null texts stay null."""
+    """Keep every row, with the secrets in its whole text, however long, replaced by a marker. Null texts stay null."""
     return credentials.redact_secrets(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into ids with the model in ``TOKENIZER_DIR``. Null and empty texts have none."""
+    """Turn every row, repeated or not, into ids with the model in ``TOKENIZER_DIR``.
+
+    Null and empty texts have none. A long text is encoded in chunks and gets the ids of the whole.
+    """
+    prepare_session(spark)
     return pieces.encode(docs, tokenizer_file(spark, PIECE_MODEL))
 
 
