@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 import numpy as np
 import pytest
@@ -10,6 +11,8 @@ from sentencepiece import SentencePieceProcessor
 from tests.llm.corpus import bag, frame, odd_rows, prose
 from viewtally.llm import pieces
 from viewtally.llm.documents import tokenizer_file
+from viewtally.llm.piece_lattice import PieceLattice
+from viewtally.llm.piece_model import PieceModel
 from viewtally.llm.queries import PIECE_MODEL
 
 # A trainer_spec message that, appended to a model file, makes it a unigram model with the same scores.
@@ -43,6 +46,35 @@ def test_ids_are_those_of_the_whole_text_wherever_it_is_cut(spark, model, chunk_
     encoded.unpersist()
 
 
+def test_the_lattice_alone_gives_the_librarys_ids(model, monkeypatch):
+    chance, library = random.Random(3), SentencePieceProcessor(model_proto=model)
+    vocabulary = [library.id_to_piece(n).replace("▁", " ") for n in range(259, library.get_piece_size())]
+    odd = [*" \n\x00-=*.aé日😀\U0010ffff", " " * 7, "-" * 9, "<s>"]
+    texts = ["", *vocabulary, *(prose(n, 30) for n in range(300)), *(mark * n for mark in " -=*a" for n in range(70))]
+    for bits in (vocabulary, vocabulary[:900], odd):
+        texts += ["".join(chance.choices(bits, k=chance.randint(2, 9))) for _ in range(15_000)]
+    expected = library.encode(texts)
+    for name in dir(SentencePieceProcessor):
+        if "encode" in name.lower():
+            monkeypatch.delattr(SentencePieceProcessor, name)
+    lattice = PieceLattice(model)
+    assert lattice.encode_closed(lattice.model.normalize(texts)).to_pylist() == expected
+
+
+def test_megabytes_without_a_meeting_point_take_seconds(spark, model):
+    rows = [(1, " " * 1_000_003), (2, "-" * 200_001 + "=" * 50_000), (3, prose(1, 30_000) * 15)]
+    started = time.monotonic()
+    encoded = pieces.encode(frame(spark, rows), model).select("doc_id", "ids").toArrow().sort_by("doc_id")
+    assert time.monotonic() - started < 120
+    assert encoded["ids"].to_pylist() == SentencePieceProcessor(model_proto=model).encode([text for _, text in rows])
+
+
+def test_a_model_with_a_user_defined_piece_is_refused(model):
+    # A further piece "<x>" with the type of a user-defined one.
+    with pytest.raises(ValueError, match="user-defined"):
+        PieceModel(model + b"\x0a\x07\x0a\x03<x>\x18\x04")
+
+
 def test_a_unigram_model_gets_a_best_path(spark, model):
     library = SentencePieceProcessor(model_proto=model + AS_UNIGRAM)
     texts = {1: prose(12, 80), 2: "internationalization" * 9, 3: "a" * 100}

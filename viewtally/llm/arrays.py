@@ -100,6 +100,34 @@ def window_hashes(values: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
     return hashes * np.uint64(multiplier)
 
 
+def spread(keys: np.ndarray, bits: int) -> np.ndarray:
+    """A hash of so many bits for each 64-bit key."""
+    return (keys.view(np.uint64) * np.uint64(_MULTIPLIER) >> np.uint64(64 - bits)).view(np.int64)
+
+
+class IntMap:
+    """A fixed map from distinct 64-bit keys, none negative, to 32-bit values, which is asked an array at a time."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, missing: int):
+        self._bits = (4 * len(keys) + 1).bit_length()
+        order, count = np.argsort(slots := spread(keys, self._bits)), np.arange(len(keys))
+        # Each key takes its own slot or the next free one.
+        places = np.maximum.accumulate(slots[order] - count) + count
+        size = places.max(initial=1 << self._bits) + 2
+        self._keys, self._values = np.full(size, -1), np.full(size, missing, np.int32)
+        self._keys[places], self._values[places] = keys[order], values[order]
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        wanted = keys.ravel()
+        held = self._keys.take(slots := spread(wanted, self._bits))
+        searching = np.flatnonzero((held != wanted) & (held >= 0))
+        while len(searching):
+            slots[searching] += 1
+            held = self._keys.take(slots[searching])
+            searching = searching[(held != wanted[searching]) & (held >= 0)]
+        return self._values.take(slots).reshape(keys.shape)
+
+
 def id_lists(encoded: list[list[int]]) -> pa.Array:
     return list_array(np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of([*map(len, encoded)]))
 
@@ -128,8 +156,8 @@ class _Stack:
 class WordCache:
     """Token ids of texts, for a tokenizer that may be applied word by word: each distinct word is encoded once."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int = 12 << 20):
-        self._encode, self._capacity = encode, capacity
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int = 12 << 20, words_at_once: int = 4096):
+        self._encode, self._capacity, self._words_at_once = encode, capacity, words_at_once
         self._count, self._words, self._ids = 0, _Stack(np.uint8), _Stack(np.int32)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.Array:
@@ -150,8 +178,8 @@ class WordCache:
         places[known.drop_null().to_numpy()] = pc.indices_nonzero(known.is_valid()).to_numpy()
         missing = np.flatnonzero(places < 0)
         places[missing] = self._count + np.arange(len(missing))
-        for at in range(0, len(missing), 4096):
-            new = words.take(missing[at : at + 4096])
+        for at in range(0, len(missing), self._words_at_once):
+            new = words.take(missing[at : at + self._words_at_once])
             ids = self._encode(new.cast(pa.large_string()))
             self._words.put(self._count, *flat_bytes(new))
             self._ids.put(self._count, ids.values.to_numpy(), ids.offsets.to_numpy())

@@ -1,202 +1,215 @@
-"""The lattice of a SentencePiece model, over which the best segmentation is a max-plus product.
+"""The lattice of all pieces that a text holds, over which its segmentation is a max-plus product.
 
-Under a unigram model a path scores the sum of its pieces. A merge (BPE) model has no such sum, but
-its output is the one path on which every two neighbours, encoded by themselves, stay those two
-pieces (Berglund and van der Merwe, 2023). Weighing such a step 0 and any other minus infinity
-makes it the best path of the same lattice.
+One forward pass advances many lanes together, a character at a time. A lane is a stretch of text
+entered from one state: for a transfer matrix one lane per state at the chunk's boundary, and for
+ids one lane between each two positions that no piece spans, where all paths meet. A space after a
+word is such a position, so a word that the lattice has segmented before is taken from a cache.
 
-The state at a chunk's boundary is the piece that covers the character after it, as (start, end).
-All paths meet at a position that no piece spans. Between two such positions the states make no
-difference, so that stretch is left to the library's encoder, word by word.
+The state at a chunk's boundary is the piece that covers the character after it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
-from math import inf
+import re
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from sentencepiece import SentencePieceProcessor
 
-from viewtally.llm.arrays import WordCache, binary_array, flat_bytes, id_lists, list_array, offsets_of
+from viewtally.llm.arrays import IntMap, WordCache, flat_bytes, list_array, offsets_of, owners, ranges, slices
+from viewtally.llm.piece_model import PieceModel, pair_keys
 
-SPACE_MARK = "▁"
+_PASS_BYTES = 1 << 17
+_WORD_END = re.compile("[^ ] ")
 
-# A normalizer_spec message that, appended to a model file, turns off the character map, the added
-# first space and the trimming of spaces. It gives an encoder for text that is already normalised.
-_VERBATIM = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
-# Field numbers and values of the model file's format, and the library's penalty for an unknown character.
-_TRAINER_SPEC, _MODEL_TYPE, _UNIGRAM, _BPE = 2, 3, 1, 2
-_UNKNOWN_PENALTY = 10
+class _Edges(NamedTuple):
+    """The pieces that begin at each character, shortest first, and the positions that none of them spans."""
 
-Piece = tuple[int, int]
+    offsets: np.ndarray
+    pieces: np.ndarray
+    free: np.ndarray
 
 
-def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
-    """The numbered fields of a protocol buffer."""
-    at = 0
+class _Lanes(NamedTuple):
+    """Stretches from ``starts`` to ``stops``, each entered with a score after some piece."""
 
-    def number() -> int:
-        nonlocal at
-        value = shift = 0
-        while True:
-            byte, at = message[at], at + 1
-            value, shift = value | (byte & 0x7F) << shift, shift + 7
-            if byte < 0x80:
-                return value
+    starts: np.ndarray
+    stops: np.ndarray
+    pieces: np.ndarray
+    scores: np.ndarray
 
-    while at < len(message):
-        field, wire_type = divmod(number(), 8)
-        if wire_type == 0:
-            yield field, number()
-        else:
-            size = number() if wire_type == 2 else {1: 8, 5: 4}[wire_type]
-            at += size
-            yield field, message[at - size : at]
+
+class Transfer(NamedTuple):
+    """The best score from each state before a chunk to each after it, and where those states' pieces start."""
+
+    matrix: np.ndarray
+    entry_starts: np.ndarray
+    exit_starts: np.ndarray
 
 
 class PieceLattice:
-    """A unigram or BPE model with byte fallback. Normalised text has plain spaces for the space mark."""
+    """Segments normalised texts under the ``model`` of a file."""
 
     def __init__(self, model: bytes):
-        self._model = processor = SentencePieceProcessor(model_proto=model, num_threads=1)
-        self._verbatim = SentencePieceProcessor(model_proto=model + _VERBATIM, num_threads=1)
-        specs = b"".join(value for field, value in _fields(model) if field == _TRAINER_SPEC)
-        model_type = dict(_fields(specs)).get(_MODEL_TYPE, _UNIGRAM)
-        if model_type not in (_UNIGRAM, _BPE) or not processor.is_byte(processor.piece_to_id("<0x00>")):
-            raise ValueError("the model must be a unigram or BPE model with byte fallback")
-        self._merges, self._adds_space = model_type == _BPE, processor.normalize("a").startswith(SPACE_MARK)
-
-        self._ids, surfaces = {}, []
-        for number in range(processor.get_piece_size()):
-            piece = processor.id_to_piece(number).replace(SPACE_MARK, " ")
-            if processor.is_byte(number):
-                surfaces.append(bytes.fromhex(piece[3:5]))
-            elif processor.is_control(number) or processor.is_unknown(number):
-                surfaces.append(processor.decode([number]).encode())
-            else:
-                surfaces.append(piece.encode())
-                self._ids[piece] = number
-        self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._scores = {piece: 0.0 if self._merges else processor.get_score(n) for piece, n in self._ids.items()}
-        self._unknown_score = 0.0 if self._merges else min(self._scores.values()) - _UNKNOWN_PENALTY
-        self.longest = max(map(len, self._ids))
-        self._spans_words = any(" " in piece.lstrip(" ") for piece in self._ids)
-        self._cache = WordCache(lambda words: id_lists(self._verbatim.encode(words.to_pylist())))
-        self._steps: dict[tuple[str, str], float] = {}
-
-    def normalize(self, texts: list[str]) -> pa.Array:
-        marked = pa.array([self._model.normalize(text) for text in texts], pa.large_string())
-        return pc.replace_substring(marked, SPACE_MARK, " ")
+        self.model = PieceModel(model)
+        ids, self._unknown, self._size = self.model.ids, self.model.unknown, len(self.model.scores)
+        self._widths = np.ones(self._size, np.int64)
+        self._widths[list(ids.values())] = [*map(len, ids)]
+        letters = {ord(piece): number for piece, number in ids.items() if len(piece) == 1}
+        self._letters = np.full(max(letters) + 2, self._unknown, np.int32)
+        self._letters[list(letters)] = list(letters.values())
+
+        # A node of the trie has the id of its piece, or a higher number if it is only the start of one.
+        prefixes = {piece[:size] for piece in ids for size in range(2, len(piece) + 1)}
+        nodes = ids | {prefix: number for number, prefix in enumerate(prefixes - ids.keys(), self._size)}
+        links = np.array([(nodes[prefix[:-1]], ids[prefix[-1]], nodes[prefix]) for prefix in prefixes], int)
+        parents, last_letters, children = links.reshape(-1, 3).T
+        self._trie = IntMap(pair_keys(parents, last_letters), children, self._unknown)
+        self._spans_words = any(" " in piece.lstrip(" ") for piece in ids)
+        self._cache = WordCache(self._segment, words_at_once=1 << 16)
+
+    def _edges(self, letters: np.ndarray, offsets: np.ndarray) -> _Edges:
+        """Walk the trie from all characters at once. No piece reaches from one text into the next."""
+        continuing = np.append(letters, np.int32(self._unknown))
+        continuing[offsets] = self._unknown
+        starts, nodes = np.arange(len(letters)), letters
+        counts, reach, found = np.ones(len(letters), np.int32), starts + 1, [(starts, 0, letters)]
+        while len(starts):
+            width = len(found) + 1
+            nodes = self._trie.get(pair_keys(nodes, continuing.take(starts + width - 1)))
+            going = np.flatnonzero(nodes != self._unknown)
+            starts, nodes = starts.take(going), nodes.take(going)
+            whole = np.flatnonzero(nodes < self._size)
+            at = starts.take(whole)
+            found.append((at, earlier := counts.take(at), nodes.take(whole)))
+            counts[at], reach[at] = earlier + 1, at + width
+        edge_offsets = offsets_of(counts)
+        pieces = np.empty(edge_offsets[-1], np.int32)
+        for at, earlier, own in found:
+            pieces[edge_offsets.take(at) + earlier] = own
+        ends = np.arange(1, len(letters) + 1)
+        return _Edges(edge_offsets, pieces, np.append(0, ends[np.maximum.accumulate(reach) == ends]))
+
+    def _forward(self, edges: _Edges, lanes: _Lanes, cells: np.ndarray, mask: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best score at each position of each lane, and the last piece on the way there.
+
+        A lane keeps position p in ``cells[lane] + (p & mask)``. The mask -1 keeps all positions, and
+        a smaller one the last few. One piece per position is enough: under a unigram model the
+        next step does not depend on it, and under a merge model only one can be reached.
+        """
+        scores, pieces = np.full(cells[-1], -np.inf), np.full(cells[-1], self._unknown, np.int32)
+        scores[cells[:-1]], pieces[cells[:-1]] = lanes.scores, lanes.pieces
+        lengths = lanes.stops - lanes.starts
+        longest_first = np.argsort(-lengths, kind="stable")
+        starts, bases = lanes.starts[longest_first], cells[longest_first]
+        for step, active in enumerate((len(lengths) - np.cumsum(np.bincount(lengths))[:-1]).tolist()):
+            if mask > 0:
+                scores[bases[:active] + (step + self.model.longest & mask)] = -np.inf
+            live = np.flatnonzero(scores.take(bases[:active] + (step & mask)) > -np.inf)
+            at = starts.take(live) + step
+            first = edges.offsets.take(at)
+            counts = edges.offsets.take(at + 1) - first
+            base, piece = np.repeat(bases.take(live), counts), edges.pieces.take(ranges(first, counts))
+            allowed = np.flatnonzero(self.model.may_follow(pieces.take(base + (step & mask)), piece))
+            base, piece = base.take(allowed), piece.take(allowed)
+            total = scores.take(base + (step & mask)) + self.model.scores.take(piece)
+            there = base + (step + self._widths.take(piece) & mask)
+            better = total > scores.take(there)
+            there = there[better]
+            scores[there], pieces[there] = total[better], piece[better]
+        return scores, pieces
+
+    def _fresh_lanes(self, starts: np.ndarray, stops: np.ndarray) -> _Lanes:
+        return _Lanes(starts, stops, np.full(len(starts), self._unknown), np.zeros(len(starts)))
+
+    def _read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The code points of all texts, the piece of each, and the offsets of each text's."""
+        points = np.frombuffer(flat_bytes(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+        return points, self._letters.take(points, mode="clip"), offsets_of(pc.utf8_length(texts).to_numpy())
+
+    def _best_paths(self, texts: pa.Array) -> pa.Array:
+        points, letters, offsets = self._read(texts)
+        edges = self._edges(letters, offsets)
+        cells = edges.free + np.arange(len(edges.free))
+        _, pieces = self._forward(edges, self._fresh_lanes(edges.free[:-1], edges.free[1:]), cells, -1)
+        on_path, bases, at = np.zeros(len(pieces), bool), cells[:-1], cells[1:] - 1
+        while len(at):
+            on_path[at] = True
+            at = at - self._widths.take(pieces.take(at))
+            bases, at = bases[at > bases], at[at > bases]
+
+        ids, unknown = pieces[on_path], points[letters == self._unknown]
+        sizes = np.ones(len(ids), np.int64)
+        sizes[ids == self._unknown] += np.searchsorted([0x80, 0x800, 0x10000], unknown, "right")
+        id_offsets = offsets_of(sizes)[np.searchsorted(offsets_of(self._widths.take(ids)), offsets)]
+        ids, fallback = np.repeat(ids, sizes), unknown.tobytes().decode("utf-32-le").encode()
+        ids[ids == self._unknown] = self.model.byte_ids[np.frombuffer(fallback, np.uint8)]
+        return list_array(ids, id_offsets)
+
+    def _segment(self, words: pa.Array) -> pa.Array:
+        parts = slices(pa.record_batch({"text": words}), "text", _PASS_BYTES)
+        return pa.concat_arrays([self._best_paths(part["text"]) for part in parts])
 
     def encode_closed(self, texts: pa.Array) -> pa.Array:
-        """The ids of normalised stretches that no piece enters or leaves, such as whole documents."""
+        """The ids of the best path through stretches that no piece enters or leaves, such as whole documents."""
         data, offsets = flat_bytes(texts)
         cuts = np.zeros(len(data), bool)
         if not self._spans_words:
             cuts[1:] = (data[1:] == 0x20) & (data[:-1] != 0x20)
         return self._cache.encode(data, offsets, cuts)
 
-    def decode(self, ids: pa.Array) -> pa.Array:
-        """The bytes that lists of ids stand for, without the space that encoding put first."""
-        data, offsets = flat_bytes(self._surfaces.take(ids.flatten()))
-        offsets = offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
-        texts = binary_array(data, offsets)
-        if not self._adds_space:
-            return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
-
-    def _piece_ids(self, piece: str) -> list[int]:
-        return [self._ids[piece]] if piece in self._ids else self._verbatim.encode(piece)
-
-    def _step(self, before: str, piece: str) -> float:
-        """The weight of one piece following another; either may be empty at the end of a stretch."""
-        if not self._merges:
-            return 0.0
-        if (before, piece) not in self._steps:
-            if len(self._steps) > 100_000:
-                self._steps.clear()
-            stays = self._verbatim.encode(before + piece) == self._piece_ids(before) + self._piece_ids(piece)
-            self._steps[before, piece] = 0.0 if stays else -inf
-        return self._steps[before, piece]
-
-    def _ends(self, text: str, start: int) -> list[int]:
-        """Where the pieces that begin at ``start`` end. A single character always is one, by byte fallback."""
-        longer = range(start + 2, min(start + self.longest, len(text)) + 1)
-        return [start + 1, *(end for end in longer if text[start:end] in self._ids)]
-
-    def states(self, text: str, boundary: int) -> list[Piece]:
-        if boundary == len(text):
-            return [(boundary, boundary)]
-        starts = range(max(boundary - self.longest + 1, 0), boundary + 1)
-        return [(start, end) for start in starts for end in self._ends(text, start) if end > boundary]
-
-    def _meeting_points(self, text: str, begin: int, end: int) -> tuple[int, int] | None:
-        """The first and last position of a chunk that no piece spans, if there is any."""
-
-        def is_free(at: int) -> bool:
-            return all(start == at for start, _ in self.states(text, at))
-
-        first = next(filter(is_free, range(begin + 1, end + 1)), None)
-        return first and (first, next(filter(is_free, range(end, begin, -1))))
-
-    def _arrival(self, text: str, paths: dict, piece: Piece) -> tuple[float, int | None]:
-        """The best score with which a path reaches a piece, and the start of the piece before it."""
-        start, end = piece
-        options = paths.get(start, {}).items()
-        scored = ((score + self._step(text[at:start], text[start:end]), at) for at, (score, _) in options)
-        return max(scored, key=lambda option: option[0], default=(-inf, None))
-
-    def _forward(self, text: str, entry: Piece, stop: int) -> dict:
-        """paths[end][start] = (score, start before) of the best path from ``entry`` that ends in that piece."""
-
-        def weight(start: int, end: int) -> float:
-            return self._scores.get(text[start:end], self._unknown_score) if end > start else 0.0
-
-        paths = {entry[1]: {entry[0]: (weight(*entry), None)}}
-        for start in range(entry[1], stop):
-            for end in self._ends(text, start) if start in paths else ():
-                score, before = self._arrival(text, paths, (start, end))
-                if score > -inf:
-                    paths.setdefault(end, {})[start] = (score + weight(start, end), before)
-        return paths
-
-    def _scores_between(self, text: str, entries: list[Piece], exits: list[Piece]) -> np.ndarray:
-        stop = max(start for start, _ in exits)
-        forwards = (self._forward(text, entry, stop) for entry in entries)
-        return np.array([[self._arrival(text, paths, piece)[0] for piece in exits] for paths in forwards])
-
-    def transfer_matrix(self, text: str, begin: int, end: int) -> np.ndarray:
-        """The best score from each state at ``begin`` to each at ``end``, less a constant that all share."""
-        entries, exits = self.states(text, begin), self.states(text, end)
-        meeting = self._meeting_points(text, begin, end)
-        if not meeting:
-            return self._scores_between(text, entries, exits)
-        first, last = meeting
-        return self._scores_between(text, entries, [(first, first)]) + self._scores_between(text, [(last, last)], exits)
-
-    def _trace(self, text: str, entry: Piece, exit: Piece) -> list[int]:
-        paths = self._forward(text, entry, exit[0])
-        pieces, end, start = [], exit[0], self._arrival(text, paths, exit)[1]
-        while start is not None:
-            pieces.append(self._piece_ids(text[start:end]))
-            end, start = start, paths[end][start][1]
-        return list(chain.from_iterable(reversed(pieces)))
-
-    def backtrace(self, chunks: list[dict]) -> pa.Array:
-        """For chunks with text, begin, end, entry and exit: the ids from the entry's piece up to the exit's."""
-        heads, middles, tails = [], [], []
-        for chunk in chunks:
-            text, begin, end = chunk["text"], chunk["begin"], chunk["end"]
-            entry, exit = self.states(text, begin)[chunk["entry"]], self.states(text, end)[chunk["exit"]]
-            first, last = self._meeting_points(text, begin, end) or (0, 0)
-            heads.append(self._trace(text, entry, (first, first) if first else exit))
-            middles.append(text[first:last])
-            tails.append(self._trace(text, (last, last), exit) if first else [])
-        parts = [id_lists(heads), self.encode_closed(pa.array(middles, pa.large_string())), id_lists(tails)]
-        in_order = pa.concat_arrays(parts).take(np.arange(3 * len(chunks)).reshape(3, -1).T.ravel())
-        return list_array(in_order.values, in_order.offsets.to_numpy()[::3].copy())
+    def _without_middle(self, text: str, begin: int, end: int) -> tuple[str, int]:
+        """Leave out the whole words within a chunk, which add the same to every path; and say how much that was."""
+        if self._spans_words or not (word_end := _WORD_END.search(text, begin, end)):
+            return text, 0
+        first, last = word_end.start() + 1, len(text[: text.rindex(" ", 0, end)].rstrip(" "))
+        return text[:first] + text[last:], last - first
+
+    def _states(self, edges: _Edges, boundary: int, text_end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and pieces that cover the character at a boundary. The end of a text is one empty state."""
+        if boundary == text_end:
+            return np.array([boundary]), np.array([self._unknown], np.int32)
+        earliest = max(boundary - self.model.longest + 1, 0)
+        offsets = edges.offsets[earliest : boundary + 2]
+        starts, pieces = earliest + owners(offsets), edges.pieces[offsets[0] : offsets[-1]]
+        covers = starts + self._widths[pieces] > boundary
+        return starts[covers], pieces[covers]
+
+    def transfers(self, chunks: list[tuple[str, int, int]]) -> list[Transfer]:
+        """The transfer of each chunk [begin, end) of a text that shows any piece across those two positions.
+
+        A score counts the entry's piece but not the exit's, less a constant that a whole matrix
+        shares. Where all paths meet within a chunk, only its two ends tell them apart.
+        """
+        shortened, skipped = zip(*(self._without_middle(*chunk) for chunk in chunks))
+        _, letters, offsets = self._read(pa.array(shortened, pa.large_string()))
+        edges, lanes, ends = self._edges(letters, offsets), [], []
+        for (_, begin, end), origin, text_end, skip in zip(chunks, offsets, offsets[1:], skipped):
+            begin, end = origin + begin, origin + end - skip
+            (starts, pieces), exits = (self._states(edges, boundary, text_end) for boundary in (begin, end))
+            meetings = edges.free[slice(*np.searchsorted(edges.free, [begin, end], "right"))]
+            stops = np.full(len(starts), meetings.min(initial=end))
+            lanes.append(_Lanes((starts + self._widths[pieces]).clip(max=end), stops, pieces, self.model.scores[pieces]))
+            lanes.append(self._fresh_lanes(meetings[-1:], np.full(len(meetings[-1:]), end)))
+            ends.append((starts - origin, *exits, skip - origin))
+
+        firsts, lanes = offsets_of([len(own.starts) for own in lanes]), _Lanes(*map(np.concatenate, zip(*lanes)))
+        ring = 1 << (2 * self.model.longest).bit_length()
+        scores, pieces = self._forward(edges, lanes, np.arange(firsts[-1] + 1) * ring, ring - 1)
+
+        def arrivals(own: np.ndarray, starts: np.ndarray, following: np.ndarray) -> np.ndarray:
+            steps = starts - lanes.starts[own, None]
+            cells = own[:, None] * ring + steps % ring
+            allowed = self.model.may_follow(pieces[cells].ravel(), np.tile(following, len(own))).reshape(cells.shape)
+            return np.where(allowed & (steps >= 0), scores[cells], -np.inf)
+
+        transfers = []
+        for number, (entry_starts, exit_starts, exit_pieces, shift) in enumerate(ends):
+            heads, tail = (np.arange(*firsts[at : at + 2]) for at in (2 * number, 2 * number + 1))
+            matrix = arrivals(tail if len(tail) else heads, exit_starts, exit_pieces)
+            if len(tail):
+                matrix = arrivals(heads, lanes.stops[heads[:1]], np.array([self._unknown])) + matrix
+            transfers.append(Transfer(matrix, entry_starts, exit_starts + shift))
+        return transfers

@@ -3,12 +3,14 @@
 A long text is cut at fixed positions, whatever stands there. Each chunk yields a transfer matrix
 between the states at its two boundaries. Max-plus products of these matrices are associative, so
 a tree of them fixes the state at every boundary, and each chunk is then traced back by itself.
-The ids are those that the model gives for the whole text.
+A shorter text is one chunk, whose two states are known. All ids come from the lattice, and are those
+that the model gives for the whole text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from operator import getitem
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,14 @@ from viewtally.llm.documents import (
     per_worker,
 )
 from viewtally.llm.piece_lattice import PieceLattice
+from viewtally.llm.piece_model import PieceModel
 from viewtally.workspace import Scratch, materialize
 
 CHUNK_CHARS = 1 << 14
 
 _CHUNK_KEY = [*KEY, "chunk"]
 _CHUNKS = "doc_id long, doc_key long, text_key long, chunk int, begin int, end int, text string"
+_TRANSFER = "matrix array<array<double>>, entry_starts array<int>, exit_starts array<int>"
 _SLICE_BYTES = 1 << 22
 
 
@@ -62,8 +66,8 @@ def _chunks(giants: DataFrame, lattice: Callable[[], PieceLattice], chunk_chars:
     """Chunks of the normalised texts, each with enough text around [begin, end) to see any piece across its ends."""
 
     def cut(part: pa.RecordBatch) -> list:
-        margin, chunks = lattice().longest, []
-        for row, text in enumerate(lattice().normalize(part["text"].to_pylist()).to_pylist()):
+        margin, chunks = lattice().model.longest, []
+        for row, text in enumerate(lattice().model.normalize(part["text"].to_pylist()).to_pylist()):
             for number, start in enumerate(range(0, len(text) or 1, chunk_chars)):
                 left, stop = max(start - margin, 0), min(start + chunk_chars, len(text))
                 chunks.append((row, number, start - left, stop - left, text[left : stop + margin]))
@@ -75,33 +79,30 @@ def _chunks(giants: DataFrame, lattice: Callable[[], PieceLattice], chunk_chars:
 
 def _encode_giants(giants: DataFrame, lattice: Callable[[], PieceLattice], chunk_chars: int) -> DataFrame:
     """One row per distinct document, with its ids and the number of its ``copies``."""
-    states_columns = "doc_key long, text_key long, chunk int, entry int, exit int"
-    states_schema = arrow_schema(states_columns)
+    cuts_columns = "doc_key long, text_key long, chunk int, first int, stop int"
+    cuts_schema = arrow_schema(cuts_columns)
 
-    def add_matrices(part: pa.RecordBatch) -> list:
-        chunks = zip(*part.select(["text", "begin", "end"]).to_pydict().values())
-        return [*part.columns, [lattice().transfer_matrix(*chunk).tolist() for chunk in chunks]]
+    def add_transfers(part: pa.RecordBatch) -> list:
+        chunks = list(zip(*part.select(["text", "begin", "end"]).to_pydict().values()))
+        distinct = list(dict.fromkeys(chunks))
+        transfers = dict(zip(distinct, lattice().transfers(distinct)))
+        return [*part.columns, *zip(*([values.tolist() for values in transfers[chunk]] for chunk in chunks))]
 
     def scan(document: pa.Table) -> pa.Table:
+        """Where the piece at each boundary starts. Between two such starts, a chunk is traced by itself."""
         document = document.sort_by("chunk").to_pydict()
         states = boundary_states([np.array(matrix) for matrix in document["matrix"]])
-        columns = [document["doc_key"], document["text_key"], document["chunk"], states[:-1], states[1:]]
-        return pa.Table.from_batches([batch_of(states_schema, columns)])
-
-    def trace(part: pa.RecordBatch) -> list:
-        return [*part.select(["doc_id", *_CHUNK_KEY, "copies"]).columns, lattice().backtrace(part.to_pylist())]
+        firsts, stops = map(getitem, document["entry_starts"], states), map(getitem, document["exit_starts"], states[1:])
+        return pa.Table.from_batches([batch_of(cuts_schema, [*map(document.get, _CHUNK_KEY), [*firsts], [*stops]])])
 
     with Scratch(giants.sparkSession) as scratch:
         chunks = _chunks(giants, lattice, chunk_chars)
         spread = chunks.groupBy(*chunks.columns).count()
-        chunks = scratch.save(map_slices(spread, add_matrices, f"{_CHUNKS}, copies long, matrix array<array<double>>"))
-        states = chunks.select(*_CHUNK_KEY, "matrix").groupBy(*KEY).applyInArrow(scan, states_columns)
-        traced = map_slices(
-            chunks.drop("matrix").join(scratch.save(states), _CHUNK_KEY),
-            trace,
-            "doc_id long, doc_key long, text_key long, chunk int, copies long, ids array<int>",
-            size=_SLICE_BYTES,
-        )
+        chunks = scratch.save(map_slices(spread, add_transfers, f"{_CHUNKS}, copies long, {_TRANSFER}"))
+        cuts = scratch.save(chunks.drop("text").groupBy(*KEY).applyInArrow(scan, cuts_columns))
+        between = F.expr("substring(text, first + 1, stop - first) AS text")
+        closed = chunks.join(cuts, _CHUNK_KEY).select("doc_id", *_CHUNK_KEY, "copies", between)
+        traced = map_texts(closed, lambda texts: [lattice().encode_closed(texts)], "ids array<int>", _SLICE_BYTES)
         traced = materialize(traced)
     in_order = F.sort_array(F.collect_list(F.struct("chunk", "ids")))
     return traced.groupBy("doc_id", *KEY, "copies").agg(
@@ -117,7 +118,7 @@ def _decode(rows: DataFrame, lattice: Callable[[], PieceLattice]) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                yield batch_of(schema, [*part.columns, lattice().decode(part["ids"])])
+                yield batch_of(schema, [*part.columns, lattice().model.decode(part["ids"])])
 
     return rows.mapInArrow(run, columns)
 
@@ -126,7 +127,7 @@ def decode(rows: DataFrame, model: bytes) -> DataFrame:
     """``doc_id`` and the ``text`` that each row's ``ids`` stand for.
 
     A null or empty list gives an empty text, null ids are skipped, and byte pieces that do not form
-    UTF-8 give U+FFFD. An id that the model lacks raises an error.
+    UTF-8 give U+FFFD. An id that the model lacks raises an error. A list of any length is decoded whole.
     """
     lists = rows.select("doc_id", F.array_compact(F.col("ids").cast("array<int>")).alias("ids"))
     decoded = _decode(lists, per_worker(rows.sparkSession, PieceLattice, model))
@@ -136,18 +137,19 @@ def decode(rows: DataFrame, model: bytes) -> DataFrame:
 def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """One row per input row: its ``ids``, ``n_chunks``, and whether decoding gives the text back (``round_trip``).
 
-    ``model`` holds a unigram or BPE model file with byte fallback. Null and empty texts have no ids.
-    A text of up to ``chunk_chars`` characters is a single chunk and is not shuffled. Of paths with
-    equal scores one is chosen, the same in every run. The round trip fails only where the model's
-    normalisation loses something, as it does with a literal U+2581.
+    ``model`` holds a unigram or BPE model file with byte fallback and no user-defined pieces. Null
+    and empty texts have no ids. A text of up to ``chunk_chars`` characters is a single chunk and is
+    not shuffled; a longer one is spread over tasks, in time linear in its length whatever it holds.
+    Of paths with equal scores one is chosen, the same in every run. The round trip fails only where
+    the model's normalisation loses something, as it does with a literal U+2581.
     """
-    if chunk_chars < PieceLattice(model).longest:
+    if chunk_chars < PieceModel(model).longest:
         raise ValueError("a chunk must be at least as long as the model's longest piece")
     lattice = per_worker(docs.sparkSession, PieceLattice, model)
 
     def encode_whole(texts: pa.Array) -> list:
-        ids = lattice().encode_closed(lattice().normalize(texts.to_pylist()))
-        return [np.ones(len(ids), np.int32), ids, lattice().decode(ids)]
+        ids = lattice().encode_closed(lattice().model.normalize(texts.to_pylist()))
+        return [np.ones(len(ids), np.int32), ids, lattice().model.decode(ids)]
 
     rows, is_giant = keyed_texts(docs), F.length("text") > chunk_chars
     whole = map_texts(rows.where(~is_giant), encode_whole, "n_chunks int, ids array<int>, decoded binary", _SLICE_BYTES)
