@@ -4,10 +4,12 @@ import random
 import re
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, frame, odd_rows, prose
-from viewtally.llm import contamination
-from viewtally.llm.contamination import ProbeIndex, Search
+from viewtally.llm import contamination, probes
+from viewtally.llm.probes import Matcher, Search, fold_item
 
 ITEMS = "item_id long, text string"
 
@@ -24,10 +26,10 @@ def fewest_edits(probe, text):
 def aligned(texts, items, search):
     for number, item in enumerate(re.sub(r"\s+", " ", item.strip().lower()) for item in items):
         spare = max(len(item) - search.probe_chars, 0)
-        probes = [item[at : at + search.probe_chars] for at in {*range(0, spare, search.stride), spare}]
-        for row, text in enumerate(texts if len(item) >= search.min_chars else ()):
-            edits = min(fewest_edits(probe, re.sub(r"\s+", " ", text.lower())) for probe in probes)
-            if edits <= search.budget(len(probes[0])):
+        own = [item[at : at + search.probe_chars] for at in {*range(0, spare, search.stride), spare}]
+        for row, text in enumerate(texts):
+            edits = min(fewest_edits(probe, re.sub(r"\s+", " ", text.lower())) for probe in own)
+            if edits <= int(search.edit_rate * len(own[0])):
                 yield row, number, int(edits)
 
 
@@ -39,33 +41,61 @@ def edited(text, edits, chance):
     return "".join(letters)
 
 
-def test_the_filter_loses_no_alignment_within_the_budget(monkeypatch):
-    monkeypatch.setattr(contamination, "_STRETCH_CHARS", 1000)
-    monkeypatch.setattr(contamination, "_MAX_HITS", 500)
-    chance, search = random.Random(1), Search()
-    items = [prose(20, 22), prose(21, 14), prose(22, 6), "ab" * 45, "too short", ""]
-    texts = [
-        prose(n, n % 3 * 9) + edited(items[n % 4], chance.randint(0, 16), chance) + prose(-n, n % 2 * 9)
-        for n in range(100, 220)
-    ]
-    texts += ["", "too short", items[1][:40], items[1][40:], items[0].upper().replace(" ", " \n ")]
-    expected = sorted(aligned(texts, items, search))
-    assert 40 < len(expected) < 110
-    assert list(zip(*(column.tolist() for column in ProbeIndex(items, search).matches(texts)[:3]))) == expected
-
-
-def test_quotes_are_located_and_dropped_whatever_the_block_size(spark):
-    first, second = prose(30, 40), prose(31, 40)
-    items = [(1, first), (1, first), (None, second), (3, None), (4, "")]
-    benchmark = spark.createDataFrame(items, ITEMS)
-    docs = frame(spark, [*odd_rows(), (1, f"😀😀 {first} tail"), (1, "other text"), (None, f"quoting {second[90:200]}")])
-    for block_chars in (300, 10_000):
-        found = contamination.benchmark_matches(docs, benchmark, block_chars=block_chars)
-        assert bag(found.select("doc_id", "item_id", "edits")) == bag([(1, 1, 0), (None, None, 0)])
-    start, end = found.where("doc_id = 1").select("start", "end").first()
-    assert abs(start - 3) <= 6 and abs(end - 3 - len(first)) <= 6
-    kept = contamination.drop_contaminated(docs, benchmark)
-    assert bag(kept) == bag(frame(spark, [*odd_rows(), (1, "other text")]))
+@pytest.fixture(scope="module")
+def planted():
+    """Items of every length that has its own q or budget, texts that quote them with edits, and all matches."""
+    chance, letters = random.Random(1), "_".join(prose(23, 200).split())
+    long_items = [prose(20, 22), prose(21, 14), prose(22, 6), "ab" * 45]
+    short_items = ["Z", "qé", "too short", *(letters[20 * n : 21 * n] for n in (5, 12, 13, 19, 24, 25, 29, 38))]
+    quotes = [edited(long_items[n % 4], chance.randint(0, 16), chance) for n in range(120)]
+    quotes += [edited(item, edits, chance) for item in short_items[2:] for edits in (0, 1, 2, 2, 3, 4)]
+    texts = [prose(n, n % 3 * 9) + quote + prose(-n, n % 2 * 9) for n, quote in enumerate(quotes, 100)]
+    texts += ["", "z", "too short", long_items[1][:40], long_items[1][40:], long_items[0].upper().replace(" ", " \n ")]
+    items = long_items + short_items
+    # Two edits in 25 characters, placed so that no ten in a row are left.
+    texts.append(f"{items[12][:8]}#{items[12][9:16]}#{items[12][17:]}")
+    expected = sorted(aligned(texts, items, Search()))
+    assert 40 < sum(item < 4 for _, item, _ in expected) < 110
+    assert {item for _, item, _ in expected} == set(range(len(items))) and (12, 2) in [row[1:] for row in expected]
+    return texts, items, expected
+
+
+def test_the_filter_loses_no_alignment_within_the_budget(planted, monkeypatch):
+    monkeypatch.setattr(probes, "_STRETCH_CHARS", 1000)
+    monkeypatch.setattr(probes, "_MAX_HITS", 500)
+    texts, items, expected = planted
+    found = Matcher([*map(fold_item, items)], Search()).matches(texts)
+    assert list(zip(*(column.tolist() for column in found[:3]))) == expected
+
+
+def test_the_join_finds_every_alignment_and_the_same_spans_as_the_broadcast(spark, planted, monkeypatch):
+    monkeypatch.setattr(contamination, "_SEGMENT_PROBES", 3)
+    monkeypatch.setattr(contamination, "_PASSAGE_CHARS", 50)
+    texts, items, expected = planted
+    docs, benchmark = frame(spark, enumerate(texts)), spark.createDataFrame([*enumerate(items)], ITEMS)
+    joined = contamination.benchmark_matches(docs, benchmark, broadcast_chars=0)
+    assert bag(joined.select("doc_id", "item_id", "edits")) == bag(expected)
+    assert bag(joined) == bag(contamination.benchmark_matches(docs, benchmark))
+
+
+@pytest.mark.parametrize("broadcast_chars", [300, 10**6])
+def test_quotes_of_any_length_are_located_in_one_scan(spark, broadcast_chars):
+    first, second, giant = prose(30, 40), prose(31, 40), prose(32, 3000)
+    sum_, question = "What is 17 * 23 + 4", "日本で一番高い山の名前は何ですか？"
+    items = [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, " \n"), (6, sum_), (7, question), (8, giant)]
+    quotes = [(1, f"😀😀 {first} tail"), (None, f"quoting {second[90:200]}"), (2, f"{sum_}\n\n{question}"), (3, giant[-99:])]
+    rows, rows_read = [*odd_rows(), (1, "other text"), *quotes], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        return (rows_read.add(batch.num_rows) or batch for batch in batches)
+
+    docs, benchmark = frame(spark, rows), spark.createDataFrame(items, ITEMS)
+    found = contamination.benchmark_matches(docs.mapInArrow(counted, docs.schema), benchmark, Search(), broadcast_chars)
+    assert rows_read.value == len(rows)
+    assert bag(found.where("edits = 0").select("doc_id", "item_id")) == bag([(1, 1), (None, None), (2, 6), (2, 7), (3, 8)])
+    spans = found.where(F.col("item_id").isin(1, 6, 7) | (F.col("edits") > 0)).select("item_chars", "start", "end")
+    assert bag(spans) == bag([(len(first), 3, 3 + len(first)), (19, 0, 19), (len(question), 21, 21 + len(question))])
+    assert bag(contamination.drop_contaminated(docs, benchmark)) == bag(frame(spark, [*odd_rows(), (1, "other text")]))
 
 
 def test_an_empty_benchmark_matches_nothing(spark):

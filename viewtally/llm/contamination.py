@@ -1,221 +1,180 @@
-"""Finding benchmark text in documents, with edits, by the q-gram lemma.
+"""Finding benchmark text in documents, with edits, in one scan of the documents whatever the benchmark's size.
 
-If m characters match within e edits, the two sides share at least m + 1 - q(e + 1) q-grams, and
-those lie on at most e + 1 neighbouring diagonals (Jokinen and Ukkonen, 1991; Rasmussen, Stoye and
-Myers, 2006). Counting shared q-grams in overlapping bands of diagonals therefore loses no match
-and leaves few regions, which a banded alignment then verifies.
+Items are folded and cut into segments of a bounded length. If those prove to be few, their q-gram
+index is broadcast and each task searches its own texts. Otherwise the index stays a table:
 
-Items are searched as overlapping probes, so that a document which quotes part of one is found too.
+1. a bitmap of the benchmark's q-grams picks the passages in which enough of them lie close together;
+2. the passages' q-grams that pass the bitmap are joined to the index, with a salt for frequent ones;
+3. the hits are counted by passage, segment and band of diagonals;
+4. only the pairs that reach the lemma's bound in a band are brought together and aligned.
+
+Both ways give the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.llm.arrays import offsets_of, ranges, window_hashes
+from viewtally.llm.arrays import offsets_of, owners, window_hashes
+from viewtally.llm.bitmaps import bits_for, collect_bitmap, may_hold
 from viewtally.llm.documents import KEY, keyed_texts, map_slices, per_worker, whole_text, without
+from viewtally.llm.probes import FoldedTexts, Matcher, Search, code_points, crowded, fold_item
+from viewtally.operators.skew import salted_join
 from viewtally.workspace import Scratch, materialize
 
-# No valid text holds a surrogate, so this separates texts and matches nothing.
-_GAP = "\ud800"
-_STRETCH_CHARS = 1 << 17
-_MAX_HITS = 1 << 20
-_FILTER_BITS = 22
+# A benchmark is broadcast only if its segments were measured to hold no more characters than this.
+BROADCAST_CHARS = 1 << 21
 
+_SEGMENT_PROBES = 128
+_PASSAGE_CHARS = 1 << 10
+_BITMAP_BITS = 28
 
-@dataclass(frozen=True)
-class Search:
-    """What counts as a match. The default probe is about 13 words long and may differ by 6 edits.
+_DOCUMENT = "doc_id long, doc_key long, text_key long"
+_MATCHES = f"{_DOCUMENT}, item_id long, item_chars long, edits int, start long, end long"
 
-    An item shorter than a probe is searched whole, with a budget in proportion, but at most the
-    one for which the lemma still promises a shared q-gram. Items under ``min_chars`` say nothing
-    about a benchmark and are not searched.
-    """
 
-    probe_chars: int = 80
-    stride: int = 8
-    edit_rate: float = 0.08
-    q: int = 10
-    min_chars: int = 20
-
-    def __post_init__(self):
-        if not (1 <= self.q <= self.min_chars <= self.probe_chars and self.stride >= 1 and self.edit_rate >= 0):
-            raise ValueError("need 1 <= q <= min_chars <= probe_chars, a positive stride and an edit_rate from 0")
-
-    def budget(self, length):
-        return np.minimum(np.floor(length * self.edit_rate).astype(np.int64), length // self.q - 1)
-
-
-def _folding() -> np.ndarray:
-    """For each code point of the basic plane its lower case, or a space for any white space."""
-    letters = (chr(point) for point in range(1 << 16))
-    return np.array([0x20 if letter.isspace() else ord(letter.lower()[0]) for letter in letters], np.uint32)
-
-
-def _fold(text: str, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased code points with each run of white space as one space, and which of the text's were kept."""
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    points = np.where(points < len(folding), folding.take(points, mode="clip"), points)
-    kept = points != 0x20
-    kept[1:] |= kept[:-1].copy()
-    return points[kept], kept
-
-
-class ProbeIndex:
-    """The q-grams and probes of one block of benchmark items."""
-
-    def __init__(self, items: list[str], search: Search):
-        self.search, self.folding = search, _folding()
-        folded = [_fold(item.strip(), self.folding)[0] for item in items]
-        lengths = np.array([len(item) for item in folded])
-        self.offsets = offsets_of(lengths)
-        self.points = np.concatenate([*folded, np.zeros(search.probe_chars, np.uint32)])
-        self.step = int(search.budget(search.probe_chars)) + 1
-        self.margin = search.probe_chars + 2 * self.step
-
-        searched = np.flatnonzero(lengths >= search.min_chars)
-        spare = np.maximum(lengths[searched] - search.probe_chars, 0)
-        counts = -(-spare // search.stride) + 1
-        self.probe_item = np.repeat(searched, counts)
-        shifts = np.minimum(ranges(np.zeros_like(counts), counts) * search.stride, np.repeat(spare, counts))
-        self.probe_start = self.offsets[self.probe_item] + shifts
-        self.probe_length = np.minimum(lengths[self.probe_item], search.probe_chars)
-        self.probe_budget = search.budget(self.probe_length)
-        self.probe_needs = self.probe_length + 1 - search.q * (self.probe_budget + 1)
-        self.least_needed = self.probe_needs.min(initial=search.probe_chars)
-
-        places = ranges(self.offsets[searched], lengths[searched] - search.q + 1)
-        hashes = window_hashes(self.points, search.q)[places]
-        self.places = places[np.argsort(hashes)]
-        self.grams, self.gram_count = np.unique(hashes, return_counts=True)
-        self.gram_first = offsets_of(self.gram_count)
-        self.filter = np.zeros(1 << _FILTER_BITS, bool)
-        self.filter[self.grams >> np.uint64(64 - _FILTER_BITS)] = True
-
-    def _hits(self, points: np.ndarray, start: int, stop: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Item places and diagonals of the q-grams shared near points[start:stop], halving it while they are many."""
-        hashes = window_hashes(points[start : stop + self.margin], self.search.q)
-        at = np.flatnonzero(self.filter.take((hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)))
-        grams = np.searchsorted(self.grams, hashes[at]).clip(max=len(self.grams) - 1)
-        shared = self.grams[grams] == hashes[at]
-        at, grams = at[shared], grams[shared]
-        counts = self.gram_count[grams]
-        if counts.sum() > _MAX_HITS and stop - start > self.margin:
-            yield from self._hits(points, start, (start + stop) // 2)
-            yield from self._hits(points, (start + stop) // 2, stop)
-        elif len(at):
-            places = self.places[ranges(self.gram_first[grams], counts)]
-            yield places, np.repeat(at + start, counts) - places
-
-    def _regions(self, places: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probes that meet the lemma's bound in a band, and where in the text that band begins for them.
-
-        Bands are two steps wide and one step apart, so any ``step`` neighbouring diagonals share one.
-        """
-        span, bands = len(self.points), diagonals // self.step
-        hits = np.sort(np.concatenate([bands, bands - 1]) * span + np.tile(places, 2))
-        # A probe can only reach its bound where enough hits follow each other closely.
-        ahead = hits[self.least_needed - 1 :]
-        dense = hits[: len(ahead)][ahead - hits[: len(ahead)] < self.search.probe_chars]
-        bands, places = np.divmod(dense, span)
-        first = np.searchsorted(self.probe_start + self.probe_length, places, "right")
-        counts = np.maximum(np.searchsorted(self.probe_start, places, "right") - first, 0)
-        bands, probes = np.divmod(np.unique(ranges(bands * span + first, counts)), span)
-        begin = bands * span + self.probe_start[probes]
-        last = begin + self.probe_length[probes] - self.search.q
-        enough = np.searchsorted(hits, last, "right") - np.searchsorted(hits, begin) >= self.probe_needs[probes]
-        return probes[enough], bands[enough] * self.step + self.probe_start[probes[enough]]
-
-    def _align(self, points: np.ndarray, probes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits of each probe within its band, and where in the text that alignment ends."""
-        band = np.arange(2 * self.step, dtype=np.int32)[:, None]
-        text = points.take(begins + np.arange(self.margin)[:, None], mode="clip")
-        lengths, starts = self.probe_length[probes], self.probe_start[probes]
-        costs = np.zeros((len(band), len(probes)), np.int32)
-        for row in range(lengths.max()):
-            below = costs + (text[row : row + len(band)] != self.points[starts + row])
-            np.minimum(below[:-1], costs[1:] + 1, out=below[:-1])
-            costs = np.where(row < lengths, np.minimum.accumulate(below - band) + band, costs)
-        return costs.min(0), begins + lengths + costs.argmin(0)
-
-    def _verified(self, points: np.ndarray) -> Iterator[np.ndarray]:
-        for start in range(0, len(points), _STRETCH_CHARS):
-            for hits in self._hits(points, start, start + _STRETCH_CHARS):
-                all_probes, all_begins = self._regions(*hits)
-                for at in range(0, len(all_probes), 8192):
-                    probes = all_probes[at : at + 8192]
-                    edits, ends = self._align(points, probes, all_begins[at : at + 8192])
-                    yield np.stack([probes, edits, ends])[:, edits <= self.probe_budget[probes]]
-
-    def matches(self, texts: list[str]) -> list[np.ndarray]:
-        """For each text and item that match: their numbers, the fewest edits of a probe, and the text's span."""
-        gap = _GAP * self.margin
-        points, kept = _fold(gap.join(["", *texts, ""]), self.folding)
-        probes, edits, ends = np.concatenate([np.empty((3, 0), np.int64), *self._verified(points)], axis=1)
-        if not len(probes):
-            return [probes] * 5
-        sizes, lengths = np.array([len(text) for text in texts]), self.probe_length[probes]
-        origins, source = offsets_of(sizes + len(gap))[:-1] + len(gap), np.flatnonzero(kept)
-        rows = np.searchsorted(origins, source[ends - lengths // 2], "right") - 1
-        starts = (source[ends - lengths] - origins[rows]).clip(0)
-        ends = (source[ends - 1] + 1 - origins[rows]).clip(max=sizes[rows])
-        order = np.argsort(pairs := rows * len(self.offsets) + self.probe_item[probes])
-        pairs, firsts = np.unique(pairs[order], return_index=True)
-        extremes = (np.minimum, edits), (np.minimum, starts), (np.maximum, ends)
-        return [*np.divmod(pairs, len(self.offsets)), *(pick.reduceat(of[order], firsts) for pick, of in extremes)]
-
-
-def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list]:
-    """The items in blocks of at most ``block_chars`` characters, or of one longer item; at least one block."""
-    block, size = [], 0
-    for item in benchmark.select(F.col("item_id").cast("long"), whole_text()).toLocalIterator():
-        if block and size + len(item[1]) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append(tuple(item))
-        size += len(item[1]) + 1
-    yield block
-
-
-def _matches_of_block(docs: DataFrame, items: list, search: Search) -> DataFrame:
-    def build(items: list):
-        item_ids, texts = zip(*items or [(None, "")])
-        return pa.array(item_ids, pa.int64()), ProbeIndex(texts, search)
-
-    shared = per_worker(docs.sparkSession, build, items)
+def _segments(benchmark: DataFrame, search: Search) -> DataFrame:
+    """Overlapping parts of the folded items that together hold all their probes, with their ``q`` and ``needed``."""
+    width = _SEGMENT_PROBES * search.stride
+
+    def cut(part: pa.RecordBatch) -> list:
+        items = [*map(fold_item, part["text"].to_pylist())]
+        starts = [range(0, max(len(item) - search.probe_chars, bool(item)), width) for item in items]
+        texts = [item[at : at + width + search.probe_chars] for item, own in zip(items, starts) for at in own]
+        rows = owners(offsets_of([*map(len, starts)]))
+        sizes = np.array([*map(len, items)])[rows]
+        probes = np.minimum(sizes, search.probe_chars)
+        return [part["item_id"].take(rows), sizes, search.q(probes), search.needed(probes), texts]
+
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    segments = map_slices(items, cut, "item_id long, item_chars long, q int, needed int, text string")
+    return segments.withColumn("segment", F.monotonically_increasing_id())
+
+
+def _matches_in_place(docs: DataFrame, segments: DataFrame, search: Search) -> DataFrame:
+    def build(table: pa.Table):
+        labels = [table[name].combine_chunks() for name in ("item_id", "item_chars")]
+        return labels, Matcher(table["text"].to_pylist(), search)
+
+    shared = per_worker(docs.sparkSession, build, segments.select("item_id", "item_chars", "text").toArrow())
 
     def find(part: pa.RecordBatch) -> list:
-        item_ids, index = shared()
-        rows, found, *measures = index.matches(part["text"].to_pylist())
-        return [*part.drop_columns("text").take(rows).columns, item_ids.take(found), *measures]
+        labels, matcher = shared()
+        rows, found, *measures = matcher.matches(part["text"].to_pylist())
+        return [*part.drop_columns("text").take(rows).columns, *(label.take(found) for label in labels), *measures]
+
+    return map_slices(keyed_texts(docs), find, _MATCHES)
+
+
+def _gram_index(segments: DataFrame) -> DataFrame:
+    def list_grams(part: pa.RecordBatch) -> list:
+        grams = [*map(window_hashes, map(code_points, part["text"].to_pylist()), part["q"].to_pylist())]
+        offsets = offsets_of([*map(len, grams)])
+        rows = owners(offsets)
+        places = np.arange(len(rows)) - offsets[rows]
+        return [np.concatenate(grams).view(np.int64), places, *part.select(["segment", "needed"]).take(rows).columns]
+
+    return map_slices(segments, list_grams, "gram long, place int, segment long, needed int")
+
+
+def _passing(folded: FoldedTexts, bitmap: np.ndarray, q: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the q-grams that pass the bitmap begin, and their hashes."""
+    hashes = window_hashes(folded.points, q)
+    places = np.flatnonzero(may_hold(bitmap, hashes))
+    return places, hashes[places].view(np.int64)
+
 
-    columns = "doc_id long, doc_key long, text_key long, item_id long, edits int, start long, end long"
-    return map_slices(keyed_texts(docs), find, columns)
+def _passages(docs: DataFrame, bitmap: Callable, needs: dict[int, int], search: Search) -> DataFrame:
+    """Stretches of a bounded length, from ``offset`` in their texts, such that each match lies whole in one."""
+
+    def pick(part: pa.RecordBatch) -> list:
+        texts = part["text"].to_pylist()
+        folded = FoldedTexts(texts, search)
+        runs = [crowded(_passing(folded, bitmap(), q)[0], needed, search.margin) for q, needed in needs.items()]
+        anchors = np.sort(np.concatenate(runs))
+        rows = folded.rows(anchors)
+        cells = anchors - (anchors - folded.starts[rows]) % _PASSAGE_CHARS
+        _, firsts, counts = np.unique(cells, return_index=True, return_counts=True)
+        rows = rows[firsts]
+        starts, ends = folded.spans(rows, anchors[firsts] - search.margin, anchors[firsts + counts - 1] + search.margin)
+        stretches = [texts[row][start:end] for row, start, end in zip(rows, starts, ends)]
+        return [*part.drop_columns("text").take(rows).columns, starts, stretches]
+
+    passages = map_slices(keyed_texts(docs), pick, f"{_DOCUMENT}, offset long, text string")
+    return passages.withColumn("passage", F.monotonically_increasing_id())
+
+
+def _candidates(passages: DataFrame, index: DataFrame, bitmap: Callable, widths: list[int], search: Search) -> DataFrame:
+    """The pairs of a passage and a segment that share, in one band, as many q-grams as a probe needs."""
+
+    def list_grams(part: pa.RecordBatch) -> list:
+        folded = FoldedTexts(part["text"].to_pylist(), search)
+        places, grams = map(np.concatenate, zip(*(_passing(folded, bitmap(), q) for q in widths)))
+        rows = folded.rows(places)
+        return [grams, places - folded.starts[rows], part["passage"].take(rows)]
+
+    grams = map_slices(passages.select("passage", "text"), list_grams, "gram long, position int, passage long")
+    band = F.floor((F.col("position") - F.col("place")) / search.step)
+    hits = salted_join(grams, index, ["gram"], ["passage"]).withColumn("band", F.explode(F.array(band, band - 1)))
+    counted = hits.groupBy("passage", "segment", "needed", "band").count()
+    return counted.where("count >= needed").select("passage", "segment").distinct()
+
+
+def _matches_by_join(docs: DataFrame, segments: DataFrame, chars: int, search: Search, scratch: Scratch) -> DataFrame:
+    def verify(part: pa.RecordBatch) -> list:
+        # Searching all segments of a slice in all its passages finds at least the pairs that it lists.
+        own_passages, own_segments = (part.take(_first_rows(part[name])) for name in ("passage", "segment"))
+        matcher = Matcher(own_segments["segment_text"].to_pylist(), search)
+        rows, found, edits, *span = matcher.matches(own_passages["text"].to_pylist())
+        *document, offsets = own_passages.select(["doc_id", *KEY, "offset"]).take(rows).columns
+        labels = own_segments.select(["item_id", "item_chars"]).take(found).columns
+        return [*document, *labels, edits, *(position + offsets.to_numpy() for position in span)]
+
+    index, needs = scratch.save(_gram_index(segments)), dict(segments.groupBy("q").min("needed").collect())
+    bitmap = collect_bitmap(index, F.col("gram"), bits_for(8 * chars, _BITMAP_BITS))
+    bitmap = per_worker(docs.sparkSession, np.asarray, bitmap)
+    passages = scratch.save(_passages(docs, bitmap, needs, search))
+    pairs = scratch.save(_candidates(passages, index, bitmap, list(needs), search))
+    pairs = scratch.save(salted_join(pairs, passages, ["passage"], ["segment"]))
+    pairs = salted_join(pairs, segments.withColumnRenamed("text", "segment_text"), ["segment"], ["passage"])
+    return map_slices(pairs, verify, _MATCHES)
+
+
+def _first_rows(values: pa.Array) -> np.ndarray:
+    return np.unique(values.to_numpy(), return_index=True)[1]
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, search: Search = Search(), block_chars: int = 1 << 21
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search(), broadcast_chars: int = BROADCAST_CHARS
 ) -> DataFrame:
     """One row per document and ``item_id`` of which it holds a probe, ignoring case and the kind of white space.
 
-    ``edits`` is the fewest that a probe needed. ``start`` and ``end`` enclose all matching probes, in
-    code points and to within the edit budget. Null and empty texts and items match nothing, and
-    repeated rows on either side give one row. The benchmark is broadcast ``block_chars`` characters
-    at a time, with one scan of the documents for each block; texts are never shuffled.
+    Every item that is not blank is searched. ``item_chars`` is its length, by which a caller can
+    tell a leak from a common word, and ``edits`` is the fewest that a probe needed. ``start`` and
+    ``end`` enclose all matching probes, in code points and to within the edits. Null, empty and
+    blank texts and items match nothing, repeated rows on either side give one row, and texts and
+    items of any length are searched whole, a bounded stretch at a time.
     """
     with Scratch(docs.sparkSession) as scratch:
-        found = [scratch.save(_matches_of_block(docs, items, search)) for items in _item_blocks(benchmark, block_chars)]
-        extremes = F.min("edits").alias("edits"), F.min("start").alias("start"), F.max("end").alias("end")
-        return materialize(reduce(DataFrame.union, found).groupBy("doc_id", *KEY, "item_id").agg(*extremes))
+        segments = scratch.save(_segments(benchmark, search))
+        chars = segments.agg(F.sum(F.length("text"))).first()[0] or 0
+        if chars <= max(broadcast_chars, 0):
+            found = _matches_in_place(docs, segments, search)
+        else:
+            found = _matches_by_join(docs, segments, chars, search, scratch)
+        extremes = {"item_chars": F.max, "edits": F.min, "start": F.min, "end": F.max}
+        merged = (pick(name).alias(name) for name, pick in extremes.items())
+        return materialize(found.groupBy("doc_id", *KEY, "item_id").agg(*merged))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """The rows of ``docs`` that match no benchmark item, unchanged."""
+    """The rows of ``docs`` that ``benchmark_matches`` does not list, unchanged.
+
+    An item as short as "yes" is in most texts. Leave such items out of ``benchmark`` unless that is meant.
+    """
     return without(docs, benchmark_matches(docs, benchmark, search))
