@@ -1,12 +1,16 @@
 """Rule measures against plain counting, and host verdicts on hosts of known quality."""
 
+import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, frame, odd_rows, prose, words_of
 from viewtally.llm import quality
+from viewtally.llm.quality import Rules
 
 
 def measures(text):
@@ -48,9 +52,63 @@ def test_a_junk_host_goes_whole_while_a_small_unlucky_one_stays(spark):
     assert bag(kept.select("doc_id")) == bag((i,) for i, text, host in rows if text != "short" and host != "farm")
 
 
+def hosts_frame(spark, n_docs, n_failed):
+    return spark.createDataFrame(pa.table({"n_docs": n_docs, "n_failed": n_failed}))
+
+
+def likeliest_prior(hosts):
+    """By ever finer grids, with each host's likelihood built up one document at a time."""
+
+    def log_likelihood(prior):
+        mean, strength = prior
+        return sum(
+            math.log((mean * strength + n if n < failed else (1 - mean) * strength + n - failed) / (strength + n))
+            for docs, failed in hosts
+            for n in range(docs)
+        )
+
+    mean, strength = 0.5, 7.0
+    for reach in 0.7 ** np.arange(40):
+        means = (mean + np.linspace(-0.5, 0.5, 7) * reach).clip(1e-9, 1 - 1e-9)
+        strengths = (strength * np.exp(np.linspace(-2, 2, 7) * reach)).clip(1, Rules.max_prior_strength)
+        mean, strength = max(((m, s) for m in means for s in strengths), key=log_likelihood)
+    return mean, strength
+
+
+def test_host_rates_and_verdicts_match_a_plain_version(spark):
+    counts = [(40, 2), (3, 3), (1, 0), (25, 24), (30, 21), (12, 7), (9, 0), (60, 41), (5, 1), (50, 5), (20, 1), (2, 0)]
+    pages = [(str(host), n < failed) for host, (docs, failed) in enumerate(counts) for n in range(docs)]
+    rows = [(n, "short" if fails else prose(n, 30), host) for n, (host, fails) in enumerate(pages)]
+    (mean, strength), rejected = likeliest_prior(counts), set()
+    for row in quality.judge_quality(frame(spark, rows)).collect():
+        docs, failed = counts[int(row.host)]
+        alpha, beta = failed + mean * strength, docs - failed + (1 - mean) * strength
+        rate, variance = alpha / (alpha + beta), alpha * beta / (alpha + beta) ** 2 / (alpha + beta + 1)
+        if rate - 2 * math.sqrt(variance) > max(0.5, mean):
+            rejected.add(row.host)
+        assert row.host_rate == pytest.approx(rate, abs=1e-4)
+        assert row.kept == (not pages[row.doc_id][1] and row.host not in rejected)
+    assert rejected == {"3", "4", "7"}
+
+
 def test_the_prior_recovers_the_spread_of_true_rates(spark):
-    hosts = spark.createDataFrame([(10**6, 10**5), (10**6, 3 * 10**5)], "n_docs long, n_failed long")
-    assert quality.beta_prior(hosts) == pytest.approx((0.2, 0.16 / 0.01 - 1), rel=1e-3)
+    chance = np.random.default_rng(0)
+    n_docs = np.append(chance.integers(1, 30, 30_000), [10**9] * 5)
+    hosts = hosts_frame(spark, n_docs, chance.binomial(n_docs, chance.beta(3, 12, len(n_docs))))
+    assert quality.beta_prior(hosts) == pytest.approx((0.2, 15), rel=0.04)
+
+
+@pytest.mark.parametrize("seed, small_hosts", [*((seed, 20_000) for seed in range(10)), (10, 300_000)])
+def test_a_long_tail_of_small_hosts_does_not_hide_a_junk_host(spark, seed, small_hosts):
+    n_failed = np.random.default_rng(seed).binomial(3, 0.15, small_hosts)
+    hosts = hosts_frame(spark, np.append(np.full(small_hosts, 3), 1000), np.append(n_failed, 950))
+    [junk] = quality.host_verdicts(hosts, quality.beta_prior(hosts)).where("host_rejected").collect()
+    assert junk.n_docs == 1000 and junk.host_rate > 0.9
+
+
+def test_a_host_exactly_at_the_limit_passes(spark):
+    verdicts = quality.host_verdicts(hosts_frame(spark, [12, 12], [7, 8]), (0.25, 4), Rules(host_margin_deviations=0))
+    assert bag(verdicts.select("host_rate", "host_rejected")) == [(0.5, False), (0.5625, True)]
 
 
 def test_hosts_can_come_from_urls(spark):

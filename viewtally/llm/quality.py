@@ -2,12 +2,15 @@
 
 A host that mostly publishes junk is dropped whole, because its remaining pages are rarely better,
 only harder to tell. Small hosts have noisy failure rates, so each rate is shrunk towards a beta
-prior that is estimated from all hosts.
+prior that is fitted to all hosts by maximum likelihood.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +25,17 @@ from viewtally.workspace import Scratch, materialize
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 5
 
+_GOLDEN = (3 - math.sqrt(5)) / 2
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long"
 
 
 @dataclass(frozen=True)
 class Rules:
-    """Limits for one document, and for the share of a host's documents that may break them."""
+    """Limits for one document, and for the share of a host's documents that may break them.
+
+    The prior weighs as much as ``max_prior_strength`` documents at most, so that a host's own
+    record counts however many other hosts there are, and however alike.
+    """
 
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -35,6 +43,11 @@ class Rules:
     max_duplicate_line_percent: int = 50
     max_host_failure_rate: float = 0.5
     host_margin_deviations: float = 2.0
+    max_prior_strength: float = 50.0
+
+    def __post_init__(self):
+        if self.max_prior_strength < 1:
+            raise ValueError("max_prior_strength must be at least 1")
 
     def base_failed(self) -> Column:
         words = F.col("n_words")
@@ -82,30 +95,47 @@ def host_of_url(url: Column) -> Column:
     return F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^www\.", "")
 
 
-def beta_prior(hosts: DataFrame) -> tuple[float, float]:
-    """Mean and strength (alpha + beta) of the hosts' true failure rates, by the method of moments.
+def _peak(height: Callable[[float], float], low: float, high: float) -> float:
+    """Where a function with one peak is highest, by golden-section search; the upper end if it is level."""
+    height, inner = cache(height), high - (high - low) * _GOLDEN
+    while high - low > 1e-6:
+        farther = low if inner - low > high - inner else high
+        left, right = sorted([inner, inner + (farther - inner) * _GOLDEN])
+        low, inner, high = (low, left, right) if height(left) > height(right) else (left, right, high)
+    return inner
+
 
-    The spread that sampling alone explains is taken off. If none is left, the prior weighs as much
-    as the whole corpus.
+def beta_prior(hosts: DataFrame, max_strength: float = Rules.max_prior_strength) -> tuple[float, float]:
+    """Mean and strength (alpha + beta, from 1) of the beta prior under which the hosts' counts are likeliest.
+
+    The beta-binomial likelihood needs only how many hosts have each number of failed, of passed and
+    of all documents. N documents allow fewer than sqrt(2N) + 1 different numbers of each kind.
     """
-    rate = F.col("n_failed") / F.col("n_docs")
-    moments = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n_docs")), F.sum("n_docs"))
-    mean, variance, noise, total = moments.first()
-    if not total:
+    numbers = F.posexplode(F.expr("array(n_failed, n_docs - n_failed, n_docs)")).alias("kind", "number")
+    tally = hosts.select(numbers).groupBy("kind", "number").count().toArrow()
+    if not len(tally):
         return 0.0, 1.0
-    excess = variance - mean * (1 - mean) * noise
-    if excess <= 0 or noise == 1:
-        return mean, float(total)
-    return mean, min(max(mean * (1 - mean) * (1 - noise) / excess - 1, 1.0), float(total))
+    kinds, numbers, counts = (own.to_numpy() for own in tally.sort_by([("kind", "ascending"), ("number", "ascending")]))
+    weights, log_gamma = np.where(kinds == 2, -counts, counts), np.vectorize(math.lgamma, [float])
+
+    def log_likelihood(mean: float, strength: float) -> float:
+        prior_counts = np.array([mean, 1 - mean, 1]) * strength
+        return weights @ (log_gamma(prior_counts[kinds] + numbers) - log_gamma(prior_counts)[kinds])
+
+    def best_prior(log_strength: float) -> tuple[float, float]:
+        strength = math.exp(log_strength)
+        return _peak(lambda mean: log_likelihood(mean, strength), 0, 1), strength
+
+    return best_prior(_peak(lambda log_strength: log_likelihood(*best_prior(log_strength)), 0, math.log(max_strength)))
 
 
-def host_verdicts(hosts: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Add the shrunk ``host_rate`` and ``host_rejected`` to rows of host, n_docs and n_failed.
+def host_verdicts(hosts: DataFrame, prior: tuple[float, float], rules: Rules = Rules()) -> DataFrame:
+    """Add the shrunk ``host_rate`` and ``host_rejected`` to rows of n_docs and n_failed.
 
     A host is rejected if its rate exceeds both the limit and the average host's by the margin, in
     deviations of its posterior. A rate that only equals them passes.
     """
-    mean, strength = beta_prior(hosts)
+    mean, strength = prior
     weight = F.col("n_docs") + strength
     rate = (F.col("n_failed") + mean * strength) / weight
     at_least = rate - rules.host_margin_deviations * F.sqrt(F.greatest(rate * (1 - rate), F.lit(0)) / (weight + 1))
@@ -121,14 +151,15 @@ def judge_quality(docs: DataFrame, host: str | Column = "source", rules: Rules =
 
     A document is kept if it breaks no rule and its host is not rejected. Null and empty texts have no
     words and fail. A row without a host is judged by its own text alone. Repeated rows all count
-    towards their host. Texts are read once and never shuffled.
+    towards their host. Texts of any length are measured whole, read once and never shuffled.
     """
     with Scratch(docs.sparkSession) as scratch:
         measured = map_texts(keyed_texts(docs, _host(host)), _measure, _MEASURES)
         measured = scratch.save(measured.withColumns({"base_failed": rules.base_failed(), "failed": rules.failed()}))
         counts = F.count("*").alias("n_docs"), F.count_if("failed").alias("n_failed")
         hosts = scratch.save(measured.where(F.col("host").isNotNull()).groupBy("host").agg(*counts))
-        verdicts = host_verdicts(hosts, rules).select("host", "host_rate", "host_rejected")
+        prior = beta_prior(hosts, rules.max_prior_strength)
+        verdicts = host_verdicts(hosts, prior, rules).select("host", "host_rate", "host_rejected")
         judged = lookup(measured, verdicts, ["host"], KEY, "left").fillna({"host_rejected": False})
         return materialize(judged.withColumn("kept", ~F.col("failed") & ~F.col("host_rejected")))
 
