@@ -3,6 +3,9 @@
 Some strings are secrets by their form. Others, such as a user name, a short password or a random
 token, are too common to report alone. Such a weak part is reported only if a part with a
 complementary role lies nearby in the same scope: a paragraph, or a section of a settings file.
+
+A URL is also linked to a secret inside it, if that is labelled as a login or a parameter. No other
+overlap links, so a string that looks like both a name and a token cannot vouch for itself.
 """
 
 from __future__ import annotations
@@ -23,38 +26,53 @@ SECRET, IDENTIFIER, ENDPOINT, BREAK = "secret", "identifier", "endpoint", "break
 
 @dataclass(frozen=True)
 class Part:
-    """A kind of string to look for. Matches are leftmost and do not overlap; invalid ones are then dropped."""
+    """A kind of string to look for. Matches are leftmost and do not overlap; invalid ones are then dropped.
+
+    Every match holds one of the ``hints``, which are far cheaper to look for. A ``labelled`` part is
+    known by a name or a place that says what it is, and not by its look alone.
+    """
 
     kind: str
     role: str
     pattern: str
+    hints: tuple[str, ...] = ("",)
     weak: bool = True
+    labelled: bool = True
     valid: Callable[[Column], Column] = lambda match: F.lit(True)
 
+    def occurs_in(self, text: Column) -> Column:
+        return reduce(operator.or_, map(text.contains, self.hints)) & text.rlike(self.pattern)
 
-_IS = r"""["']?\x20*[:=]\x20*["']?"""
+
+_IS, _SIGNS = r"""["']?\x20*[:=]\x20*["']?""", (":", "=")
 _ASSIGNMENT = rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)"
 _TOKEN = "[A-Za-z0-9+/_-]"
+_LOGIN = r"""[^\s"'<>/?#:@]*+:[^\s"'<>/?#@]++"""
 _NAMES = r"user(?:_?name|_?id)?|uid|login|client_?id|app_?id|account_?(?:id|sid|name)|access_?key(?:_?id)?"
 _SCHEMES = r"jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s3a?|s?ftp|ssh|smtps?|ldaps?"
+_ENDPOINTS = rf"[a-z]++://{_LOGIN}@|(?:{_SCHEMES})://|https?://api[.-]|(?:host(?:name)?|server|endpoint){_IS}"
+
+
+def _is_long_assignment(match: Column) -> Column:
+    return F.length(F.regexp_extract(match, _ASSIGNMENT, 2)) >= 8
+
 
 PARTS = (
-    Part("assign", SECRET, _ASSIGNMENT, False, lambda match: F.length(F.regexp_extract(match, _ASSIGNMENT, 2)) >= 8),
-    Part("access", IDENTIFIER, "AKIA[A-Z0-9]{12,}", False),
-    Part("hex", SECRET, "[0-9a-f]{32,}", False),
-    Part("password", SECRET, rf"""(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|secret){_IS}[^\s"',;\[]{{4,}}"""),
+    Part("assign", SECRET, _ASSIGNMENT, _SIGNS, weak=False, valid=_is_long_assignment),
+    Part("access", IDENTIFIER, "AKIA[A-Z0-9]{12,}", ("AKIA",), weak=False),
+    Part("hex", SECRET, "[0-9a-f]{32,}", weak=False, labelled=False),
+    Part("password", SECRET, rf"""(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|secret){_IS}[^\s"',;\[]{{4,}}""", _SIGNS),
+    Part("login", SECRET, rf"(?<=://){_LOGIN}(?=@)", ("://",)),
+    Part("parameter", SECRET, r"""(?i)(?<=[?&])(?:key|auth|sig|signature)=[^\s"'<>&#]{8,}""", ("=",)),
     Part(
         "opaque",
         SECRET,
         rf"(?<!{_TOKEN})(?={_TOKEN}{{20}})(?={_TOKEN}*?[0-9]){_TOKEN}++={{0,2}}",
+        labelled=False,
         valid=lambda match: match.rlike("[a-z]") & match.rlike("[A-Z]"),
     ),
-    Part("identifier", IDENTIFIER, rf"(?i)(?<![a-z])(?:{_NAMES}){_IS}[A-Za-z0-9@+/_.-]{{3,}}"),
-    Part(
-        "endpoint",
-        ENDPOINT,
-        rf"""(?i)(?<![a-z])(?:(?:{_SCHEMES})://|https?://api[.-]|(?:host(?:name)?|server|endpoint){_IS})[^\s"'<>,;]+""",
-    ),
+    Part("identifier", IDENTIFIER, rf"(?i)(?<![a-z])(?:{_NAMES}){_IS}[A-Za-z0-9@+/_.-]{{3,}}", _SIGNS),
+    Part("endpoint", ENDPOINT, rf"""(?i)(?<![a-z])(?:{_ENDPOINTS})[^\s"'<>,;]+""", _SIGNS),
     Part("break", BREAK, r"\n(?=[\x20\t\r]*(?:\n|---|\[[^\[\]\n]+\][\x20\t\r]*\n))"),
 )
 
@@ -63,7 +81,7 @@ BASE_KINDS = tuple(part.kind for part in PARTS if not part.weak)
 
 def _is_suspect(text: Column) -> Column:
     """Whether a text can hold anything to report: a strong part, or a secret for weak parts to link to."""
-    return reduce(operator.or_, (text.rlike(part.pattern) for part in PARTS if part.role == SECRET or not part.weak))
+    return reduce(operator.or_, (part.occurs_in(text) for part in PARTS if part.role == SECRET or not part.weak))
 
 
 def _steps(rank: int, part: Part) -> Column:
@@ -78,12 +96,13 @@ def _steps(rank: int, part: Part) -> Column:
             "char_step": F.length(gap) + F.length(match),
             "byte_step": F.octet_length(gap) + F.octet_length(match),
             "valid": part.valid(match),
+            "is_url": match.contains("://") & F.lit(part.role == ENDPOINT),
             "rank": F.lit(rank),
         }
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     # There is one gap more than there are matches, which leaves a last struct of nulls.
-    return F.when(F.col("text").rlike(part.pattern), F.zip_with(matches, gaps, step))
+    return F.when(part.occurs_in(F.col("text")), F.zip_with(matches, gaps, step))
 
 
 def _located_parts(docs: DataFrame) -> DataFrame:
@@ -97,14 +116,15 @@ def _located_parts(docs: DataFrame) -> DataFrame:
         .distinct()
     )
     so_far = Window.partitionBy(*KEY, "rank").orderBy("number")
-    described = F.array(*(F.struct(F.lit(part.kind), F.lit(part.role), F.lit(part.weak)) for part in PARTS))
+    described = F.array(*(F.struct(*map(F.lit, (part.kind, part.role, part.weak, part.labelled))) for part in PARTS))
+    described = described.cast("array<struct<kind: string, role: string, weak: boolean, labelled: boolean>>")
     parts = (
         found.repartition(*KEY)
         .withColumns({"end": F.sum("char_step").over(so_far), "byte_end": F.sum("byte_step").over(so_far)})
         .where("valid")
-        .withColumn("part", described[F.col("rank")].cast("struct<kind: string, role: string, weak: boolean>"))
+        .withColumn("part", described[F.col("rank")])
         .withColumns({"start": F.expr("end - chars"), "byte_start": F.expr("byte_end - bytes")})
-        .select("doc_id", *KEY, "rank", "part.*", "start", "end", "byte_start", "byte_end")
+        .select("doc_id", *KEY, "rank", "part.*", "is_url", "start", "end", "byte_start", "byte_end")
     )
     in_text = Window.partitionBy(*KEY).orderBy("start", "rank")
     scope = F.count_if(F.col("role") == BREAK).over(in_text)
@@ -125,13 +145,17 @@ def _partners(parts: DataFrame, reach: int) -> DataFrame:
     def bins(margin: int) -> Column:
         return F.explode(F.expr(f"sequence((start - {margin}) div {reach}, (end + {margin}) div {reach})")).alias("bin")
 
-    own = parts.select(*KEY, "scope", "rank", "role", "start", "end", bins(reach))
-    others = parts.select(*KEY, "scope", F.struct("kind", "role", "start", "end").alias("other"), bins(0))
-    complementary = (F.col("role") == SECRET) != (F.col("other.role") == SECRET)
-    distance = F.expr("greatest(other.start - end, start - other.end)")
+    def encloses(outer: Column, inner: Column) -> Column:
+        return outer.is_url & inner.labelled & (outer.start < inner.start) & (inner.start < outer.end)
+
+    part, this, other = F.struct("kind", "role", "labelled", "is_url", "start", "end"), F.col("this"), F.col("other")
+    own = parts.select(*KEY, "scope", "rank", "start", part.alias("this"), bins(reach))
+    others = parts.select(*KEY, "scope", part.alias("other"), bins(0))
+    complementary = (this.role == SECRET) != (other.role == SECRET)
+    is_near = F.greatest(other.start - this.end, this.start - other.end).between(0, reach)
     return (
         own.join(others, [*KEY, "scope", "bin"])
-        .where(complementary & distance.between(0, reach))
+        .where(complementary & (is_near | encloses(this, other) | encloses(other, this)))
         .groupBy(*KEY, "rank", "start")
         .agg(F.sort_array(F.collect_set("other.kind")).alias("linked_to"))
     )
@@ -142,13 +166,13 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
 
     Positions are code points, with the end excluded. Spans of different kinds may overlap, and
     ``rank`` orders those that start together. Null and empty texts have no spans, and repeated
-    rows give their spans once. Only positions are shuffled, never texts.
+    rows give their spans once. A text of any length is searched whole. Only positions are shuffled, never texts.
     """
     if reach < 1:
         raise ValueError("reach must be positive")
     with Scratch(docs.sparkSession) as scratch:
         parts = scratch.save(_located_parts(docs))
-        linked = parts.join(_partners(parts, reach), [*KEY, "rank", "start"], "left")
+        linked = parts.drop("labelled", "is_url").join(_partners(parts, reach), [*KEY, "rank", "start"], "left")
         return materialize(linked.where(~F.col("weak") | F.col("linked_to").isNotNull()))
 
 
@@ -156,12 +180,13 @@ def redact_secrets(docs: DataFrame, marker: str = "[SECRET]", reach: int = 200)
     """All rows of ``docs``, with each run of overlapping spans in ``text`` replaced by the marker.
 
     ``n_chars``, if there is such a column, follows a changed text. Rows without secrets, those with
-    a null text included, are unchanged, and only rows that may hold one are shuffled.
+    a null text included, are unchanged, and hardly any of them is shuffled. A text of any length is
+    rebuilt in one pass.
     """
     earlier = Window.partitionBy(*KEY).orderBy("byte_start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    found = find_secrets(docs, reach)
     cuts = (
-        find_secrets(docs, reach)
-        .withColumn("kept_from", F.coalesce(F.max("byte_end").over(earlier), F.lit(0)))
+        found.withColumn("kept_from", F.coalesce(F.max("byte_end").over(earlier), F.lit(0)))
         .groupBy(*KEY)
         .agg(
             F.sort_array(F.collect_list(F.expr("if(kept_from <= byte_start, struct(kept_from, byte_start), NULL)"))),
