@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, frame, odd_rows, prose, words_of
+from tests.llm.mixing_by_hand import PlainModel, model_bytes
 from tests.support import assert_same_rows
-from viewtally.llm import scoring
+from viewtally.llm import mixing, scoring
 from viewtally.llm.documents import texts
 from viewtally.llm.mixing import ORDER, UNITS_PER_BIT, CodeLengths
 from viewtally.llm.word_counts import most_frequent
@@ -74,6 +75,28 @@ def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model):
     assert nothing == some == everything and len(nothing) == len(odd_rows()) + 1
 
 
+def test_scores_match_a_model_that_is_learnt_and_applied_bit_by_bit(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_BATCH_GRAMS", 64)
+    training = [prose(n, 150) for n in range(8)]
+    model = scoring.train(frame(spark, enumerate(training)), shard_grams=2000)
+    plain = PlainModel(training, model.shards, batch_grams=64)
+    assert model.shards > 1 and model.mixer.weights == pytest.approx(plain.weights, abs=1e-3)
+
+    edited = "".join(prose(51, 30).replace("ko", "ko"[: n % 3]) for n in range(6))
+    documents = [None, "😀\x00", training[0], prose(50, 100), prose(51, 20) * 5, edited, "a" * 200 + "b" + "a" * 50]
+    for row in scoring.score(frame(spark, enumerate(documents)), model, head_grams=300).collect():
+        bits = plain.bits(documents[row.doc_id])
+        assert row.score == pytest.approx(-bits * math.log10(2), rel=1e-3)
+        assert row.bits_per_byte == pytest.approx(bits / len(model_bytes(documents[row.doc_id])), rel=1e-3)
+
+
+def test_the_model_adapts_within_a_document_and_forgets_it_afterwards(spark, model):
+    text = prose(1000, 200) + " "
+    docs = frame(spark, [(1, text), (2, text * 20), (3, text), (4, text)], partitions=1)
+    once, repeated, *again = (row.bits for row in scoring.score(docs, model).orderBy("doc_id").collect())
+    assert again == [once, once] and once < repeated < 1.1 * once
+
+
 def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
     docs, path = frame(spark, [(1, prose(1, 300)), (2, "unseen 😀 text")]), str(tmp_path / "model [1]")
     scoring.save_model(model, path)

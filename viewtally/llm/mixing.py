@@ -3,7 +3,7 @@
 An n-gram is a byte with the bytes before it, packed into one number with the newest byte lowest.
 Each of its eight bits is predicted once per context length, from hashed counts. The predictions
 are added as log odds, with the weights that a gate picks by how much the longest contexts have
-seen. A last table refines the result by the bits of the byte so far.
+seen. An adaptive map then refines the result by its size and the bits of the byte so far.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from viewtally.llm.arrays import spread
+
 # Contexts are one to this many bytes long. The mixer gets a prediction from each, and a constant.
 ORDER = 5
 INPUTS = ORDER + 1
@@ -36,10 +38,6 @@ _BATCH_GRAMS = 1 << 11
 _SHIFTS = np.arange(7, -1, -1)
 
 
-def _hashed(keys: np.ndarray, bits: int) -> np.ndarray:
-    return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).view(np.int64)
-
-
 def _bits_and_nodes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For the eight bits of each n-gram's byte: the bit, and the bits before it behind a leading one."""
     marked = ((grams & 0xFF) | 0x100)[:, None]
@@ -52,7 +50,7 @@ def _slots(grams: np.ndarray, nodes: np.ndarray, orders: range, table: np.ndarra
     for order, row in zip(orders, found):
         # A leading one tells a short context from a longer one that begins with zeros.
         context = (grams >> 8) & ((1 << 8 * order) - 1) | (1 << 8 * order)
-        np.bitwise_xor(np.repeat(_hashed(context, len(table).bit_length() - 1), 8), nodes, out=row)
+        np.bitwise_xor(np.repeat(spread(context, len(table).bit_length() - 1), 8), nodes, out=row)
     return found
 
 
@@ -104,13 +102,20 @@ def _prior_precision() -> np.ndarray:
     return np.tile(_PRIOR_PRECISION * np.eye(INPUTS), (GATES, 1, 1))
 
 
+def _errors(bits: np.ndarray, odds: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The errors and curvatures of predictions that were each made so many times."""
+    ones = 1 / (1 + np.exp(-odds))
+    # A confident mistake has almost no curvature; counting its error as well keeps the step short.
+    return times * (bits - ones), times * np.maximum(ones * (1 - ones), np.abs(bits - ones) / 4)
+
+
 class Learner:
-    """Learns the mixer and the refinement online: it predicts a batch, then takes one Newton step on it."""
+    """Learns the mixer and the refinement online: both predict a batch, then each takes a Newton step on its error."""
 
     def __init__(self, predictors: Predictors):
         self._predictors = predictors
         self._weights, self._precision = _first_weights(), _prior_precision()
-        self._errors, self._curvatures = np.zeros(CELLS), np.zeros(CELLS)
+        self._refinements, self._cell_precision = np.zeros(CELLS), np.full(CELLS, _PRIOR_PRECISION)
 
     def learn(self, grams: np.ndarray, occurrences: np.ndarray) -> None:
         for at in range(0, len(grams), _BATCH_GRAMS):
@@ -124,14 +129,12 @@ class Learner:
         counts[..., 1] -= bits
         inputs, gates = _inputs(counts.clip(0))
         odds = _mix(inputs, gates, self._weights).astype(np.float64)
-        ones, times = 1 / (1 + np.exp(-odds)), np.repeat(occurrences, 8)
-        errors, curvatures = times * (bits - ones), times * ones * (1 - ones)
-
-        cells = _cells(nodes, odds)
-        self._errors += np.bincount(cells, errors, CELLS)
-        self._curvatures += np.bincount(cells, curvatures, CELLS)
-        # A confident mistake has almost no curvature; counting its error as well keeps the step short.
-        damped = np.maximum(curvatures, np.abs(errors) / 4)
+        cells, times = _cells(nodes, odds), np.repeat(occurrences, 8)
+        errors, damped = _errors(bits, odds + self._refinements[cells], times)
+        self._cell_precision += np.bincount(cells, damped, CELLS)
+        self._refinements += np.bincount(cells, errors, CELLS) / self._cell_precision
+
+        errors, damped = _errors(bits, odds, times)
         order = np.argsort(gates, kind="stable")
         for gate, members in enumerate(np.split(order, np.cumsum(np.bincount(gates, minlength=GATES))[:-1])):
             own = inputs[:, members].astype(np.float64)
@@ -142,7 +145,8 @@ class Learner:
         """What was learnt, as numbers that add up over learners that saw different n-grams."""
         gained = self._precision - _prior_precision()
         pull = np.einsum("gij,gj->gi", self._precision, self._weights - _first_weights())
-        return np.concatenate([gained.ravel(), pull.ravel(), self._errors, self._curvatures])
+        of_cells = self._cell_precision - _PRIOR_PRECISION, self._cell_precision * self._refinements
+        return np.concatenate([gained.ravel(), pull.ravel(), *of_cells])
 
 
 EVIDENCE_SIZES = (GATES * INPUTS * INPUTS, GATES * INPUTS, CELLS, CELLS)
@@ -157,11 +161,11 @@ class Mixer:
 
     @classmethod
     def from_evidence(cls, evidence: np.ndarray) -> Mixer:
-        """Average the learners' weights by their precision, and correct each cell by one Newton step."""
-        gained, pull, errors, curvatures = np.split(evidence, np.cumsum(EVIDENCE_SIZES)[:-1])
+        """Average the learners' weights and refinements by their precision."""
+        gained, pull, cell_gained, cell_pull = np.split(evidence, np.cumsum(EVIDENCE_SIZES)[:-1])
         precision = _prior_precision() + gained.reshape(GATES, INPUTS, INPUTS)
         weights = _first_weights() + np.linalg.solve(precision, pull.reshape(GATES, INPUTS, 1))[..., 0]
-        refinements = errors / (curvatures + np.abs(errors) / 2 + _PRIOR_PRECISION)
+        refinements = cell_pull / (cell_gained + _PRIOR_PRECISION)
         return cls(weights, refinements.astype(np.float32))
 
     def lengths(self, predictors: Predictors, grams: np.ndarray) -> np.ndarray:
@@ -183,7 +187,7 @@ class CodeLengths:
     def __init__(self, grams: np.ndarray, lengths: np.ndarray):
         self._bits = max(len(grams) - 1, 1).bit_length()
         self._grams, self._lengths = np.full(1 << self._bits, -1), np.zeros(1 << self._bits, np.int32)
-        places, firsts = np.unique(_hashed(grams, self._bits), return_index=True)
+        places, firsts = np.unique(spread(grams, self._bits), return_index=True)
         self._grams[places], self._lengths[places] = grams[firsts], lengths[firsts]
         others = np.delete(np.arange(len(grams)), firsts)
         others = others[np.argsort(grams[others])]
@@ -192,7 +196,7 @@ class CodeLengths:
 
     def of(self, grams: np.ndarray) -> np.ndarray:
         """The length of each n-gram, or -1 if it is not among the given ones."""
-        places = _hashed(grams, self._bits)
+        places = spread(grams, self._bits)
         lengths, missed = self._lengths.take(places), np.flatnonzero(self._grams.take(places) != grams)
         at = np.searchsorted(self._other_grams, grams[missed])
         lengths[missed] = np.where(self._other_grams[at] == grams[missed], self._other_lengths[at], -1)

@@ -10,8 +10,8 @@ the counts of shorter contexts are shared. Learners run online over the shards,
 are averaged.
 
 To score, the code lengths of the most frequent n-grams are broadcast, and the other n-grams are
-sent to their shards. Both ways give the same length, and scoring changes nothing in the model, so
-a document's score does not depend on which others are scored with it.
+sent to their shards. Both ways give the same length. A last stage adapts to each document as it is
+read and forgets it afterwards, so a document's score does not depend on which others are scored.
 """
 
 from __future__ import annotations
@@ -50,6 +50,7 @@ from viewtally.llm.mixing import (
     Predictors,
     count_bits,
 )
+from viewtally.llm.recall import guesses
 from viewtally.llm.word_counts import HEAD_WORDS, count_words, most_frequent, unigram_scores
 from viewtally.models.files import load_document, save_document
 from viewtally.operators.skew import salted_join
@@ -150,7 +151,7 @@ def _predictors(short_counts: np.ndarray, shard: pa.Table) -> Predictors:
 def train(training: DataFrame, shard_grams: int = SHARD_GRAMS) -> Model:
     """The model of all texts of a table, with a shard for about every ``shard_grams`` distinct n-grams.
 
-    Repeated rows count each time. With no rows, every bit has even odds.
+    Repeated rows count each time, and long texts whole. With no rows, every bit has even odds.
     """
     if shard_grams < 1:
         raise ValueError("shard_grams must be positive")
@@ -209,8 +210,9 @@ def code_lengths(wanted: DataFrame, model: Model, scratch: Scratch) -> DataFrame
 def score(docs: DataFrame, model: Model, head_grams: int = HEAD_GRAMS) -> DataFrame:
     """One row per input row: the ``model_bytes`` read, their ``bits``, ``bits_per_byte`` and the log10 ``score``.
 
-    A null, empty or blank text is just the end mark. Texts are not shuffled, only their n-grams that
-    are not among the model's ``head_grams`` most frequent. That number does not change any score.
+    A null, empty or blank text is just the end mark. A text of any length is read whole, in memory
+    linear in it, and what it repeats of itself costs few bits. Texts are not shuffled, only their
+    n-grams that are not among the model's ``head_grams`` most frequent. That number changes no score.
     """
     with Scratch(docs.sparkSession) as scratch:
         head = code_lengths(most_frequent(model.grams, head_grams), model, scratch).toArrow()
@@ -222,15 +224,22 @@ def score(docs: DataFrame, model: Model, head_grams: int = HEAD_GRAMS) -> DataFr
             grams = _grams(data, offsets)
             lengths = shared().of(grams)
             missing = np.flatnonzero(lengths < 0)
+            places, right, odds = guesses(data, offsets)
+            boosts, helped = np.zeros(len(data)), places[right]
+            boosts[helped] = odds[right]
+            lengths[helped] = np.rint(-np.log2(np.exp2(lengths[helped] / -UNITS_PER_BIT) + odds[right]) * UNITS_PER_BIT)
             lengths[missing] = 0
-            rare = list_array(grams[missing], np.searchsorted(missing, offsets))
-            return [np.diff(offsets), sums_between(lengths, offsets), rare]
+            lengths[places] += np.rint(np.log2(1 + odds) * UNITS_PER_BIT).astype(lengths.dtype)
+            rare = pa.StructArray.from_arrays([grams[missing], boosts[missing]], ["gram", "boost"])
+            return [np.diff(offsets), sums_between(lengths, offsets), list_array(rare, np.searchsorted(missing, offsets))]
 
-        measured = scratch.save(map_texts(keyed_texts(docs), measure, "model_bytes long, units long, rare array<long>"))
+        columns = "model_bytes long, units long, rare array<struct<gram: long, boost: double>>"
+        measured = scratch.save(map_texts(keyed_texts(docs), measure, columns))
         listed = measured.where(F.size("rare") > 0).select(*KEY, "rare").distinct()
-        rare = scratch.save(listed.select(*KEY, F.explode("rare").alias("gram")))
+        rare = scratch.save(listed.select(*KEY, F.inline("rare")))
         lengths = scratch.save(code_lengths(rare.select("gram").distinct(), model, scratch))
-        tails = salted_join(rare, lengths, ["gram"], KEY).groupBy(*KEY).agg(F.sum("length").alias("more"))
+        boosted = F.rint(-F.log2(2 ** (F.col("length") / -UNITS_PER_BIT) + F.col("boost")) * UNITS_PER_BIT).cast("long")
+        tails = salted_join(rare, lengths, ["gram"], KEY).groupBy(*KEY).agg(F.sum(boosted).alias("more"))
         bits = (F.col("units") + F.coalesce("more", F.lit(0))) / UNITS_PER_BIT
         totals = {"bits": bits, "bits_per_byte": bits / F.col("model_bytes"), "score": -bits * math.log10(2)}
         return materialize(measured.join(tails, list(KEY), "left").withColumns(totals).drop("units", "rare", "more"))
@@ -241,7 +250,7 @@ def score_corpus(
 ) -> DataFrame:
     """Learn from the rows that are not ``held_out`` and score all, beside the add-one unigram ``base_score``.
 
-    A row for which ``held_out`` is null is learnt from.
+    A row for which ``held_out`` is null is learnt from. Texts of any length count whole.
     """
     held_out = F.coalesce(held_out, F.lit(False))
     training = texts(docs.where(~held_out))
