@@ -1,15 +1,18 @@
 """Strict spans against plain patterns, and the trees on held-out examples. All personal data here is made up."""
 
+import math
 import random
 import re
 import time
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import bag, frame, odd_rows, prose
-from viewtally.llm import pii
+from tests.llm.pii_sentences import labelled_sentences
+from viewtally.llm import boosting, pii
 from viewtally.llm.pii_examples import made_up_examples
-from viewtally.llm.pii_spans import base_spans
+from viewtally.llm.pii_spans import KINDS, Span, base_spans, candidates, features
 
 CARD = "4111 1111 1111 1111"
 
@@ -52,12 +55,70 @@ def test_accuracy_on_held_out_examples(model):
     assert len(added) > 500 and len(added & true) / len(added) > 0.93 and len(chosen & true) / len(true) > 0.93
 
 
+def test_precision_and_recall_on_sentences_that_the_generator_did_not_make(model):
+    texts, truths = zip(*labelled_sentences())
+    strict = {(text, *span) for text in texts for span in base_spans(text)}
+    true = {(text, *span) for text, spans in zip(texts, truths) for span in spans} - strict
+    added = {(text, *span[:3]) for text, spans in zip(texts, pii.find_spans(texts, model)) for span in spans} - strict
+    assert len(added & true) >= 0.9 * len(added), added - true
+    assert len(added & true) >= 0.9 * len(true), true - added
+
+
+def plain_probability(model, row):
+    odds = 0.0
+    for questions, cuts, leaves in zip(model.trees.features, model.trees.cuts, model.trees.leaves):
+        odds += leaves[int("".join(str(int(row[question] > cut)) for question, cut in zip(questions, cuts)), 2)]
+    return 1 / (1 + math.exp(-(model.calibration[0] * odds + model.calibration[1])))
+
+
+def plain_selection(taken, scored, thresholds):
+    for chance, span in sorted(scored, key=lambda pair: (-pair[0], pair[1].start - pair[1].end, pair[1])):
+        if chance >= thresholds[span.kind] and all(span.end <= start or end <= span.start for _, start, end in taken):
+            taken = [*taken, span]
+    return sorted(taken)
+
+
+def test_scores_and_choices_match_walking_every_tree_and_comparing_all_spans(model):
+    chance, phrases = random.Random(7), [text for text, _ in made_up_examples(600, seed=3)]
+    texts = [" ".join(chance.sample(phrases, 4)) for _ in range(150)]
+    for text, spans in zip(texts, pii.find_spans(texts, model)):
+        scored = [(plain_probability(model, features(text, span)), span) for span in candidates(text)]
+        assert sorted(span[:3] for span in spans) == plain_selection(plain_spans(text), scored, model.thresholds)
+        assert all(span[3] or (pytest.approx(span[4]), span[:3]) in scored for span in spans)
+
+
+def test_of_equally_likely_overlapping_candidates_the_longer_wins(model):
+    def chosen(strict, scored):
+        return sorted(span[:3] for span in pii._select(strict, scored, model))
+
+    short, long, twin = Span("card", 0, 9), Span("phone", 5, 15), Span("phone", 6, 16)
+    assert chosen([], [(1.0, short), (1.0, twin), (1.0, long)]) == [long]
+    chance = random.Random(8)
+    for _ in range(500):
+        spans = [Span(chance.choice(KINDS), at, at + chance.randint(1, 9)) for at in chance.choices(range(50), k=14)]
+        scored = [(chance.choice([0.1, model.thresholds[span.kind], 1.0]), span) for span in spans[3:]]
+        assert chosen(spans[:3], scored) == plain_selection(spans[:3], scored, model.thresholds)
+
+
+def test_calibration_recovers_the_true_odds_and_the_threshold_is_the_lowest_precise_one():
+    chance = np.random.default_rng(0)
+    odds = chance.normal(0, 3, 4000)
+    labels = chance.random(4000) < (truth := boosting.probability(0.5 * odds - 1))
+    assert boosting.fit_calibration(odds, labels) == pytest.approx([0.5, -1], abs=0.1)
+    precise = [limit for limit in truth if limit > 0.5 and labels[truth >= limit].mean() >= 0.85]
+    assert boosting.precise_threshold(truth, labels, 0.85) == min(precise) > 0.6
+
+
 def test_context_decides_and_clean_texts_are_left_alone(spark, model):
     cases = {
         "😀 Please call 415-555-0132 today": "😀 Please call [PHONE] today",
         "Your order 415-555-0132 has left": None,
         "write to jo.doe [at] example [dot] org, thanks": "write to [EMAIL], thanks",
         "my SSN is 123-45-6789.": "my SSN is [NATIONAL_ID].",
+        "Look at this dot in the sky": None,
+        "Foo a::b here": None,
+        "scores 03 12 45 33 21": None,
+        "IPv6 fe80::1 is my host": "IPv6 [IP] is my host",
         "Printed on 2021-03-14 at 10:30:15, pages 1990-2004": None,
         f"jo@example.org paid with {CARD}": "[EMAIL] paid with [CARD]",
     }

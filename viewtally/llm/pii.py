@@ -25,6 +25,8 @@ from viewtally.llm.pii_spans import KINDS, TRIGGER, Span, base_spans, candidates
 
 MAX_EXAMPLES = 8000
 
+Examples = Iterable[tuple[str, list[Span]]]
+
 _SPANS = "spans array<struct<kind: string, start: long, end: long, is_base: boolean, probability: double>>"
 
 
@@ -39,18 +41,19 @@ class PiiModel:
         return probability(slope * self.trees.log_odds(np.array(rows, np.float32)) + shift) if rows else np.empty(0)
 
 
-def fit(examples: Iterable[tuple[str, list[Span]]], precision: float = 0.95) -> PiiModel:
-    """Learn from texts with their true spans. Every fourth text is held out for calibration and thresholds."""
-    proposals = [
-        (features(text, span), span in truth, span.kind, number % 4 == 3)
-        for number, (text, truth) in enumerate(examples)
-        for span in candidates(text)
-    ]
-    if len({(label, held_out) for _, label, _, held_out in proposals}) < 4:
+def _proposals(examples: Examples) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features, truth and kind of each candidate in texts with their true spans."""
+    found = [(features(text, span), span in truth, span.kind) for text, truth in examples for span in candidates(text)]
+    if len({label for _, label, _ in found}) < 2:
         raise ValueError("the examples must give true and false candidates, both to learn from and to hold out")
-    rows, labels, kinds, held_out = map(np.array, zip(*proposals))
-    trees = fit_trees(rows[~held_out].astype(np.float32), labels[~held_out])
-    odds, labels, kinds = trees.log_odds(rows[held_out]), labels[held_out], kinds[held_out]
+    rows, labels, kinds = map(np.array, zip(*found))
+    return rows.astype(np.float32), labels, kinds
+
+
+def fit(examples: Examples, held_out: Examples, precision: float = 0.95) -> PiiModel:
+    """Learn the trees from texts with their true spans, and the calibration and thresholds from other such texts."""
+    trees, (rows, labels, kinds) = fit_trees(*_proposals(examples)[:2]), _proposals(held_out)
+    odds = trees.log_odds(rows)
     slope, shift = calibration = fit_calibration(odds, labels)
     calibrated = probability(slope * odds + shift)
     limits = {kind: precise_threshold(calibrated[kinds == kind], labels[kinds == kind], precision) for kind in KINDS}
@@ -58,16 +61,21 @@ def fit(examples: Iterable[tuple[str, list[Span]]], precision: float = 0.95) ->
 
 
 def fit_labelled(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, precision: float = 0.95) -> PiiModel:
-    """Learn from a repeatable sample of at most ``max_examples`` rows of ``text`` and ``spans`` (kind, start, end)."""
+    """Learn from a repeatable sample of at most ``max_examples`` rows of ``text`` and ``spans`` (kind, start, end).
+
+    A quarter of the distinct texts is held out for calibration, and of a repeated text one row counts.
+    """
     rows = labelled.select(whole_text().alias("text"), "spans")
     sample = rows.orderBy(F.xxhash64("text", "spans")).take(max_examples)
-    examples = ((text, [Span(span.kind, span.start, span.end) for span in spans or ()]) for text, spans in sample)
-    return fit(examples, precision)
+    truths = {text: [Span(span.kind, span.start, span.end) for span in spans or ()] for text, spans in sample}
+    examples, held_out = list(truths.items()), len(truths) // 4
+    return fit(examples[held_out:], examples[:held_out], precision)
 
 
 def default_model(max_examples: int = MAX_EXAMPLES) -> PiiModel:
     """The model of ``max_examples`` made-up examples; the same in every run."""
-    return fit(made_up_examples(max_examples))
+    held_out = max_examples // 4
+    return fit(made_up_examples(max_examples - held_out), made_up_examples(held_out, seed=100))
 
 
 def _select(base: list[Span], scored: list[tuple[float, Span]], model: PiiModel) -> list[tuple]:
@@ -115,13 +123,17 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """One row per input row with its ``spans``, by kind and start, in code points with the end excluded.
 
     Strict matches of different kinds may overlap; the model's spans overlap nothing. Of equally
-    likely candidates the longer wins. Null and empty texts have no spans. Nothing is shuffled.
+    likely candidates the longer wins, and then the first by kind's name and start. Null and empty
+    texts have no spans. A text of any length is searched whole, in linear time. Nothing is shuffled.
     """
     return map_texts(texts(docs), lambda column: [_spans_of(column, model)], _SPANS)
 
 
 def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
-    """``doc_id``, ``spans`` and the ``redacted`` text, with the first span's kind for each run of overlapping ones."""
+    """``doc_id``, ``spans`` and the ``redacted`` text, with the first span's kind for each run of overlapping ones.
+
+    The spans are those of ``find_pii``, in a text of any length. A null text comes back empty.
+    """
 
     def redact(column: pa.Array) -> list:
         spans = _spans_of(column, model)

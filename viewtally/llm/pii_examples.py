@@ -1,44 +1,80 @@
 """Labelled examples for the personal-data model, for users who have no annotated texts.
 
-Made-up personal data, and numbers that only look like it, are written into short phrases between
-random words. No value belongs to anyone.
+Made-up personal data is written into short phrases, and so is what only looks like it: dates, amounts
+and codes, prose with "at" and "dot" in it, program text and rows of numbers. No value belongs to anyone.
 """
 
 from __future__ import annotations
 
 import random
+import re
 import string
 from collections.abc import Iterator
 
-from viewtally.llm.pii_spans import CUES, KINDS, Span, iban_remainder, passes_luhn
+from viewtally.llm.pii_spans import COMMON_WORDS, CUES, DOMAINS, KINDS, Span, iban_remainder, passes_luhn
 
-# Layouts in which # is any digit, N a digit from 2, H a hex digit and W a word.
+# In a layout # is any digit, N a digit from 2, H a hex digit, X a hex letter and L a capital. W is a
+# made-up word, C a common one, V either of them, and T a top-level domain. Layouts are separated by |.
 _PERSONAL = {
-    "email": ("W@W.com", "W.W [at] W [dot] org", "W(at)W(dot)net", "W at W dot com", "W @ W.de", "W##@W.W.fr"),
-    "ip": ("1##.#.1##.##", "##.##.#.1##", "1##[.]##[.]#[.]##", "2001:db8:HHH::HHHH", "2HHH:HHH:HH:H:HHHH:HHH:HH:HHHH"),
-    "card": ("4### #### #### ####", "5###-####-####-####", "4###############", "37## ###### #####", "34#############"),
-    "phone": ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "0# ## ## ## ##", "0N# #### ####", "+## N## ### ###"),
-    "national_id": ("1##-N#-N###", "4##-N#-N###", "5## N# N###"),
-    "iban": ("DE00 #### #### #### #### ##", "FR00#######################", "GB00 WEST #### #### #### ##"),
+    "email": "W@W.T|W.W [at] W [dot] T|W(at)W(dot)T|W at W dot T|W.W AT W DOT T|W @ W.T|W##@W.W.T|W_W {at} W.T"
+    "|W at W dot W dot T|W# (at) W-W (dot) T|W [at] W.W.T|W <at> W <dot> T",
+    "ip": "1##.#.1##.##|N#.##.#.1##|1##[.]N#[.]#[.]N#|1##.#.1##[.]N#|2HHH:HHH:HHH::HHHH|2HHH:HHH::#|fe80::#"
+    "|2HHH:HHH:HH:H:HHHH:HHH:HH:HHHH|2HHH:HHHH:HHHH:0000:0000:HHHH:HHHH:HHHH|fe80::HHH:HHHH:HHHH:HHHH|fdHH:HHHH::#H",
+    "card": "4### #### #### ####|5###-####-####-####|4###############|37## ###### #####|34#############"
+    "|6011.####.####.####|37##-######-#####|30## ###### ####",
+    "phone": "(N##) N##-####|(N##)N##-####|N##-N##-####|N##.N##.####|1-N##-N##-####|0N# #### ####|+## N## ### ###"
+    "|(0N) #### ####|(0N#) #### ####|0#### ######|0N#/#######|0### #######|0N.##.##.##.##|0N##-###-####",
+    "national_id": "1##-N#-N###|4##-N#-N###|0N#-0N-N###|N1#-N#-###N",
+    "iban": "LL00 #### #### #### #### ##|LL00#######################|LL00 LLLL #### #### #### ##|LL00LLLL##########"
+    "|LL00 #### #### #### #### ####|LL00 #### #### ####",
+}
+# Layouts that are personal only where a cue word says so.
+_AMBIGUOUS = {
+    "card": "################|#### #### #### ####|4############",
+    "phone": "N#########|N##-####|0# ## ## ## ##|N## ### ####|N## ## ## ##|N## ### ###|0### ### ###|0#########",
+    "national_id": "3##N#N###|5## N# N###",
+}
+# Layouts that never are personal, whatever stands before them.
+_IMPERSONAL = {
+    "dates": "20##-0#-1#|1#.0#.20##|1#/0#/19##|0#-2#-20##|19##-20##|1#:3#:2#|20##/0#/2# 1#:3#|20##0#1#|19## 19## 20##",
+    "amounts": "N ### ###|N#.###.###|### ### ### ###|#.####|#.#######|N#.######|W@N#.##|W @ ##.##|$N#####.##|N00 000 000",
+    "codes": "97#-#-###-#####-#|97###########|1############|####-####-####|#### #### ####|3##.N##.9##.#|W@#.##.##"
+    "|HH:HH:HH:HH:HH:HH|LL## #### ####|1#.0.1####.####|10.####/#######|#####-####",
+    "prose": "V at C dot C|V at C dot W|V at W dot C|V at C dot T|C at V dot V|W at W dot W",
+    "programs": "X::X|XXX::XXX(|XXXX::XX;|X::X(W)|W[#::#]|W[::#]|::XXXX|X#::X#|X:X:X|X::XXXX {|#:#:#|XX::X<W>",
+    "rows": "## ## ## ##|## ## ## ## ## ##|N# ## ## ## ##|# ## ## ### ###|### ### ### ### ###|#.## #.## #.## #.##"
+    "|#### #### #### #### ####|# # # ## ## ##|##-## ##-## ##-##|##.# ##.# ##.#",
+}
+_VERSIONS = "#.#.#.#|#.##.#.##"
+
+# What may stand between a cue word and its value.
+_LINKS = (" ", " ", ": ", ": ", " no. ", " number is ", " #", " me on ", " is ", " us at ", "=", " was ", " number: ")
+
+_MARKS = {
+    "#": string.digits,
+    "N": "23456789",
+    "H": "0123456789abcdef",
+    "X": "abcdef",
+    "L": string.ascii_uppercase,
+    "C": sorted(COMMON_WORDS),
+    "T": sorted(DOMAINS),
 }
-# Layouts that are personal only where a cue word says so, and layouts that never are.
-_AMBIGUOUS = {"card": ("################",), "phone": ("N#########", "N##-####"), "national_id": ("3##N#N###",)}
-_DATES = ("20##-0#-1#", "1#.0#.20##", "1#/0#/19##", "19##-20##", "1#:3#:2#")
-_AMOUNTS = ("N ### ###", "##.###.###", "### ### ### ###", "#.####", "#.#######", "## ## ## ##", "W@N#.##", "W @ ##.##")
-_CODES = ("97#-#-###-#####-#", "#############", "##########", "#######", "####-####-####", "#### #### ####")
-_OTHERS = ("3##.N##.9##.#", "HH:HH:HH:HH:HH:HH", "AB## #### ####", "W at W dot W")
-_IMPERSONAL = (*_DATES, *_AMOUNTS, *_CODES, *_OTHERS)
-_VERSIONS = ("#.#.#.#", "#.##.#.##")
 
 
 def _word(chance: random.Random) -> str:
-    return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 9)))
+    return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 9)))
+
 
+def _any_word(chance: random.Random) -> str:
+    return chance.choice([_word(chance), chance.choice(_MARKS["C"])])
 
-def _fill(layout: str, chance: random.Random) -> str:
-    choices = {"#": string.digits, "N": "23456789", "H": "0123456789abcdef"}
-    prefix, layout = (layout[:9], layout[9:]) if layout.startswith("GB00") else ("", layout)
-    return prefix + "".join(_word(chance) if mark == "W" else chance.choice(choices.get(mark, mark)) for mark in layout)
+
+def _fill(layouts: str, chance: random.Random) -> str:
+    def filled(mark: re.Match) -> str:
+        word = {"W": _word, "V": _any_word}.get(mark[0])
+        return word(chance) if word else chance.choice(_MARKS.get(mark[0], [mark[0]]))
+
+    return re.sub(" AT | DOT |.", filled, chance.choice(layouts.split("|")))
 
 
 def _with_check_digits(kind: str, value: str) -> str:
@@ -53,26 +89,34 @@ def _with_check_digits(kind: str, value: str) -> str:
 def _phrase(chance: random.Random) -> tuple[str | None, str, str | None]:
     """The kind of personal data, if any, the value, and the kind of the cue word before it, if any."""
     draw, kind = chance.random(), chance.choice(KINDS)
-    if draw < 0.4:
-        value = _with_check_digits(kind, _fill(chance.choice(_PERSONAL[kind]), chance))
-        return kind, value, chance.choice([kind, None])
-    if draw < 0.6:
-        kind = chance.choice(list(_AMBIGUOUS))
+    if draw < 0.3:
+        return kind, _with_check_digits(kind, _fill(_PERSONAL[kind], chance)), chance.choice([kind, None])
+    if draw < 0.5:
+        kind = chance.choice([*_AMBIGUOUS, "phone"])
         cue = chance.choice([kind, "other", None])
-        return kind if cue == kind else None, _fill(chance.choice(_AMBIGUOUS[kind]), chance), cue
-    if draw < 0.7:
-        layouts = [*_VERSIONS, *_PERSONAL["phone"][1:3], *_PERSONAL["national_id"], *_PERSONAL["card"][:2]]
-        return None, _fill(chance.choice(layouts), chance), "other"
-    return None, _fill(chance.choice(_IMPERSONAL), chance), chance.choice(["other", None])
+        return kind if cue == kind else None, _fill(_AMBIGUOUS[kind], chance), cue
+    if draw < 0.6:
+        layouts = chance.choice([_VERSIONS, *(_PERSONAL[each] for each in ("phone", "national_id", "card"))])
+        return None, _fill(layouts, chance), "other"
+    return None, _fill(chance.choice([*_IMPERSONAL.values()]), chance), chance.choice([kind, "other", None])
+
+
+def _words(chance: random.Random, most: int) -> list[str]:
+    return [_any_word(chance) for _ in range(chance.randint(0, most))]
 
 
 def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
     """Short texts, each with the spans of the personal data in it."""
-    chance = random.Random(seed)
+    chance, all_cues = random.Random(seed), " ".join(CUES.values()).split()
     for _ in range(count):
         kind, value, cue = _phrase(chance)
-        before = "".join(f"{_word(chance)} " for _ in range(chance.randint(0, 6)))
-        if cue:
-            before += chance.choice(CUES[cue].split()) + chance.choice([" ", ": ", " no. ", " number is ", " #"])
-        after = chance.choice(["", ".", ",", "\n"]) + "".join(f" {_word(chance)}" for _ in range(chance.randint(0, 4)))
-        yield before + value + after, [Span(kind, len(before), len(before) + len(value))] if kind else []
+        before, after = _words(chance, 6), _words(chance, 4)
+        # A cue word further off, or behind the value, is about something else.
+        if chance.random() < 0.3:
+            before += [chance.choice(all_cues), *_words(chance, 2)]
+            before += [] if cue else chance.choices(_MARKS["C"], k=4)
+        if chance.random() < 0.2:
+            after.insert(0, chance.choice(all_cues))
+        text = " ".join([*before, chance.choice(CUES[cue].split()) + chance.choice(_LINKS) if cue else ""])
+        spans = [Span(kind, len(text), len(text) + len(value))] if kind else []
+        yield " ".join([text + value + chance.choice(["", "", ".", ",", "\n", ")"]), *after]), spans

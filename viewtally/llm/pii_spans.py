@@ -34,30 +34,43 @@ _AT = r"(?: ?[\[({<] ?at ?[\])}>] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[({<] ?dot ?[\])}>] ?| dot |\.)"
 _GROUP = r"(?:\([0-9]{1,4}\) ?|[0-9]{1,4}[ ./-]?)"
 
-# The generators of candidates, which may overlap each other and the strict matches.
+# The generators of candidates, as their first group. They may overlap each other and the strict matches.
 _GENERATORS = (
-    ("email", re.compile(rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{2,63}}){{1,4}}")),
-    ("ip", re.compile(r"(?<![\w.])[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}(?![0-9])")),
-    ("ip", re.compile(r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}(?![\w:])")),
-    ("card", re.compile(r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4,6}){2}(?:[ .-][0-9]{1,4})?)(?![0-9])")),
-    ("phone", re.compile(rf"(?<![\w+])\+?{_GROUP}{{2,5}}[0-9]{{2,4}}(?!\w)")),
-    ("national_id", re.compile(r"(?<![\w-])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![\w-])")),
-    ("iban", re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")),
+    ("email", re.compile(rf"(?i)(?<![\w.%+-])(?=([\w.%+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{2,63}}){{1,4}}))")),
+    ("ip", re.compile(r"(?<![\w.])([0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3})(?![0-9])")),
+    ("ip", re.compile(r"(?i)(?<![\w:])((?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4})(?![\w:])")),
+    ("card", re.compile(r"(?<![0-9])([0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4,6}){2}(?:[ .-][0-9]{1,4})?)(?![0-9])")),
+    ("phone", re.compile(rf"(?<![\w+])(\+?{_GROUP}{{2,5}}[0-9]{{2,4}})(?!\w)")),
+    ("national_id", re.compile(r"(?<![\w-])([0-9]{3}([ -]?)[0-9]{2}\2[0-9]{4})(?![\w-])")),
+    ("iban", re.compile(r"(?<!\w)([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)")),
 )
 _HOT_SPOT = re.compile(r"[0-9@:]|[\[({<] ?[aA][tT]| [dD][oO][tT] ")
 _REACH = 430
 
 # Words that announce each kind of personal data, and words that announce numbers of other kinds.
 CUES = {
-    "email": "email mail e-mail contact write reach courriel correo",
-    "ip": "ip address host client login connected from adresse",
-    "card": "card visa mastercard amex credit debit payment carte karte tarjeta",
-    "phone": "phone tel call mobile cell fax téléphone telefon teléfono",
+    "email": "email mail e-mail contact write reach send courriel correo kontakt",
+    "ip": "ip ipv address host client server login connected from adresse",
+    "card": "card visa mastercard amex credit debit payment charged carte karte tarjeta",
+    "phone": "phone telephone tel call ring dial text mobile cell fax whatsapp téléphone appelez telefon teléfono",
     "national_id": "ssn social security taxpayer tin insurance",
     "iban": "iban account bank transfer konto compte cuenta",
-    "other": "order invoice isbn version serial sku ref tracking part ticket build release date price total page",
+    "other": "order invoice isbn doi version serial sku ref tracking part ticket build release date price total page "
+    "pages score scores results numbers row code barcode patent",
 }
 _CUE_SETS = {kind: frozenset(words.split()) for kind, words in CUES.items()}
+
+# Top-level domains that addresses often end in, and everyday words, which they are rarely made of.
+DOMAINS = frozenset("com org net edu gov info io co uk de fr es nl ch eu ca au ru jp cn br vn example".split())
+COMMON_WORDS = frozenset(
+    "a about all an and any are as at be but by each every first for he her here his i if in is it its just last "
+    "least look me my no not of on once one or our she so some that the their then there these they this to up us "
+    "was we what which with you your".split()
+)
+
+_ADDRESS_MARKS = re.compile(rf"(?i){_AT}|{_DOT}")
+# Global, link-local and private IPv6 addresses begin like this.
+_ROUTED = re.compile(r"(?i)(?:[23][0-9a-f]{3}|fe80|f[cd][0-9a-f]{2}):")
 _WORD = re.compile(r"[^\W\d]+(?:-mail)?")
 
 
@@ -119,29 +132,29 @@ def _neighbourhoods(text: str) -> Iterator[tuple[int, int]]:
 def candidates(text: str) -> list[Span]:
     """What the loose generators propose. An address spelt with a bare "at" must spell out a dot as well."""
     return [
-        Span(kind, *match.span())
+        Span(kind, *match.span(1))
         for start, stop in _neighbourhoods(text)
         for kind, form in _GENERATORS
         for match in form.finditer(text, start, stop)
-        if kind != "email" or _HOT_SPOT.search(re.sub("[0-9:]", "", match[0]))
-        if kind != "phone" or 7 <= len(digits_of(match[0])) <= 15
+        if kind != "email" or _HOT_SPOT.search(re.sub("[0-9:]", "", match[1]))
+        if kind != "phone" or 7 <= len(digits_of(match[1])) <= 15
     ]
 
 
 def _is_well_formed(kind: str, value: str, digits: str) -> bool:
     if kind == "card":
-        return passes_luhn(digits)
+        return passes_luhn(digits) and digits[0] in "23456"
     if kind == "iban":
         return iban_remainder(value) == 1
     if kind == "national_id":
         return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
     if kind == "ip":
         try:
-            return ipaddress.ip_address(value.replace("[.]", ".")) is not None
+            return ipaddress.ip_address(value.replace("[.]", ".")).version == 4 or bool(_ROUTED.match(value))
         except ValueError:
             return False
     if kind == "email":
-        return bool(re.search(r"(?i)[^a-z](?:com|org|net|edu|gov|info|example|[a-z]{2})$", value))
+        return _ADDRESS_MARKS.split(value.lower())[-1] in DOMAINS
     return not re.match(r"(?:19|20)[0-9]{2}[./-]|[0-9]{1,2}([./-])[0-9]{1,2}\1(?:19|20)[0-9]{2}$", value)
 
 
@@ -163,12 +176,20 @@ def features(text: str, span: Span) -> list[float]:
         len(groups),
         groups[0],
         groups[-1],
+        min(groups),
+        max(groups),
+        digits.endswith("000"),
+        sum(part in COMMON_WORDS for part in _ADDRESS_MARKS.split(value.lower())),
         int(digits[:1] or -1),
-        *(value.count(mark) for mark in " .-(+:[@"),
+        *(value.count(mark) for mark in " .-/(+:[@"),
+        any(mark in value for mark in "@[({<"),
         before[-1:].isalnum() or after[:1].isalnum(),
         before.rstrip(" .-")[-1:].isdigit() or after.lstrip(" .-")[:1].isdigit(),
-        _cue_distance(left, kind),
-        _cue_distance(left, "other"),
+        before.endswith(tuple("$€£")),
+        announced := _cue_distance(left, kind),
+        disowned := _cue_distance(left, "other"),
+        announced < min(disowned, 4),
+        disowned < min(announced, 3),
         _cue_distance(right, kind),
         min(_cue_distance(left, each) for each in KINDS if each != kind),
     ]
