@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyarrow import orc
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import bag, frame, odd_rows, prose
 from tests.support import plan_of
@@ -18,6 +19,7 @@ from viewtally.llm import shards, token_files
 from viewtally.llm.documents import tokenizer_file
 from viewtally.llm.queries import BYTE_TOKENIZER
 from viewtally.llm.text_encoder import TextEncoder
+from viewtally.workspace import session_settings
 
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, "word_bpe_49k.json"])
@@ -48,7 +50,7 @@ def test_cutting_texts_into_words_changes_no_id(spark):
 def test_token_files_have_stripes_indexes_and_bloom_filters(spark, tmp_path):
     path, docs = str(tmp_path / "ids"), frame(spark, [(2 * n, prose(n, 60)) for n in range(6000)])
     token_files.write_token_files(docs, path, tokenizer_file(spark, BYTE_TOKENIZER), stripe_bytes=1 << 16)
-    largest = max(Path(path).glob("*.orc"), key=lambda file: file.stat().st_size)
+    largest = max(Path(path).glob("tokens/*.orc"), key=lambda file: file.stat().st_size)
     assert orc.ORCFile(largest).nstripes > 1 and orc.ORCFile(largest).row_index_stride == 1000
 
     java, settings = (lambda name: storage.java_class(spark, name)), spark._jsc.hadoopConfiguration()
@@ -62,6 +64,50 @@ def test_token_files_have_stripes_indexes_and_bloom_filters(spark, tmp_path):
     assert bag(wanted) == bag(token_files.read_token_files(spark, path).where("doc_id + 0 = 8000"))
 
 
+def test_a_lookup_opens_one_file_and_reads_one_row_group(spark, tmp_path):
+    path, docs = str(tmp_path / "ids"), frame(spark, [(2 * n, f"text {n}") for n in range(20_000)])
+
+    def rows_scanned(lookup):
+        return lookup._jdf.queryExecution().executedPlan().collectLeaves().head().longMetric("numOutputRows").value()
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        token_files.write_token_files(docs, path, tokenizer_file(spark, BYTE_TOKENIZER), group_rows=1000)
+        expected = bag(token_files.read_token_files(spark, path).where("doc_id + 0 = 22222"))
+        files = Path(path).glob("tokens/*.orc")
+        others = [file for file in files if 22222 not in orc.read_table(file, ["doc_id"])[0].to_pylist()]
+        assert len(others) == 7
+        # Deliberately corrupted for the test: opening any other file now fails.
+        for file in others:
+            file.write_bytes(b"unreadable" * 100)
+        present, absent, beyond = (token_files.read_token_files(spark, path, [i]) for i in (22222, 22223, 10**9))
+        assert bag(present) == expected and 0 < rows_scanned(present) <= 1000
+        assert bag(absent) == bag(beyond) == [] and rows_scanned(absent) == 0
+
+
+def test_shards_match_splitting_one_bucket_at_a_time(spark, tmp_path):
+    rows = [*((n, prose(n, n % 50)) for n in range(-5, 400)), *[(77, "copy" * 50)] * 30, (500, None)]
+
+    def hash_bits(doc_id):
+        return f"{xxh64_intdigest(doc_id.to_bytes(8, 'little', signed=True), 42):064b}"
+
+    def buckets(prefix, own):
+        if sum(len((text or "").encode()) for _, text in own) > 2500 and len({doc_id for doc_id, _ in own}) > 1:
+            for longer in (prefix + "0", prefix + "1"):
+                yield from buckets(longer, [row for row in own if hash_bits(row[0]).startswith(longer)])
+        elif own:
+            yield prefix, own
+
+    directory = shards.write_shards(frame(spark, rows), str(tmp_path / "shards"), max_bytes=2500)
+    assert bag(directory.select("prefix", "n_rows")) == bag((prefix, len(own)) for prefix, own in buckets("", rows))
+    placed = [(doc_id, int(f"1{prefix}", 2)) for prefix, own in buckets("", rows) for doc_id, _ in own]
+    assert bag(shards.read_shards(spark, str(tmp_path / "shards")).select("row.doc_id", "shard")) == bag(placed)
+
+
+def test_an_empty_table_is_read_back_with_its_columns(spark, tmp_path):
+    shards.write_shards(frame(spark, []), str(tmp_path / "shards"))
+    assert shards.find_document(spark, str(tmp_path / "shards"), 1).dtypes == frame(spark, []).dtypes
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_only_oversized_buckets_split_and_every_row_is_stored(spark, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(shards, "_PASS_BITS", 4)

@@ -212,6 +212,8 @@ def remove_repeats(
     A byte is removed if a later copy covers it or, without ``keep_first``, an original. Windows are
     judged on the input, and overlapping ones count. Spans are in UTF-8 bytes and may split a
     character. Null, empty and short texts lose nothing, and repeated rows are not copies of each other.
+    Documents come in the order of their ids, and different texts under one id in that of their hashes.
+    A text of any length is compared whole, with itself too, in fragments of a bounded size.
     """
     marks = repeated_windows(docs, min_bytes, bucket_runs)
     removed = marks.where(F.col("mark") == LATER) if keep_first else marks

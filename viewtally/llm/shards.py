@@ -7,10 +7,12 @@ data moves no document out of a shard that still fits.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewtally import storage
 from viewtally.llm.documents import whole_text
@@ -98,7 +100,7 @@ def write_shards(
     A row is stored whole as the struct ``row``, under ``shards/shard=<number>``, and the directory
     under ``directory``. Rows with one id, repeated ones included, share a shard; if it is oversized,
     its different texts overflow into further files. Rows without an id are placed by their text,
-    and null texts weigh nothing.
+    and null texts weigh nothing. A text is never cut: one over the limit has an oversized shard.
     """
     directory = build_directory(docs, max_bytes)
     with Scratch(docs.sparkSession) as scratch:
@@ -110,6 +112,7 @@ def write_shards(
         task = (F.col("pages_before") + F.pmod("text_hash", "pages")).cast("int").alias("task")
         files = _routes(rows, paged, broadcast_bytes).select("row", "shard", task).repartitionById(tasks, "task")
         files.drop("task").write.partitionBy("shard").parquet(storage.join(path, "shards"), compression="zstd")
+    storage.write_text(docs.sparkSession, path, "schema.json", files.drop("task").schema.json())
     # The directory is written last, so a folder that has one is complete.
     return write_table(directory, storage.join(path, "directory"))
 
@@ -119,11 +122,9 @@ def read_directory(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored ``row`` with its ``shard``."""
-    if read_directory(spark, path).isEmpty():
-        return spark.createDataFrame([], "row struct<doc_id: long, text: string>, shard long")
-    rows = spark.read.parquet(storage.literal(storage.join(path, "shards")))
-    return rows.select("row", F.col("shard").cast("long"))
+    """Every stored ``row``, with all the columns that were written even if no row was, and its ``shard``."""
+    schema = StructType.fromJson(json.loads(storage.read_text(spark, storage.join(path, "schema.json"))))
+    return spark.read.schema(schema).parquet(storage.literal(storage.join(path, "shards")))
 
 
 def find_document(spark: SparkSession, path: str, doc_id: int) -> DataFrame:

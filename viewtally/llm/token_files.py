@@ -30,7 +30,8 @@ def write_token_files(
 
     ``tokenizer`` holds the tokenizer's JSON file. A null or empty text gives only the end id. Rows
     that share an id are ordered by their text's hash, repeated rows are all written, and null ids
-    come last. The texts are shuffled once, and each file is a ``part`` with a range of ids.
+    come last. A text of any length is encoded whole, into one row. The texts are shuffled once.
+    Each file under ``tokens`` has a range of ids, which the table ``files`` lists with its offset.
     """
     encoder, schema = per_worker(docs.sparkSession, TextEncoder, tokenizer), arrow_schema(COLUMNS)
 
@@ -57,16 +58,36 @@ def write_token_files(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    encoded = ordered.select("doc_id", "text", F.spark_partition_id().alias("part")).mapInArrow(encode, COLUMNS)
-    encoded.write.options(**options).orc(path)
+    numbered = ordered.select("doc_id", "text", F.spark_partition_id().alias("part"))
+    numbered.mapInArrow(encode, COLUMNS).write.options(**options).orc(storage.join(path, "tokens"))
+    # The list of files is written last, so a folder that has one is complete.
+    _files(_read(docs.sparkSession, path)).write.parquet(storage.join(path, "files"))
+
+
+def _read(spark: SparkSession, path: str, names: Sequence[str] = ("",)) -> DataFrame:
+    return spark.read.schema(COLUMNS).orc([storage.literal(storage.join(path, "tokens", name)) for name in names])
+
+
+def _files(rows: DataFrame) -> DataFrame:
+    """Each file with its range of ids and the ids before its part, from a scan that leaves the ids unread."""
+    figures = F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.sum("n_tokens").alias("n_tokens")
+    files = rows.groupBy(F.col("_metadata.file_name").alias("name"), "part").agg(*figures)
+    before = F.sum("n_tokens").over(Window.orderBy("part").rangeBetween(Window.unboundedPreceding, -1))
+    return files.withColumn("part_start", F.coalesce(before, F.lit(0)))
 
 
 def read_token_files(spark: SparkSession, path: str, doc_ids: Sequence[int] | None = None) -> DataFrame:
-    """``doc_id``, ``start`` (the number of ids before it), ``n_tokens`` and ``ids`` of all or the given documents."""
-    rows = spark.read.schema(COLUMNS).orc(storage.literal(path))
-    # One row per file, from a scan that leaves the ids unread.
-    sizes = rows.groupBy("part").agg(F.sum("n_tokens").alias("size"))
-    parts = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("part_start"))
-    wanted = rows if doc_ids is None else rows.where(F.col("doc_id").isin(list(doc_ids)))
-    located = lookup(wanted, parts, ["part"], ["start_in_part"])
+    """``doc_id``, ``start`` (the number of ids before it), ``n_tokens`` and ``ids`` of all or the given documents.
+
+    A lookup opens only the files whose range holds a wanted id, and reads only their row groups that
+    may hold one. An id that was not written gives no row, and a document of any length is one row.
+    """
+    files = spark.read.parquet(storage.literal(storage.join(path, "files")))
+    if doc_ids is None:
+        rows = _read(spark, path)
+    else:
+        wanted = F.lit(np.array(doc_ids, np.int64))
+        files = files.where(F.exists(wanted, lambda doc_id: doc_id.between(F.col("first_id"), F.col("last_id"))))
+        rows = _read(spark, path, [file.name for file in files.collect()]).where(F.col("doc_id").isin(list(doc_ids)))
+    located = lookup(rows, files.select("part", "part_start").distinct(), ["part"], ["start_in_part"])
     return located.selectExpr("doc_id", "part_start + start_in_part AS start", "n_tokens", "ids")
