@@ -1,9 +1,11 @@
 """What the star schema and the erasure leave on disk, beyond the rows that they return."""
 
+import gzip
 from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, day, log_line, record, records_frame, write_logs
 from viewtally.plans import erasure
 from viewtally.plans.warehouse import Warehouse, fact_totals
@@ -69,6 +71,40 @@ def test_logs_keep_their_names_and_their_other_lines_in_order(spark, tmp_path, d
     assert [line for file in sorted(files_of(restored.path)) for line in file.read_text().splitlines()] == kept
 
 
+def test_files_that_spark_hides_or_unpacks_are_erased_and_audited(spark, tmp_path, departed):
+    names = ["20220401.json", "_retry.json", ".20220402.json.tmp", "a.json._COPYING_", "_old/.é [1]+%", "b.gz", ".c.gz"]
+    stays = f"{log_line('stays')}\r\n".encode() + b"not \xff text\n"
+
+    def opened(name, mode):
+        return (gzip.open if name.endswith(".gz") else open)(tmp_path / "my logs" / name, mode)
+
+    (tmp_path / "my logs" / "_old").mkdir(parents=True)
+    for name in names:
+        with opened(name, "wb") as file:
+            file.write(stays + f"{log_line('GONE')}\n".encode() + stays)
+    audit = erasure.erase_from_logs(LogFolder(spark, str(tmp_path / "my logs")), departed)
+    assert_same_rows(audit, [(name.split("/")[0], 1, 1, 4, 2) for name in names])
+    for name in names:
+        with opened(name, "rb") as file:
+            assert file.read() == stays * 2
+    assert sum(file.is_file() for file in tmp_path.rglob("*")) == len(names)
+
+
+def test_every_file_name_of_the_table_has_its_audit_row(spark, tmp_path, monkeypatch):
+    names = ["20220401.json", "_retry.json", ".20220402.json.tmp", ".a.crc", "", "..", "a+b/c", "file_name=x"]
+    lines = [(name, log_line(contract)) for name in names for contract in ("GONE", "stays")]
+    tables = {"log_lines": [(n, *line) for n, line in enumerate(lines)], "contract_outcomes": [("GONE", 1, False)]}
+    write_tables(tmp_path / "tables", tables)
+    audit = erasure.erase_cancelled_contracts(spark, str(tmp_path / "tables"), str(tmp_path / "out"))
+    assert_same_rows(audit, [("log_lines", name, 1, 1, 1, 0) for name in names])
+    assert not [file for file in (tmp_path / "out").rglob("*") if file.is_file() and b"GONE" in file.read_bytes()]
+
+    all_files = erasure.storage.all_files
+    monkeypatch.setattr(erasure.storage, "all_files", lambda *folder: all_files(*folder)[1:])
+    with pytest.raises(RuntimeError, match="audit of log_lines covers"):
+        erasure.erase_cancelled_contracts(spark, str(tmp_path / "tables"), str(tmp_path / "again"))
+
+
 def test_only_days_with_a_match_are_rewritten_and_no_old_version_stays(spark, tmp_path, departed):
     rows = [record("Gone", on=1), record("stays", on=1), record("stays", on=2), record("GONE", on=3)]
     schema, untouched = replace_days(records_frame(spark, rows), str(tmp_path)).schema, tmp_path / f"log_date={day(2)}"

@@ -14,18 +14,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewtally import storage
+from viewtally.functions.categories import first_label
 from viewtally.functions.identifiers import ascii_upper
 from viewtally.operators.skew import lookup
 from viewtally.sinks.day_table import replace_days
+from viewtally.sinks.joined_files import JoinedFile, join_files, staging_for
 from viewtally.sources.json_lines import has_text, is_json_object, parse_lines
 from viewtally.sources.log_folder import LogFolder
-from viewtally.sources.replay import restore_log_folder
+from viewtally.sources.replay import name_in_table, restore_log_folder
 from viewtally.sources.tables import read_table
 from viewtally.workspace import Scratch, materialize, output_folder, write_table
 
 # The day and the contract column of each table that holds viewing data.
 _DAY_TABLES = {"viewing_log": ("log_date", "_source.Contract"), "stored_profiles": ("run_day", "contract")}
 
+# The suffixes by which Spark takes a file for compressed, and the codec that writes such a file.
+_CODECS = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate", ".lz4": "lz4", ".snappy": "snappy"}
+
+
+def _codec(file: str) -> Column:
+    return first_label(((F.col(file).endswith(suffix), codec) for suffix, codec in _CODECS.items()), "none")
+
 
 def _subject(contract: str) -> Column:
     return ascii_upper(F.btrim(contract, F.lit(" \t"))).alias("subject")
@@ -43,13 +52,15 @@ def _erase(read: Callable[[], DataFrame], rewrite: Callable[[DataFrame], None],
     marked = read()
     erased = F.count_if("erase").alias("rows_erased")
     contracts = F.count_distinct(F.when(F.col("erase"), F.col("subject"))).alias("contracts_erased")
-    before = scratch.save(marked.groupBy("slice").agg(erased, contracts))
+    before = scratch.save(marked.groupBy("slice").agg(erased, contracts, F.count("*").alias("rows_before")))
     rewrite(marked)
     counts = F.count("*").alias("rows_kept"), F.count_if("unreadable").alias("rows_unreadable")
-    after, left = scratch.save_counting(read().groupBy("slice").agg(*counts, erased), "rows_erased > 0")
-    if left:
-        raise RuntimeError(f"{left} slices still hold rows that were to be erased")
-    return materialize(before.join(after.drop("rows_erased"), "slice", "left").fillna(0))
+    after = read().groupBy("slice").agg(*counts, F.count_if("erase").alias("rows_left"))
+    is_wrong = "rows_left > 0 OR rows_erased + rows_kept <> rows_before"
+    audit, wrong = scratch.save_counting(before.join(after, "slice", "full").fillna(0), is_wrong)
+    if wrong:
+        raise RuntimeError(f"{wrong} slices still hold rows that were to be erased, or have lost or gained others")
+    return materialize(audit.drop("rows_before", "rows_left"))
 
 
 def erase_from_day_table(path: str, schema: StructType, day: str, contract: str, departed: DataFrame) -> DataFrame:
@@ -70,9 +81,10 @@ def erase_from_day_table(path: str, schema: StructType, day: str, contract: str,
 
 
 def erase_from_logs(folder: LogFolder, departed: DataFrame) -> DataFrame:
-    """Erase the records of ``departed`` from every log of a folder; all other lines keep their text and order.
+    """Erase the records of ``departed`` from every file of a folder; all other lines keep their text and order.
 
-    Each physical file with a match is replaced whole, by one task, under its own name.
+    Unfinished uploads and other files that Spark would pass over for their names are included. A file
+    with a match is rewritten by many tasks and then replaced whole, under its own name and compression.
     """
     spark = folder.spark
 
@@ -83,27 +95,38 @@ def erase_from_logs(folder: LogFolder, departed: DataFrame) -> DataFrame:
 
     def rewrite(marked: DataFrame) -> None:
         files = marked.where("erase").select("file").distinct().withColumn("copy", F.monotonically_increasing_id())
-        files = scratch.save(files)
-        kept = lookup(marked.where("NOT erase"), files, ["file"], ["place"])
-        in_order = kept.repartition("copy").sortWithinPartitions("copy", "place").select("copy", "line_text")
-        in_order.write.partitionBy("copy").option("maxRecordsPerFile", 0).text(scratch.path("kept"))
-        for file, copy in files.toLocalIterator():
-            written = storage.join(scratch.path("kept"), f"copy={copy}")
-            sources = [storage.join(written, name) for name in storage.list_names(spark, written)]
-            storage.replace_with(spark, sources, unquote(file))
+        files = scratch.save(files.withColumn("codec", _codec("file")))
+        kept, listed = lookup(marked.where("NOT erase"), files, ["file"], ["place"]), files.collect()
+        with staging_for(spark, folder.path) as staging:
+            for codec in {row.codec for row in listed}:
+                own = kept.where(F.col("codec") == codec).select("copy", "place", "line_text")
+                in_order = own.repartitionByRange("copy", "place").sortWithinPartitions("copy", "place").drop("place")
+                in_order.write.partitionBy("copy").option("maxRecordsPerFile", 0).text(staging.path(codec), codec)
+            parts = {unquote(file): staging.path(f"{codec}/copy={copy}") for file, copy, codec in listed}
+            join_files(spark, [JoinedFile(*file) for file in parts.items()])
 
     with Scratch(spark) as scratch:
         return _erase(read, rewrite, scratch)
 
 
+def _accounted(audit: DataFrame, store: str, rows: DataFrame) -> DataFrame:
+    """A store's audit under its name, once it is shown to cover every row that the store was made of."""
+    audited, expected = audit.agg(F.sum(F.col("rows_erased") + F.col("rows_kept"))).first()[0] or 0, rows.count()
+    if audited != expected:
+        raise RuntimeError(f"the audit of {store} covers {audited} of its {expected} rows")
+    return audit.select(F.lit(store).alias("store"), "*")
+
+
 def erase_cancelled_contracts(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Copy the archive, the stored profiles and the logs, erase the cancelled contracts there, and return the audit."""
     path = path or output_folder(spark, "erasure")
     departed = read_table(spark, data_dir, "contract_outcomes").where(F.col("cancelled") == 1)
-    logs = restore_log_folder(read_table(spark, data_dir, "log_lines"), storage.join(path, "log_lines"), "line_id")
-    audit = erase_from_logs(logs, departed).select(F.lit("log_lines").alias("store"), "*")
+    lines = read_table(spark, data_dir, "log_lines")
+    erased = erase_from_logs(restore_log_folder(lines, storage.join(path, "log_lines"), "line_id"), departed)
+    audit = _accounted(erased.withColumn("slice", name_in_table(F.col("slice"))), "log_lines", lines)
     for store, (day, contract) in _DAY_TABLES.items():
-        copy = replace_days(read_table(spark, data_dir, store), storage.join(path, store), day)
+        rows = read_table(spark, data_dir, store)
+        copy = replace_days(rows, storage.join(path, store), day)
         erased = erase_from_day_table(storage.join(path, store), copy.schema, day, contract, departed)
-        audit = audit.union(erased.select(F.lit(store), "*"))
+        audit = audit.union(_accounted(erased, store, rows))
     return write_table(audit, storage.join(path, "audit"))

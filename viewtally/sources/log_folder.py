@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from viewtally import storage
 from viewtally.functions.days import file_day
+from viewtally.sources.all_files import all_lines
 from viewtally.sources.json_lines import RECORD_SCHEMA, non_blank
 
 _DAILY_FILE_GLOB = "[0-9]" * 8 + ".json"
@@ -107,21 +108,17 @@ class LogFolder:
         return self.named_lines(text).where(file_day(F.col("file_name")).isNotNull())
 
     def placed_lines(self) -> DataFrame:
-        """All lines of all logs, blank ones too: file_name, line_text, the physical ``file`` and a ``place`` in it."""
-        paths = [storage.literal(storage.join(self.path, name)) for name in self.names()]
-        text = self.spark.read.text(paths or storage.literal(self.path), lineSep="\n")
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
-        columns = F.col("value").alias("line_text"), F.col("_metadata.file_path").alias("file"), place
-        return text.select(self._log_name().alias("file_name"), *columns)
+        """All lines of all files, even hidden ones: file_name, line_text, the physical ``file`` and a ``place``."""
+        return all_lines(self.spark, self.path).withColumn("file_name", self._log_name("file"))
 
     def named_lines(self, text: DataFrame) -> DataFrame:
         """Tag the non-blank rows of a text scan of this folder with the log that they are part of."""
         return non_blank(text.select(self._log_name().alias("file_name"), F.col("value").alias("line_text")))
 
-    def _log_name(self) -> Column:
+    def _log_name(self, uri: str = "_metadata.file_path") -> Column:
         """The path segment right below this folder. Spark reports paths URL-encoded."""
         segments = storage.join(storage.full_name(self.spark, self.path), "name").count("/") + 1
-        name = f"substring_index(substring_index(_metadata.file_path, '/', {segments}), '/', -1)"
+        name = f"substring_index(substring_index({uri}, '/', {segments}), '/', -1)"
         return F.expr(f"if(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})")
 
 

@@ -5,6 +5,7 @@ Rows are never changed, added or left out; only their container differs.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
@@ -17,6 +18,11 @@ from viewtally.sources.log_folder import LogFolder
 from viewtally.sources.tables import read_table
 from viewtally.workspace import Scratch
 
+# A log keeps this prefix and its escaped name if the name is empty, would lead out of the folder, looks like
+# a file of checksums, which some file systems do not list, or could be mistaken for an escaped one.
+_ESCAPED, _EMPTY = "file_name=", "__HIVE_DEFAULT_PARTITION__"
+_UNSAFE_NAME = re.compile(rf"(?s){_EMPTY}|\.\.?|.*/.*|\..*\.crc|{_ESCAPED}.*")
+
 
 def restore_log_folder(lines: DataFrame, path: str, order: str | None = None) -> LogFolder:
     """Write a table of file_name and line_text to a new log folder.
@@ -28,13 +34,19 @@ def restore_log_folder(lines: DataFrame, path: str, order: str | None = None) ->
     if order:
         lines = lines.repartitionByRange("file_name", order).sortWithinPartitions("file_name", order)
     lines.select("file_name", "line_text").write.partitionBy("file_name").text(path)
-    names = {partition: unquote(partition.removeprefix("file_name=")) for partition in storage.list_names(spark, path)}
-    # A name that would lead out of the folder keeps its escaped form.
-    safe = {old: new for old, new in names.items() if "/" not in new and new not in (".", "..")}
+    names = {partition: unquote(partition.removeprefix(_ESCAPED)) for partition in storage.list_names(spark, path)}
+    safe = {old: new for old, new in names.items() if not _UNSAFE_NAME.fullmatch(new)}
     storage.move(spark, {storage.join(path, old): storage.join(path, new) for old, new in safe.items()})
     return LogFolder(spark, path)
 
 
+def name_in_table(log_name: Column) -> Column:
+    """The file_name from which a log of a restored folder was made."""
+    escaped = F.substring(log_name, len(_ESCAPED) + 1, F.length(log_name))
+    name = F.when(escaped == _EMPTY, "").otherwise(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))))
+    return F.when(log_name.startswith(_ESCAPED), name).otherwise(log_name)
+
+
 @contextmanager
 def restored_logs(spark: SparkSession, data_dir: str, names: Iterable[str] | None = None) -> Iterator[LogFolder]:
     """The log folder that the log_lines table holds, or its named files, for one ``with`` block."""

@@ -9,6 +9,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_PATH = "org.apache.hadoop.fs.Path"
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -23,8 +25,14 @@ def java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
 
 
+def _java_array(spark: SparkSession, name: str, values: Sequence):
+    array = spark.sparkContext._gateway.new_array(java_class(spark, name), len(values))
+    array[:] = values
+    return array
+
+
 def _locate(spark: SparkSession, path: str):
-    location = java_class(spark, "org.apache.hadoop.fs.Path")(str(path))
+    location = java_class(spark, _PATH)(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -44,6 +52,28 @@ def full_name(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    return java_class(spark, _PATH)(file_system.makeQualified(location).toString()).toUri().toString()
+
+
+def parent(spark: SparkSession, path: str) -> str:
+    """The folder that holds a path; a root is its own."""
+    file_system, location = _locate(spark, path)
+    return (file_system.makeQualified(location).getParent() or location).toString()
+
+
+def same_store(spark: SparkSession, path: str, other: str) -> bool:
+    return _locate(spark, path)[0].getUri().equals(_locate(spark, other)[0].getUri())
+
+
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The name under which the operating system opens a path, if it is on a mounted file system."""
+    file_system, location = _locate(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted entries of a folder, without those that Spark treats as hidden."""
     file_system, location = _locate(spark, folder)
@@ -53,6 +83,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
+def part_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes in each part that a write left in a folder, in the order of the tasks; empty parts are left out."""
+    file_system, location = _locate(spark, folder)
+    listed = file_system.listStatus(location) if file_system.exists(location) else ()
+    sizes = {status.getPath().getName(): status.getLen() for status in listed}
+    parts = (name for name in sizes if name.startswith("part-") and sizes[name])
+    return {name: sizes[name] for name in sorted(parts, key=lambda name: (len(name), name))}
+
+
+def all_files(spark: SparkSession, folder: str) -> list[str]:
+    """The full names of the files at any depth of a folder, whatever they are called."""
+    file_system, location = _locate(spark, folder)
+    files, folders = [], [location]
+    for each in folders:
+        for status in file_system.listStatus(each):
+            (folders if status.isDirectory() else files).append(status.getPath())
+    return sorted(file.toString() for file in files)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
@@ -63,7 +117,7 @@ def move(spark: SparkSession, targets: Mapping[str, str]) -> None:
     if not targets:
         return
     file_system, _ = _locate(spark, next(iter(targets)))
-    location = java_class(spark, "org.apache.hadoop.fs.Path")
+    location = java_class(spark, _PATH)
     for source, target in targets.items():
         destination = location(target)
         if file_system.exists(destination):
@@ -75,45 +129,53 @@ def move(spark: SparkSession, targets: Mapping[str, str]) -> None:
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
     draft = join(folder, f"_draft-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, draft)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
+    stream_into(spark, draft, text.encode())
     move(spark, {draft: join(folder, name)})
 
 
 def replace_file(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file over another of the same file system, so that readers see the old one or the new one."""
-    file_system, location = _locate(spark, target)
-    rename = java_class(spark, "org.apache.hadoop.fs.Options$Rename")
-    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
-    overwrite[0] = rename.valueOf("OVERWRITE")
+    (file_system, location), (_, origin) = _locate(spark, target), _locate(spark, source)
+    if mounted_path(spark, target):
+        # Unlike the rename below, this one keeps the old file's checksums from being applied to the new.
+        local = java_class(spark, "org.apache.hadoop.fs.LocalFileSystem")()
+        local.initialize(file_system.getUri(), file_system.getConf())
+        if local.isDirectory(location) or not local.rename(origin, location):
+            raise OSError(f"could not replace {target}")
+        return
+    options = "org.apache.hadoop.fs.Options$Rename"
+    overwrite = _java_array(spark, options, [java_class(spark, options).valueOf("OVERWRITE")])
     contexts = java_class(spark, "org.apache.hadoop.fs.FileContext")
-    files = contexts.getFileContext(file_system.getUri(), file_system.getConf())
-    files.rename(java_class(spark, "org.apache.hadoop.fs.Path")(source), location, overwrite)
+    contexts.getFileContext(file_system.getUri(), file_system.getConf()).rename(origin, location, overwrite)
 
 
-def concatenate(spark: SparkSession, head: bytes, sources: Iterable[str], folder: str, name: str) -> None:
-    """Write or replace a file with some first bytes and then those of other files, copied through a small buffer."""
-    draft = join(folder, f"_draft-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, draft)
+def can_splice(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def splice(spark: SparkSession, path: str, sources: Sequence[str], at_once: int = 1000) -> None:
+    """Have the store move the contents of files, none of them empty, into a new one in the same folder."""
+    while len(sources) > at_once:
+        groups = {f"{path}-{len(sources)}-{at}": sources[at : at + at_once] for at in range(0, len(sources), at_once)}
+        for group in groups.items():
+            splice(spark, *group)
+        sources = list(groups)
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
+    if sources:
+        file_system.concat(location, _java_array(spark, _PATH, [*map(java_class(spark, _PATH), sources)]))
+
+
+def stream_into(spark: SparkSession, path: str, head: bytes, sources: Iterable[str] = ()) -> None:
+    """Create a file with some first bytes and then those of other files, copied through a small buffer."""
+    file_system, location = _locate(spark, path)
     with closing(file_system.create(location, False)) as joined:
         joined.write(bytearray(head))
         for source in sources:
             source_system, source_location = _locate(spark, source)
             with closing(source_system.open(source_location)) as part:
                 java_class(spark, "org.apache.hadoop.io.IOUtils").copyBytes(part, joined, 1 << 20, False)
-    replace_file(spark, draft, join(folder, name))
-
-
-def replace_with(spark: SparkSession, sources: Sequence[str], target: str) -> None:
-    """Replace a file by the contents of others. A single one on the same file system is just renamed."""
-    if len(sources) == 1 and _locate(spark, sources[0])[0].getUri().equals(_locate(spark, target)[0].getUri()):
-        replace_file(spark, sources[0], target)
-    else:
-        concatenate(spark, b"", sources, *target.rsplit("/", 1))
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -133,8 +195,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 class TemporaryFolder:
     """A folder with a fresh random name; the only kind of path that this library deletes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = join(parent, f"viewtally-scratch-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, within: str, hidden: bool = False):
+        self.path = join(within, f"{'_' if hidden else ''}viewtally-scratch-{uuid.uuid4().hex}")
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
 

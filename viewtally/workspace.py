@@ -63,10 +63,10 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 class Scratch:
-    """Working space for one ``with`` block; all that it holds is removed at the end."""
+    """Working space for one ``with`` block: a new folder, by default in the shared one, that is removed at the end."""
 
-    def __init__(self, spark: SparkSession):
-        self._folder = storage.TemporaryFolder(spark, shared_root(spark))
+    def __init__(self, spark: SparkSession, within: str | None = None):
+        self._folder = storage.TemporaryFolder(spark, within or shared_root(spark))
 
     def __enter__(self) -> Scratch:
         return self
