@@ -26,6 +26,7 @@ from viewtally.sources.tables import read_archive, read_table
 from viewtally.sql import expand, expected_sql
 from viewtally.streaming import categories, contracts, deduplication, logs
 from viewtally.streaming.job import RECORD_STREAM_SCHEMA
+from viewtally.streaming.keyed_state import reduced_in_tasks
 
 
 class Feed:
@@ -71,11 +72,16 @@ def run_with_crashes(spark, job_type, rows, tmp_path, monkeypatch):
     return job
 
 
+class SoonCrowdedStream(contracts.NewDeviceStream):
+    max_devices = 3
+
+
 @pytest.mark.parametrize(
     "job_type, stated_by",
     [
         (contracts.SpellStream, contracts.stream_viewing_spells),
         (contracts.NewDeviceStream, contracts.stream_new_devices),
+        (SoonCrowdedStream, contracts.stream_new_devices),
         (deduplication.DeduplicationStream, deduplication.stream_deduplicate_records),
     ],
 )
@@ -148,6 +154,24 @@ def test_a_late_record_withdraws_an_alert(spark, tmp_path):
     assert_same_rows(job.result(), [("C", "first", day(5), 1)])
 
 
+def test_alerts_stay_right_when_a_contract_outgrows_its_state(spark, tmp_path):
+    feed, job = Feed(spark, tmp_path / "inbox"), SoonCrowdedStream(spark, str(tmp_path / "job"))
+    feed.deliver_records(record(mac="a", on=5), record(mac="b", on=6))
+    job.catch_up(feed.stream)
+    assert job.crowded.read().isEmpty()
+    feed.deliver_records(record(mac="c", on=1), record(mac="d", on=7))
+    job.catch_up(feed.stream)
+    assert_same_rows(job.result(), [("C", "a", day(5), 1), ("C", "b", day(6), 2), ("C", "d", day(7), 3)])
+    assert job.crowded.read().count() == 4
+
+
+def test_a_task_reduces_a_flooding_contract_to_a_row_per_day(spark):
+    flood = spark.range(30_000, numPartitions=2).selectExpr("'hot' AS contract", "id % 3 AS day", "1L AS records")
+    reduced = reduced_in_tasks(flood, ["contract", "day"], {"records": "sum"}).collect()
+    assert_same_rows([row[:3] for row in reduced], [("hot", number, 5000) for number in range(3)] * 2)
+    assert [row.place for row in reduced] == [0, 1, 2] * 2
+
+
 def test_profiles_follow_plain_files_including_backfilled_ones(spark, tmp_path, monkeypatch):
     inbox = tmp_path / "inbox"
     write_logs(inbox, {"20220101.json": [log_line("A"), log_line("B")], "20220101.json.tmp": [log_line("unfinished")]})
@@ -173,21 +197,23 @@ def test_profiles_follow_plain_files_including_backfilled_ones(spark, tmp_path,
 
 
 @pytest.mark.parametrize("job_type", [contracts.SpellStream, contracts.NewDeviceStream])
-def test_a_small_batch_reads_only_the_bucket_that_it_touches(spark, tmp_path, job_type):
+def test_a_small_batch_updates_only_its_own_state_and_reads_no_table(spark, tmp_path, job_type):
     feed, job = Feed(spark, tmp_path / "inbox"), job_type(spark, str(tmp_path / "job"))
-    feed.deliver_records(*(record(f"C{number}") for number in range(200)))
+    feed.deliver_records(*(record(owner, f"m{n}", on=1 + n // 200) for n in range(300) for owner in ("0", f"C{n}")))
     job.catch_up(feed.stream)
-    files = {file: file.read_bytes() for file in (tmp_path / "job").glob("*/data/*/section=*/*.parquet")}
-    others = [file for file in files if "C7" not in pq.ParquetFile(file).read()["contract"].to_pylist()]
-    assert len(others) == contracts.BUCKETS - 1
+    files = {file: file.read_bytes() for file in (tmp_path / "job").glob("*/data/*/*.parquet")}
 
-    # Deliberately corrupted for the test: reading any other bucket now fails.
-    for file in others:
+    # Deliberately corrupted for the test: reading anything that was written before now fails.
+    for file in files:
         file.write_bytes(b"unreadable" * 100)
     feed.deliver_records(record("C7", "another", on=3))
-    job.catch_up(feed.stream)
-    for file in others:
-        file.write_bytes(files[file])
+    query = job.start(feed.stream, availableNow=True)
+    query.awaitTermination()
+    assert files and query.lastProgress.stateOperators[0].numRowsUpdated == 1
+    written = set((tmp_path / "job").glob("*/data/*/*.parquet")) - files.keys()
+    assert sum(pq.ParquetFile(file).metadata.num_rows for file in written) == 1
+    for file, content in files.items():
+        file.write_bytes(content)
     expected = ("C7", day(1), day(3), 2, 120.0) if job_type is contracts.SpellStream else ("C7", "another", day(3), 1)
     assert_same_rows(job.result().where("contract = 'C7'"), [expected])
 

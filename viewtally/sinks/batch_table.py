@@ -108,23 +108,13 @@ class KeyedTable:
     """A table with one current row per key, in which a batch writes only the rows that it changes.
 
     Readers take each key's newest row. Every ``compact_after`` batches the current rows are
-    written out together, which bounds both the folders to read and the rows per key. With
-    ``buckets``, which must never change for a table, rows are stored by a hash of their first key.
+    written out together, which bounds both the folders to read and the rows per key.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        compact_after: int = 16,
-        buckets: int = 1,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 16):
         self.keys = list(keys)
         self._compact_after = compact_after
-        self._bucket = F.pmod(F.xxhash64(self.keys[0]), F.lit(buckets)) if buckets > 1 else None
-        self._batches = BatchTable(spark, path, f"{schema}, version bigint", section=self._bucket)
+        self._batches = BatchTable(spark, path, f"{schema}, version bigint")
         self.columns = self._batches.columns[:-1]
 
     def has(self, batch: str) -> bool:
@@ -144,12 +134,9 @@ class KeyedTable:
         return (self._newest(rows) if len(folders) > 1 else rows).drop("version")
 
     def rows_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose first key occurs in ``rows``. Other buckets are not read, nor other keys ranked."""
+        """The current rows whose first key occurs in ``rows``. Other keys are not ranked."""
         key, *other_keys = self.keys
-        wanted, buckets = rows.select(key).distinct(), None
-        if self._bucket is not None and self._batches.version():
-            buckets = [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
-        stored = self._batches.read(sections=buckets)
+        wanted, stored = rows.select(key).distinct(), self._batches.read()
         own = salted_join(stored, wanted, [key], other_keys, "semi") if other_keys else stored.join(wanted, key, "semi")
         return self._newest(own).drop("version")
 

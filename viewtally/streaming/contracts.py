@@ -1,39 +1,26 @@
 """Jobs that follow each contract, in which a late record can revise what was already written.
 
-Spark's per-key state functions would send all of a contract's records to one task. These jobs
-reduce a batch first and then merge it with the stored rows of the contracts that it touches. Their
-tables are bucketed by contract, so a small batch reads only its own buckets. Choose the number of
-buckets before the first start, for about a gigabyte each.
+Every task reduces its share of a batch first, so a contract that floods the log sends few rows on.
+Those update the contract's state, which Spark's state store reads by key, and only what changed is
+written. A batch reads nothing of the contracts that it does not touch.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewtally.functions.durations import total_duration
-from viewtally.operators.profiles import sums_of, with_contract
-from viewtally.operators.skew import salted_join
+from viewtally.operators.profiles import with_contract
+from viewtally.operators.skew import SALTS, salted_join
 from viewtally.sinks.batch_table import KeyedTable
-from viewtally.streaming.job import StreamJob, replay_archive
+from viewtally.streaming.job import LARGE_STATE, StreamJob, replay_archive
+from viewtally.streaming.keyed_state import DEVICE_STATE, SPELL_STATE, reduced_in_tasks, update_devices, update_spells
 from viewtally.workspace import cached, output_folder
 
-BUCKETS = 16
-
-_SPELL_FIELDS = ["first_day", "last_day", "records", "total_duration"]
-
-
-def merge_spells(pieces: DataFrame, longest_step: int) -> DataFrame:
-    """Join a contract's spans of days wherever they overlap or are at most ``longest_step`` days apart."""
-    in_order = Window.partitionBy("contract").orderBy("first_day", "last_day")
-    reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.coalesce(F.datediff("first_day", reached) <= longest_step, F.lit(False))
-    marked = pieces.withColumn("start", F.when(~continues, F.col("first_day")))
-    return (
-        marked.withColumn("start", F.max("start").over(in_order))
-        .groupBy("contract", F.col("start").alias("first_day"))
-        .agg(F.max("last_day").alias("last_day"), *sums_of(["records", "total_duration"]))
-    )
+# The output mode and timeout of state that is revised however late a record comes.
+_FOR_GOOD = "update", "NoTimeout"
 
 
 class SpellStream(StreamJob):
@@ -43,23 +30,28 @@ class SpellStream(StreamJob):
     """
 
     longest_step = 3
+    settings = LARGE_STATE
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         spell = "struct<first_day: date, last_day: date, records: bigint, total_duration: double>"
         schema = f"contract string, spells array<{spell}>"
-        self.table = KeyedTable(spark, self.table_path("spells"), schema, keys=["contract"], buckets=buckets)
+        self.table = KeyedTable(spark, self.table_path("spells"), schema, keys=["contract"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return with_contract(stream).select("contract", "log_date", "duration")
+        records = with_contract(stream).selectExpr(
+            "contract", "unix_date(log_date) AS day", "1L AS records", "coalesce(double(duration), 0D) AS duration"
+        )
+        daily = reduced_in_tasks(records, ["contract", "day"], {"records": "sum", "duration": "sum"})
+        updated = daily.groupBy("contract").applyInPandasWithState(
+            partial(update_spells, self.longest_step), f"contract string, {SPELL_STATE}", SPELL_STATE, *_FOR_GOOD
+        )
+        days = (F.transform(f"{end}s", F.date_from_unix_date).alias(end) for end in ("first_day", "last_day"))
+        spells = F.arrays_zip(*days, "records", F.col("durations").alias("total_duration"))
+        return updated.select("contract", spells.alias("spells"))
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        daily = rows.groupBy("contract", F.col("log_date").alias("first_day"))
-        totals = daily.agg(F.count("*").alias("records"), total_duration().alias("total_duration"))
-        with cached(totals.withColumn("last_day", F.col("first_day"))) as days:
-            pieces = self.table.rows_of(days).select("contract", F.inline("spells")).unionByName(days)
-            spells = F.sort_array(F.collect_list(F.struct(*_SPELL_FIELDS))).alias("spells")
-            self.table.upsert(merge_spells(pieces, self.longest_step).groupBy("contract").agg(spells), batch)
+        self.table.upsert(rows, batch)
 
     def result(self) -> DataFrame:
         return self.table.read().select("contract", F.inline("spells"))
@@ -79,32 +71,49 @@ def with_known_devices(pairs: DataFrame) -> DataFrame:
 class NewDeviceStream(StreamJob):
     """Alerts when a contract that already has devices appears on another one.
 
-    The table holds every pair of contract and device; those with known devices are the alerts. A
-    late record can move a first_day back, which revises or withdraws alerts of that contract.
+    A late record can move a first_day back, which revises alerts of that contract or withdraws them;
+    those stay in the table with no known devices. A contract with over ``max_devices``, such as a
+    placeholder, is too large for one key's state. Its pairs and alerts move to the table ``crowded``,
+    with which many tasks merge the batches that touch such a contract.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+    max_devices = 256
+    settings = LARGE_STATE
+
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = "contract string, mac string, first_day date, known_devices bigint"
-        self.table = KeyedTable(spark, self.table_path("devices"), schema, keys=["contract", "mac"], buckets=buckets)
+        schema, keys = "contract string, mac string, first_day date, known_devices bigint", ["contract", "mac"]
+        self.table = KeyedTable(spark, self.table_path("alerts"), schema, keys)
+        self.crowded = KeyedTable(spark, self.table_path("crowded"), schema, keys)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return stream.dropna(subset=["contract", "mac"]).select("contract", "mac", "log_date")
+        sightings = stream.dropna(subset=["contract", "mac"]).withColumn("day", F.unix_date("log_date"))
+        pairs = reduced_in_tasks(sightings, ["contract", "mac"], {"day": "min"})
+        # A task sends a contract's state no more devices than it takes to find the contract crowded.
+        lane = F.when(F.col("place") > self.max_devices, 1 + F.pmod(F.xxhash64("mac"), F.lit(SALTS))).otherwise(0)
+        columns = "contract string, mac string, day int, known_devices long"
+        lanes = pairs.withColumn("lane", lane).groupBy("contract", "lane")
+        update = partial(update_devices, self.max_devices)
+        updated = lanes.applyInPandasWithState(update, columns, DEVICE_STATE, *_FOR_GOOD)
+        return updated.withColumn("first_day", F.date_from_unix_date("day")).select(*self.table.columns)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        seen = rows.groupBy("contract", "mac").agg(F.min("log_date").alias("first_day"))
-        with cached(seen), cached(self._with_stored_pairs(seen)) as pairs:
-            unchanged = F.expr("first_day <=> stored_day AND known_devices <=> stored_known")
-            self.table.upsert(with_known_devices(pairs).where(~unchanged).select(*self.table.columns), batch)
-
-    def _with_stored_pairs(self, seen: DataFrame) -> DataFrame:
-        """All pairs of the contracts in a batch, with their first_day now and their values as stored."""
-        earlier = self.table.rows_of(seen).selectExpr("*", "first_day AS stored_day", "known_devices AS stored_known")
+        is_handed_on = F.isnull("known_devices")
+        with cached(rows):
+            if rows.where(is_handed_on).count():
+                self._merge_crowded(rows.where(is_handed_on), batch)
+            self.table.upsert(rows.where(~is_handed_on), batch)
+
+    def _merge_crowded(self, seen: DataFrame, batch: str) -> None:
+        earlier = self.crowded.rows_of(seen).selectExpr("*", "first_day AS stored_day", "known_devices AS stored_known")
         both = earlier.unionByName(seen, allowMissingColumns=True).groupBy("contract", "mac")
-        return both.agg(*(F.min(column).alias(column) for column in ("first_day", "stored_day", "stored_known")))
+        merged = both.agg(*(F.min(column).alias(column) for column in ("first_day", "stored_day", "stored_known")))
+        with cached(merged) as pairs:
+            unchanged = F.expr("first_day <=> stored_day AND known_devices <=> stored_known")
+            self.crowded.upsert(with_known_devices(pairs).where(~unchanged).select(*self.crowded.columns), batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().where(F.col("known_devices") > 0)
+        return self.table.read().union(self.crowded.read()).where(F.col("known_devices") > 0)
 
 
 def stream_viewing_spells(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
