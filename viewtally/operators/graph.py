@@ -9,6 +9,7 @@ are aggregated, and a join on a node is salted unless all its rows together were
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,11 @@ from viewtally.workspace import Scratch, materialize
 # So few rows are a light task even if they all have the same key.
 FEW_ROWS = 100_000
 
+# A node is bypassed only if it has no more neighbours than this, which bounds the shortcuts between them.
+MAX_BYPASSED_DEGREE = 8
+
+_TABLES_READ_TOGETHER = 10
+
 
 def _both_ways(edges: DataFrame, *carried: str) -> DataFrame:
     """Two rows per edge, one from each end: node, neighbour and the carried columns."""
@@ -51,19 +57,20 @@ def _arcs_with_leaders(edges: DataFrame, size: int, step: int) -> DataFrame:
     return arcs.selectExpr("node", "neighbour", "first.leader", "neighbour = first_neighbour AS speaks")
 
 
-def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch, always_salted: bool = False) -> DataFrame:
     """Each node with its ``component``, which is named after an arbitrary node in it; saved in ``scratch``.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the first, by
     priority, of itself and its neighbours, until no edge is left. The merges are then composed.
+    With ``always_salted`` a hub is spread over tasks even in a pass of few rows.
     """
-    merges = []
+    merges, least_size = [], FEW_ROWS + 1 if always_salted else 0
     edges, size = scratch.save_counting(edges.select("a", "b"))
     for step in count():
-        arcs, size = scratch.save_counting(_arcs_with_leaders(edges, size, step))
+        arcs, size = scratch.save_counting(_arcs_with_leaders(edges, max(size, least_size), step))
         if merges and not size:
             break
-        merges.append((arcs.where("speaks").select("node", "leader"), size))
+        merges.append((arcs.where("speaks").select("node", "leader"), max(size, least_size)))
         # An edge's two arcs bring the leaders of both its ends together without a join.
         ends = arcs.groupBy(F.least("node", "neighbour"), F.greatest("node", "neighbour"))
         edges = ends.agg(F.min("leader").alias("a"), F.max("leader").alias("b")).where("a <> b")
@@ -131,75 +138,65 @@ def two_core(edges: DataFrame) -> DataFrame:
         return materialize(numbered.join(survivors, "edge", "semi").drop("edge"))
 
 
-def _single_steps(edges: DataFrame) -> DataFrame:
-    """The edges as walks. A walk leaves node for first and, after so many steps, arrives at far from last."""
-    return _both_ways(edges).selectExpr("node", "neighbour AS first", "neighbour AS far", "node AS last", "1L AS steps")
-
-
-def _ways_through(hops: DataFrame) -> DataFrame:
-    """For each node in the middle of a chain: where a walk that came_from one side goes first."""
-    sides = hops.groupBy("node").agg(F.count("*").alias("degree"), F.min("first").alias("a"), F.max("first").alias("b"))
-    return sides.where("degree = 2").selectExpr(
-        "node", "inline(array(struct(a AS came_from, b AS first), struct(b AS came_from, a AS first)))"
-    )
-
-
-def _doubled(walks: DataFrame, ways_through: DataFrame, longest: int) -> DataFrame:
-    """Extend each walk by the walk that leaves its far end, if that end is the middle of a chain."""
-    continuations = walks.join(ways_through, ["node", "first"]).selectExpr(
-        "node AS far", "came_from AS last", "far AS next_far", "last AS next_last", "steps AS next_steps"
-    )
-    # A walk around a ring never ends by itself, and is of no use once it exceeds any distance.
-    return walks.join(continuations.where(F.col("next_steps") < longest), ["far", "last"], "left").selectExpr(
-        "node",
-        "first",
-        "coalesce(next_far, far) AS far",
-        "coalesce(next_last, last) AS last",
-        "steps + coalesce(next_steps, 0) AS steps",
-        "next_steps IS NOT NULL AS grew",
-    )
+def _bypassed(arcs: DataFrame, size: int, step: int) -> DataFrame:
+    """The arcs that remain when some nodes of few neighbours are replaced by shortcuts between those.
 
-
-def _offers(labels: DataFrame, walks: DataFrame, size: int, payload: Sequence[str]) -> DataFrame:
-    """Each label as it arrives at the far ends of its node's walks."""
-    routes = walks.selectExpr("node", "far", "steps AS length")
-    offers = _join_on_node(routes, size, labels, "node", "far", "inner")
-    return offers.selectExpr("far AS node", "steps + length AS steps", *payload)
-
-
-def _relaxed(best: DataFrame, offers: DataFrame, payload: Sequence[str]) -> DataFrame:
-    """Every node keeps the least of its label and its offers, and says if it improved."""
-    label = F.struct("steps", *payload)
-    return (
-        best.withColumn("held", label)
-        .unionByName(offers, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.min(label).alias("label"), F.min("held").alias("held"))
-        .selectExpr("node", "label.*", "label IS DISTINCT FROM held AS improved")
-    )
+    A node is taken if it precedes all its neighbours by degree and priority, so no two neighbours
+    are. Distances between the other nodes stay as they were. An arc ``is_new`` if it was not there, or longer.
+    """
+    sparse = arcs.groupBy("node").count().where(F.col("count") <= MAX_BYPASSED_DEGREE).select("node")
+    ways = _join_on_node(arcs, size, sparse, "node", "far", "semi").groupBy("node")
+    turn = F.struct(F.count("*"), _priority("node", step)).alias("turn")
+    nodes = ways.agg(F.collect_list(F.struct("far", "length")).alias("ways"), turn)
+    rivals = nodes.selectExpr("explode(ways.far) AS node", "turn").groupBy("node").agg(F.min("turn").alias("rival"))
+    taken = nodes.join(rivals, "node", "left").where("rival IS NULL OR turn < rival")
+    # A row without a length stands for the removal of its arc.
+    changes = taken.selectExpr("node", "ways", "explode(ways) AS way").selectExpr("""inline(concat(
+        transform(ways, other -> struct(way.far AS node, other.far AS far, way.length + other.length AS length)),
+        array(struct(node, way.far AS far, NULL AS length), struct(way.far AS node, node AS far, NULL AS length))
+    ))""")
+    both = arcs.withColumn("held", F.col("length")).unionByName(changes.where("node <> far"), allowMissingColumns=True)
+    is_new = F.expr("min(length) IS DISTINCT FROM min(held) AS is_new")
+    is_gone = F.expr("any(length IS NULL) AS gone")
+    merged = both.groupBy("node", "far").agg(F.min("length").alias("length"), is_new, is_gone)
+    return merged.where("NOT gone").drop("gone")
+
+
+def _improvements(labels: DataFrame, offers: DataFrame) -> DataFrame:
+    """For each node that is offered a lesser ``label`` than any that it has, the least."""
+    both = labels.withColumn("held", F.col("label")).unionByName(offers, allowMissingColumns=True)
+    least = both.groupBy("node").agg(F.min("label").alias("label"), F.min("held").alias("held"))
+    return least.where("label IS DISTINCT FROM held").drop("held")
+
+
+def _least(labels: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, labels).groupBy("node").agg(F.min("label").alias("label"))
 
 
 def nearest_source(edges: DataFrame, sources: DataFrame, payload: Sequence[str]) -> DataFrame:
     """For each node that a source can reach: the fewest ``steps`` and the least payload at that distance.
 
-    ``sources`` has node, initial steps and the payload columns; edges must be distinct. Distances
-    are relaxed until nothing improves, along the edges and along shortcuts through chains that
-    double in length with every pass. Only labels that just improved travel over ways that were
-    there before. Where the way branches at every node, each step takes a pass.
+    ``sources`` has node, initial steps and the payload columns; edges must be distinct. The labels
+    that just improved are passed on until none does, and a pass writes only those. Each pass also
+    bypasses a share of the sparse nodes that are left (Geisberger, Sanders, Schultes and Delling,
+    2008), and labels take all shortcuts made so far. So chains, ladders and other narrow stretches
+    take a number of passes that is logarithmic in their length. A wide mesh keeps most of its nodes.
     """
     with Scratch(edges.sparkSession) as scratch:
-        hops, size = scratch.save_counting(_single_steps(edges))
-        walks, growing, ways_through = hops, size, scratch.save(_ways_through(hops))
-        least = F.min(F.struct("steps", *payload)).alias("label")
-        best = scratch.save(sources.groupBy("node").agg(least).selectExpr("node", "label.*", "true AS improved"))
-        while True:
-            frontier = best.where("improved")
-            if growing:
-                walks, growing = scratch.save_counting(_doubled(walks, ways_through, size), "grew")
-            old_ways = hops.unionByName(walks.where("steps > 1 AND NOT grew").drop("grew")) if size else hops
-            offers = _offers(frontier, old_ways, size, payload)
-            if growing:
-                offers = offers.union(_offers(best, walks.where("grew"), growing, payload))
-            best, improved = scratch.save_counting(_relaxed(best, offers, payload), "improved")
+        arcs, left = scratch.save_counting(_both_ways(edges).selectExpr("node", "neighbour AS far", "1L AS length"))
+        ways, size = arcs, left
+        labels = [scratch.save(_least([sources.select("node", F.struct("steps", *payload).alias("label"))]))]
+        for step in count():
+            if left:
+                remaining, left = scratch.save_counting(_bypassed(arcs, left, step))
+                arcs = remaining.drop("is_new")
+                ways, size = ways.union(remaining.where("is_new").drop("is_new")), size + left
+            farther = F.col("label").withField("steps", F.col("label.steps") + F.col("length")).alias("label")
+            routes = _join_on_node(ways, size, labels[-1], "node", "far", "inner")
+            offers = routes.select(F.col("far").alias("node"), farther)
+            frontier, improved = scratch.save_counting(_improvements(reduce(DataFrame.union, labels), offers))
             if not improved:
-                return materialize(best.drop("improved"))
+                return materialize(_least(labels).select("node", "label.*"))
+            if len(labels) == _TABLES_READ_TOGETHER:
+                labels, (ways, size) = [scratch.save(_least(labels))], scratch.save_counting(ways)
+            labels.append(frontier)
