@@ -132,6 +132,9 @@ def _viewing_log(chance: random.Random) -> list[tuple]:
         rows.append((record_id, log_date, arrival + timedelta(seconds=chance.choice([0, 86_399])), source))
     crowd = [{"Contract": "C30", "Mac": mac, "AppName": "VOD", "TotalDuration": 5} for mac in MACS[30:34]]
     rows += [(None, days[2], datetime(2022, 1, 2), source) for source in crowd]
+    for number, contract in enumerate(CONTRACTS[::2]):
+        launched = {"Contract": contract, "AppName": "SHORTS", "TotalDuration": DURATIONS[number % len(DURATIONS)]}
+        rows.append((None, days[4 + number % 4], datetime(2022, 2, 10), launched))
     return rows + rows[:60] + [(None, date(2022, 4, 5), datetime(2022, 4, 6), None)]
 
 

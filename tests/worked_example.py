@@ -365,6 +365,9 @@ RESULTS = {
     ),
     "viewing_concentration": Part([(TV, 10, 0.3, 100 / 550, 6), (MOVIES, 10, 0, 0.1, 8)], data="crowd_dir"),
     "app_audience_overlap": [("CHANNEL", "SPORT", 1, 1, 1, 1, 4), ("CHILD", "VOD", 1, 2, 1, 0.5, 2)],
+    "app_launch_impact": [],
+    "campaign_audience_allocation": [("B", MOVIES, 90_000, 1, 1), ("A", SPORT, 300, 1, 1)],
+    "anonymous_profile_release": Part([(f"K{n}", 1, 10, 55, 1, 0, 0, 0) for n in range(10)], data="crowd_dir"),
     "app_bundle_rules": Part([("CHANNEL", "VOD", 10, 1, 1), ("VOD", "CHANNEL", 10, 1, 1)], data="crowd_dir"),
     "contract_activeness": [
         ("A", F28, M1, 2, 2, F28, 0),
