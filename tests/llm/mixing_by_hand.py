@@ -64,7 +64,8 @@ class PlainModel:
     def slots(self, gram, node):
         for order in range(1, 6):
             table = "short" if order < 3 else self.shard_of(gram)
-            context, bits = int.from_bytes(b"\1" + gram[5 - order : 5], "big"), (16 * self.sizes[table] - 1).bit_length()
+            context = int.from_bytes(b"\1" + gram[5 - order : 5], "big")
+            bits = (16 * self.sizes[table] - 1).bit_length()
             yield table, (context * 0x9E3779B97F4A7C15 % 2**64 >> 64 - bits) ^ node
 
     def predict(self, gram, node, left_out=None):

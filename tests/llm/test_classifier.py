@@ -53,7 +53,8 @@ def test_marginals_match_a_sum_over_all_labellings():
 
 def test_the_gradient_matches_finite_differences():
     rows = [*labelled_rows(12), (13, "")]
-    lines, labels = describe_lines(pa.array([text for _, text in rows]))[0], np.array([n % 3 > 0 for n, _ in rows], float)
+    lines, _ = describe_lines(pa.array([text for _, text in rows]))
+    labels = np.array([n % 3 > 0 for n, _ in rows], float)
     start = fit_field(lines, labels, steps=0)
     loss = objective(lines, labels, start, ridge=0.5)
     weights = start.weights + np.random.default_rng(0).normal(0, 0.2, len(start.weights))
@@ -133,7 +134,8 @@ def test_without_labels_every_line_has_even_odds(spark):
 def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
     classifier.save_model(spark, model, str(tmp_path))
     docs = frame(spark, labelled_rows(9))
-    assert bag(classifier.score(docs, classifier.load_model(spark, str(tmp_path)))) == bag(classifier.score(docs, model))
+    loaded = classifier.load_model(spark, str(tmp_path))
+    assert bag(classifier.score(docs, loaded)) == bag(classifier.score(docs, model))
 
 
 def test_held_out_documents_of_both_kinds_are_recognised(spark, large_sample_dir):

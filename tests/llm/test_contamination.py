@@ -82,8 +82,10 @@ def test_the_join_finds_every_alignment_and_the_same_spans_as_the_broadcast(spar
 def test_quotes_of_any_length_are_located_in_one_scan(spark, broadcast_chars):
     first, second, giant = prose(30, 40), prose(31, 40), prose(32, 3000)
     sum_, question = "What is 17 * 23 + 4", "日本で一番高い山の名前は何ですか？"
-    items = [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, " \n"), (6, sum_), (7, question), (8, giant)]
-    quotes = [(1, f"😀😀 {first} tail"), (None, f"quoting {second[90:200]}"), (2, f"{sum_}\n\n{question}"), (3, giant[-99:])]
+    items = [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, " \n")]
+    items += [(6, sum_), (7, question), (8, giant)]
+    quotes = [(1, f"😀😀 {first} tail"), (None, f"quoting {second[90:200]}")]
+    quotes += [(2, f"{sum_}\n\n{question}"), (3, giant[-99:])]
     rows, rows_read = [*odd_rows(), (1, "other text"), *quotes], spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -92,7 +94,8 @@ def test_quotes_of_any_length_are_located_in_one_scan(spark, broadcast_chars):
     docs, benchmark = frame(spark, rows), spark.createDataFrame(items, ITEMS)
     found = contamination.benchmark_matches(docs.mapInArrow(counted, docs.schema), benchmark, Search(), broadcast_chars)
     assert rows_read.value == len(rows)
-    assert bag(found.where("edits = 0").select("doc_id", "item_id")) == bag([(1, 1), (None, None), (2, 6), (2, 7), (3, 8)])
+    exact = found.where("edits = 0").select("doc_id", "item_id")
+    assert bag(exact) == bag([(1, 1), (None, None), (2, 6), (2, 7), (3, 8)])
     spans = found.where(F.col("item_id").isin(1, 6, 7) | (F.col("edits") > 0)).select("item_chars", "start", "end")
     assert bag(spans) == bag([(len(first), 3, 3 + len(first)), (19, 0, 19), (len(question), 21, 21 + len(question))])
     assert bag(contamination.drop_contaminated(docs, benchmark)) == bag(frame(spark, [*odd_rows(), (1, "other text")]))

@@ -59,7 +59,7 @@ def test_the_grammar_finds_what_trying_every_edit_finds():
         for count in range(4)
         for rows in itertools.product(kinds, repeat=count)
     ]
-    symbols = [[ROW_KINDS.index((row[1][0], fault)) for row, fault in zip(own, faults_of(own))] for own in conversations]
+    symbols = [map(ROW_KINDS.index, zip([row[1][0] for row in own], faults_of(own))) for own in conversations]
     best = best_edits(Costs())
     grammar = Grammar(terminal_matrices(best), [[*own, END] for own in symbols])
     for number, rows in enumerate(conversations):

@@ -28,7 +28,7 @@ def scored_in_full(rows, items, top, k1=8, b=75):
     holders = Counter(term for own in counts for term in own)
     factors = [100 - b + b * own.total() * n // total for own in counts]
     for item_id, text in set(items):
-        weighted = [(term, math.floor(1000 * math.log((2 * n + 2) / (2 * holders[term] + 1)))) for term in terms_of(text)]
+        weighted = [(t, math.floor(1000 * math.log((2 * n + 2) / (2 * holders[t] + 1)))) for t in terms_of(text)]
         scores = [
             (sum(w * (10**9 * own[term] // (1000 * own[term] + k1 * m)) for term, w in weighted if term in own), row[0])
             for row, own, m in zip(rows, counts, factors)
@@ -49,8 +49,8 @@ def test_rankings_match_scoring_every_document(spark, top, bm25, layout):
     copies = [(2000 - n, "tied Copy, tied") for n in range(40)]
     rows = [*odd_rows(), *copies, (None, "tied Copy, tied"), *((n, prose(n, n % 70)) for n in range(300))]
     items = [(n, prose(n, 1 + 9 * n)) for n in range(12)]
-    items += [(20, "TIED copy"), (20, "TIED copy"), (20, "one-two"), (None, "日本語 É é"), (21, None), (22, ""), (23, "?!")]
-    items += [(24, "absent"), (25, prose(6, 1500))]
+    items += [(20, "TIED copy"), (20, "TIED copy"), (20, "one-two"), (None, "日本語 É é")]
+    items += [(21, None), (22, ""), (23, "?!"), (24, "absent"), (25, prose(6, 1500))]
     found = search.top_documents(frame(spark, rows), item_table(spark, items), top, bm25, layout)
     assert bag(found) == bag(scored_in_full(rows, items, top, bm25.k1_tenths, bm25.b_percent))
 

@@ -109,7 +109,9 @@ def _passages(docs: DataFrame, bitmap: Callable, needs: dict[int, int], search:
     return passages.withColumn("passage", F.monotonically_increasing_id())
 
 
-def _candidates(passages: DataFrame, index: DataFrame, bitmap: Callable, widths: list[int], search: Search) -> DataFrame:
+def _candidates(
+    passages: DataFrame, index: DataFrame, bitmap: Callable, widths: list[int], search: Search
+) -> DataFrame:
     """The pairs of a passage and a segment that share, in one band, as many q-grams as a probe needs."""
 
     def list_grams(part: pa.RecordBatch) -> list:

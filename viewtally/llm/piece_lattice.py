@@ -191,7 +191,8 @@ class PieceLattice:
             (starts, pieces), exits = (self._states(edges, boundary, text_end) for boundary in (begin, end))
             meetings = edges.free[slice(*np.searchsorted(edges.free, [begin, end], "right"))]
             stops = np.full(len(starts), meetings.min(initial=end))
-            lanes.append(_Lanes((starts + self._widths[pieces]).clip(max=end), stops, pieces, self.model.scores[pieces]))
+            entered = (starts + self._widths[pieces]).clip(max=end)
+            lanes.append(_Lanes(entered, stops, pieces, self.model.scores[pieces]))
             lanes.append(self._fresh_lanes(meetings[-1:], np.full(len(meetings[-1:]), end)))
             ends.append((starts - origin, *exits, skip - origin))
 

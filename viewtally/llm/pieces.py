@@ -92,7 +92,8 @@ def _encode_giants(giants: DataFrame, lattice: Callable[[], PieceLattice], chunk
         """Where the piece at each boundary starts. Between two such starts, a chunk is traced by itself."""
         document = document.sort_by("chunk").to_pydict()
         states = boundary_states([np.array(matrix) for matrix in document["matrix"]])
-        firsts, stops = map(getitem, document["entry_starts"], states), map(getitem, document["exit_starts"], states[1:])
+        firsts = map(getitem, document["entry_starts"], states)
+        stops = map(getitem, document["exit_starts"], states[1:])
         return pa.Table.from_batches([batch_of(cuts_schema, [*map(document.get, _CHUNK_KEY), [*firsts], [*stops]])])
 
     with Scratch(giants.sparkSession) as scratch:

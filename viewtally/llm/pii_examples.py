@@ -37,7 +37,8 @@ _AMBIGUOUS = {
 # Layouts that never are personal, whatever stands before them.
 _IMPERSONAL = {
     "dates": "20##-0#-1#|1#.0#.20##|1#/0#/19##|0#-2#-20##|19##-20##|1#:3#:2#|20##/0#/2# 1#:3#|20##0#1#|19## 19## 20##",
-    "amounts": "N ### ###|N#.###.###|### ### ### ###|#.####|#.#######|N#.######|W@N#.##|W @ ##.##|$N#####.##|N00 000 000",
+    "amounts": "N ### ###|N#.###.###|### ### ### ###|#.####|#.#######|N#.######|W@N#.##|W @ ##.##|$N#####.##"
+    "|N00 000 000",
     "codes": "97#-#-###-#####-#|97###########|1############|####-####-####|#### #### ####|3##.N##.9##.#|W@#.##.##"
     "|HH:HH:HH:HH:HH:HH|LL## #### ####|1#.0.1####.####|10.####/#######|#####-####",
     "prose": "V at C dot C|V at C dot W|V at W dot C|V at C dot T|C at V dot V|W at W dot W",

@@ -99,9 +99,12 @@ class FoldedTexts:
         """The text that each place lies in or behind."""
         return (np.searchsorted(self.starts, places, "right") - 1).clip(0)
 
+    def _as_given(self, places: np.ndarray) -> np.ndarray:
+        return places + np.searchsorted(self._dropped_before, places, "right")
+
     def spans(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
         """Stretches of the folded points as positions in their texts as given, cut to those texts."""
-        sources = (at + np.searchsorted(self._dropped_before, at, "right") + up for at, up in ((starts, 0), (ends - 1, 1)))
+        sources = self._as_given(starts), self._as_given(ends - 1) + 1
         return [(source - self._origins[rows]).clip(0, self._sizes[rows]) for source in sources]
 
 

@@ -207,6 +207,22 @@ def code_lengths(wanted: DataFrame, model: Model, scratch: Scratch) -> DataFrame
     return known.cogroup(asked).applyInArrow(measure, wanted.withColumn("length", F.lit(0)).schema.toNullable())
 
 
+def _measure(texts: pa.Array, head: CodeLengths) -> list:
+    """Each text's bytes, their code length as far as the head knows it, and its other n-grams with their boosts.
+
+    A right guess boosts its byte's probability by the gate's odds, and every guess is then paid for.
+    """
+    data, offsets = _model_bytes(texts)
+    grams, (guessed, right, odds) = _grams(data, offsets), guesses(data, offsets)
+    lengths, boosts, helped = head.of(grams), np.zeros(len(data)), guessed[right]
+    missing, boosts[helped] = np.flatnonzero(lengths < 0), odds[right]
+    lengths[helped] = np.rint(-np.log2(np.exp2(lengths[helped] / -UNITS_PER_BIT) + odds[right]) * UNITS_PER_BIT)
+    lengths[missing] = 0
+    lengths[guessed] += np.rint(np.log2(1 + odds) * UNITS_PER_BIT).astype(lengths.dtype)
+    rare = pa.StructArray.from_arrays([grams[missing], boosts[missing]], ["gram", "boost"])
+    return [np.diff(offsets), sums_between(lengths, offsets), list_array(rare, np.searchsorted(missing, offsets))]
+
+
 def score(docs: DataFrame, model: Model, head_grams: int = HEAD_GRAMS) -> DataFrame:
     """One row per input row: the ``model_bytes`` read, their ``bits``, ``bits_per_byte`` and the log10 ``score``.
 
@@ -218,23 +234,8 @@ def score(docs: DataFrame, model: Model, head_grams: int = HEAD_GRAMS) -> DataFr
         head = code_lengths(most_frequent(model.grams, head_grams), model, scratch).toArrow()
         head = head.sort_by([("count", "descending")])
         shared = per_worker(docs.sparkSession, CodeLengths, head["gram"].to_numpy(), head["length"].to_numpy())
-
-        def measure(texts: pa.Array) -> list:
-            data, offsets = _model_bytes(texts)
-            grams = _grams(data, offsets)
-            lengths = shared().of(grams)
-            missing = np.flatnonzero(lengths < 0)
-            places, right, odds = guesses(data, offsets)
-            boosts, helped = np.zeros(len(data)), places[right]
-            boosts[helped] = odds[right]
-            lengths[helped] = np.rint(-np.log2(np.exp2(lengths[helped] / -UNITS_PER_BIT) + odds[right]) * UNITS_PER_BIT)
-            lengths[missing] = 0
-            lengths[places] += np.rint(np.log2(1 + odds) * UNITS_PER_BIT).astype(lengths.dtype)
-            rare = pa.StructArray.from_arrays([grams[missing], boosts[missing]], ["gram", "boost"])
-            return [np.diff(offsets), sums_between(lengths, offsets), list_array(rare, np.searchsorted(missing, offsets))]
-
         columns = "model_bytes long, units long, rare array<struct<gram: long, boost: double>>"
-        measured = scratch.save(map_texts(keyed_texts(docs), measure, columns))
+        measured = scratch.save(map_texts(keyed_texts(docs), lambda texts: _measure(texts, shared()), columns))
         listed = measured.where(F.size("rare") > 0).select(*KEY, "rare").distinct()
         rare = scratch.save(listed.select(*KEY, F.inline("rare")))
         lengths = scratch.save(code_lengths(rare.select("gram").distinct(), model, scratch))
