@@ -119,6 +119,10 @@ def test_context_decides_and_clean_texts_are_left_alone(spark, model):
         "Foo a::b here": None,
         "scores 03 12 45 33 21": None,
         "IPv6 fe80::1 is my host": "IPv6 [IP] is my host",
+        "The ratio 0.5772156649 is in Smith (1999) 234-5678": None,
+        "Shop at example dot com for the RX-400-123-4567": None,
+        "use @pytest.mark.parametrize here": None,
+        "jo dot doe at example dot com": "[EMAIL]",
         "Printed on 2021-03-14 at 10:30:15, pages 1990-2004": None,
         f"jo@example.org paid with {CARD}": "[EMAIL] paid with [CARD]",
     }

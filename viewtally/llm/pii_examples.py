@@ -17,7 +17,7 @@ from viewtally.llm.pii_spans import COMMON_WORDS, CUES, DOMAINS, KINDS, Span, ib
 # made-up word, C a common one, V either of them, and T a top-level domain. Layouts are separated by |.
 _PERSONAL = {
     "email": "W@W.T|W.W [at] W [dot] T|W(at)W(dot)T|W at W dot T|W.W AT W DOT T|W @ W.T|W##@W.W.T|W_W {at} W.T"
-    "|W at W dot W dot T|W# (at) W-W (dot) T|W [at] W.W.T|W <at> W <dot> T",
+    "|W at W dot W dot T|W# (at) W-W (dot) T|W [at] W.W.T|W <at> W <dot> T|W dot W at W dot T|W[dot]W[at]W.W",
     "ip": "1##.#.1##.##|N#.##.#.1##|1##[.]N#[.]#[.]N#|1##.#.1##[.]N#|2HHH:HHH:HHH::HHHH|2HHH:HHH::#|fe80::#"
     "|2HHH:HHH:HH:H:HHHH:HHH:HH:HHHH|2HHH:HHHH:HHHH:0000:0000:HHHH:HHHH:HHHH|fe80::HHH:HHHH:HHHH:HHHH|fdHH:HHHH::#H",
     "card": "4### #### #### ####|5###-####-####-####|4###############|37## ###### #####|34#############"
@@ -30,19 +30,23 @@ _PERSONAL = {
 }
 # Layouts that are personal only where a cue word says so.
 _AMBIGUOUS = {
+    "email": "W at W dot W",
     "card": "################|#### #### #### ####|4############",
     "phone": "N#########|N##-####|0# ## ## ## ##|N## ### ####|N## ## ## ##|N## ### ###|0### ### ###|0#########",
     "national_id": "3##N#N###|5## N# N###",
 }
 # Layouts that never are personal, whatever stands before them.
 _IMPERSONAL = {
-    "dates": "20##-0#-1#|1#.0#.20##|1#/0#/19##|0#-2#-20##|19##-20##|1#:3#:2#|20##/0#/2# 1#:3#|20##0#1#|19## 19## 20##",
+    "dates": "20##-0#-1#|1#.0#.20##|1#/0#/19##|0#-2#-20##|19##-20##|1#:3#:2#|20##/0#/2# 1#:3#|20##0#1#|19## 19## 20##"
+    "|0#-0#-20## 1#|0#.1#.19## ##|0#.0#.2# 0#.3#|0N00-1#00|0N.30-1#.30",
     "amounts": "N ### ###|N#.###.###|### ### ### ###|#.####|#.#######|N#.######|W@N#.##|W @ ##.##|$N#####.##"
-    "|N00 000 000",
+    "|N00 000 000|0.#########|0.##########|0.00#######|#.############",
+    "citations": "(19##) N##-N##|(20##) N##-####|(19##) #### ####|N#(N) ###-###|(20##)N##-####",
     "codes": "97#-#-###-#####-#|97###########|1############|####-####-####|#### #### ####|3##.N##.9##.#|W@#.##.##"
-    "|HH:HH:HH:HH:HH:HH|LL## #### ####|1#.0.1####.####|10.####/#######|#####-####",
-    "prose": "V at C dot C|V at C dot W|V at W dot C|V at C dot T|C at V dot V|W at W dot W",
-    "programs": "X::X|XXX::XXX(|XXXX::XX;|X::X(W)|W[#::#]|W[::#]|::XXXX|X#::X#|X:X:X|X::XXXX {|#:#:#|XX::X<W>",
+    "|HH:HH:HH:HH:HH:HH|LL## #### ####|1#.0.1####.####|10.####/#######|#####-####|LL-N##-N##-####|W-0###-######|W/N##-N##-####",
+    "prose": "V at C dot C|V at C dot W|V at W dot C|V at C dot T|C at V dot V|C at W dot T|C @ W.T",
+    "programs": "X::X|XXX::XXX(|XXXX::XX;|X::X(W)|W[#::#]|W[::#]|::XXXX|X#::X#|X:X:X|X::XXXX {|#:#:#|XX::X<W>"
+    "|V @W.W|V @W.W.W|W @ W.W(W)",
     "rows": "## ## ## ##|## ## ## ## ## ##|N# ## ## ## ##|# ## ## ### ###|### ### ### ### ###|#.## #.## #.## #.##"
     "|#### #### #### #### ####|# # # ## ## ##|##-## ##-## ##-##|##.# ##.# ##.#",
 }

@@ -31,12 +31,14 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _AT = r"(?: ?[\[({<] ?at ?[\])}>] ?| at | ?@ ?)"
-_DOT = r"(?: ?[\[({<] ?dot ?[\])}>] ?| dot |\.)"
+_SPELT_DOT = r"(?: ?[\[({<] ?dot ?[\])}>] ?| dot )"
+_DOT = rf"(?:{_SPELT_DOT}|\.)"
+_MAILBOX = rf"[\w.%+-]{{1,64}}(?:{_SPELT_DOT}[\w-]{{1,32}})?"
 _GROUP = r"(?:\([0-9]{1,4}\) ?|[0-9]{1,4}[ ./-]?)"
 
 # The generators of candidates, as their first group. They may overlap each other and the strict matches.
 _GENERATORS = (
-    ("email", re.compile(rf"(?i)(?<![\w.%+-])(?=([\w.%+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{2,63}}){{1,4}}))")),
+    ("email", re.compile(rf"(?i)(?<![\w.%+-])(?=({_MAILBOX}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{2,63}}){{1,4}}))")),
     ("ip", re.compile(r"(?<![\w.])([0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3})(?![0-9])")),
     ("ip", re.compile(r"(?i)(?<![\w:])((?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4})(?![\w:])")),
     ("card", re.compile(r"(?<![0-9])([0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4,6}){2}(?:[ .-][0-9]{1,4})?)(?![0-9])")),
@@ -52,7 +54,8 @@ CUES = {
     "email": "email mail e-mail contact write reach send courriel correo kontakt",
     "ip": "ip ipv address host client server login connected from adresse",
     "card": "card visa mastercard amex credit debit payment charged carte karte tarjeta",
-    "phone": "phone telephone tel call ring dial text mobile cell fax whatsapp téléphone appelez telefon teléfono",
+    "phone": "phone telephone tel call ring dial text mobile cell fax whatsapp contact reach téléphone appelez "
+    "telefon handy teléfono",
     "national_id": "ssn social security taxpayer tin insurance",
     "iban": "iban account bank transfer konto compte cuenta",
     "other": "order invoice isbn doi version serial sku ref tracking part ticket build release date price total page "
@@ -65,10 +68,11 @@ DOMAINS = frozenset("com org net edu gov info io co uk de fr es nl ch eu ca au r
 COMMON_WORDS = frozenset(
     "a about all an and any are as at be but by each every first for he her here his i if in is it its just last "
     "least look me my no not of on once one or our she so some that the their then there these they this to up us "
-    "was we what which with you your".split()
+    "was we what which with you your available buy find found more now online shop today visit work works".split()
 )
 
 _ADDRESS_MARKS = re.compile(rf"(?i){_AT}|{_DOT}")
+_YEAR_DATE_OR_FRACTION = re.compile(r"(?:\(?|[0-9]{1,2}([./-])[0-9]{1,2}\1)(?:19|20)[0-9]{2}\b|[0-9]+\.[0-9]+$")
 # Global, link-local and private IPv6 addresses begin like this.
 _ROUTED = re.compile(r"(?i)(?:[23][0-9a-f]{3}|fe80|f[cd][0-9a-f]{2}):")
 _WORD = re.compile(r"[^\W\d]+(?:-mail)?")
@@ -155,7 +159,7 @@ def _is_well_formed(kind: str, value: str, digits: str) -> bool:
             return False
     if kind == "email":
         return _ADDRESS_MARKS.split(value.lower())[-1] in DOMAINS
-    return not re.match(r"(?:19|20)[0-9]{2}[./-]|[0-9]{1,2}([./-])[0-9]{1,2}\1(?:19|20)[0-9]{2}$", value)
+    return not _YEAR_DATE_OR_FRACTION.match(value)
 
 
 def _cue_distance(words: list[str], kind: str) -> int:
@@ -183,7 +187,8 @@ def features(text: str, span: Span) -> list[float]:
         int(digits[:1] or -1),
         *(value.count(mark) for mark in " .-/(+:[@"),
         any(mark in value for mark in "@[({<"),
-        before[-1:].isalnum() or after[:1].isalnum(),
+        (" @" in value) != ("@ " in value),
+        before.rstrip("-/")[-1:].isalnum() or after.lstrip("-/")[:1].isalnum(),
         before.rstrip(" .-")[-1:].isdigit() or after.lstrip(" .-")[:1].isdigit(),
         before.endswith(tuple("$€£")),
         announced := _cue_distance(left, kind),
