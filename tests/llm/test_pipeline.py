@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import bag, frame, odd_rows, prose
-from viewtally.llm import pieces, queries
-from viewtally.llm.documents import tokenizer_file
+from viewtally.llm import pieces, queries, simhash
+from viewtally.llm.documents import keyed_rows, split_by_keys, tokenizer_file
 
 ITEM, SECRET = prose(500, 35), 'token = "madeupvalue1"'
 REPORTS = [
@@ -84,6 +84,47 @@ def test_each_report_has_a_row_per_input_row(outcomes, report):
     assert bag(row[:1] for row in rows) == bag(row[:1] for row in odd_rows()) and empty == (types, [])
 
 
+def test_a_text_of_several_megabytes_is_read_to_its_end(spark, tmp_path):
+    body, passage = prose(800, 620_000), prose(801, 60)
+    text = f"{body}<{passage}> {ITEM} {SECRET} jo@example.org"
+    folder, words = folder_with(spark, tmp_path, [(1, text), (2, passage)]), len(text.split())
+    expected = {
+        queries.suffix_array_dedup: f"n_removed = {len(passage.encode())}",
+        queries.extendible_hash_shards: f"text_sha256 = '{hashlib.sha256(text.encode()).hexdigest()}'",
+        queries.boosted_pii_spans: f"spans = 'email:{len(text) - 14}:{len(text)}'",
+        queries.linked_secret_spans: f"spans = 'assign:{text.index(SECRET)}:{len(text) - 16}'",
+        queries.orc_token_files: f"n_tokens > {2 * words}",
+        queries.simhash_components: f"fingerprint = '{simhash.fingerprint(text.encode()) % 2**64:016x}'",
+        queries.sentencepiece_ids: "round_trip AND n_chunks > 200",
+        queries.host_quality_rules: f"n_words = {words}",
+        queries.benchmark_contamination: "contaminated",
+        queries.context_mixing_scores: f"n_tokens = {words + 1} AND bits_per_byte BETWEEN 1 AND 3",
+        queries.line_field_quality: f"n_lines = {len(text.splitlines())}",
+        queries.benchmark_search: "score > 0",
+    }
+    assert len(text) > 4_000_000 and expected.keys() >= set(REPORTS)
+
+    def holds(report):
+        rows = report(spark, folder).selectExpr("doc_id", expected[report]).collect()
+        return [own for doc_id, own in rows if doc_id == 1]
+
+    with ThreadPoolExecutor(6) as pool:
+        assert dict(zip(expected, pool.map(holds, expected))) == dict.fromkeys(expected, [True])
+
+
+def test_a_filter_sends_few_other_rows_to_its_join(spark):
+    rows = keyed_rows(frame(spark, [(n, "text") for n in range(20_000)]))
+    others, suspects = split_by_keys(rows, rows.where("doc_key < 2000"))
+    assert others.where("doc_key < 2000").isEmpty() and 20_000 - others.count() == suspects.count() < 2010
+
+
+def test_an_operator_leaves_the_session_as_it_is(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    pieces.encode(frame(session, [(1, "text")]), tokenizer_file(session, queries.PIECE_MODEL)).collect()
+    assert session.conf.getAll == before
+
+
 def test_digests_of_known_documents(spark, tmp_path):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
@@ -99,5 +140,9 @@ def test_digests_of_known_documents(spark, tmp_path):
         (1, 0, 0, 0, *nothing),
         (2, 1, 0, 0, digest(secret), secret),
     ]
+    twice = folder_with(spark, tmp_path / "twice", [(1, f"<{ITEM}|{ITEM}>"), (2, None)])
+    removed = 2 * len(ITEM.encode())
+    remains = [(1, removed + 3, removed, 2, digest("<|>")), (2, 0, 0, 0, digest(""))]
+    assert bag(queries.suffix_array_dedup(spark, twice)) == remains
     assert bag(queries.orc_token_files(spark, folder))[0] == (1, 0, 1, zlib.crc32(bytes(4)))
     assert bag(queries.simhash_components(spark, folder))[0] == (1, "0" * 16, 1)

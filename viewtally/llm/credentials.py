@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtally.llm.documents import KEY, keyed_rows, keyed_texts, whole_text
+from viewtally.llm.documents import KEY, keyed_rows, keyed_texts, split_by_keys, whole_text
 from viewtally.workspace import Scratch, materialize
 
 SECRET, IDENTIFIER, ENDPOINT, BREAK = "secret", "identifier", "endpoint", "break"
@@ -48,6 +48,7 @@ _IS, _SIGNS = r"""["']?\x20*[:=]\x20*["']?""", (":", "=")
 _ASSIGNMENT = rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)"
 _TOKEN = "[A-Za-z0-9+/_-]"
 _LOGIN = r"""[^\s"'<>/?#:@]*+:[^\s"'<>/?#@]++"""
+_PASSWORDS = "pass(?:word|wd|phrase)?|pwd|secret"
 _NAMES = r"user(?:_?name|_?id)?|uid|login|client_?id|app_?id|account_?(?:id|sid|name)|access_?key(?:_?id)?"
 _SCHEMES = r"jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s3a?|s?ftp|ssh|smtps?|ldaps?"
 _ENDPOINTS = rf"[a-z]++://{_LOGIN}@|(?:{_SCHEMES})://|https?://api[.-]|(?:host(?:name)?|server|endpoint){_IS}"
@@ -61,7 +62,7 @@ PARTS = (
     Part("assign", SECRET, _ASSIGNMENT, _SIGNS, weak=False, valid=_is_long_assignment),
     Part("access", IDENTIFIER, "AKIA[A-Z0-9]{12,}", ("AKIA",), weak=False),
     Part("hex", SECRET, "[0-9a-f]{32,}", weak=False, labelled=False),
-    Part("password", SECRET, rf"""(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|secret){_IS}[^\s"',;\[]{{4,}}""", _SIGNS),
+    Part("password", SECRET, rf"""(?i)(?<![a-z])(?:{_PASSWORDS}){_IS}[^\s"',;\[]{{4,}}""", _SIGNS),
     Part("login", SECRET, rf"(?<=://){_LOGIN}(?=@)", ("://",)),
     Part("parameter", SECRET, r"""(?i)(?<=[?&])(?:key|auth|sig|signature)=[^\s"'<>&#]{8,}""", ("=",)),
     Part(
@@ -203,13 +204,12 @@ def redact_secrets(docs: DataFrame, marker: str = "[SECRET]", reach: int = 200)
         return F.array_join(F.array_append(pieces, kept(F.col("tail_from"), F.length(utf8))), marker)
 
     # Bound to a variable, the bytes are read from the row once and not once per span.
-    text = F.transform(F.array("utf8"), without_secrets)[0]
+    text = F.transform(F.array(whole_text("row.text").cast("binary")), without_secrets)[0]
     row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    is_suspect = _is_suspect(whole_text())
-    suspects = keyed_rows(docs.where(is_suspect), whole_text().cast("binary").alias("utf8"))
+    clean, suspects = split_by_keys(keyed_rows(docs), found)
     redacted = suspects.join(cuts, list(KEY), "left").select(
         F.when(F.col("gaps").isNull(), F.col("row")).otherwise(row).alias("row")
     )
-    return docs.where(~is_suspect).union(redacted.select("row.*"))
+    return clean.select("row.*").union(redacted.select("row.*"))

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from viewtally import storage
 from viewtally.llm.arrays import slices
+from viewtally.llm.bitmaps import sieve
 
 # The columns that identify a document even if its id is null or shared with another text.
 KEY = ("doc_key", "text_key")
@@ -22,11 +23,14 @@ SLICE_BYTES = 1 << 18
 
 NULL_ID = (1 << 63) - 1
 
+# A bitmap of 8 MB, which lets one in seven other rows pass when it holds ten million keys.
+_SIEVE_BITS = 26
+
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def whole_text() -> Column:
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+def whole_text(column: str = "text") -> Column:
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def key_columns() -> list[Column]:
@@ -48,9 +52,16 @@ def keyed_rows(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *key_columns(), *more)
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key is not in ``rejected``."""
-    return keyed_rows(docs).join(rejected.select(*KEY), list(KEY), "anti").select("row.*")
+def split_by_keys(rows: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keyed rows that a table surely has no key for, and the others. Only those need a join, and so a shuffle."""
+    return sieve(rows, table, F.xxhash64(*KEY), _SIEVE_BITS)
+
+
+def without(docs: DataFrame, rejected: DataFrame, *more: Column) -> DataFrame:
+    """The rows of ``docs`` whose key, with any further columns, is not in ``rejected``."""
+    others, suspects = split_by_keys(keyed_rows(docs, *more), rejected)
+    keys = suspects.drop("row").columns
+    return others.unionByName(suspects.join(rejected.select(keys), keys, "anti")).select("row.*")
 
 
 def arrow_schema(columns: str | StructType) -> pa.Schema:

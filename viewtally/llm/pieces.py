@@ -100,7 +100,9 @@ def _encode_giants(giants: DataFrame, lattice: Callable[[], PieceLattice], chunk
         chunks = _chunks(giants, lattice, chunk_chars)
         spread = chunks.groupBy(*chunks.columns).count()
         chunks = scratch.save(map_slices(spread, add_transfers, f"{_CHUNKS}, copies long, {_TRANSFER}"))
-        cuts = scratch.save(chunks.drop("text").groupBy(*KEY).applyInArrow(scan, cuts_columns))
+        # The matrices are so small that Spark would give all of them to one task if it chose by size.
+        matrices = chunks.drop("text").repartition(len(chunks.inputFiles()) + 1, *KEY)
+        cuts = scratch.save(matrices.groupBy(*KEY).applyInArrow(scan, cuts_columns))
         between = F.expr("substring(text, first + 1, stop - first) AS text")
         closed = chunks.join(cuts, _CHUNK_KEY).select("doc_id", *_CHUNK_KEY, "copies", between)
         traced = map_texts(closed, lambda texts: [lattice().encode_closed(texts)], "ids array<int>", _SLICE_BYTES)

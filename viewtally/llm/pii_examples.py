@@ -43,7 +43,8 @@ _IMPERSONAL = {
     "|N00 000 000|0.#########|0.##########|0.00#######|#.############",
     "citations": "(19##) N##-N##|(20##) N##-####|(19##) #### ####|N#(N) ###-###|(20##)N##-####",
     "codes": "97#-#-###-#####-#|97###########|1############|####-####-####|#### #### ####|3##.N##.9##.#|W@#.##.##"
-    "|HH:HH:HH:HH:HH:HH|LL## #### ####|1#.0.1####.####|10.####/#######|#####-####|LL-N##-N##-####|W-0###-######|W/N##-N##-####",
+    "|HH:HH:HH:HH:HH:HH|LL## #### ####|1#.0.1####.####|10.####/#######|#####-####"
+    "|LL-N##-N##-####|W-0###-######|W/N##-N##-####",
     "prose": "V at C dot C|V at C dot W|V at W dot C|V at C dot T|C at V dot V|C at W dot T|C @ W.T",
     "programs": "X::X|XXX::XXX(|XXXX::XX;|X::X(W)|W[#::#]|W[::#]|::XXXX|X#::X#|X:X:X|X::XXXX {|#:#:#|XX::X<W>"
     "|V @W.W|V @W.W.W|W @ W.W(W)",

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.llm.arrays import flat_bytes, numbered, split_words, sums_between
-from viewtally.llm.documents import KEY, keyed_rows, keyed_texts, map_texts
+from viewtally.llm.documents import KEY, keyed_texts, map_texts, without
 from viewtally.operators.skew import lookup
 from viewtally.workspace import Scratch, materialize
 
@@ -167,5 +167,4 @@ def judge_quality(docs: DataFrame, host: str | Column = "source", rules: Rules =
 def keep_quality(docs: DataFrame, host: str | Column = "source", rules: Rules = Rules()) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, unchanged."""
     rejected = judge_quality(docs, host, rules).where(~F.col("kept")).select(*KEY, F.struct("host").alias("origin"))
-    rows = keyed_rows(docs, F.struct(_host(host)).alias("origin"))
-    return rows.join(rejected, [*KEY, "origin"], "anti").select("row.*")
+    return without(docs, rejected, F.struct(_host(host)).alias("origin"))

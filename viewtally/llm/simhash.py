@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from viewtally.llm.arrays import ranges
-from viewtally.llm.documents import KEY, arrow_schema, batch_of, keyed_rows, keyed_texts, map_texts
+from viewtally.llm.documents import (
+    KEY,
+    arrow_schema,
+    batch_of,
+    keyed_rows,
+    keyed_texts,
+    map_texts,
+    split_by_keys,
+    without,
+)
 from viewtally.operators.graph import connected_components
 from viewtally.operators.skew import salted_join, with_group_totals
 from viewtally.workspace import Scratch, materialize
@@ -155,7 +164,7 @@ def near_duplicates(
     Fingerprints link at ``max_distance`` or fewer differing bits, and ``component_id`` is the least
     ``doc_id`` that links reach; it is null only if all those ids are. Texts without words, null and
     empty ones included, have fingerprint zero and link like any other. Different texts under the
-    least id are ordered by their hash.
+    least id are ordered by their hash. Every shingle of a long text votes, a bounded stretch at a time.
     """
     if shingle_words < 1 or not 0 <= max_distance < 64:
         raise ValueError("shingle_words must be positive and max_distance between 0 and 63")
@@ -167,7 +176,7 @@ def near_duplicates(
         printed = scratch.save(map_texts(keyed_texts(docs), fingerprints, "fingerprint long"))
         distinct = scratch.save(printed.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("own")))
         links = fingerprint_links(distinct.select("fingerprint"), scratch, max_distance, block_size)
-        components = connected_components(links, scratch).toDF("fingerprint", "component")
+        components = connected_components(links, scratch, always_salted=True).toDF("fingerprint", "component")
         grouped = distinct.join(components, "fingerprint", "left").withColumn(
             "component", F.coalesce("component", "fingerprint")
         )
@@ -178,12 +187,11 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """One unchanged row of each component: the first document's. Of its repeated rows, the least stays."""
-    firsts = near_duplicates(docs, shingle_words, max_distance).where("is_first").groupBy(*KEY).count()
-    rows = keyed_rows(docs)
-    single = rows.join(firsts.where("count = 1"), list(KEY), "semi").select("row")
-    repeated = firsts.where("count > 1")
+    """One unchanged row of each component of ``near_duplicates``: the first document's, and the least if it repeats."""
+    found = near_duplicates(docs, shingle_words, max_distance)
+    repeated = materialize(found.where("is_first").groupBy(*KEY).count().where("count > 1").select(*KEY))
+    single = without(docs, found.where("NOT is_first").select(*KEY).union(repeated))
     if repeated.isEmpty():
-        return single.select("row.*")
-    least = rows.join(repeated, list(KEY), "semi").groupBy(*KEY).agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return single.union(least.select("row")).select("row.*")
+        return single
+    copies = split_by_keys(keyed_rows(docs), repeated)[1].join(repeated, list(KEY), "semi")
+    return single.union(copies.groupBy(*KEY).agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))

@@ -8,7 +8,7 @@ are aggregated, and a join on a node is salted unless all its rows together were
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import count
 
@@ -138,6 +138,39 @@ def two_core(edges: DataFrame) -> DataFrame:
         return materialize(numbered.join(survivors, "edge", "semi").drop("edge"))
 
 
+def _single_steps(edges: DataFrame) -> DataFrame:
+    """The edges as walks. A walk leaves node for first and, after so many steps, arrives at far from last."""
+    return _both_ways(edges).selectExpr("node", "neighbour AS first", "neighbour AS far", "node AS last", "1L AS steps")
+
+
+def _ways_through(hops: DataFrame) -> DataFrame:
+    """For each node in the middle of a chain: where a walk that came_from one side goes first."""
+    sides = hops.groupBy("node").agg(F.count("*").alias("degree"), F.min("first").alias("a"), F.max("first").alias("b"))
+    return sides.where("degree = 2").selectExpr(
+        "node", "inline(array(struct(a AS came_from, b AS first), struct(b AS came_from, a AS first)))"
+    )
+
+
+def _doubled(walks: DataFrame, ways_through: DataFrame, longest: int) -> DataFrame:
+    """Extend each walk by the walk that leaves its far end, if that end is the middle of a chain."""
+    continuations = walks.join(ways_through, ["node", "first"]).selectExpr(
+        "node AS far", "came_from AS last", "far AS next_far", "last AS next_last", "steps AS next_steps"
+    )
+    # A walk around a ring never ends by itself, and is of no use once it exceeds any distance.
+    return walks.join(continuations.where(F.col("next_steps") < longest), ["far", "last"], "left").selectExpr(
+        "node",
+        "first",
+        "coalesce(next_far, far) AS far",
+        "coalesce(next_last, last) AS last",
+        "steps + coalesce(next_steps, 0) AS steps",
+        "next_steps IS NOT NULL AS grew",
+    )
+
+
+def _arcs_of(walks: DataFrame) -> DataFrame:
+    return walks.selectExpr("inline(array(struct(node, far), struct(far AS node, node AS far)))", "steps AS length")
+
+
 def _bypassed(arcs: DataFrame, size: int, step: int) -> DataFrame:
     """The arcs that remain when some nodes of few neighbours are replaced by shortcuts between those.
 
@@ -162,6 +195,39 @@ def _bypassed(arcs: DataFrame, size: int, step: int) -> DataFrame:
     return merged.where("NOT gone").drop("gone")
 
 
+def _ever_longer_ways(edges: DataFrame, scratch: Scratch) -> Iterator[tuple[DataFrame, DataFrame, int]]:
+    """For each pass of a search: the arcs from before, new ones that skip many nodes, and a bound on their number.
+
+    First the walks along plain chains double in length. Once they reach from junction to junction,
+    a share of the junctions is bypassed in every pass (Geisberger, Sanders, Schultes and Delling, 2008).
+    """
+    walks, size = scratch.save_counting(_single_steps(edges))
+    hops, ways_through = walks.selectExpr("node", "far", "steps AS length"), scratch.save(_ways_through(walks))
+    growing = True
+    while growing:
+        walks, growing = scratch.save_counting(_doubled(walks, ways_through, size), "grew")
+        known = hops.union(_arcs_of(walks.where("steps > 1 AND NOT grew")))
+        yield known, _arcs_of(walks.where("grew")), 3 * size
+
+    arcs = walks.join(ways_through, ["node", "first"], "anti").where("node <> far").groupBy("node", "far")
+    arcs, left, size = arcs.agg(F.min("steps").alias("length")), size, 3 * size
+    for step in count():
+        if step % _TABLES_READ_TOGETHER == 0 or not left:
+            known, size = scratch.save_counting(known)
+        while not left:
+            yield known, known.limit(0), size
+        remaining, left = scratch.save_counting(_bypassed(arcs, left, step))
+        arcs, shortcuts, size = remaining.drop("is_new"), remaining.where("is_new").drop("is_new"), size + left
+        yield known, shortcuts, size
+        known = known.union(shortcuts)
+
+
+def _offers(labels: DataFrame, arcs: DataFrame, size: int) -> DataFrame:
+    """Each label as it arrives at the far ends of its node's arcs."""
+    farther = F.col("label").withField("steps", F.col("label.steps") + F.col("length"))
+    return _join_on_node(arcs, size, labels, "node", "far", "inner").select("far", farther).toDF("node", "label")
+
+
 def _improvements(labels: DataFrame, offers: DataFrame) -> DataFrame:
     """For each node that is offered a lesser ``label`` than any that it has, the least."""
     both = labels.withColumn("held", F.col("label")).unionByName(offers, allowMissingColumns=True)
@@ -176,27 +242,20 @@ def _least(labels: Sequence[DataFrame]) -> DataFrame:
 def nearest_source(edges: DataFrame, sources: DataFrame, payload: Sequence[str]) -> DataFrame:
     """For each node that a source can reach: the fewest ``steps`` and the least payload at that distance.
 
-    ``sources`` has node, initial steps and the payload columns; edges must be distinct. The labels
-    that just improved are passed on until none does, and a pass writes only those. Each pass also
-    bypasses a share of the sparse nodes that are left (Geisberger, Sanders, Schultes and Delling,
-    2008), and labels take all shortcuts made so far. So chains, ladders and other narrow stretches
-    take a number of passes that is logarithmic in their length. A wide mesh keeps most of its nodes.
+    ``sources`` has node, initial steps and the payload columns; edges must be distinct. Labels are
+    passed on, along the edges and along ever longer shortcuts, until none improves. A pass writes
+    only those that did, and only they take the ways that were there before. Chains, ladders and other
+    narrow stretches take a number of passes that is logarithmic in their length. A wide mesh has few
+    nodes to bypass, and takes up to a pass for each step across it.
     """
     with Scratch(edges.sparkSession) as scratch:
-        arcs, left = scratch.save_counting(_both_ways(edges).selectExpr("node", "neighbour AS far", "1L AS length"))
-        ways, size = arcs, left
         labels = [scratch.save(_least([sources.select("node", F.struct("steps", *payload).alias("label"))]))]
-        for step in count():
-            if left:
-                remaining, left = scratch.save_counting(_bypassed(arcs, left, step))
-                arcs = remaining.drop("is_new")
-                ways, size = ways.union(remaining.where("is_new").drop("is_new")), size + left
-            farther = F.col("label").withField("steps", F.col("label.steps") + F.col("length")).alias("label")
-            routes = _join_on_node(ways, size, labels[-1], "node", "far", "inner")
-            offers = routes.select(F.col("far").alias("node"), farther)
-            frontier, improved = scratch.save_counting(_improvements(reduce(DataFrame.union, labels), offers))
+        for known, new, size in _ever_longer_ways(edges, scratch):
+            held = reduce(DataFrame.union, labels)
+            offers = _offers(labels[-1], known, size).union(_offers(held, new, size))
+            frontier, improved = scratch.save_counting(_improvements(held, offers))
             if not improved:
                 return materialize(_least(labels).select("node", "label.*"))
             if len(labels) == _TABLES_READ_TOGETHER:
-                labels, (ways, size) = [scratch.save(_least(labels))], scratch.save_counting(ways)
+                labels = [scratch.save(_least(labels))]
             labels.append(frontier)

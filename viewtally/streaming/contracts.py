@@ -43,7 +43,7 @@ class SpellStream(StreamJob):
             "contract", "unix_date(log_date) AS day", "1L AS records", "coalesce(double(duration), 0D) AS duration"
         )
         daily = reduced_in_tasks(records, ["contract", "day"], {"records": "sum", "duration": "sum"})
-        updated = daily.groupBy("contract").applyInPandasWithState(
+        updated = daily.drop("place").groupBy("contract").applyInPandasWithState(
             partial(update_spells, self.longest_step), f"contract string, {SPELL_STATE}", SPELL_STATE, *_FOR_GOOD
         )
         days = (F.transform(f"{end}s", F.date_from_unix_date).alias(end) for end in ("first_day", "last_day"))
@@ -92,7 +92,7 @@ class NewDeviceStream(StreamJob):
         # A task sends a contract's state no more devices than it takes to find the contract crowded.
         lane = F.when(F.col("place") > self.max_devices, 1 + F.pmod(F.xxhash64("mac"), F.lit(SALTS))).otherwise(0)
         columns = "contract string, mac string, day int, known_devices long"
-        lanes = pairs.withColumn("lane", lane).groupBy("contract", "lane")
+        lanes = pairs.withColumn("lane", lane).drop("place").groupBy("contract", "lane")
         update = partial(update_devices, self.max_devices)
         updated = lanes.applyInPandasWithState(update, columns, DEVICE_STATE, *_FOR_GOOD)
         return updated.withColumn("first_day", F.date_from_unix_date("day")).select(*self.table.columns)
