@@ -87,7 +87,9 @@ def test_each_report_has_a_row_per_input_row(outcomes, report):
 def test_a_text_of_several_megabytes_is_read_to_its_end(spark, tmp_path):
     body, passage = prose(800, 620_000), prose(801, 60)
     text = f"{body}<{passage}> {ITEM} {SECRET} jo@example.org"
-    folder, words = folder_with(spark, tmp_path, [(1, text), (2, passage)]), len(text.split())
+    # The language model holds out the first id and learns from the second.
+    folder, words = folder_with(spark, tmp_path, [(1, passage), (2, text)]), len(text.split())
+    all_bytes_scored = f"round(-score / log10(2) / bits_per_byte) = {len(b' '.join(text.encode().split())) + 2}"
     expected = {
         queries.suffix_array_dedup: f"n_removed = {len(passage.encode())}",
         queries.extendible_hash_shards: f"text_sha256 = '{hashlib.sha256(text.encode()).hexdigest()}'",
@@ -98,7 +100,9 @@ def test_a_text_of_several_megabytes_is_read_to_its_end(spark, tmp_path):
         queries.sentencepiece_ids: "round_trip AND n_chunks > 200",
         queries.host_quality_rules: f"n_words = {words}",
         queries.benchmark_contamination: "contaminated",
-        queries.context_mixing_scores: f"n_tokens = {words + 1} AND bits_per_byte BETWEEN 1 AND 3",
+        queries.context_mixing_scores: (
+            f"n_tokens = {words + 1} AND bits_per_byte BETWEEN 1 AND 3 AND {all_bytes_scored}"
+        ),
         queries.line_field_quality: f"n_lines = {len(text.splitlines())}",
         queries.benchmark_search: "score > 0",
     }
@@ -106,7 +110,7 @@ def test_a_text_of_several_megabytes_is_read_to_its_end(spark, tmp_path):
 
     def holds(report):
         rows = report(spark, folder).selectExpr("doc_id", expected[report]).collect()
-        return [own for doc_id, own in rows if doc_id == 1]
+        return [own for doc_id, own in rows if doc_id == 2]
 
     with ThreadPoolExecutor(6) as pool:
         assert dict(zip(expected, pool.map(holds, expected))) == dict.fromkeys(expected, [True])
