@@ -3,7 +3,9 @@
 import gzip
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, day, log_line, record, records_frame, write_logs
@@ -72,11 +74,12 @@ def test_logs_keep_their_names_and_their_other_lines_in_order(spark, tmp_path, d
 
 
 def test_files_that_spark_hides_or_unpacks_are_erased_and_audited(spark, tmp_path, departed):
-    names = ["20220401.json", "_retry.json", ".20220402.json.tmp", "a.json._COPYING_", "_old/.é [1]+%", "b.gz", ".c.gz"]
+    names = ["20220401.json", "_retry.json", ".20220402.json.tmp", "a.json._COPYING_", "_old/.é [1]+%"]
+    names += (packed := ["b.gz", ".c.gz", "d.json.gzip", "_e.GZIP"])
     stays = f"{log_line('stays')}\r\n".encode() + b"not \xff text\n"
 
     def opened(name, mode):
-        return (gzip.open if name.endswith(".gz") else open)(tmp_path / "my logs" / name, mode)
+        return (gzip.open if name in packed else open)(tmp_path / "my logs" / name, mode)
 
     (tmp_path / "my logs" / "_old").mkdir(parents=True)
     for name in names:
@@ -90,6 +93,19 @@ def test_files_that_spark_hides_or_unpacks_are_erased_and_audited(spark, tmp_pat
     assert sum(file.is_file() for file in tmp_path.rglob("*")) == len(names)
 
 
+@pytest.mark.parametrize("name", ["a.json.zst", "a.json.zstd"])
+def test_a_zstandard_file_stays_one_even_if_it_cannot_be_rewritten(spark, tmp_path, departed, name):
+    stays, gone = (f"{log_line(contract)}\n".encode() for contract in ("stays", "GONE"))
+    (tmp_path / name).write_bytes(pa.compress(stays + gone, "zstd", asbytes=True))
+    try:
+        erasure.erase_from_logs(LogFolder(spark, str(tmp_path)), departed)
+        expected = stays
+    except Py4JJavaError as error:
+        assert "native zStandard library" in str(error)
+        expected = stays + gone
+    assert pa.input_stream(tmp_path / name, "zstd").read() == expected
+
+
 def test_every_file_name_of_the_table_has_its_audit_row(spark, tmp_path, monkeypatch):
     names = ["20220401.json", "_retry.json", ".20220402.json.tmp", ".a.crc", "", "..", "a+b/c", "file_name=x"]
     lines = [(name, log_line(contract)) for name in names for contract in ("GONE", "stays")]

@@ -28,12 +28,19 @@ from viewtally.workspace import Scratch, materialize, output_folder, write_table
 # The day and the contract column of each table that holds viewing data.
 _DAY_TABLES = {"viewing_log": ("log_date", "_source.Contract"), "stored_profiles": ("run_day", "contract")}
 
-# The suffixes by which Spark takes a file for compressed, and the codec that writes such a file.
-_CODECS = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate", ".lz4": "lz4", ".snappy": "snappy"}
+# The suffixes by which Spark takes a file for compressed, as patterns, and the codec that writes such a file.
+_CODECS = {
+    "gz|(?i:gzip)": "gzip",
+    "bz2": "bzip2",
+    "deflate": "deflate",
+    "lz4": "lz4",
+    "snappy": "snappy",
+    "zst|(?i:zstd)": "org.apache.hadoop.io.compress.ZStandardCodec",
+}
 
 
 def _codec(file: str) -> Column:
-    return first_label(((F.col(file).endswith(suffix), codec) for suffix, codec in _CODECS.items()), "none")
+    return first_label(((F.col(file).rlike(rf"\.({suffix})\z"), codec) for suffix, codec in _CODECS.items()), "none")
 
 
 def _subject(contract: str) -> Column:
@@ -85,6 +92,7 @@ def erase_from_logs(folder: LogFolder, departed: DataFrame) -> DataFrame:
 
     Unfinished uploads and other files that Spark would pass over for their names are included. A file
     with a match is rewritten by many tasks and then replaced whole, under its own name and compression.
+    Writing Zstandard needs Hadoop's native library; without it the erasure fails and replaces no file.
     """
     spark = folder.spark
 

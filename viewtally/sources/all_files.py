@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from viewtally import storage
 
+# A suffix that means the same to Spark in lower case, in which it passes on the names of a mount table.
+_SUFFIX = re.compile(r"(\.[a-z0-9]+|\.(?i:gzip|zstd))?\Z")
+
 
 def _is_hidden(path: str) -> bool:
     name = PurePosixPath(path).name
@@ -28,7 +31,7 @@ def _hidden_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     A name is the file's URI in hex digits, and then its suffix, by which compression is recognised.
     """
     table, uris = uuid.uuid4().hex, [storage.uri(spark, path) for path in paths]
-    names = [uri.encode().hex() + re.search(r"(\.[a-z0-9]+)?\Z", uri)[0] for uri in uris]
+    names = [uri.encode().hex() + _SUFFIX.search(uri)[0].lower() for uri in uris]
     links = {f"fs.viewfs.mounttable.{table}.link./{name}": uri for name, uri in zip(names, uris)}
     reader = spark.read.options(**links).option("fs.viewfs.impl.disable.cache", True)
     text = reader.text([f"viewfs://{table}/{name}" for name in names], lineSep="\n")
