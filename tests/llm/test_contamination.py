@@ -2,14 +2,15 @@
 
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, frame, odd_rows, prose
-from viewtally.llm import contamination, probes
-from viewtally.llm.probes import Matcher, Search, fold_item
+from viewtally.llm import contamination, probes, seeds
+from viewtally.llm.probes import Matcher, Search, code_points, fold_item
 
 ITEMS = "item_id long, text string"
 
@@ -68,7 +69,39 @@ def test_the_filter_loses_no_alignment_within_the_budget(planted, monkeypatch):
     assert list(zip(*(column.tolist() for column in found[:3]))) == expected
 
 
-def test_the_join_finds_every_alignment_and_the_same_spans_as_the_broadcast(spark, planted, monkeypatch):
+def shared_seeds(item, text, search):
+    own = np.concatenate([hashes for _, hashes, *_ in seeds.item_seeds([item], search)]).view(np.int64)
+    shapes, full_bitmap = seeds.shapes_for(min(len(item), search.probe_chars), search), np.full(8, 255, np.uint8)
+    found = np.concatenate([hashes for _, hashes in seeds.text_seeds(code_points(text), shapes, full_bitmap)])
+    return np.intersect1d(own, found)
+
+
+@pytest.mark.parametrize("search", [Search(), Search(edit_rate=0), Search(40, 5, 0.2), Search(20, 3, 0.49)])
+def test_a_probe_of_any_length_keeps_a_seed_under_its_budget_of_edits(search):
+    chance = random.Random(2)
+    for length in range(1, search.probe_chars + 1):
+        item = "".join(chr(0x4E00 + n) for n in range(length))
+        for _ in range(25):
+            assert len(shared_seeds(item, edited(item, search.budget(length), chance), search))
+
+
+@pytest.mark.parametrize("edit", ["", "#", "{}#"])
+def test_a_seed_survives_whichever_pieces_are_edited(edit):
+    item = "".join(chr(0x4E00 + n) for n in range(80))
+    for places in combinations(range(3, 80, 8), 6):
+        text = "".join(edit.format(letter) if at in places else letter for at, letter in enumerate(item))
+        assert len(shared_seeds(item, text, Search()))
+
+
+def test_long_words_in_common_are_no_seed():
+    item = "which international agreement of the twentieth century first limited the size of battleships?"
+    text = "battleships were costly, so an agreement was sought; no international court sat in that century."
+    assert not len(shared_seeds(item, text, Search()))
+
+
+@pytest.mark.parametrize("bitmap_bits", [7, 28])
+def test_the_join_finds_every_alignment_and_the_same_spans_as_the_broadcast(spark, planted, monkeypatch, bitmap_bits):
+    monkeypatch.setattr(contamination, "_BITMAP_BITS", bitmap_bits)
     monkeypatch.setattr(contamination, "_SEGMENT_PROBES", 3)
     monkeypatch.setattr(contamination, "_PASSAGE_CHARS", 50)
     texts, items, expected = planted

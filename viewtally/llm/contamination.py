@@ -1,29 +1,31 @@
 """Finding benchmark text in documents, with edits, in one scan of the documents whatever the benchmark's size.
 
 Items are folded and cut into segments of a bounded length. If those prove to be few, their q-gram
-index is broadcast and each task searches its own texts. Otherwise the index stays a table:
+index is broadcast and each task searches its own texts. Otherwise they stay a table, which is indexed
+by seeds: pairs of q-grams, one of which every match keeps.
 
-1. a bitmap of the benchmark's q-grams picks the passages in which enough of them lie close together;
-2. the passages' q-grams that pass the bitmap are joined to the index, with a salt for frequent ones;
-3. the hits are counted by passage, segment and band of diagonals;
-4. only the pairs that reach the lemma's bound in a band are brought together and aligned.
+1. A bitmap of the benchmark's seeds picks the passages that may hold one.
+2. The passages' seeds are joined to the index, with a salt for frequent ones.
+3. A passage and a segment that share a seed are brought together. Their q-grams are counted in bands
+   of diagonals, and the regions that reach the lemma's bound are aligned.
 
 Both ways give the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.llm.arrays import offsets_of, owners, window_hashes
+from viewtally.llm.arrays import list_array, offsets_of, owners
 from viewtally.llm.bitmaps import bits_for, collect_bitmap, may_hold
 from viewtally.llm.documents import KEY, keyed_texts, map_slices, per_worker, whole_text, without
-from viewtally.llm.probes import FoldedTexts, Matcher, Search, code_points, crowded, fold_item
+from viewtally.llm.probes import FoldedTexts, Matcher, Search, fold_item
+from viewtally.llm.seeds import Shape, item_seeds, shapes_for, text_seeds
 from viewtally.operators.skew import salted_join
 from viewtally.workspace import Scratch, materialize
 
@@ -31,7 +33,8 @@ from viewtally.workspace import Scratch, materialize
 BROADCAST_CHARS = 1 << 21
 
 _SEGMENT_PROBES = 128
-_PASSAGE_CHARS = 1 << 10
+_PASSAGE_CHARS = 1 << 8
+_CELLS_AT_ONCE = 1 << 9
 _BITMAP_BITS = 28
 
 _DOCUMENT = "doc_id long, doc_key long, text_key long"
@@ -39,7 +42,7 @@ _MATCHES = f"{_DOCUMENT}, item_id long, item_chars long, edits int, start long,
 
 
 def _segments(benchmark: DataFrame, search: Search) -> DataFrame:
-    """Overlapping parts of the folded items that together hold all their probes, with their ``q`` and ``needed``."""
+    """Overlapping parts of the folded items that together hold all their probes."""
     width = _SEGMENT_PROBES * search.stride
 
     def cut(part: pa.RecordBatch) -> list:
@@ -47,12 +50,10 @@ def _segments(benchmark: DataFrame, search: Search) -> DataFrame:
         starts = [range(0, max(len(item) - search.probe_chars, bool(item)), width) for item in items]
         texts = [item[at : at + width + search.probe_chars] for item, own in zip(items, starts) for at in own]
         rows = owners(offsets_of([*map(len, starts)]))
-        sizes = np.array([*map(len, items)])[rows]
-        probes = np.minimum(sizes, search.probe_chars)
-        return [part["item_id"].take(rows), sizes, search.q(probes), search.needed(probes), texts]
+        return [part["item_id"].take(rows), np.array([*map(len, items)])[rows], texts]
 
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    segments = map_slices(items, cut, "item_id long, item_chars long, q int, needed int, text string")
+    segments = map_slices(items, cut, "item_id long, item_chars long, text string")
     return segments.withColumn("segment", F.monotonically_increasing_id())
 
 
@@ -71,84 +72,85 @@ def _matches_in_place(docs: DataFrame, segments: DataFrame, search: Search) -> D
     return map_slices(keyed_texts(docs), find, _MATCHES)
 
 
-def _gram_index(segments: DataFrame) -> DataFrame:
-    def list_grams(part: pa.RecordBatch) -> list:
-        grams = [*map(window_hashes, map(code_points, part["text"].to_pylist()), part["q"].to_pylist())]
-        offsets = offsets_of([*map(len, grams)])
-        rows = owners(offsets)
-        places = np.arange(len(rows)) - offsets[rows]
-        return [np.concatenate(grams).view(np.int64), places, *part.select(["segment", "needed"]).take(rows).columns]
+def _seed_index(segments: DataFrame, search: Search) -> DataFrame:
+    def list_seeds(part: pa.RecordBatch) -> list:
+        rows, *hashes = map(np.concatenate, zip(*item_seeds(part["text"].to_pylist(), search)))
+        once = _distinct(rows, hashes[0])
+        return [part["segment"].take(rows[once]), *(column[once].view(np.int64) for column in hashes)]
 
-    return map_slices(segments, list_grams, "gram long, place int, segment long, needed int")
+    return map_slices(segments, list_seeds, "segment long, seed long, first_piece long, second_piece long")
 
 
-def _passing(folded: FoldedTexts, bitmap: np.ndarray, q: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the q-grams that pass the bitmap begin, and their hashes."""
-    hashes = window_hashes(folded.points, q)
-    places = np.flatnonzero(may_hold(bitmap, hashes))
-    return places, hashes[places].view(np.int64)
+def _distinct(groups: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Where each distinct seed of each group occurs, in the order of the groups."""
+    order = np.lexsort((seeds, groups))
+    return order[(np.diff(groups[order], prepend=-1) != 0) | (seeds[order] != np.roll(seeds[order], 1))]
 
 
-def _passages(docs: DataFrame, bitmap: Callable, needs: dict[int, int], search: Search) -> DataFrame:
-    """Stretches of a bounded length, from ``offset`` in their texts, such that each match lies whole in one."""
+def _seeded_cells(folded: FoldedTexts, shapes: set[Shape], bitmap: np.ndarray, size: int, margin: int) -> Iterator:
+    """For each cell of ``size`` characters in which seeds begin: the first and last such place, a count, the seeds."""
+    length = _CELLS_AT_ONCE * size
+    for start in range(0, len(folded.points), length):
+        found = text_seeds(folded.points[start : start + length + margin], shapes, bitmap)
+        places, seeds = map(np.concatenate, zip(*found))
+        order = np.argsort(places)[: np.count_nonzero(places < length)]
+        places, seeds = start + places[order], seeds[order]
+        cells = places - (places - folded.starts[folded.rows(places)]).clip(0) % size
+        _, firsts, cells, counts = np.unique(cells, return_index=True, return_inverse=True, return_counts=True)
+        once = _distinct(cells, seeds)
+        yield places[firsts], places[firsts + counts - 1], np.bincount(cells[once]), seeds[once]
+
+
+def _passages(docs: DataFrame, bitmap: Callable, shapes: set[Shape], search: Search) -> DataFrame:
+    """Stretches of a bounded length, from ``offset`` in their texts. Each match lies whole in one that has its seed."""
 
     def pick(part: pa.RecordBatch) -> list:
         texts = part["text"].to_pylist()
         folded = FoldedTexts(texts, search)
-        runs = [crowded(_passing(folded, bitmap(), q)[0], needed, search.margin) for q, needed in needs.items()]
-        anchors = np.sort(np.concatenate(runs))
-        rows = folded.rows(anchors)
-        cells = anchors - (anchors - folded.starts[rows]) % _PASSAGE_CHARS
-        _, firsts, counts = np.unique(cells, return_index=True, return_counts=True)
-        rows = rows[firsts]
-        starts, ends = folded.spans(rows, anchors[firsts] - search.margin, anchors[firsts + counts - 1] + search.margin)
+        cells = _seeded_cells(folded, shapes, bitmap(), _PASSAGE_CHARS, search.margin)
+        firsts, lasts, counts, seeds = map(np.concatenate, zip(*cells))
+        rows = folded.rows(firsts)
+        starts, ends = folded.spans(rows, firsts - search.margin, lasts + search.margin)
         stretches = [texts[row][start:end] for row, start, end in zip(rows, starts, ends)]
-        return [*part.drop_columns("text").take(rows).columns, starts, stretches]
+        return [*part.drop_columns("text").take(rows).columns, starts, stretches, list_array(seeds, offsets_of(counts))]
 
-    passages = map_slices(keyed_texts(docs), pick, f"{_DOCUMENT}, offset long, text string")
+    passages = map_slices(keyed_texts(docs), pick, f"{_DOCUMENT}, offset long, text string, seeds array<long>")
     return passages.withColumn("passage", F.monotonically_increasing_id())
 
 
-def _candidates(
-    passages: DataFrame, index: DataFrame, bitmap: Callable, widths: list[int], search: Search
-) -> DataFrame:
-    """The pairs of a passage and a segment that share, in one band, as many q-grams as a probe needs."""
+def _verified(pairs: DataFrame, search: Search) -> DataFrame:
+    """The matches of each passage with its segment. Sorted ranges share a segment's index, yet split a frequent one."""
+
+    def of_segment(own: pa.RecordBatch) -> list:
+        rows, _, *measures = Matcher([own["segment_text"][0].as_py()], search).matches(own["text"].to_pylist())
+        return [own["row"].to_numpy()[rows], *measures]
 
-    def list_grams(part: pa.RecordBatch) -> list:
-        folded = FoldedTexts(part["text"].to_pylist(), search)
-        places, grams = map(np.concatenate, zip(*(_passing(folded, bitmap(), q) for q in widths)))
-        rows = folded.rows(places)
-        return [grams, places - folded.starts[rows], part["passage"].take(rows)]
+    def verify(part: pa.RecordBatch) -> list:
+        _, firsts, counts = np.unique(part["segment"].to_numpy(), return_index=True, return_counts=True)
+        runs = map(part.append_column("row", pa.array(range(part.num_rows))).slice, firsts, counts)
+        rows, edits, *span = map(np.concatenate, zip(*map(of_segment, runs)))
+        *labels, offsets = part.select(["doc_id", *KEY, "item_id", "item_chars", "offset"]).take(rows).columns
+        return [*labels, edits, *(position + offsets.to_numpy() for position in span)]
 
-    grams = map_slices(passages.select("passage", "text"), list_grams, "gram long, position int, passage long")
-    band = F.floor((F.col("position") - F.col("place")) / search.step)
-    hits = salted_join(grams, index, ["gram"], ["passage"]).withColumn("band", F.explode(F.array(band, band - 1)))
-    counted = hits.groupBy("passage", "segment", "needed", "band").count()
-    return counted.where("count >= needed").select("passage", "segment").distinct()
+    # Pairs are small but slow to align, so a stated number of tasks keeps Spark from merging them by size.
+    spark = pairs.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    in_ranges = pairs.repartitionByRange(tasks, "segment", "passage").sortWithinPartitions("segment")
+    return map_slices(in_ranges, verify, _MATCHES)
 
 
 def _matches_by_join(docs: DataFrame, segments: DataFrame, chars: int, search: Search, scratch: Scratch) -> DataFrame:
-    def verify(part: pa.RecordBatch) -> list:
-        # Searching all segments of a slice in all its passages finds at least the pairs that it lists.
-        own_passages, own_segments = (part.take(_first_rows(part[name])) for name in ("passage", "segment"))
-        matcher = Matcher(own_segments["segment_text"].to_pylist(), search)
-        rows, found, edits, *span = matcher.matches(own_passages["text"].to_pylist())
-        *document, offsets = own_passages.select(["doc_id", *KEY, "offset"]).take(rows).columns
-        labels = own_segments.select(["item_id", "item_chars"]).take(found).columns
-        return [*document, *labels, edits, *(position + offsets.to_numpy() for position in span)]
-
-    index, needs = scratch.save(_gram_index(segments)), dict(segments.groupBy("q").min("needed").collect())
-    bitmap = collect_bitmap(index, F.col("gram"), bits_for(8 * chars, _BITMAP_BITS))
-    bitmap = per_worker(docs.sparkSession, np.asarray, bitmap)
-    passages = scratch.save(_passages(docs, bitmap, needs, search))
-    pairs = scratch.save(_candidates(passages, index, bitmap, list(needs), search))
-    pairs = scratch.save(salted_join(pairs, passages, ["passage"], ["segment"]))
+    lengths = segments.select(F.least(F.length("text"), F.lit(search.probe_chars))).distinct().collect()
+    shapes = {shape for (length,) in lengths for shape in shapes_for(length, search)}
+    index = scratch.save(_seed_index(segments, search))
+    hashes = index.select(F.explode(F.array("seed", "first_piece", "second_piece")).alias("hash"))
+    bitmap = collect_bitmap(hashes, F.col("hash"), bits_for(chars, _BITMAP_BITS))
+    passages = scratch.save(_passages(docs, per_worker(docs.sparkSession, np.asarray, bitmap), shapes, search))
+    seeds = passages.select("passage", F.explode("seeds").alias("seed"))
+    pairs = scratch.save(salted_join(seeds, index, ["seed"], ["passage"]).select("passage", "segment").distinct())
+    pairs = scratch.save(salted_join(pairs, passages.drop("seeds"), ["passage"], ["segment"]))
     pairs = salted_join(pairs, segments.withColumnRenamed("text", "segment_text"), ["segment"], ["passage"])
-    return map_slices(pairs, verify, _MATCHES)
-
-
-def _first_rows(values: pa.Array) -> np.ndarray:
-    return np.unique(values.to_numpy(), return_index=True)[1]
+    return _verified(scratch.save(pairs), search)
 
 
 def benchmark_matches(

@@ -55,6 +55,14 @@ class Search:
         """How many q-grams a probe shares with any text that it matches."""
         return length + 1 - self.q(length) * (self.budget(length) + 1)
 
+    def probes(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The probes of items with these lengths: each one's item, its start in the joined items, and its length."""
+        spare = np.maximum(lengths - self.probe_chars, 0)
+        counts = -(-spare // self.stride) + 1
+        items = np.repeat(np.arange(len(lengths)), counts)
+        shifts = np.minimum(ranges(np.zeros_like(counts), counts) * self.stride, spare[items])
+        return items, offsets_of(lengths)[items] + shifts, np.minimum(lengths[items], self.probe_chars)
+
     @property
     def step(self) -> int:
         """Bands are two steps wide and one apart, so the diagonals of any match share one."""
@@ -122,12 +130,7 @@ class _ProbeIndex:
         lengths = np.array([*map(len, items)])
         offsets, self.points = offsets_of(lengths), code_points("".join(items) + "\0" * search.probe_chars)
 
-        spare = np.maximum(lengths - search.probe_chars, 0)
-        counts = -(-spare // search.stride) + 1
-        self.probe_item = np.repeat(np.arange(len(items)), counts)
-        shifts = np.minimum(ranges(np.zeros_like(counts), counts) * search.stride, np.repeat(spare, counts))
-        self.probe_start = offsets[self.probe_item] + shifts
-        self.probe_length = np.minimum(lengths[self.probe_item], search.probe_chars)
+        self.probe_item, self.probe_start, self.probe_length = search.probes(lengths)
         self.probe_end, self.probe_needs = self.probe_start + self.probe_length, search.needed(self.probe_length)
         self.least_needed = self.probe_needs.min()
 
