@@ -229,3 +229,15 @@ def test_text_that_trails_a_record_is_quarantined_in_batch_and_stream(spark, tmp
         job.catch_up(folder.stream_daily_lines())
     assert sorted(row.line_text for row in ingest.quarantine.read().collect()) == sorted(trailed)
     assert_same_rows(profiles.result().select("contract", "movies", "total_devices"), [("C", 60.0, 1)])
+
+
+def test_contracts_that_share_a_key_of_state_keep_their_own_alerts(spark, tmp_path):
+    feed, job = Feed(spark, tmp_path / "inbox"), SoonCrowdedStream(spark, str(tmp_path / "job"))
+    job.buckets, owners = 2, [f"C{n}" for n in range(40)]
+    feed.deliver_records(*(record(owner, mac, on=on) for owner in owners for mac, on in (("a", 5), ("b", 9))))
+    feed.deliver_records(record("C0", "b", on=2), record("C1", "c", on=9), record("C1", "d", on=10))
+    query = job.start(feed.stream, availableNow=True)
+    query.awaitTermination()
+    assert query.recentProgress[0].stateOperators[0].numRowsUpdated == 2
+    revised = [("C0", "a", day(5), 1), ("C1", "c", day(9), 1), ("C1", "d", day(10), 3)]
+    assert_same_rows(job.result(), [*revised, *((owner, "b", day(9), 1) for owner in owners[1:])])

@@ -1,28 +1,48 @@
 """Jobs that follow each contract, in which a late record can revise what was already written.
 
 Every task reduces its share of a batch first, so a contract that floods the log sends few rows on.
-Those update the contract's state, which Spark's state store reads by key, and only what changed is
-written. A batch reads nothing of the contracts that it does not touch.
+Those update the contract's state, which Spark's state store reads by bucket, and only what changed is
+written. A batch reads nothing of the buckets that it does not touch.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.operators.profiles import with_contract
 from viewtally.operators.skew import SALTS, salted_join
 from viewtally.sinks.batch_table import KeyedTable
 from viewtally.streaming.job import LARGE_STATE, StreamJob, replay_archive
-from viewtally.streaming.keyed_state import DEVICE_STATE, SPELL_STATE, reduced_in_tasks, update_devices, update_spells
+from viewtally.streaming.keyed_state import (
+    DEVICE_STATE,
+    SPELL_STATE,
+    reduced_in_tasks,
+    update_devices,
+    update_spells,
+)
 from viewtally.workspace import cached, output_folder
 
 # The output mode and timeout of state that is revised however late a record comes.
 _FOR_GOOD = "update", "NoTimeout"
 
 
+class ContractStream(StreamJob):
+    """A job that keeps the state of its contracts in ``buckets`` keys.
+
+    More buckets make a small batch read less, and fewer make a large one faster; some hundreds of
+    contracts in each suit both. The number does not change results, but must stay the same for a ``path``.
+    """
+
+    buckets = 1 << 14
+    settings = LARGE_STATE
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64("contract"), F.lit(self.buckets))
+
+
 class SpellStream(StreamJob):
     """Groups each contract's viewing into spells of days that are at most three apart.
 
@@ -68,7 +88,7 @@ def with_known_devices(pairs: DataFrame) -> DataFrame:
     return salted_join(pairs, pairs.groupBy(*keys).count().select(*keys, known_devices), keys, spread_by=["mac"])
 
 
-class NewDeviceStream(StreamJob):
+class NewDeviceStream(ContractStream):
     """Alerts when a contract that already has devices appears on another one.
 
     A late record can move a first_day back, which revises alerts of that contract or withdraws them;
@@ -78,7 +98,6 @@ class NewDeviceStream(StreamJob):
     """
 
     max_devices = 256
-    settings = LARGE_STATE
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -92,7 +111,7 @@ class NewDeviceStream(StreamJob):
         # A task sends a contract's state no more devices than it takes to find the contract crowded.
         lane = F.when(F.col("place") > self.max_devices, 1 + F.pmod(F.xxhash64("mac"), F.lit(SALTS))).otherwise(0)
         columns = "contract string, mac string, day int, known_devices long"
-        lanes = pairs.withColumn("lane", lane).drop("place").groupBy("contract", "lane")
+        lanes = pairs.withColumns({"bucket": self.bucket(), "lane": lane}).drop("place").groupBy("bucket", "lane")
         update = partial(update_devices, self.max_devices)
         updated = lanes.applyInPandasWithState(update, columns, DEVICE_STATE, *_FOR_GOOD)
         return updated.withColumn("first_day", F.date_from_unix_date("day")).select(*self.table.columns)

@@ -1,4 +1,7 @@
-"""The part of the per-contract streams that runs in tasks: reducing a batch, and updating one contract's state.
+"""The part of the per-contract streams that runs in tasks: reducing a batch, and updating contracts' state.
+
+Spark builds several pandas frames for every key of a stateful function, which takes far longer than
+updating a contract. A key is therefore a bucket of contracts, and its state has an element for each.
 
 Days are numbered from 1970-01-01.
 """
@@ -7,6 +10,7 @@ from __future__ import annotations
 
 import sys
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -20,7 +24,9 @@ from pyspark.sql.streaming.state import GroupState
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SPELL_STATE = "first_days array<int>, last_days array<int>, records array<long>, durations array<double>"
-DEVICE_STATE = "is_crowded boolean, macs array<string>, first_days array<int>"
+DEVICE_STATE = (
+    "contracts array<string>, is_crowded array<boolean>, macs array<array<string>>, first_days array<array<int>>"
+)
 
 _SPELL_COLUMNS = pd.Index(["contract", "first_days", "last_days", "records", "durations"])
 _ALERT_COLUMNS = pd.Index(["contract", "mac", "day", "known_devices"])
@@ -66,6 +72,25 @@ def merge_spells(pieces: Iterable[tuple], longest_step: int) -> list[tuple]:
     return spells
 
 
+def _transposed(rows: Iterable[Sequence]) -> tuple[list, ...]:
+    return tuple(map(list, zip(*rows)))
+
+
+def _load(state: GroupState) -> dict[str, Sequence]:
+    return {contract: fields for contract, *fields in zip(*state.get)} if state.exists else {}
+
+
+def _store(state: GroupState, held: dict[str, Sequence]) -> None:
+    state.update((list(held), *_transposed(held.values())))
+
+
+def _by_contract(frame: pd.DataFrame, *columns: str) -> dict[str, list[tuple]]:
+    rows = defaultdict(list)
+    for contract, row in zip(frame["contract"].tolist(), zip(*(frame[name].tolist() for name in columns))):
+        rows[contract].append(row)
+    return rows
+
+
 def update_spells(longest_step: int, key: tuple, frames: Iterable, state: GroupState) -> Iterator[pd.DataFrame]:
     """Add daily totals to a contract's spells, and give all of those in one row."""
     spells = list(zip(*state.get)) if state.exists else []
@@ -86,23 +111,34 @@ def _alert_rows(rows: list[tuple]) -> pd.DataFrame:
 
 
 def update_devices(max_devices: int, key: tuple, frames: Iterable, state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add sightings to a contract's devices, and give the alerts that changed; a withdrawn one knows 0 devices.
+    """Add sightings to a bucket's devices, and give the alerts that changed; a withdrawn one knows 0 devices.
 
     A contract with too many devices hands them all on, without a count, and later ones as they come.
     Only such a contract has lanes besides 0, and those keep no state.
     """
-    contract, lane = key
-    is_crowded, macs, days = state.get if state.exists else (bool(lane), [], [])
-    devices = dict(zip(macs, days))
-    before = _alerts(devices)
+    _, lane = key
+    held, earlier = _load(state), {}
     for frame in frames:
-        for mac, day in zip(frame["mac"].tolist(), frame["day"].tolist()):
-            devices[mac] = min(day, devices.get(mac, day))
-        if is_crowded := is_crowded or len(devices) > max_devices:
-            yield _alert_rows([(contract, mac, day, None) for mac, day in devices.items()])
-            devices = {}
+        handed_on = []
+        for contract, sightings in _by_contract(frame, "mac", "day").items():
+            is_crowded, macs, days = held.get(contract, (bool(lane), [], []))
+            devices = dict(zip(macs, days))
+            if contract not in earlier:
+                earlier[contract] = _alerts(devices)
+            for mac, day in sightings:
+                devices[mac] = min(day, devices.get(mac, day))
+            if is_crowded := is_crowded or len(devices) > max_devices:
+                handed_on += [(contract, mac, day, None) for mac, day in devices.items()]
+                devices = {}
+            held[contract] = is_crowded, list(devices), list(devices.values())
+        if handed_on:
+            yield _alert_rows(handed_on)
     if not lane:
-        state.update((is_crowded, list(devices), list(devices.values())))
-    after = {mac: (day, 0) for mac, (day, _) in before.items()} | _alerts(devices)
-    if changed := [(contract, mac, *alert) for mac, alert in after.items() if alert != before.get(mac)]:
+        _store(state, held)
+    changed = []
+    for contract, before in earlier.items():
+        _, macs, days = held[contract]
+        after = {mac: (day, 0) for mac, (day, _) in before.items()} | _alerts(dict(zip(macs, days)))
+        changed += [(contract, mac, *alert) for mac, alert in after.items() if alert != before.get(mac)]
+    if changed:
         yield _alert_rows(changed)
