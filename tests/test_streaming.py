@@ -241,3 +241,15 @@ def test_contracts_that_share_a_key_of_state_keep_their_own_alerts(spark, tmp_pa
     assert query.recentProgress[0].stateOperators[0].numRowsUpdated == 2
     revised = [("C0", "a", day(5), 1), ("C1", "c", day(9), 1), ("C1", "d", day(10), 3)]
     assert_same_rows(job.result(), [*revised, *((owner, "b", day(9), 1) for owner in owners[1:])])
+
+
+def test_contracts_that_share_a_key_of_state_keep_their_own_spells(spark, tmp_path):
+    feed, job = Feed(spark, tmp_path / "inbox"), contracts.SpellStream(spark, str(tmp_path / "job"))
+    job.buckets, owners = 2, [f"C{n}" for n in range(40)]
+    feed.deliver_records(*(record(owner, on=on) for owner in owners for on in (1, 7)))
+    feed.deliver_records(record("C0", on=4))
+    query = job.start(feed.stream, availableNow=True)
+    query.awaitTermination()
+    assert query.recentProgress[0].stateOperators[0].numRowsUpdated == 2
+    untouched = [(owner, day(on), day(on), 1, 60.0) for owner in owners[1:] for on in (1, 7)]
+    assert_same_rows(job.result(), [("C0", day(1), day(7), 3, 180.0), *untouched])

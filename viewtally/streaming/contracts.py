@@ -19,6 +19,7 @@ from viewtally.streaming.job import LARGE_STATE, StreamJob, replay_archive
 from viewtally.streaming.keyed_state import (
     DEVICE_STATE,
     SPELL_STATE,
+    SPELLS,
     reduced_in_tasks,
     update_devices,
     update_spells,
@@ -43,14 +44,13 @@ class ContractStream(StreamJob):
         return F.pmod(F.xxhash64("contract"), F.lit(self.buckets))
 
 
-class SpellStream(StreamJob):
+class SpellStream(ContractStream):
     """Groups each contract's viewing into spells of days that are at most three apart.
 
     A contract's spells, at most one per four days, are one row: a late record can replace two by one.
     """
 
     longest_step = 3
-    settings = LARGE_STATE
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -63,9 +63,9 @@ class SpellStream(StreamJob):
             "contract", "unix_date(log_date) AS day", "1L AS records", "coalesce(double(duration), 0D) AS duration"
         )
         daily = reduced_in_tasks(records, ["contract", "day"], {"records": "sum", "duration": "sum"})
-        updated = daily.drop("place").groupBy("contract").applyInPandasWithState(
-            partial(update_spells, self.longest_step), f"contract string, {SPELL_STATE}", SPELL_STATE, *_FOR_GOOD
-        )
+        buckets = daily.withColumn("bucket", self.bucket()).drop("place").groupBy("bucket")
+        update = partial(update_spells, self.longest_step)
+        updated = buckets.applyInPandasWithState(update, SPELLS, SPELL_STATE, *_FOR_GOOD)
         days = (F.transform(f"{end}s", F.date_from_unix_date).alias(end) for end in ("first_day", "last_day"))
         spells = F.arrays_zip(*days, "records", F.col("durations").alias("total_duration"))
         return updated.select("contract", spells.alias("spells"))

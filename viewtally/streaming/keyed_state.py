@@ -23,7 +23,11 @@ from pyspark.sql.streaming.state import GroupState
 # Tasks carry these functions with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SPELL_STATE = "first_days array<int>, last_days array<int>, records array<long>, durations array<double>"
+SPELLS = "contract string, first_days array<int>, last_days array<int>, records array<long>, durations array<double>"
+SPELL_STATE = (
+    "contracts array<string>, first_days array<array<int>>, last_days array<array<int>>, "
+    "records array<array<long>>, durations array<array<double>>"
+)
 DEVICE_STATE = (
     "contracts array<string>, is_crowded array<boolean>, macs array<array<string>>, first_days array<array<int>>"
 )
@@ -92,13 +96,15 @@ def _by_contract(frame: pd.DataFrame, *columns: str) -> dict[str, list[tuple]]:
 
 
 def update_spells(longest_step: int, key: tuple, frames: Iterable, state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add daily totals to a contract's spells, and give all of those in one row."""
-    spells = list(zip(*state.get)) if state.exists else []
+    """Add daily totals to a bucket's spells, and give a row with all spells of each contract that had any."""
+    held, changed = _load(state), {}
     for frame in frames:
-        days, records, durations = (frame[name].tolist() for name in ("day", "records", "duration"))
-        spells = merge_spells([*spells, *zip(days, days, records, durations)], longest_step)
-    state.update(columns := tuple(map(list, zip(*spells))))
-    yield pd.DataFrame([(*key, *columns)], columns=_SPELL_COLUMNS, dtype=object)
+        for contract, pieces in _by_contract(frame, "day", "day", "records", "duration").items():
+            spells = merge_spells([*zip(*held.get(contract, ())), *pieces], longest_step)
+            held[contract] = changed[contract] = _transposed(spells)
+    _store(state, held)
+    rows = [(contract, *spells) for contract, spells in changed.items()]
+    yield pd.DataFrame(rows, columns=_SPELL_COLUMNS, dtype=object)
 
 
 def _alerts(first_days: dict[str, int]) -> dict[str, tuple[int, int]]:
