@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, plan_of, record, records_frame
+from tests.support import MOVIES, assert_matches_sql, assert_same_rows, plan_of, record, records_frame
 from viewtally.operators.neighbours import nearest_neighbours
 from viewtally.operators.ranking import exact_median, value_distribution
 from viewtally.operators.skew import lookup, with_group_totals
@@ -72,6 +72,17 @@ def test_top_viewers_are_cut_down_in_every_task_before_the_shuffle(spark, sample
     assert "100, Partial" in plan_of(content.top_contracts_per_category(spark, sample_dir))
 
 
+def test_the_rollup_copies_totals_to_its_grains_and_no_contracts_or_devices(spark):
+    january = [record("A", "x", "VOD"), record("A", "x", "BHD"), record("A", None, None), record(None, "A", "?")]
+    rollup = content.content_rollup(records_frame(spark, [*january, record("A", "y", "VOD", on=40)]))
+    (copying,) = (line for line in plan_of(rollup).splitlines() if "Generate posexplode" in line)
+    assert "member#" not in copying
+    counts = "records", "contracts", "devices"
+    coarse = rollup.where("grain <> 'app'").select(F.month("month_start"), "category", *counts)
+    months = [(None, None, 5, 1, 3), (1, None, 4, 1, 2), (2, None, 1, 1, 1)]
+    assert_same_rows(coarse, [*months, (1, MOVIES, 2, 1, 1), (1, "Error", 2, 1, 1), (2, MOVIES, 1, 1, 1)])
+
+
 def awkward_vectors() -> np.ndarray:
     chance = np.random.default_rng(2)
     scattered = chance.exponential(size=(900, 6)) * (chance.random((900, 6)) < 0.5)

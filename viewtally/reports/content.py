@@ -37,26 +37,34 @@ def content_rollup(records: DataFrame) -> DataFrame:
     """Time and exact reach per app, per category, per month and overall.
 
     A record counts once as a contract and once as a device. These members are reduced to one row
-    per month and app, and only then gathered and copied to the four grains. A rollup with two
-    distinct counts would instead copy every record twelve times before its first shuffle.
+    per month and app, and each member's rows are put in order: the first in a group adds one to its
+    reach. Such counts add up, so only the few totals per month and app are copied to the four grains.
     """
     members = F.create_map(F.lit(True), F.col("contract"), F.lit(False), F.col("mac"))
-    per_app = (
+    per_member = (
         records.select(month_start().alias("month_start"), "app_name", "duration", F.explode(members))
         .groupBy("month_start", "app_name", F.col("key").alias("is_contract"), F.col("value").alias("member"))
         .agg(F.count("*").alias("records"), total_duration().alias("seconds"))
-        .repartition("is_contract", "member")
     )
     keys, grains = ["month_start", "category", "app_name"], F.lit(["all", "month", "category", "app"])
-    copies = with_category(per_app).select("*", F.posexplode(grains).alias("depth", "grain"))
+    in_order = Window.partitionBy("member", "is_contract").orderBy(*keys)
+    changes = [F.row_number().over(in_order) == 1, *(~F.lag(key).over(in_order).eqNullSafe(F.col(key)) for key in keys)]
+    # A row is its member's first at the grain of this depth and at all finer ones.
+    first_from = F.coalesce(*(F.when(change, depth) for depth, change in enumerate(changes)))
+    per_app = (
+        with_category(per_member)
+        .withColumn("first_from", first_from)
+        .groupBy(*keys, "is_contract", "first_from")
+        .agg(F.count("member").alias("members"), *sums_of(["records", "seconds"]))
+    )
+    copies = per_app.select("*", F.posexplode(grains).alias("depth", "grain"))
     keys_of_grain = (F.when(F.col("depth") > level, F.col(key)).alias(key) for level, key in enumerate(keys))
-    per_grain = copies.groupBy("is_contract", "member", "grain", *keys_of_grain).agg(*sums_of(["records", "seconds"]))
-    is_contract = F.col("is_contract")
-    return per_grain.groupBy("grain", *keys).agg(
+    is_contract, is_first = F.col("is_contract"), F.col("first_from") <= F.col("depth")
+    return copies.groupBy("grain", *keys_of_grain).agg(
         F.sum(F.when(is_contract, F.col("records"))).alias("records"),
         F.sum(F.when(is_contract, F.col("seconds"))).alias("total_duration"),
-        F.count(F.when(is_contract, F.col("member"))).alias("contracts"),
-        F.count(F.when(~is_contract, F.col("member"))).alias("devices"),
+        F.sum(F.when(is_contract & is_first, F.col("members")).otherwise(0)).alias("contracts"),
+        F.sum(F.when(~is_contract & is_first, F.col("members")).otherwise(0)).alias("devices"),
     )
 
 
