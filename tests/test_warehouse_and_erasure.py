@@ -6,9 +6,10 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_tables import write_tables
-from tests.support import assert_same_rows, day, log_line, record, records_frame, write_logs
+from tests.support import assert_same_rows, day, log_line, plan_of, record, records_frame, write_logs
 from viewtally.plans import erasure
 from viewtally.plans.warehouse import Warehouse, fact_totals
 from viewtally.sinks.batch_table import BatchTable
@@ -129,3 +130,32 @@ def test_only_days_with_a_match_are_rewritten_and_no_old_version_stays(spark, tm
     assert dict(before.items() & files_of(tmp_path).items()) == files_of(untouched)
     left = spark.read.parquet(str(tmp_path)).select("contract", "log_date")
     assert_same_rows(left, [("stays", day(1)), ("stays", day(2))])
+
+
+@pytest.mark.parametrize("few_departed", [True, False])
+def test_kept_rows_are_written_once_and_shuffled_only_if_many_departed(
+    spark, tmp_path, monkeypatch, departed, few_departed
+):
+    lines = [log_line(f"C{n}" if n % 3 else "GONE", duration=n) for n in range(1500)]
+    logs, table = write_logs(tmp_path / "logs", {"a.json": lines}), str(tmp_path / "table")
+    schema = replace_days(records_frame(spark, [record("GONE"), record("stays")]), table).schema
+    plans = []
+
+    def noting(write):
+        def noted(writer, *arguments, **options):
+            if {"line_text", "record_id"}.intersection(writer._df.columns):
+                plans.append(plan_of(writer._df))
+            write(writer, *arguments, **options)
+
+        return noted
+
+    for form in ("text", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, form, noting(getattr(DataFrameWriter, form)))
+    if not few_departed:
+        monkeypatch.setattr(erasure, "BROADCAST_BYTES", 0)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        erasure.erase_from_logs(LogFolder(spark, logs), departed)
+    erasure.erase_from_day_table(table, schema, "log_date", "contract", departed)
+    assert ["Exchange " in plan.replace("BroadcastExchange", "") for plan in plans] == [not few_departed] * 2
+    assert Path(logs, "a.json").read_text().splitlines() == [line for line in lines if "GONE" not in line]
+    assert_same_rows(spark.read.parquet(table).select("contract"), [("stays",)])

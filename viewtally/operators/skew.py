@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from viewtally.workspace import materialize
+from viewtally.workspace import Scratch, materialize
 
 SALTS = 1024
 
@@ -36,6 +36,14 @@ def salted_join(
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def measured(table: DataFrame, scratch: Scratch | None = None) -> tuple[DataFrame, int]:
+    """Compute a table once, and find its size in bytes while it is saved."""
+    seen = Observation()
+    size = F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))).alias("size")
+    saved = (scratch.save if scratch else materialize)(table.observe(seen, size))
+    return saved, seen.get["size"] or 0
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -48,9 +56,8 @@ def lookup(
 
     The table is computed once, and measured while it is saved.
     """
-    seen = Observation()
-    table = materialize(table.observe(seen, F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))).alias("size")))
-    if (seen.get["size"] or 0) <= broadcast_bytes:
+    table, size = measured(table)
+    if size <= broadcast_bytes:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, spread_by, how)
 

@@ -2,6 +2,7 @@
 
 A store is counted, only the slices with a match are rewritten in place, and it is counted again.
 Contracts are compared without outer spaces and tabs and with a to z in upper case.
+While the departed contracts can be broadcast, the rows that stay are rewritten without a shuffle.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from viewtally import storage
 from viewtally.functions.categories import first_label
 from viewtally.functions.identifiers import ascii_upper
-from viewtally.operators.skew import lookup
+from viewtally.operators.skew import BROADCAST_BYTES, measured, salted_join
 from viewtally.sinks.day_table import replace_days
 from viewtally.sinks.joined_files import JoinedFile, join_files, staging_for
 from viewtally.sources.json_lines import has_text, is_json_object, parse_lines
@@ -47,20 +48,39 @@ def _subject(contract: str) -> Column:
     return ascii_upper(F.btrim(contract, F.lit(" \t"))).alias("subject")
 
 
-def _matched(rows: DataFrame, contract: str, departed: DataFrame, spread_by: list[str]) -> DataFrame:
-    """Add the compared spelling as ``subject``, and ``erase``."""
-    subjects = departed.select(_subject("contract")).distinct().withColumn("erase", F.lit(True))
-    marked = lookup(rows.select("*", _subject(contract)), subjects, ["subject"], spread_by, "left")
-    return marked.fillna({"erase": False})
+class _Subjects:
+    """The compared spellings of the departed contracts. If they are ``few``, matching moves no row."""
 
+    def __init__(self, departed: DataFrame, scratch: Scratch):
+        subjects, size = measured(departed.select(_subject("contract")).distinct(), scratch)
+        self._marks = subjects.withColumn("erase", F.lit(True))
+        self.few = size <= BROADCAST_BYTES
 
-def _erase(read: Callable[[], DataFrame], rewrite: Callable[[DataFrame], None], scratch: Scratch) -> DataFrame:
-    """The audit of one store. ``read`` gives its rows as they are now, with slice, subject, erase and unreadable."""
+    def matched(self, rows: DataFrame, contract: str, spread_by: list[str]) -> DataFrame:
+        """Add the compared spelling as ``subject``, and ``erase``."""
+        rows = rows.select("*", _subject(contract))
+        if self.few:
+            marked = rows.join(F.broadcast(self._marks), "subject", "left")
+        else:
+            marked = salted_join(rows, self._marks, ["subject"], spread_by, "left")
+        return marked.fillna({"erase": False})
+
+
+def _erase(
+    read: Callable[[], DataFrame], unit: str, rewrite: Callable[[DataFrame, DataFrame], None], scratch: Scratch
+) -> DataFrame:
+    """The audit of one store. ``read`` gives its rows as they are now, with slice, subject, erase and unreadable.
+
+    ``rewrite`` gets the rows to keep, and those values of the column ``unit`` that have a match.
+    """
     marked = read()
-    erased = F.count_if("erase").alias("rows_erased")
-    contracts = F.count_distinct(F.when(F.col("erase"), F.col("subject"))).alias("contracts_erased")
-    before = scratch.save(marked.groupBy("slice").agg(erased, contracts, F.count("*").alias("rows_before")))
-    rewrite(marked)
+    # Only matches are told apart by unit and subject, so this table is far smaller than the store.
+    of_match = (F.when(F.col("erase"), F.col(column)).alias(column) for column in (unit, "subject"))
+    tally = scratch.save(marked.groupBy("slice", "erase", *of_match).count())
+    erased = F.sum(F.when(F.col("erase"), F.col("count"))).alias("rows_erased")
+    contracts = F.count_distinct("subject").alias("contracts_erased")
+    before = tally.groupBy("slice").agg(erased, contracts, F.sum("count").alias("rows_before"))
+    rewrite(marked.where("NOT erase"), tally.where("erase").select(unit).distinct())
     counts = F.count("*").alias("rows_kept"), F.count_if("unreadable").alias("rows_unreadable")
     after = read().groupBy("slice").agg(*counts, F.count_if("erase").alias("rows_left"))
     is_wrong = "rows_left > 0 OR rows_erased + rows_kept <> rows_before"
@@ -75,16 +95,28 @@ def erase_from_day_table(path: str, schema: StructType, day: str, contract: str,
     spark = departed.sparkSession
 
     def read() -> DataFrame:
-        rows = _matched(spark.read.schema(schema).parquet(storage.literal(path)), contract, departed, schema.names)
+        rows = subjects.matched(spark.read.schema(schema).parquet(storage.literal(path)), contract, schema.names)
         return rows.withColumns({"slice": F.col(day).cast("string"), "unreadable": F.lit(False)})
 
-    def rewrite(marked: DataFrame) -> None:
-        if days := [row[day] for row in marked.where("erase").select(day).distinct().collect()]:
-            kept = scratch.save(marked.where(F.col(day).isin(days) & ~F.col("erase")).select(*schema.names))
-            replace_days(kept, path, day, days)
+    def rewrite(kept: DataFrame, touched: DataFrame) -> None:
+        # The days are replaced only once all their new files are written, so they can be read meanwhile.
+        if days := [row[day] for row in touched.collect()]:
+            own = kept.where(F.col(day).isin(days)).select(*schema.names)
+            replace_days(own, path, day, days, rebalance=not subjects.few)
 
     with Scratch(spark) as scratch:
-        return _erase(read, rewrite, scratch)
+        subjects = _Subjects(departed, scratch)
+        return _erase(read, day, rewrite, scratch)
+
+
+def _gather_blocks(spark: SparkSession, folder: str) -> None:
+    """Make the one part of each block of a file a part of ``folder`` itself, numbered by the block's first byte."""
+    parts = {
+        storage.join(folder, f"{block}/{part}"): storage.join(folder, block.replace("block=", "part-"))
+        for block in storage.list_names(spark, folder)
+        for part in storage.part_sizes(spark, storage.join(folder, block))
+    }
+    storage.move(spark, parts)
 
 
 def erase_from_logs(folder: LogFolder, departed: DataFrame) -> DataFrame:
@@ -97,24 +129,29 @@ def erase_from_logs(folder: LogFolder, departed: DataFrame) -> DataFrame:
     spark = folder.spark
 
     def read() -> DataFrame:
-        lines = _matched(parse_lines(folder.placed_lines()), "contract", departed, ["file", "place"])
+        lines = subjects.matched(parse_lines(folder.placed_lines()), "contract", ["file", "place"])
         unreadable = has_text() & ~F.col("is_record") & ~is_json_object()
         return lines.withColumns({"slice": F.col("file_name"), "unreadable": unreadable})
 
-    def rewrite(marked: DataFrame) -> None:
-        files = marked.where("erase").select("file").distinct().withColumn("copy", F.monotonically_increasing_id())
-        files = scratch.save(files.withColumn("codec", _codec("file")))
-        kept, listed = lookup(marked.where("NOT erase"), files, ["file"], ["place"]), files.collect()
+    def rewrite(kept: DataFrame, touched: DataFrame) -> None:
+        files = scratch.save(touched.withColumns({"copy": F.monotonically_increasing_id(), "codec": _codec("file")}))
+        kept, listed = kept.join(F.broadcast(files), "file"), files.collect()
         with staging_for(spark, folder.path) as staging:
             for codec in {row.codec for row in listed}:
-                own = kept.where(F.col("codec") == codec).select("copy", "place", "line_text")
-                in_order = own.repartitionByRange("copy", "place").sortWithinPartitions("copy", "place").drop("place")
-                in_order.write.partitionBy("copy").option("maxRecordsPerFile", 0).text(staging.path(codec), codec)
-            parts = {unquote(file): staging.path(f"{codec}/copy={copy}") for file, copy, codec in listed}
-            join_files(spark, [JoinedFile(*file) for file in parts.items()])
+                own = kept.where(F.col("codec") == codec)
+                own = own.selectExpr("copy", "place.file_block_start AS block", "place.number", "line_text")
+                # One task reads a block, and still holds all of it unless the matching has moved its lines.
+                blocks = own if subjects.few else own.repartition("copy", "block")
+                writer = blocks.sortWithinPartitions("copy", "block", "number").drop("number").write
+                writer.partitionBy("copy", "block").option("maxRecordsPerFile", 0).text(staging.path(codec), codec)
+            joined = [JoinedFile(unquote(file), staging.path(f"{codec}/copy={copy}")) for file, copy, codec in listed]
+            for file in joined:
+                _gather_blocks(spark, file.parts)
+            join_files(spark, joined)
 
     with Scratch(spark) as scratch:
-        return _erase(read, rewrite, scratch)
+        subjects = _Subjects(departed, scratch)
+        return _erase(read, "file", rewrite, scratch)
 
 
 def _accounted(audit: DataFrame, store: str, rows: DataFrame) -> DataFrame:
