@@ -16,7 +16,7 @@ from viewtally.sinks.batch_table import BatchTable
 from viewtally.sinks.day_table import replace_days
 from viewtally.sources.log_folder import LogFolder
 from viewtally.sources.replay import restore_log_folder
-from viewtally.workspace import session_settings
+from viewtally.workspace import Scratch, session_settings
 
 
 def files_of(folder) -> dict[Path, int]:
@@ -51,6 +51,26 @@ def test_a_load_that_broke_off_is_finished_with_the_same_keys_and_a_day_is_read_
         warehouse.check_keys()
 
 
+def test_facts_are_keyed_and_described_without_being_copied_for_each_dimension(spark, tmp_path, monkeypatch):
+    pairs = [("A", "m"), ("A", None), (None, "m"), (None, None), ("", "")]
+    rows = [record(*pair, app, on=on) for pair in pairs for app in ("VOD", None) for on in range(1, 11)]
+    save, saved_rows = Scratch.save, []
+
+    def save_and_count(*arguments):
+        saved_rows.append((table := save(*arguments)).count())
+        return table
+
+    monkeypatch.setattr(Scratch, "save", save_and_count)
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.load(fact_totals(records_frame(spark, rows)), "first")
+    with Scratch(spark) as scratch:
+        facts = warehouse.described_facts(scratch).drop("category", "records", "total_duration").collect()
+    assert sum(saved_rows) < len(rows)
+    keys = {None: 0, "": 1, "VOD": 1, "A": 2, "m": 2}
+    values = [(row["log_date"], row["contract"], row["mac"], row["app_name"]) for row in rows]
+    assert_same_rows(facts, [(on, *map(keys.get, names), *names) for on, *names in values])
+
+
 @pytest.fixture
 def departed(spark):
     return spark.createDataFrame([(" gone\t",), (None,)], "contract string")

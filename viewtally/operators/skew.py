@@ -51,12 +51,13 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Join to a table that is expected to be small: broadcast if it proves to be, salted if not.
 
     The table is computed once, and measured while it is saved.
     """
-    table, size = measured(table)
+    table, size = measured(table, scratch)
     if size <= broadcast_bytes:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, spread_by, how)

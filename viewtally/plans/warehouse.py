@@ -14,7 +14,7 @@ from viewtally.functions.days import month_received
 from viewtally.functions.durations import total_duration
 from viewtally.operators.profiles import sums_of
 from viewtally.operators.ranking import in_ordered_slices, running_totals
-from viewtally.operators.skew import salted_join
+from viewtally.operators.skew import lookup, salted_join
 from viewtally.sinks.batch_table import BatchTable
 from viewtally.sources.tables import read_archive
 from viewtally.workspace import Scratch, materialize, output_folder, write_table
@@ -22,6 +22,8 @@ from viewtally.workspace import Scratch, materialize, output_folder, write_table
 # Each dimension's value, and the key by which the facts refer to it.
 KEYS = {"contract": "contract_key", "mac": "device_key", "app_name": "app_key"}
 
+_PAIR = ["contract", "mac"]
+_PAIR_KEYS = [KEYS[value] for value in _PAIR]
 _GRAIN = ["log_date", *KEYS.values()]
 _MEASURES = ["records", "total_duration"]
 
@@ -32,11 +34,23 @@ def fact_totals(records: DataFrame, *per) -> DataFrame:
     return records.groupBy(*per, "log_date", *KEYS).agg(*totals)
 
 
+def _join_pairs(facts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add the other columns of each fact's pair of contract and device; null is a value like any other.
+
+    A pair has one fact per day and app in a batch, however many records it sends, so no salt is needed.
+    """
+    own = {column: f"pair_{column}" for column in _PAIR}
+    same = [F.col(column).eqNullSafe(F.col(other)) for column, other in own.items()]
+    return facts.join(pairs.withColumnsRenamed(own), same).drop(*own.values())
+
+
 class Warehouse:
     """Three dimensions and a table of additive facts, each of which takes a batch exactly once.
 
     Values that are new in a batch get the next keys in code point order, and null has key 0. A late
     record adds another fact row to its day, so a load reads the dimensions but never earlier facts.
+    The two large dimensions are joined to the distinct pairs of contract and device, and the far more
+    numerous facts only once, to those pairs.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -58,20 +72,23 @@ class Warehouse:
         if self._facts.has(batch):
             return
         with Scratch(self.spark) as scratch:
-            self._extend_dimensions(totals, batch, scratch)
-            for value, key in KEYS.items():
-                keys = self.dimensions[value].read().select(value, key)
-                totals = scratch.save(salted_join(totals, keys, [value], ["log_date", *KEYS], "left").fillna({key: 0}))
-            self._facts.append(totals, [batch])
-
-    def _extend_dimensions(self, totals: DataFrame, batch: str, scratch: Scratch) -> None:
+            pairs = scratch.save(totals.select(*_PAIR).distinct())
+            apps = totals.select(F.lit("app_name"), "app_name")
+            self._extend_dimensions(pairs.unpivot([], _PAIR, "dimension", "value").union(apps), batch, scratch)
+            keys = {value: self.dimensions[value].read().select(value, key) for value, key in KEYS.items()}
+            for value in _PAIR:
+                pairs = scratch.save(salted_join(pairs, keys[value], [value], _PAIR, "left"))
+            keyed = lookup(totals, keys["app_name"], ["app_name"], ["log_date", *_PAIR], "left", scratch=scratch)
+            self._facts.append(_join_pairs(keyed, pairs).fillna(0, list(KEYS.values())), [batch])
+
+    def _extend_dimensions(self, values: DataFrame, batch: str, scratch: Scratch) -> None:
         def labelled(value: str) -> DataFrame:
             stored = self.dimensions[value].read()
             return stored.select(F.lit(value).alias("dimension"), F.col(value).alias("value"), F.col(KEYS[value]))
 
         known = reduce(DataFrame.union, map(labelled, KEYS)).toDF("dimension", "value", "key")
         last_keys = dict(known.groupBy("dimension").agg(F.max("key")).collect())
-        seen = totals.unpivot([], list(KEYS), "dimension", "value").dropna().distinct()
+        seen = values.dropna().distinct()
         new = in_ordered_slices(seen.join(known, seen.columns, "anti"), seen.columns, scratch=scratch)
         numbered = scratch.save(running_totals(new, ["dimension"], ["value"], {"rows": F.lit(1)}))
         for value, key in KEYS.items():
@@ -95,9 +112,11 @@ class Warehouse:
 
     def described_facts(self, scratch: Scratch) -> DataFrame:
         """The facts with the values behind their keys, and the app's category."""
-        facts = self.facts()
-        for value, key in KEYS.items():
-            facts = salted_join(scratch.save(facts), self.dimensions[value].read(), [key], _GRAIN)
+        pairs = scratch.save(self._facts.read().select(*_PAIR_KEYS).distinct())
+        for value in _PAIR:
+            pairs = scratch.save(salted_join(pairs, self.dimensions[value].read(), [KEYS[value]], _PAIR_KEYS))
+        named = self.facts().join(pairs, _PAIR_KEYS)
+        facts = lookup(named, self.dimensions["app_name"].read(), ["app_key"], _GRAIN, scratch=scratch)
         return facts.select(*_GRAIN, *KEYS, "category", *_MEASURES)
 
 
